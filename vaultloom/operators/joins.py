@@ -1,0 +1,39 @@
+"""Joins and picks that hold up under hot keys."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, which may have hot keys, to an ``index`` with few rows per key.
+
+    Nulls match nulls. Spark splits a skewed join only if both sides come straight from a shuffle,
+    which an index aggregated on the join key does not. Null-safe keys partition differently from
+    any aggregate, so both sides are shuffled for the join and a hot key is spread over many tasks.
+    """
+    renamed = {column: f"_index_{column}" for column in on}
+    condition = F.expr(" AND ".join(f"`{left}` <=> `{right}`" for left, right in renamed.items()))
+    return rows.join(index.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def greatest_row(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], *aggregates: Column
+) -> DataFrame:
+    """Per group, the values of ``order`` on the row where they are greatest, nulls lowest."""
+    best = rows.groupBy(*by).agg(F.max(F.struct(*order)).alias("_best"), *aggregates)
+    return best.select(*by, "_best.*", *best.columns[len(by) + 1 :])
+
+
+def upsert(stored: DataFrame, updates: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Replace the stored rows whose key has an update, and add the other updates."""
+    return lookup(stored, updates.select(*on), on, "left_anti").unionByName(updates)
+
+
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames, with nulls for the columns that a frame lacks."""
+    stacked, *others = frames
+    for frame in others:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked
