@@ -1,6 +1,7 @@
 """Incremental Data Vault loading on Apache Spark."""
 
 from vaultloom.model import CLIENT, Attribute, Entity, Run, Table
+from vaultloom.plans.csv_run import CsvLoader
 from vaultloom.plans.vault_run import Safeguards, VaultLoader
 from vaultloom.session import start_session
 from vaultloom.sources.warehouse import Warehouse
@@ -8,6 +9,7 @@ from vaultloom.sources.warehouse import Warehouse
 __all__ = [
     "CLIENT",
     "Attribute",
+    "CsvLoader",
     "Entity",
     "Run",
     "Safeguards",

@@ -40,3 +40,8 @@ def stamp(run: Run) -> dict[str, Column]:
 def only_where(condition: Column, values: dict[str, Column]) -> dict[str, Column]:
     """Arguments for ``withColumns`` that act as UPDATE ... SET values WHERE condition."""
     return {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
+
+
+def first_label(conditions: dict[str, Column]) -> Column:
+    """The label of the first condition that holds; null if none does."""
+    return F.coalesce(*[F.when(condition, label) for label, condition in conditions.items()])

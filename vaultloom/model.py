@@ -22,6 +22,11 @@ STAMP = f"{RUN_ID} string, {RUN_TIME} timestamp_ntz"
 INTERVAL = f"{VALID_FROM} timestamp_ntz, {VALID_TO} timestamp_ntz"
 
 
+def in_utc(time: datetime) -> datetime:
+    """The time as all tables hold it: in UTC, without a zone."""
+    return time if time.tzinfo is None else time.astimezone(UTC).replace(tzinfo=None)
+
+
 @dataclass(frozen=True)
 class Table:
     """A named, flat table with a declared schema in Spark DDL."""
@@ -48,19 +53,21 @@ class Run:
     execution_date: datetime
 
     def __post_init__(self) -> None:
-        if self.execution_date.tzinfo is not None:
-            in_utc = self.execution_date.astimezone(UTC).replace(tzinfo=None)
-            object.__setattr__(self, "execution_date", in_utc)
+        object.__setattr__(self, "execution_date", in_utc(self.execution_date))
 
 
 @dataclass(frozen=True)
 class Attribute:
-    """A descriptive column: its name at the source, its type, and its names in the warehouse."""
+    """A descriptive column: its name at the source, its type, and its names in the warehouse.
+
+    A ``number_like`` text loses a leading plus sign when it is staged from CSV files.
+    """
 
     name: str
     type: str
     in_satellite: str
     in_dimension: str
+    number_like: bool = False
 
 
 @dataclass(frozen=True)
@@ -191,7 +198,7 @@ CLIENT = Entity(
     name="client",
     attributes=(
         Attribute("name", "string", "client_name_desc", "client_name_desc"),
-        Attribute("phone", "string", "client_phone_desc", "client_phone_desc"),
+        Attribute("phone", "string", "client_phone_desc", "client_phone_desc", number_like=True),
         Attribute("city", "string", "client_city_desc", "client_city_desc"),
         Attribute("birthday", "date", "client_city_dt", "client_birthday_dt"),
         Attribute("age", "int", "client_age_cnt", "client_age_cnt"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import after_ghost_year
 from vaultloom.functions.rows import is_live, only_where, stamp
 from vaultloom.model import CHANGE, CLIENT, VALID_FROM, VALID_TO, Entity, Run
-from vaultloom.operators.joins import lookup, stack
+from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.same_as import with_master
 
 

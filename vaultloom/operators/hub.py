@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from vaultloom.functions.hashing import record_key, vault_hash
 from vaultloom.functions.rows import all_known
 from vaultloom.model import CHANGE, CLIENT, HUB_KEY, RUN_ID, RUN_TIME, SOURCE, Entity
-from vaultloom.operators.joins import lookup
+from vaultloom.operators.relational import lookup
 from vaultloom.operators.staging import identified
 
 
-def new_hub_rows(hub: DataFrame, staged: DataFrame, run_id: str, entity: Entity = CLIENT) -> DataFrame:
-    """One hub row per staged row whose source and id the hub lacks, dated by the row's snapshot.
-
-    An id that comes several times in its first snapshot gets as many equal rows.
-    """
-    known = hub.select(F.col(SOURCE).alias("oid"), F.col(entity.key).alias("id")).distinct()
-    return lookup(identified(staged), known, ["oid", "id"], "left_anti").select(
+def as_hub_rows(staged: DataFrame, run_id: str, entity: Entity = CLIENT) -> DataFrame:
+    """Staged rows as hub rows, each dated by its snapshot."""
+    return staged.select(
         F.lit(run_id).alias(RUN_ID),
         F.col("execution_date").alias(RUN_TIME),
         F.col("oid").alias(SOURCE),
@@ -28,6 +24,15 @@ def new_hub_rows(hub: DataFrame, staged: DataFrame, run_id: str, entity: Entity
     )
 
 
+def new_hub_rows(hub: DataFrame, staged: DataFrame, run_id: str, entity: Entity = CLIENT) -> DataFrame:
+    """One hub row per staged row whose source and id the hub lacks.
+
+    An id that comes several times in its first snapshot gets as many equal rows.
+    """
+    known = hub.select(F.col(SOURCE).alias("oid"), F.col(entity.key).alias("id")).distinct()
+    return as_hub_rows(lookup(identified(staged), known, ["oid", "id"], "left_anti"), run_id, entity)
+
+
 def first_sightings(staged: DataFrame) -> DataFrame:
     """Each record once, at its earliest snapshot: input for a hub that is to have no repeats."""
     return identified(staged).groupBy("oid", "id").agg(F.min("execution_date").alias("execution_date"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import GHOST_START, OPEN_END, end_before, instant
 from vaultloom.functions.rows import is_actual, is_deletion, is_live, only_where, stamp
 from vaultloom.model import CHANGE, CLIENT, VALID_FROM, VALID_TO, Entity, Run
-from vaultloom.operators.joins import stack
+from vaultloom.operators.relational import stack
 
 
 def is_open() -> Column:

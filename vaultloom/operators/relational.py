@@ -1,6 +1,6 @@
-"""Joins and picks that hold up under hot keys."""
+"""Joins, picks and unions that hold up under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +37,9 @@ def stack(*frames: DataFrame) -> DataFrame:
     for frame in others:
         stacked = stacked.unionByName(frame, allowMissingColumns=True)
     return stacked
+
+
+def one_row_per_label(rows: DataFrame, column: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """Each row once for every condition that it meets, with that condition's label in ``column``."""
+    labels = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
+    return rows.withColumn(column, F.explode(labels)).where(F.col(column).isNotNull())

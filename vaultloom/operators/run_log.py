@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.model import Run
-from vaultloom.operators.joins import upsert
+from vaultloom.operators.relational import upsert
 
 
 def runs_of(load_runs: DataFrame, flow: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import all_known, is_actual, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, HUB_KEY, VALID_FROM, Entity, Run
-from vaultloom.operators.joins import lookup, stack
+from vaultloom.operators.relational import lookup, stack
 
 
 def with_master(rows: DataFrame, link: DataFrame, entity: Entity = CLIENT, how: str = "inner") -> DataFrame:

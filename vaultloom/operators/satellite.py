@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import instant
 from vaultloom.functions.rows import is_actual, is_live, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
-from vaultloom.operators.joins import lookup, stack
+from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.staging import identified
 
 

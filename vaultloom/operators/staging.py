@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.hashing import record_key, vault_hash
 from vaultloom.functions.instants import instant
 from vaultloom.model import CLIENT, HASHDIFF, Entity
-from vaultloom.operators.joins import greatest_row
+from vaultloom.operators.relational import greatest_row
 
 
 def registered_rows(source: DataFrame, catalog: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -20,6 +20,12 @@ def unregistered_rows(source: DataFrame, catalog: DataFrame) -> DataFrame:
     return source.join(catalog, "source_table", "left_anti")
 
 
+def source_key(catalog: DataFrame, source_table: str) -> int | None:
+    """The catalog's key for a source table; None if it is not registered."""
+    row = catalog.where(F.col("source_table") == source_table).first()
+    return row and row["oid"]
+
+
 def stamp_rows(rows: DataFrame, at: datetime, column: str = "execution_date") -> DataFrame:
     """Put the run's time in front of every row."""
     return rows.select(instant(at).alias(column), "*")

@@ -1,0 +1,132 @@
+"""Jobs that mend or shrink a warehouse. Each publishes all its tables at once."""
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vaultloom.functions.hashing import record_key
+from vaultloom.model import CLIENT, HUB_KEY, Entity, Run, Table
+from vaultloom.operators import dimension, history, repair, retention
+from vaultloom.operators.relational import stack
+from vaultloom.plans import steps
+from vaultloom.plans.journal import forget_runs
+from vaultloom.plans.vault_run import journal_flow
+from vaultloom.session import in_parallel, literal_table, materialize
+from vaultloom.sources.warehouse import Transaction, Warehouse
+
+
+def compacted_history(entity: Entity = CLIENT) -> Table:
+    stretch = "first_execution_date timestamp_ntz, last_execution_date timestamp_ntz, copies bigint"
+    return entity.table("ods_compact", f"{entity.record_schema}, {stretch}")
+
+
+def snapshot_times(entity: Entity = CLIENT) -> Table:
+    return entity.table("ods_snapshots", "execution_date timestamp_ntz")
+
+
+def purged_keys(entity: Entity = CLIENT) -> Table:
+    return entity.table("purged", f"{entity.key} string, deleted_at timestamp_ntz")
+
+
+def _replace_all(tx: Transaction, tables: dict[Table, DataFrame]) -> None:
+    in_parallel(tx.spark, *[partial(tx.replace, table, rows) for table, rows in tables.items()])
+
+
+def compact_history(warehouse: Warehouse, entity: Entity = CLIENT) -> None:
+    """Write the staging history as stretches of unchanged rows, with the times needed to expand it."""
+    with warehouse.transaction() as tx:
+        times = tx.partitions(entity.staging)
+        listed = literal_table(tx.spark, [(time,) for time in times], snapshot_times(entity).schema)
+        compacted = history.compact_history(tx.read(entity.staging), times, entity)
+        _replace_all(tx, {compacted_history(entity): compacted, snapshot_times(entity): listed})
+
+
+def rebuild_satellite(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> None:
+    """Replace the satellite by one derived from the staging history alone."""
+    with warehouse.transaction() as tx:
+        rebuilt = history.rebuild_satellite(tx.read(entity.staging), tx.partitions(entity.staging), run, entity)
+        tx.replace(entity.satellite, rebuilt)
+
+
+def repair_satellite(warehouse: Warehouse, entity: Entity = CLIENT) -> None:
+    with warehouse.transaction() as tx:
+        tx.replace(entity.satellite, repair.repair_satellite(tx.read(entity.satellite), entity))
+
+
+def rebuild_dimension(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> None:
+    """Replace point-in-time table and dimension by ones derived from satellite and link."""
+    with warehouse.transaction() as tx:
+        satellite = tx.read(entity.satellite)
+        intervals = materialize(repair.all_intervals(tx.read(entity.same_as), satellite, entity), "intervals")
+        rebuilt = {
+            entity.pit: repair.rebuild_pit(intervals, run, entity),
+            entity.dimension: repair.rebuild_dimension(intervals, satellite, run, entity),
+        }
+        _replace_all(tx, rebuilt)
+
+
+def end_deleted_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """End the open intervals of masters whose members are all deleted, in the dimension too.
+
+    Returns the ended point-in-time rows with the time of each master's last deletion.
+    """
+    with warehouse.transaction() as tx:
+        masters = steps.end_deleted_masters(tx, run, entity)
+        ended = tx.changes(entity.pit).select(*entity.pit.columns)
+        tx.replace(entity.dimension, dimension.copy_ends(tx.read(entity.dimension), ended, run, entity))
+    return ended.join(masters, entity.key).select(*ended.columns, "deleted_at")
+
+
+def roll_back_raw_vault(warehouse: Warehouse, cut: datetime, entity: Entity = CLIENT) -> None:
+    """Undo all raw vault loads after ``cut``, so that their runs can be submitted again.
+
+    The later layers are left as they are; ``rebuild_dimension`` brings them in line.
+    """
+    with warehouse.transaction() as tx:
+        tables = {
+            table: repair.roll_back_satellite(tx.read(table), cut, entity)
+            for table in (entity.satellite, entity.effectivity)
+        }
+        _replace_all(tx, {**tables, entity.hub: repair.roll_back_hub(tx.read(entity.hub), cut)})
+        forget_runs(tx, journal_flow(entity), after=cut)
+
+
+def purge_deleted(warehouse: Warehouse, cutoff: datetime, entity: Entity = CLIENT) -> DataFrame:
+    """Remove records deleted before ``cutoff`` from staging and vault; return row counts per table.
+
+    A purged key keeps its intervals for as long as a remaining member has it as master.
+    """
+    with warehouse.transaction() as tx:
+        before = warehouse.view(tx.manifest.version)
+        expired = retention.expired_keys(tx.read(entity.satellite), tx.read(entity.staging), cutoff, entity)
+        keys = materialize(expired, "purged-keys")
+
+        def purge(removed: DataFrame, key_of: dict) -> None:
+            _replace_all(
+                tx, {table: retention.without_keys(tx.read(table), key, removed, entity) for table, key in key_of.items()}
+            )
+
+        key = F.col(entity.key)
+        purge(
+            keys,
+            {
+                entity.staging: record_key(),
+                entity.hub: F.col(HUB_KEY),
+                entity.satellite: key,
+                entity.effectivity: key,
+                entity.same_as: F.col(entity.member),
+            },
+        )
+        masters = materialize(retention.former_masters(keys, tx.read(entity.same_as), entity), "purged-masters")
+        purge(masters, {entity.pit: key, entity.dimension: key})
+        tx.append(purged_keys(entity), keys)
+
+    counts = [
+        stack(before.read(table).selectExpr("1 AS stored"), tx.read(table).selectExpr("1 AS kept")).selectExpr(
+            f"'{table.name}' AS table_name", "count(stored) - count(kept) AS rows_removed", "count(kept) AS rows_kept"
+        )
+        for table in (entity.staging, *entity.vault)
+    ]
+    return stack(*counts)

@@ -51,6 +51,16 @@ def staged_snapshot(view: View, at: datetime, entity: Entity = CLIENT) -> DataFr
     return staging.with_hashes(view.read(entity.staging, [at]), entity)
 
 
+def cut_snapshot(
+    tx: Transaction, at: datetime, entity: Entity = CLIENT, dedupe: bool = False, null_token: str | None = None
+) -> None:
+    """Make the staging history's rows of one instant the snapshot table, hashing them on the way."""
+    rows = tx.read(entity.staging, [at])
+    if dedupe:
+        rows = staging.one_row_per_record(rows, entity)
+    tx.replace(entity.snapshot, staging.with_hashes(rows, entity, null_token))
+
+
 def write_hub(tx: Transaction, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> None:
     tx.append(entity.hub, hub.new_hub_rows(tx.read(entity.hub), snapshot, run.run_id, entity))
 

@@ -9,7 +9,6 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, LOAD_RUNS, VALID_FROM, VAULT_FLOW, Entity, Run, Table
-from vaultloom.operators import staging
 from vaultloom.operators.run_log import runs_at
 from vaultloom.plans import steps
 from vaultloom.plans.journal import Journal, started_runs
@@ -94,20 +93,23 @@ class VaultLoader:
             journal.finish()
 
     def loaded_until(self, view: View) -> datetime:
-        """The time of the newest satellite version or started run; snapshots up to it are too old."""
+        """The time of the satellite's newest version or of the last run that started, if later."""
         newest = view.read(self.entity.satellite).agg(F.max(VALID_FROM)).first()[0]
         return max([newest or datetime.min, *started_runs(view, self.flow)])
 
-    def pending_runs(self) -> list[Run]:
-        """The logged runs whose snapshot has landed and is yet to be loaded, oldest first."""
+    def unloaded_snapshots(self) -> list[datetime]:
+        """The times of the staged snapshots that can still be loaded: a stopped run's and later ones."""
         view = self.warehouse.view()
         started = started_runs(view, self.flow)
         stopped = max(started) if started and not started[max(started)] else None
         loaded_until, landed = in_parallel(
             view.spark, partial(self.loaded_until, view), partial(view.partitions, self.entity.staging)
         )
-        due = [time for time in landed if time > loaded_until or time == stopped]
-        return runs_at(view.read(LOAD_RUNS), VAULT_FLOW, due)
+        return [time for time in landed if time > loaded_until or time == stopped]
+
+    def pending_runs(self) -> list[Run]:
+        """The logged runs whose snapshot has landed and is yet to be loaded, oldest first."""
+        return runs_at(self.warehouse.read(LOAD_RUNS), VAULT_FLOW, self.unloaded_snapshots())
 
     def backfill(self, before: datetime = datetime.max) -> list[Run]:
         """Load the pending runs earlier than ``before`` one after the other, and return them."""
@@ -140,10 +142,7 @@ class VaultLoader:
         }
 
     def _cut(self, tx: Transaction, run: Run) -> None:
-        rows = tx.read(self.entity.staging, [run.execution_date])
-        if self.safeguards.dedupe:
-            rows = staging.one_row_per_record(rows, self.entity)
-        tx.replace(self.entity.snapshot, staging.with_hashes(rows, self.entity, self.safeguards.null_token))
+        steps.cut_snapshot(tx, run.execution_date, self.entity, self.safeguards.dedupe, self.safeguards.null_token)
 
     def _write_satellite(self, tx: Transaction, table: Table, run: Run) -> None:
         write = steps.write_satellite_guarded if self.safeguards.guard_sources else steps.write_satellite

@@ -1,13 +1,11 @@
 """What runs have left in the tables."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_actual, is_deletion
-from vaultloom.model import CLIENT, HUB_KEY, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
-from vaultloom.operators.joins import stack
+from vaultloom.model import CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
+from vaultloom.operators.relational import stack
 from vaultloom.operators.pit import is_open
 from vaultloom.operators.run_log import runs_of
 from vaultloom.sources.warehouse import View
@@ -34,26 +32,31 @@ def table_census(view: View, run_id: str, entity: Entity = CLIENT) -> DataFrame:
     return stack(*counts)
 
 
-def rows_per_run(load_runs: DataFrame, staged: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per logged vault run, its staged rows and the rows of each table that carry its stamp.
-
-    ``tables`` are named as their counts are to be; the one named ``sat`` also has its deletions counted.
-    """
-    counted = {}
-    for name, rows in tables.items():
-        counted[f"{name}_rows"] = rows
-        if name == "sat":
-            counted["sat_deletions"] = rows.where(is_deletion())
+def rows_per_run(view: View, entity: Entity = CLIENT) -> DataFrame:
+    """Per logged vault run, its staged rows and the rows of each vault table that carry its stamp."""
+    counted = {
+        "hub_rows": view.read(entity.hub),
+        "sat_rows": view.read(entity.satellite),
+        "sat_deletions": view.read(entity.satellite).where(is_deletion()),
+        "eff_sat_rows": view.read(entity.effectivity),
+        "same_as_rows": view.read(entity.same_as),
+        "pit_rows": view.read(entity.pit),
+        "dim_rows": view.read(entity.dimension),
+    }
     stamps = [
-        rows.select(F.col(RUN_ID).alias("run_id"), F.col(RUN_TIME).alias("execution_date"), F.lit(name).alias("count"))
+        rows.selectExpr(f"{RUN_ID} AS run_id", f"{RUN_TIME} AS execution_date", f"'{name}' AS counts_as")
         for name, rows in counted.items()
     ]
     written = (
         stack(*stamps)
         .groupBy("run_id", "execution_date")
-        .agg(*[F.count_if(F.col("count") == name).alias(name) for name in counted])
+        .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in counted])
+    )
+    landed = view.read(entity.staging).groupBy("execution_date").agg(F.count("*").alias("ods_rows"))
+    return (
+        runs_of(view.read(LOAD_RUNS), VAULT_FLOW)
+        .join(landed, "execution_date", "left")
+        .join(written, ["run_id", "execution_date"], "left")
+        .select("run_id", "execution_date", "ods_rows", *counted)
+        .fillna(0)
     )
-    landed = staged.groupBy("execution_date").agg(F.count("*").alias("ods_rows"))
-    report = runs_of(load_runs, VAULT_FLOW).join(landed, "execution_date", "left")
-    report = report.join(written, ["run_id", "execution_date"], "left")
-    return report.select("run_id", "execution_date", "ods_rows", *counted).fillna(0)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.functions.instants import as_text
-from vaultloom.model import LOAD_RUNS, VALID_TO, VAULT_FLOW, Run
+from vaultloom.model import LOAD_RUNS, VALID_TO, VAULT_FLOW, Run, Table
 from vaultloom.operators.run_log import latest_run
 from vaultloom.sources.table_folder import read_table
 
@@ -13,6 +13,11 @@ from vaultloom.sources.table_folder import read_table
 NEXT_RUN = Run("scheduled__2024-10-01T00:00:00+00:00", datetime(2024, 10, 1))
 LOOK_BACK = datetime(2024, 6, 1)
 
+# Facts whose user ids are business ids of one source.
+EVENTS = Table("events", "event_id bigint, user_id bigint, ts timestamp_ntz")
+EVENT_SOURCE = "front_desk"
+CITY = "client_city_desc"
+
 
 def last_vault_run(spark: SparkSession, folder: str) -> Run:
     return latest_run(read_table(spark, folder, LOAD_RUNS), VAULT_FLOW)

@@ -15,7 +15,7 @@ from vaultloom.model import (
     SOURCE,
     SOURCE_TABLES,
 )
-from vaultloom.operators.joins import stack
+from vaultloom.operators.relational import stack
 from vaultloom.operators.run_log import first_started, last_started
 from vaultloom.plans.steps import record_flow_runs
 from vaultloom.plans.vault_run import VaultLoader

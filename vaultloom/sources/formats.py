@@ -8,7 +8,6 @@ LOSSLESS_CSV = {
     "escape": '"',
     "lineSep": "\n",
     "multiLine": "true",
-    "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'",
@@ -18,7 +17,7 @@ OPTIONS = {"parquet": {}, "csv": LOSSLESS_CSV}
 
 
 def read_files(spark: SparkSession, paths: list[str], schema: str, file_format: str) -> DataFrame:
-    return spark.read.load(paths, file_format, schema, **OPTIONS[file_format])
+    return spark.read.option("mode", "FAILFAST").load(paths, file_format, schema, **OPTIONS[file_format])
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str, partition_by: str | None = None) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vaultloom.model import Table
 from vaultloom.session import prepare, scratch_folder
 from vaultloom.sources.formats import read_files
-from vaultloom.sources.warehouse import Warehouse
+from vaultloom.sources.warehouse import Manifest, Part, View, Warehouse
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -16,6 +16,16 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_files(prepare(spark), [table_path(folder, table)], table.schema, "parquet")
 
 
+def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
+    return [read_table(spark, folder, table) for table in tables]
+
+
+def view_of(spark: SparkSession, folder: str, *tables: Table) -> View:
+    """The folder's tables for jobs that only read a warehouse."""
+    parts = {table.name: [Part(table_path(folder, table), attached=True)] for table in tables}
+    return View(prepare(spark), Manifest(parts=parts))
+
+
 def attach_tables(warehouse: Warehouse, folder: str, *tables: Table) -> None:
     """Take the folder's tables into the warehouse as they are, without copying them."""
     with warehouse.transaction() as tx:

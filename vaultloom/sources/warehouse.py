@@ -106,11 +106,17 @@ class View:
 
     def changes(self, table: Table) -> DataFrame:
         """The rows that the table's last write added or changed, with what it did to each."""
-        folder = self.manifest.last_writes.get(table.name)
-        paths = [part.path for part in self.parts(table) if folder and part.path.startswith(folder)]
+        paths = [part.path for part in self._last_written(table)]
         rows = read_files(self.spark, paths, f"{table.schema}, {CHANGE} string", table.file_format)
         return rows.where(F.col(CHANGE).isNotNull())
 
+    def last_written_partitions(self, table: Table) -> list:
+        return sorted(_value(table, part) for part in self._last_written(table) if part.partition is not None)
+
+    def _last_written(self, table: Table) -> list[Part]:
+        folder = self.manifest.last_writes.get(table.name)
+        return [part for part in self.parts(table) if folder and part.path.startswith(folder)]
+
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         # Attached folders are read one by one, as each may have a partition layout of its own.
         groups = [[part.path] for part in parts if part.attached]
@@ -196,6 +202,24 @@ class Warehouse:
         if transaction.manifest != before:
             self._publish(before, transaction.manifest)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced data and of failed writes, which only earlier versions could read.
+
+        The warehouse never deletes anything. Call this while no job is writing, and remove the
+        folders once no reader holds an older view; purged rows are gone only then.
+        """
+        manifest, obsolete = self._manifest(), []
+        for name, parts in manifest.parts.items():
+            used = {part.path for part in parts}
+            for write in self.files.names(f"{self.location}/{name}/*"):
+                folder = f"{self.location}/{name}/{write}"
+                partitions = [f"{folder}/{inner}" for inner in self.files.names(f"{folder}/{PARTITION_FOLDER}=*")]
+                if used.intersection(partitions):
+                    obsolete += [partition for partition in partitions if partition not in used]
+                elif folder not in used:
+                    obsolete.append(folder)
+        return obsolete
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
 
