@@ -5,7 +5,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.messy_tables import write_messy_tables
-from vaultloom import Warehouse, start_session
+from vaultloom import CLIENT, Warehouse, start_session
+from vaultloom.model import SOURCE_TABLES
+from vaultloom.sources.table_folder import trial_warehouse
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,9 @@ def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stored(spark: SparkSession, messy: str) -> Warehouse:
+    """A warehouse that starts from the messy staging history and vault."""
+    return trial_warehouse(spark, messy, SOURCE_TABLES, CLIENT.staging, *CLIENT.vault)

@@ -13,9 +13,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from vaultloom import CLIENT, Table
-from vaultloom.functions.instants import GHOST_START, OPEN_END
 from vaultloom.learning.comparisons import REVIEWS
-from vaultloom.model import LOAD_RUNS, SOURCE_TABLES
+from vaultloom.model import GHOST_START, LOAD_RUNS, OPEN_END, SOURCE_TABLES
 from vaultloom.queries.common import EVENTS
 from vaultloom.queries.other_entities import ORDER_LINES, ORDERS
 from vaultloom.sources.csv_files import lines_table

@@ -7,7 +7,7 @@ import pytest
 from tests.support import connect, rows_of
 from vaultloom import CLIENT
 from vaultloom.learning import classifier, supervised, unify, unsupervised
-from vaultloom.learning.comparisons import REVIEWS, client_profiles
+from vaultloom.learning.comparisons import REVIEWS
 from vaultloom.queries import learned
 from vaultloom.session import literal_table
 from vaultloom.sources.table_folder import read_table, trial_warehouse
@@ -35,7 +35,7 @@ def test_quality_measures(spark):
 
 def test_matcher_is_accurate_on_held_out_reviews_and_reports_it(spark, medium):
     warehouse = trial_warehouse(spark, medium, REVIEWS, CLIENT.satellite)
-    scored = supervised.score_reviews(warehouse, client_profiles(warehouse.read(CLIENT.satellite)), learned.TEST_FROM)
+    scored = supervised.score_reviews(warehouse, learned.TEST_FROM)
     held_out = scored.where("split_name = 'test'").join(warehouse.read(REVIEWS), "review_id")
     accuracy = auc(list(rows_of(held_out, "match_score", "is_same").elements()))
     assert accuracy >= 0.93
@@ -59,8 +59,7 @@ def test_every_row_gets_a_probability_despite_nulls_and_unknown_keys(spark, mess
 def test_unlabeled_matcher_is_accurate_without_any_verdict(spark, medium, tmp_path):
     erased = altered(medium, tmp_path, match_reviews="SELECT * REPLACE (NULL::INT AS is_same) FROM match_reviews")
     warehouse = trial_warehouse(spark, erased, REVIEWS, CLIENT.satellite)
-    profiles = client_profiles(warehouse.read(CLIENT.satellite))
-    scored = rows_of(unsupervised.score_without_verdicts(warehouse, warehouse.read(REVIEWS), profiles))
+    scored = rows_of(unsupervised.score_without_verdicts(warehouse, warehouse.read(REVIEWS)))
     assert scored == rows_of(learned.match_model_unlabeled(spark, medium))
 
     scores = {(left, right): score for left, right, score in scored}

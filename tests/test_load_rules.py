@@ -5,12 +5,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import at, client, frame, key, load, rows_of, run_at, vault_of
+from tests.support import at, client, frame, key, load, rows_of, run_at, store, vault_of
 from vaultloom import CLIENT, Attribute, Entity, Safeguards, VaultLoader, Warehouse
-from vaultloom.functions.instants import GHOST_START, OPEN_END
-from vaultloom.operators.pit import load_pit
+from vaultloom.model import GHOST_START, OPEN_END
 from vaultloom.operators.staging import with_hashes
-from vaultloom.plans.steps import incomplete_sources
+from vaultloom.plans.steps import incomplete_sources, write_pit
 
 NAME, PHONE, CITY = CLIENT.satellite_attributes[:3]
 
@@ -158,12 +157,16 @@ def test_a_deletion_ends_the_dimension_row_only_if_asked(pitfalls):
     assert of_client(intervals(warehouse, CLIENT.dimension), 10) == [(at(0), at(0.5) if safeguarded else OPEN_END)]
 
 
-def test_a_master_with_nothing_but_deletions_ends(spark):
+def test_a_master_with_nothing_but_deletions_ends(warehouse):
     stamp = ("old", at(0))
-    pit = frame(spark, CLIENT.pit, [(*stamp, "k", at(0), OPEN_END, at(0))])
-    link = frame(spark, CLIENT.same_as, [(*stamp, "k", "k")])
-    satellite = frame(spark, CLIENT.satellite, [(*stamp, 1, "k", at(0), None, 1, 1, *client(1)[1:])])
-    assert rows_of(load_pit(pit, link, satellite, run_at(9))) == Counter([("run-9", at(9), "k", at(0), at(9), at(0), "end")])
+    store(warehouse, CLIENT.pit, [(*stamp, "k", at(0), OPEN_END, at(0))])
+    store(warehouse, CLIENT.same_as, [(*stamp, "k", "k")])
+    store(warehouse, CLIENT.satellite, [(*stamp, 1, "k", at(0), None, 1, 1, *client(1)[1:])])
+    with warehouse.transaction() as tx:
+        write_pit(tx, run_at(9))
+    ended = ("run-9", at(9), "k", at(0), at(9), at(0))
+    assert rows_of(tx.read(CLIENT.pit)) == Counter([ended])
+    assert rows_of(tx.changes(CLIENT.pit)) == Counter([(*ended, "end")])
 
 
 def test_guard_withholds_deletions_only_when_most_of_a_source_is_absent(warehouse):

@@ -1,34 +1,27 @@
-"""What the careful loads and the maintenance jobs leave in the tables that they write."""
+"""What the careful loads and the repair jobs leave in the tables that they write."""
 
 from collections import Counter
 from datetime import timedelta
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, at, client, connect, land, rows_of, run_at, vault_of
 from vaultloom import CLIENT, VaultLoader
-from vaultloom.functions.instants import GHOST_START, instant
+from vaultloom.functions.instants import instant
 from vaultloom.marts.as_of import source_as_of
-from vaultloom.model import SOURCE_TABLES
-from vaultloom.operators.history import restore_snapshot
+from vaultloom.model import GHOST_START
 from vaultloom.operators.relational import stack
 from vaultloom.operators.staging import one_row_per_record
-from vaultloom.plans import maintenance, publishing, raw_vault_variants
+from vaultloom.plans import publishing, raw_vault_variants, repairs
 from vaultloom.quality import audits
 from vaultloom.queries.common import NEXT_RUN, last_vault_run
-from vaultloom.queries.upkeep import RETENTION_CUTOFF, ROLLBACK_CUT
+from vaultloom.queries.upkeep import ROLLBACK_CUT
 from vaultloom.sources.csv_files import lines_table
-from vaultloom.sources.table_folder import read_table, trial_warehouse
+from vaultloom.sources.table_folder import read_table
 
 CONTENT = ["client_rk", *CLIENT.satellite_attributes]
 
 
-@pytest.fixture
-def stored(spark, messy):
-    return trial_warehouse(spark, messy, SOURCE_TABLES, CLIENT.staging, *CLIENT.vault)
-
-
 def live(warehouse):
     return warehouse.read(CLIENT.satellite).where("actual_flg = 1 AND delete_flg = 0")
 
@@ -37,13 +30,6 @@ def actual_rows_of(warehouse, keys):
     return warehouse.read(CLIENT.satellite).where("actual_flg = 1").join(keys, "client_rk", "left_semi")
 
 
-def test_compacted_history_expands_to_the_original(stored):
-    maintenance.compact_history(stored)
-    compacted = stored.read(maintenance.compacted_history())
-    times = [time for (time,) in rows_of(stored.read(maintenance.snapshot_times()))]
-    assert_same(stack(*[restore_snapshot(compacted, time) for time in times]), stored.read(CLIENT.staging))
-
-
 def test_validation_splits_the_input_without_loss(stored):
     publishing.validate_staging(stored)
     parts = stack(stored.read(publishing.accepted_rows()), stored.read(publishing.offending_rows()))
@@ -97,23 +83,23 @@ def test_a_late_snapshot_changes_its_own_time_and_no_other(warehouse):
 
 
 def test_rebuilt_satellite_is_sound_and_has_the_last_snapshot_live(stored):
-    maintenance.rebuild_satellite(stored, NEXT_RUN)
+    repairs.rebuild_satellite(stored, NEXT_RUN)
     newest = stored.read(CLIENT.staging, stored.view().partitions(CLIENT.staging)[-1:])
     assert audits.wrong_flags(stored.read(CLIENT.satellite)).isEmpty()
     assert live(stored).count() == one_row_per_record(newest).count()
 
 
 def test_repair_satisfies_the_audits_and_is_idempotent(stored):
-    maintenance.repair_satellite(stored)
+    repairs.repair_satellite(stored)
     once = stored.read(CLIENT.satellite)
     assert audits.wrong_flags(once).isEmpty()
     assert audits.wrong_hashdiffs(once).isEmpty()
-    maintenance.repair_satellite(stored)
+    repairs.repair_satellite(stored)
     assert_same(stored.read(CLIENT.satellite), once)
 
 
 def test_rebuilt_pit_is_the_rebuilt_dimension_and_a_ghost_per_master(stored):
-    maintenance.rebuild_dimension(stored, NEXT_RUN)
+    repairs.rebuild_dimension(stored, NEXT_RUN)
     interval = ["client_rk", "valid_from_dttm", "valid_to_dttm"]
     dimension = rows_of(stored.read(CLIENT.dimension), *interval)
     first_starts = {key: start for key, start, _ in sorted(dimension, reverse=True)}
@@ -123,18 +109,18 @@ def test_rebuilt_pit_is_the_rebuilt_dimension_and_a_ghost_per_master(stored):
 
 def test_ending_deleted_masters_reaches_the_dimension(stored):
     rows_before = stored.read(CLIENT.dimension).count()
-    ended = maintenance.end_deleted_masters(stored, NEXT_RUN)
+    ended = repairs.end_deleted_masters(stored, NEXT_RUN)
     affected = stored.read(CLIENT.dimension).join(ended, ["client_rk", "valid_from_dttm"], "left_semi")
     assert set(rows_of(affected, "valid_to_dttm")) == {(NEXT_RUN.execution_date,)}
     assert stored.read(CLIENT.dimension).count() == rows_before
 
 
 def test_rollback_is_idempotent_and_covers_the_whole_raw_vault(stored):
-    maintenance.roll_back_raw_vault(stored, ROLLBACK_CUT)
+    repairs.roll_back_raw_vault(stored, ROLLBACK_CUT)
     once = vault_of(stored)
     for table, time in ((CLIENT.hub, "dataflow_dttm"), (CLIENT.effectivity, "valid_from_dttm")):
         assert stored.read(table).where(F.col(time) > instant(ROLLBACK_CUT)).isEmpty()
-    maintenance.roll_back_raw_vault(stored, ROLLBACK_CUT)
+    repairs.roll_back_raw_vault(stored, ROLLBACK_CUT)
     assert vault_of(stored) == once
 
 
@@ -145,20 +131,12 @@ def test_a_rolled_back_run_can_be_loaded_again(warehouse):
     land(warehouse, 3, [client(1, city="Rome"), client(3, "Eve")])
     loader.backfill()
     loaded = vault_of(warehouse)
-    maintenance.roll_back_raw_vault(warehouse, at(0))
+    repairs.roll_back_raw_vault(warehouse, at(0))
     assert live(warehouse).count() == warehouse.read(CLIENT.satellite).count() == 2
     assert loader.backfill() == [run_at(3)]
     assert vault_of(warehouse) == loaded
 
 
-def test_purge_leaves_no_trace_of_the_listed_keys_in_the_raw_vault(stored):
-    maintenance.purge_deleted(stored, RETENTION_CUTOFF)
-    purged = set(rows_of(stored.read(maintenance.purged_keys()), "client_rk"))
-    assert purged
-    for table, column in ((CLIENT.hub, "hub_key"), (CLIENT.satellite, "client_rk"), (CLIENT.same_as, "x_client_rk")):
-        assert not purged & set(rows_of(stored.read(table), column))
-
-
 def test_each_source_reads_only_its_own_crosswalk(messy, stored):
     publishing.publish_crosswalk(stored)
     own = stored.read(publishing.crosswalk_table(), ["app"])

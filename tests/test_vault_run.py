@@ -19,12 +19,12 @@ def fail(*arguments):
     raise OSError("disk full")
 
 
-def stored(spark, folder):
+def with_all_inputs(spark, folder):
     return trial_warehouse(spark, folder, CLIENT.source, SOURCE_TABLES, LOAD_RUNS, CLIENT.staging, *CLIENT.vault)
 
 
 def test_a_run_stopped_after_every_step_equals_an_uninterrupted_one(spark, messy):
-    whole, interrupted = stored(spark, messy), stored(spark, messy)
+    whole, interrupted = with_all_inputs(spark, messy), with_all_inputs(spark, messy)
     VaultLoader(whole).run(NEXT_RUN)
     for step in STEPS:
         VaultLoader(Warehouse(spark, interrupted.location)).run(NEXT_RUN, stop_after=step)
@@ -37,7 +37,7 @@ def test_a_run_stopped_after_every_step_equals_an_uninterrupted_one(spark, messy
 
 
 def test_a_run_records_itself_and_sets_unregistered_rows_aside(spark, messy):
-    warehouse = stored(spark, messy)
+    warehouse = with_all_inputs(spark, messy)
     VaultLoader(warehouse).run(NEXT_RUN, stop_after="cut")
     unregistered = connect(messy).sql("FROM client_source ANTI JOIN source_tables USING (source_table)")
     assert rows_of(warehouse.read(CURRENT_RUN)) == Counter([(NEXT_RUN.run_id, NEXT_RUN.execution_date)])
@@ -82,7 +82,7 @@ def test_a_satellite_load_reads_and_rewrites_no_closed_rows(warehouse):
 
 
 def test_a_stopped_backfill_resumes_and_equals_single_runs(spark, messy, monkeypatch):
-    loader = VaultLoader(stored(spark, messy))
+    loader = VaultLoader(with_all_inputs(spark, messy))
     first, *later = loader.pending_runs()
     assert loader.backfill(before=later[0].execution_date) == [first]
     with monkeypatch.context() as broken, pytest.raises(OSError):

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from vaultloom.model import CLIENT, LOAD_RUNS, SOURCE_TABLES, Run, in_utc
-from vaultloom.plans import maintenance, raw_vault_variants
+from vaultloom.plans import housekeeping, raw_vault_variants, repairs
 from vaultloom.plans.csv_run import CsvLoader, export_source, exported_csv
 from vaultloom.plans.vault_run import STEPS, Safeguards, VaultLoader
 from vaultloom.queries.catalog import QUERIES
@@ -94,18 +94,18 @@ def fit_late(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Repair the satellite, then rebuild point-in-time table and dimension from it."""
-    maintenance.repair_satellite(warehouse)
-    maintenance.rebuild_dimension(warehouse, _run(args))
+    repairs.repair_satellite(warehouse)
+    repairs.rebuild_dimension(warehouse, _run(args))
 
 
 def rollback(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Undo all raw vault loads after a time."""
-    maintenance.roll_back_raw_vault(warehouse, args.time)
+    repairs.roll_back_raw_vault(warehouse, args.time)
 
 
 def purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Remove the clients that were deleted before a time."""
-    maintenance.purge_deleted(warehouse, args.time).show(truncate=False)
+    housekeeping.purge_deleted(warehouse, args.time).show(truncate=False)
 
 
 def obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:

@@ -5,15 +5,19 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The conventions of stored intervals: where a ghost row starts, where an open row ends, and how
-# long before its successor a superseded row ends.
-GHOST_START = datetime(1960, 1, 1)
-OPEN_END = datetime(5999, 1, 1)
+from vaultloom.model import GHOST_START
+
+# How long before its successor a superseded interval ends.
 GRAIN = "INTERVAL 1 MINUTE"
 
 
+def literal(value: datetime) -> str:
+    """The instant as SQL."""
+    return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+
+
 def instant(value: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+    return F.expr(literal(value))
 
 
 def end_before(next_start: Column) -> Column:

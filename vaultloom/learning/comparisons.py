@@ -1,6 +1,6 @@
 """What a model sees of two client records: a level of agreement for each attribute."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.text import digits, single_spaced, unless_empty
@@ -56,34 +56,45 @@ ATTRIBUTES = list(LEVELS)
 UNKNOWN = "unknown"
 
 
-def client_profiles(satellite: DataFrame) -> DataFrame:
-    """Per key, as ``profile``, each attribute's newest value in a normal form, and where it began."""
+def _known(pick: str, attribute: str) -> Column:
+    """The attribute's oldest (min) or newest (max) value that is not null, in its normal form."""
+    value = F.expr(f"{pick}(struct({VALID_FROM}, {attribute})) FILTER (WHERE {attribute} IS NOT NULL).{attribute}")
+    if attribute == "phone":
+        return unless_empty(digits(value))
+    return unless_empty(single_spaced(F.lower(value))) if attribute in ("name", "city") else value
+
+
+def _shared(holders: DataFrame, attribute: str) -> DataFrame:
+    crowded = holders.select(attribute).dropna().groupBy(attribute).count().where(F.col("count") > MAX_HOLDERS)
+    return materialize(crowded.selectExpr(attribute, f"true AS shared_{attribute}"), "shared-values")
+
+
+def client_profiles(satellite: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """Per key, as ``profile``, each attribute's newest value in a normal form, and where it began.
+
+    With ``pairs``, only their keys are returned. What counts as shared always depends on all keys.
+    """
     rows = satellite.withColumnsRenamed(CLIENT.satellite_to_source)
-    known = "{pick}(struct({at}, {name})) FILTER (WHERE {name} IS NOT NULL).{name}"
     records = rows.groupBy(CLIENT.key).agg(
         F.min(VALID_FROM).alias("since"),
-        *[F.expr(known.format(pick="max", at=VALID_FROM, name=name)).alias(name) for name in ATTRIBUTES],
-        *[F.expr(known.format(pick="min", at=VALID_FROM, name=name)).alias(f"first_{name}") for name in ("phone", "city")],
+        *[_known("max", name).alias(name) for name in ATTRIBUTES],
+        *[_known("min", name).alias(f"first_{name}") for name in ("phone", "city")],
     )
-    normal_forms = {name: unless_empty(single_spaced(F.lower(name))) for name in ("name", "city", "first_city")}
-    normal_forms |= {name: unless_empty(digits(name)) for name in ("phone", "first_phone")}
-    records = materialize(records.withColumns(normal_forms), "profiles")
-
-    def shared(holders: DataFrame, name: str) -> DataFrame:
-        counted = holders.where(F.col(name).isNotNull()).groupBy(name).count()
-        return counted.where(F.col("count") > MAX_HOLDERS).select(name, F.lit(True).alias(f"shared_{name}"))
-
-    phoned = lookup(records, shared(records, "phone"), ["phone"])
-    flagged = lookup(phoned, shared(phoned.where("shared_phone"), "name"), ["name"]).fillna(False)
+    records = materialize(records, "profiles")
+    phoned = records.join(_shared(records, "phone"), "phone", "left")
+    flagged = phoned.join(_shared(phoned.where("shared_phone"), "name"), "name", "left").fillna(False)
+    if pairs is not None:
+        keys = pairs.selectExpr(f"explode(array(left_rk, right_rk)) AS {CLIENT.key}").distinct()
+        flagged = materialize(flagged.join(keys, CLIENT.key, "left_semi"), "profiles")
     described = flagged.withColumns(
         {
             "given": F.substring_index("name", " ", 1),
             "family": F.substring_index("name", " ", -1),
-            "words": F.array_sort(F.split("name", " ")),
+            "words": F.array_join(F.sort_array(F.split("name", " ")), " "),
         }
     )
     fields = [name for name in described.columns if name not in (CLIENT.key, "since")]
-    return materialize(described.select(CLIENT.key, "since", F.struct(*fields).alias("profile")), "profiles")
+    return described.select(CLIENT.key, "since", F.struct(*fields).alias("profile"))
 
 
 def compare_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:

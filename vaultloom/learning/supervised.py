@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
 from vaultloom.learning import classifier
-from vaultloom.learning.comparisons import ATTRIBUTES, REVIEWS, compare_pairs
+from vaultloom.learning.comparisons import ATTRIBUTES, REVIEWS, client_profiles, compare_pairs
+from vaultloom.model import CLIENT
 from vaultloom.session import materialize
 from vaultloom.sources.warehouse import Warehouse
 
@@ -34,8 +35,9 @@ def score_pairs(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
     return classifier.score(classifier.load_model(warehouse.view(), MATCH_MODEL), compared, "match_score")
 
 
-def score_reviews(warehouse: Warehouse, profiles: DataFrame, test_from: datetime) -> DataFrame:
+def score_reviews(warehouse: Warehouse, test_from: datetime) -> DataFrame:
     """Train the matcher, score every review with it, and report its quality on the test reviews."""
+    profiles = client_profiles(warehouse.read(CLIENT.satellite), warehouse.read(REVIEWS))
     scored = score_pairs(warehouse, train_matcher(warehouse, profiles, test_from))
     quality = classifier.measure(scored.where("split_name = 'test'"), "match_score", "is_same")
     with warehouse.transaction() as tx:

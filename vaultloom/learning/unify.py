@@ -52,8 +52,10 @@ def candidate_pairs(profiles: DataFrame) -> DataFrame:
         for number, rule in enumerate(BLOCKING_RULES)
     )
     members = records.selectExpr(f"{CLIENT.key} AS right_rk", f"explode(array({blocks})) AS block").dropna()
-    firsts = members.groupBy("block").agg(F.min("right_rk").alias("left_rk"), F.count("*").alias("size"))
-    pairs = lookup(members, firsts.where("size > 1"), ["block"], "inner")
+    # Most blocks hold one record. They are sorted out by count, before any key is shuffled.
+    shared = materialize(members.groupBy("block").count().where("count > 1").select("block"), "blocks")
+    members = materialize(members.join(shared, "block", "left_semi"), "blocks")
+    pairs = lookup(members, members.groupBy("block").agg(F.min("right_rk").alias("left_rk")), ["block"], "inner")
     return pairs.where("left_rk != right_rk").select("left_rk", "right_rk").distinct()
 
 
@@ -69,7 +71,8 @@ def link_quality(link: DataFrame, reviews: DataFrame) -> classifier.Quality:
     for side in ("left", "right"):
         masters = link.selectExpr(f"{CLIENT.member} AS {side}_rk", f"{CLIENT.key} AS {side}_master")
         reviews = lookup(reviews, masters, [f"{side}_rk"])
-    return classifier.measure(reviews.withColumn("unified", F.expr("nvl(int(left_master = right_master), 0)")), "unified", "is_same")
+    judged = reviews.selectExpr("is_same", "nvl(int(left_master = right_master), 0) AS unified")
+    return classifier.measure(judged, "unified", "is_same")
 
 
 def load_learned_link(warehouse: Warehouse, run: Run, test_from: datetime, min_score: float = MIN_SCORE) -> None:

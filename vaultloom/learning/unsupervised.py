@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.learning.classifier import SCORE_DIGITS
-from vaultloom.learning.comparisons import LEVELS, compare_pairs
-from vaultloom.model import Table
+from vaultloom.learning.comparisons import LEVELS, client_profiles, compare_pairs
+from vaultloom.model import CLIENT, Table
 from vaultloom.session import literal_table, materialize
 from vaultloom.sources.warehouse import Warehouse
 
@@ -47,9 +47,8 @@ class Weights:
     def probability(self) -> Column:
         """The probability of a match for compared pairs. An unknown level is no evidence."""
         log_odds = F.lit(float(np.log(self.match_share / (1 - self.match_share))))
-        for attribute in LEVELS:
-            weights = [F.when(F.col(name) == level, weight) for name, level, *_, weight in self.rows() if name == attribute]
-            log_odds += F.coalesce(*weights, F.lit(0.0))
+        for attribute, level, *_, weight in self.rows():
+            log_odds += F.when(F.col(attribute) == level, weight).otherwise(0.0)
         return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DIGITS)
 
 
@@ -83,9 +82,10 @@ def fit_weights(compared: DataFrame) -> Weights:
     return weights
 
 
-def score_without_verdicts(warehouse: Warehouse, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+def score_without_verdicts(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     """Score each distinct unordered pair of keys, and write the weights learned from them."""
     unordered = pairs.selectExpr("least(left_rk, right_rk) AS left_rk", "greatest(left_rk, right_rk) AS right_rk")
+    profiles = client_profiles(warehouse.read(CLIENT.satellite), pairs)
     compared = materialize(compare_pairs(unordered.distinct(), profiles), "pairs")
     weights = fit_weights(compared)
     with warehouse.transaction() as tx:

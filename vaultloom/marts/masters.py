@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import OPEN_END, instant
+from vaultloom.functions.instants import instant
 from vaultloom.functions.rows import is_live
-from vaultloom.model import CLIENT, HUB_KEY, SOURCE, VALID_FROM, Entity
+from vaultloom.model import CLIENT, HUB_KEY, OPEN_END, SOURCE, VALID_FROM, Entity
 from vaultloom.operators.relational import lookup
 from vaultloom.operators.same_as import with_master
 

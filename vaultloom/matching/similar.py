@@ -44,7 +44,8 @@ def _trigrams(text: str) -> Column:
 
 def _buckets(text: str, bands: int, hashes: int) -> Column:
     """One bucket per band for each text of at least three characters."""
-    seeds = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64)
+    # Multiplying well-scrambled words by an odd factor puts them in a new random order.
+    factors = np.random.default_rng(0).integers(2**32, size=(bands, hashes), dtype=np.uint32) | 1
 
     @F.pandas_udf("array<bigint>")
     def buckets(texts: pd.Series) -> pd.Series:
@@ -56,12 +57,12 @@ def _buckets(text: str, bands: int, hashes: int) -> Column:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         ends = texts.str.len().to_numpy().cumsum()
         packed = (points << 42) | (np.roll(points, -1) << 21) | np.roll(points, -2)
-        trigrams = scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1])))
+        trigrams = (scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1]))) >> 32).astype(np.uint32)
         starts = np.concatenate([[0], ends[:-1] - 2 * np.arange(1, len(ends))])
-        keys = np.zeros((len(texts), bands), np.uint64)
-        for (band, _), seed in np.ndenumerate(seeds):
-            keys[:, band] = scramble(keys[:, band] ^ np.minimum.reduceat(scramble(trigrams ^ seed), starts))
-        return pd.Series(list(keys.view(np.int64)))
+        keys = np.zeros((bands, len(texts)), np.uint64)
+        for (band, _), factor in np.ndenumerate(factors):
+            keys[band] = scramble(keys[band] ^ np.minimum.reduceat(trigrams * factor, starts))
+        return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
 
     return buckets(text)
 
@@ -69,7 +70,7 @@ def _buckets(text: str, bands: int, hashes: int) -> Column:
 def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of buckets that have more than one, with their bucket's ``size``."""
     members = materialize(members, "buckets")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     return materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
 
 
@@ -94,7 +95,8 @@ def _candidate_pairs(members: DataFrame) -> DataFrame:
     own, every = f"int(pmod(xxhash64(id), {tiles}))", f"explode(sequence(0, {tiles} - 1))"
     left = members.selectExpr("bucket", "id AS left_id", f"{own} AS row", f"{every} AS col")
     right = members.selectExpr("bucket", "id AS right_id", f"{every} AS row", f"{own} AS col")
-    return left.join(right, ["bucket", "row", "col"]).where("left_id < right_id").select("left_id", "right_id").distinct()
+    met = left.join(right, ["bucket", "row", "col"]).where("left_id < right_id")
+    return met.select("left_id", "right_id").distinct()
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
@@ -111,9 +113,11 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     for side in ("left", "right"):
         pairs = lookup(pairs, texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), [f"{side}_id"], "inner")
     left, right = _trigrams("left_text"), _trigrams("right_text")
+    similarity = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
+    # From a generator, so that Spark does not compute it once more for the filter.
     scored = pairs.select(
         F.least("left_text", "right_text").alias("left_text"),
         F.greatest("left_text", "right_text").alias("right_text"),
-        (F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))).alias("similarity"),
-    )
+        F.array(similarity).alias("similarity"),
+    ).withColumn("similarity", F.explode("similarity"))
     return scored.where(F.col("similarity") >= threshold)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 
 RUN_ID = "dataflow_id"
 RUN_TIME = "dataflow_dttm"
@@ -18,6 +19,11 @@ VALID_TO = "valid_to_dttm"
 # Extra column in which a load says what it did to a row; null where it did nothing.
 CHANGE = "row_change"
 
+# Where the ghost interval before a master's first version starts, and where an open interval ends.
+GHOST_START = datetime(1960, 1, 1)
+OPEN_END = datetime(5999, 1, 1)
+IS_OPEN = f"{VALID_TO} = TIMESTAMP_NTZ '{OPEN_END}'"
+
 STAMP = f"{RUN_ID} string, {RUN_TIME} timestamp_ntz"
 INTERVAL = f"{VALID_FROM} timestamp_ntz, {VALID_TO} timestamp_ntz"
 
@@ -29,14 +35,17 @@ def in_utc(time: datetime) -> datetime:
 
 @dataclass(frozen=True)
 class Table:
-    """A named, flat table with a declared schema in Spark DDL."""
+    """A named, flat table with a declared schema in Spark DDL.
+
+    Its files are kept apart by the value of ``partition_by``, a column or a SQL condition.
+    """
 
     name: str
     schema: str
     partition_by: str | None = None
     file_format: str = "parquet"
 
-    @property
+    @cached_property
     def types(self) -> dict[str, str]:
         return dict(field.split(maxsplit=1) for field in self.schema.split(", "))
 
@@ -44,6 +53,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def partition_type(self) -> str:
+        return self.types.get(self.partition_by, "boolean")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -180,12 +193,12 @@ class Entity:
     @property
     def pit(self) -> Table:
         schema = f"{STAMP}, {self.key} string, {INTERVAL}, {self.pointer} timestamp_ntz"
-        return self.table("pit", schema)
+        return self.table("pit", schema, partition_by=IS_OPEN)
 
     @property
     def dimension(self) -> Table:
         schema = f"{STAMP}, {self.key} string, {INTERVAL}, {self.typed(self.dimension_attributes)}"
-        return self.table("dim", schema)
+        return self.table("dim", schema, partition_by=IS_OPEN)
 
     @property
     def vault(self) -> tuple[Table, ...]:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import OPEN_END, end_before, instant, time_slice
+from vaultloom.functions.instants import end_before, instant, time_slice
 from vaultloom.functions.rows import all_known
-from vaultloom.model import VALID_FROM, VALID_TO
+from vaultloom.model import OPEN_END, VALID_FROM, VALID_TO
 from vaultloom.operators.relational import greatest_row
 
 

@@ -7,35 +7,32 @@ record from half of one. Lines are therefore split and typed here, by the entity
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.rows import first_label
 from vaultloom.model import CLIENT, Entity, Table
 
 # Field contents that stand for null, with or without quotes.
 NULL_TEXTS = ("", "NA")
 
 # A field is free of quotes and commas, or enclosed in quotes with inner ones doubled.
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+PLAIN, ENCLOSED = r'[^",]*+', r'[^"]*+(?:""[^"]*+)*+'
+WELL_QUOTED_LINE = rf'\A(?:(?:"{ENCLOSED}"|{PLAIN}),)*+\z'
+FIELD_CONTENT = rf'"?((?<="){ENCLOSED}|{PLAIN})"?,'
 
 # How values must be written; a value must also fit its type.
 NOTATIONS = {"bigint": r"-?[0-9]+", "int": r"-?[0-9]+", "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"}
 
 
-def _record_types(entity: Entity) -> dict[str, str]:
-    return Table("record", entity.record_schema).types
+def _fields(line: Column) -> Column:
+    """The line's fields without their enclosing quotes; null if a quote is out of place."""
+    closed = F.concat(line, F.lit(","))
+    quoted = F.when(closed.rlike(WELL_QUOTED_LINE), F.regexp_extract_all(closed, F.lit(FIELD_CONTENT)))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _split(line: Column) -> Column:
-    """The line's fields with their quotes still on; null if a quote is out of place."""
-    well_quoted = line.rlike(rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
-
-
-def _text(position: int) -> Column:
-    field = f"get(fields, {position})"
-    unquoted = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    text = F.expr(f"""if(startswith({field}, '"'), {unquoted}, {field})""")
-    return F.when(~text.isin(*NULL_TEXTS), text)
+def _value(field: str, type_: str) -> str:
+    """SQL for a field's value; null if it stands for null or is not of the type."""
+    if type_ == "string":
+        return f"""if({field} IN {NULL_TEXTS}, NULL, replace({field}, '""', '"'))"""
+    return rf"if({field} RLIKE r'\A{NOTATIONS.get(type_, '.+')}\z', try_cast({field} AS {type_}), NULL)"
 
 
 def parse_lines(lines: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -44,19 +41,23 @@ def parse_lines(lines: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     The reason is ``fields``, or the name of the first column whose value is not of its type. Empty
     lines and headers are dropped wherever they stand.
     """
-    types = _record_types(entity)
+    types = Table("record", entity.record_schema).types
+    fields = {name: f"get(fields, {position})" for position, name in enumerate(types)}
+    values = ", ".join(f"{_value(fields[name], type_)} AS {name}" for name, type_ in types.items())
+    faults = " ".join(
+        f"WHEN {name} IS NULL AND {fields[name]} NOT IN {NULL_TEXTS} THEN '{name}'"
+        for name, type_ in types.items()
+        if type_ != "string"
+    )
     line = F.col("line_text")
-    # Generating the fields keeps Spark from copying the split into every filter on them.
-    split = lines.where(~line.isin("", ",".join(types))).withColumn("fields", F.explode(F.array(_split(line))))
-    texts = split.withColumns({name: _text(position) for position, name in enumerate(types)})
-
-    values, faults = {}, {"fields": ~F.array_size("fields").eqNullSafe(len(types))}
-    for name, type_ in types.items():
-        if type_ != "string":
-            text = F.col(name)
-            values[name] = F.when(text.rlike(rf"\A{NOTATIONS.get(type_, '.*')}\z"), text.try_cast(type_))
-            faults[name] = text.isNotNull() & values[name].isNull()
-    return texts.withColumns({**values, "reason": first_label(faults)}).drop("fields")
+    # Fields and values come from generators, which Spark does not copy into every filter on them.
+    return (
+        lines.where(~line.isin("", ",".join(types)))
+        .withColumn("fields", F.explode(F.array(_fields(line))))
+        .selectExpr("*", f"inline(array(struct({values})))")
+        .withColumn("reason", F.expr(f"CASE WHEN NOT array_size(fields) <=> {len(types)} THEN 'fields' {faults} END"))
+        .drop("fields")
+    )
 
 
 def good_records(lines: DataFrame, entity: Entity = CLIENT) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import after_ghost_year
-from vaultloom.functions.rows import is_live, only_where, stamp
-from vaultloom.model import CHANGE, CLIENT, VALID_FROM, VALID_TO, Entity, Run
+from vaultloom.functions.instants import after_ghost_year, literal
+from vaultloom.functions.rows import is_live, stamp
+from vaultloom.model import CHANGE, CLIENT, OPEN_END, VALID_FROM, VALID_TO, Entity, Run
 from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.same_as import with_master
 
@@ -27,37 +27,45 @@ def describe_intervals(intervals: DataFrame, versions: DataFrame, entity: Entity
     return described.select(entity.key, VALID_FROM, VALID_TO, *entity.dimension_attributes)
 
 
-def new_dimension_rows(
-    dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
+def differences(
+    dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT
 ) -> DataFrame:
-    """Rows for the intervals that the dimension lacks, ghosts excepted.
+    """The intervals, ghosts excepted, on which dimension and point-in-time table disagree.
 
-    Of the members with a live version starting with the interval, the smallest key supplies the
-    attributes, even over the master itself. Versions that are no longer actual supply none.
+    The ``problem`` is one of these, of which a load mends the first two:
+
+    * ``end_differs``: some dimension row has another end than the point-in-time row.
+    * ``pending``: the dimension lacks the interval, and a member has a live version starting with it.
+      The smallest such member is named, even over the master itself.
+    * ``lost``: the dimension lacks it, and the versions that began it are no longer live.
+    * ``extra``: only the dimension has it.
+
+    No attribute is read for this.
     """
     interval = [entity.key, VALID_FROM]
-    live = satellite.where(is_live())
-    missing = (
-        pit.where(after_ghost_year(VALID_FROM))
-        .select(*interval, VALID_TO)
-        .join(dimension.select(*interval).distinct(), interval, "left_anti")
+    rows = stack(
+        dimension.selectExpr(*interval, f"{VALID_TO} AS stored_end"),
+        pit.where(after_ghost_year(VALID_FROM)).select(*interval, VALID_TO),
     )
-    supplied = missing.join(first_members(live, link, entity), interval)
-    rows = describe_intervals(supplied, live, entity).distinct()
-    return rows.withColumns({**stamp(run), CHANGE: F.lit("insert")}).select(*dimension.columns, CHANGE)
+    ends = rows.groupBy(*interval).agg(
+        F.expr(f"max({VALID_TO}) AS {VALID_TO}"),
+        F.expr("min(stored_end) AS least_end"),
+        F.expr("max(stored_end) AS greatest_end"),
+    )
+    differing = ends.where(f"NOT (least_end <=> {VALID_TO} AND greatest_end <=> {VALID_TO})")
+    problem = f"""CASE WHEN {VALID_TO} IS NULL THEN 'extra' WHEN least_end IS NOT NULL THEN 'end_differs'
+                       WHEN {entity.member} IS NOT NULL THEN 'pending' ELSE 'lost' END AS problem"""
+    was_closed = f"least_end != {literal(OPEN_END)} OR greatest_end != least_end AS was_closed"
+    supplied = differing.join(first_members(satellite.where(is_live()), link, entity), interval, "left")
+    return supplied.selectExpr(*interval, problem, VALID_TO, entity.member, was_closed)
 
 
-def copy_ends(dimension: DataFrame, pit: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The dimension, each row ending as its point-in-time row does. Changed rows are stamped."""
-    ends = pit.select(entity.key, VALID_FROM, F.col(VALID_TO).alias("pit_end"))
-    moved = F.col("pit_end") != F.col(VALID_TO)
-    values = {**only_where(moved, {**stamp(run), VALID_TO: F.col("pit_end")}), CHANGE: F.when(moved, "update")}
-    return lookup(dimension, ends, [entity.key, VALID_FROM]).withColumns(values).select(*dimension.columns, CHANGE)
+def moves(found: DataFrame) -> DataFrame:
+    """The moves that give stored rows the end of their point-in-time row, from ``differences``."""
+    return found.where("problem = 'end_differs'").withColumn(CHANGE, F.lit("update"))
 
 
-def load_dimension(
-    dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
-) -> DataFrame:
-    """The dimension after a run: new intervals added (``insert``), moved ends copied (``update``)."""
-    added = new_dimension_rows(dimension, pit, link, satellite, run, entity)
-    return stack(copy_ends(dimension, pit, run, entity), added)
+def new_rows(found: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """For each pending interval of ``differences``, one row per distinct live version of its member."""
+    rows = describe_intervals(found.where("problem = 'pending'"), satellite.where(is_live()), entity).distinct()
+    return rows.withColumns({**stamp(run), CHANGE: F.lit("insert")})

@@ -18,7 +18,7 @@ from vaultloom.operators.relational import stack
 from vaultloom.operators.staging import identified, one_row_per_record, with_hashes
 from vaultloom.session import literal_table
 
-COPIES_PER_ARRAY = 100_000
+COPIES_PER_CHUNK = 100_000
 
 
 def _with_next_snapshot(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
@@ -56,12 +56,22 @@ def compact_history(staged: DataFrame, times: Sequence[datetime], entity: Entity
     return stretches.where("NOT goes_on").drop("goes_on")
 
 
-def restore_snapshot(compacted: DataFrame, at: datetime, entity: Entity = CLIENT) -> DataFrame:
-    """The staged rows of the snapshot taken at ``at``, from the compacted history."""
-    held = compacted.where(instant(at).between(F.col("first_execution_date"), F.col("last_execution_date")))
-    chunks = held.withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_ARRAY}))"))
-    rows = chunks.withColumn("copy", F.expr(f"explode(sequence(1L, least(copies - done, {COPIES_PER_ARRAY})))"))
-    return rows.withColumn("execution_date", instant(at)).select(*entity.staging.columns)
+def expand_history(stretches: DataFrame, times: Sequence[datetime], entity: Entity = CLIENT) -> DataFrame:
+    """The staged rows that ``compact_history`` was given, exactly."""
+    spark = stretches.sparkSession
+    numbered = literal_table(spark, enumerate(times), "number int, execution_date timestamp_ntz")
+    for end in ("first", "last"):
+        stretches = stretches.join(numbered.toDF(f"{end}_number", f"{end}_execution_date"), f"{end}_execution_date")
+    chunks = (
+        stretches.withColumn("number", F.expr("explode(sequence(first_number, last_number))"))
+        .join(numbered, "number")
+        .withColumn("done", F.expr(f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}))"))
+    )
+    # One row can stand for a large share of a snapshot; its chunks are dealt out before they unfold.
+    is_crowd = F.col("copies") > COPIES_PER_CHUNK
+    dealt = chunks.where(is_crowd).repartition(spark.sparkContext.defaultParallelism, "number", "done")
+    copies = F.expr(f"explode(sequence(1L, least(copies - done, {COPIES_PER_CHUNK})))")
+    return stack(chunks.where(~is_crowd), dealt).withColumn("copy", copies).select(*entity.staging.columns)
 
 
 def count_changes(staged: DataFrame, times: Sequence[datetime], entity: Entity = CLIENT) -> DataFrame:

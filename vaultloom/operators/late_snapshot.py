@@ -1,23 +1,25 @@
 """Fitting a snapshot that landed after newer runs into the satellite's past."""
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import instant
-from vaultloom.functions.rows import is_actual, is_present, only_where, stamp
+from vaultloom.functions.instants import instant, literal
+from vaultloom.functions.rows import is_actual, is_deletion, is_present, only_where, stamp
 from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
-from vaultloom.operators.relational import lookup, stack
+from vaultloom.operators.relational import greatest_row, lookup, stack
 from vaultloom.operators.staging import identified, with_hashes
+from vaultloom.session import few_rows
 
 
 def next_runs(satellite: DataFrame, times: Sequence[datetime]) -> dict[datetime, datetime]:
     """For each of the snapshot times that the satellite has passed, its first instant after that."""
-    run_times = [row[0] for row in satellite.select(VALID_FROM).distinct().collect()]
-    later = {time: [run_time for run_time in run_times if run_time > time] for time in times}
-    return {time: min(run_times) for time, run_times in later.items() if run_times}
+    instants = satellite.select(VALID_FROM).where(F.col(VALID_FROM) > instant(min(times, default=datetime.max)))
+    run_times = sorted(time for (time,) in few_rows(instants.distinct(), "runs in the satellite"))
+    return {time: run_times[bisect_right(run_times, time)] for time in times if run_times and time < run_times[-1]}
 
 
 def missing_versions(
@@ -30,37 +32,58 @@ def missing_versions(
     version would otherwise seem to last beyond a run that knew better.
     """
     key, record = entity.key, [entity.key, VALID_FROM]
-    pairs = [instant(time) for pair in next_run.items() for time in pair]
-    next_run_of = F.create_map(*pairs).cast("map<timestamp_ntz, timestamp_ntz>")
-    values = F.struct(HASHDIFF, *entity.satellite_attributes, SOURCE)
-
-    instants = satellite.groupBy(*record).agg(F.max(F.when(is_present(), values)).alias("prior"))
-    until = F.lead(VALID_FROM).over(Window.partitionBy(key).orderBy(VALID_FROM))
-    spans = instants.select(key, "prior", F.col(VALID_FROM).alias("prior_at"), until.alias("until"))
-    priors = spans.withColumn(VALID_FROM, F.explode(F.map_keys(next_run_of))).where(
-        f"prior_at <= {VALID_FROM} AND (until IS NULL OR {VALID_FROM} < until)"
+    pairs = ", ".join(literal(time) for pair in next_run.items() for time in pair)
+    next_run_of = f"cast(map({pairs}) AS map<timestamp_ntz, timestamp_ntz>)"
+    stored = satellite.selectExpr(key, HASHDIFF, DELETED, f"{VALID_FROM} AS stored_at").selectExpr(
+        "*", f"explode({next_run_of}) AS ({VALID_FROM}, next_run_dttm)"
     )
+    delivered = _as_satellite_rows(late_rows, entity).selectExpr(*record, HASHDIFF, "true AS delivered")
+    per_hashdiff = (
+        stack(stored.where("stored_at <= next_run_dttm"), delivered)
+        .groupBy(*record, HASHDIFF)
+        .agg(
+            F.expr("count(delivered) > 0 AS delivered"),
+            F.expr(f"max(stored_at) FILTER (WHERE stored_at <= {VALID_FROM}) AS prior_at"),
+            F.expr(f"max(stored_at) FILTER (WHERE stored_at <= {VALID_FROM} AND {DELETED} = 0) AS present_at"),
+            F.expr("count_if(stored_at = next_run_dttm) AS rows_at_next_run"),
+        )
+    )
+    states = per_hashdiff.groupBy(*record).agg(
+        F.expr("max(prior_at) AS prior_at"),
+        F.expr(f"max(struct({HASHDIFF}, present_at)) FILTER (WHERE delivered) AS shown"),
+        F.expr(f"max(struct(present_at, {HASHDIFF})) AS held"),
+        F.expr("sum(rows_at_next_run) = 0 AS needs_restore"),
+    )
+    lacking = "if(shown IS NULL, held.present_at = prior_at, (shown.present_at = prior_at) IS NOT TRUE)"
+    return states.where(lacking).selectExpr(
+        *record,
+        f"if(shown IS NULL, held.{HASHDIFF}, shown.{HASHDIFF}) AS {HASHDIFF}",
+        f"int(shown IS NULL) AS {DELETED}",
+        f"{next_run_of}[{VALID_FROM}] AS next_run_dttm",
+        "needs_restore",
+        "prior_at",
+    )
+
 
+def _as_satellite_rows(late_rows: DataFrame, entity: Entity) -> DataFrame:
     names = {"oid": SOURCE, "execution_date": VALID_FROM, **entity.source_to_satellite}
-    staged = with_hashes(identified(late_rows), entity).withColumnsRenamed(names)
-    delivered = staged.groupBy(*record).agg(F.max(values).alias("delivered"))
-
-    differing = (
-        delivered.join(priors, record, "full")
-        .where("delivered IS NOT NULL OR prior IS NOT NULL")
-        .withColumns({DELETED: F.col("delivered").isNull().cast("int"), "values": F.coalesce("delivered", "prior")})
-        .select(*record, "values.*", DELETED, "prior_at")
-    )
-    recorded = satellite.where(is_present()).selectExpr(key, f"{VALID_FROM} AS prior_at", HASHDIFF, DELETED)
-    missing = lookup(differing, recorded.distinct(), recorded.columns, "left_anti")
+    return with_hashes(identified(late_rows), entity).withColumnsRenamed(names)
+
 
-    rows_at = satellite.selectExpr(key, f"{VALID_FROM} AS next_run_dttm", "false AS needs_restore").distinct()
-    dated = missing.withColumn("next_run_dttm", next_run_of[F.col(VALID_FROM)])
-    return dated.join(rows_at, [key, "next_run_dttm"], "left").fillna(True, ["needs_restore"])
+def with_values(missing: DataFrame, satellite: DataFrame, late_rows: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Give each missing version the values of a late row, and each deletion those of a prior row."""
+    key, values = entity.key, [*entity.satellite_attributes, SOURCE]
+    shown = _as_satellite_rows(late_rows, entity).select(key, VALID_FROM, HASHDIFF, *values)
+    held = satellite.where(is_present()).selectExpr(key, f"{VALID_FROM} AS prior_at", HASHDIFF, *values)
+    candidates = stack(
+        lookup(shown, missing.where(is_present()), [key, VALID_FROM, HASHDIFF], "inner"),
+        lookup(held, missing.where(is_deletion()), [key, "prior_at", HASHDIFF], "inner"),
+    )
+    return greatest_row(candidates, missing.columns, values)
 
 
 def fit_versions(satellite: DataFrame, missing: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The satellite with the missing versions in its past and its live rows' content unchanged.
+    """The satellite's actual rows and all that the missing versions add. Live content is unchanged.
 
     Where a restore is needed, the prior rows are repeated at the next run and hand their actual
     flag on to that copy. A key without prior rows is deleted again instead.
@@ -79,11 +102,11 @@ def fit_versions(satellite: DataFrame, missing: DataFrame, run: Run, entity: Ent
     copies = lookup(satellite, repeats, [key, VALID_FROM], "inner").withColumns(
         {**at_next_run, ACTUAL: (is_actual() & F.col("final")).cast("int")}
     )
-    stored = lookup(satellite, repeats.where("final"), [key, VALID_FROM]).withColumns(
+    stored = lookup(satellite.where(is_actual()), repeats.where("final"), [key, VALID_FROM]).withColumns(
         only_where(F.col("final"), {ACTUAL: F.lit(0)})
     )
 
-    known = satellite.select(key, F.lit(True).alias("known")).distinct()
+    known = satellite.join(missing, key, "left_semi").selectExpr(key, "true AS known").distinct()
     unseen = restores.where("prior_at IS NULL").select(key, "late.*", "next_run_dttm", "final")
     deletions = unseen.join(known, key, "left").withColumns(
         {**at_next_run, DELETED: F.lit(1), ACTUAL: F.expr("int(final AND known IS NULL)")}

@@ -1,18 +1,15 @@
 """The point-in-time table: for each master, the intervals between the changes of its members."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import GHOST_START, OPEN_END, end_before, instant
+from vaultloom.functions.instants import GRAIN, end_before, instant, literal
 from vaultloom.functions.rows import is_actual, is_deletion, is_live, only_where, stamp
-from vaultloom.model import CHANGE, CLIENT, VALID_FROM, VALID_TO, Entity, Run
+from vaultloom.model import CHANGE, CLIENT, GHOST_START, IS_OPEN, OPEN_END, VALID_FROM, VALID_TO, Entity, Run
+from vaultloom.operators.intervals import is_open
 from vaultloom.operators.relational import stack
 
 
-def is_open() -> Column:
-    return F.col(VALID_TO) == instant(OPEN_END)
-
-
 def master_activity(link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """One row per master that sums up the versions of its members; nulls if they have none."""
     members = satellite.groupBy(F.col(entity.key).alias(entity.member)).agg(
@@ -24,15 +21,16 @@ def master_activity(link: DataFrame, satellite: DataFrame, entity: Entity = CLIE
         link.join(members, entity.member, "left")
         .groupBy(entity.key)
         .agg(
-            F.max("newest").alias("newest"),
-            F.max("newest_live").alias("newest_live"),
-            F.bool_and("only_deletions").alias("only_deletions"),
+            F.expr("max(newest) AS newest"),
+            F.expr("max(newest_live) AS newest_live"),
+            F.expr("bool_and(only_deletions) AS only_deletions"),
+            F.expr("true AS is_master"),
         )
     )
 
 
-def load_pit(pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The point-in-time table after a run. Added and changed rows carry the run's stamp.
+def pit_changes(pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """The intervals that a run adds to the point-in-time table or gives a new end.
 
     1. ``insert``: a stored master with a newer live version gets an open interval from it.
     2. ``supersede``: a row that shares its end with a later one ends just before that one starts.
@@ -40,76 +38,67 @@ def load_pit(pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, en
        at the master's newest version and the master's whole history consists of deletions.
     4. ``seed``: a new master gets a ghost interval and an open one from its newest version.
 
-    All four work on one shuffle of the table by master.
+    All four work on one shuffle of the intervals by master.
     """
     timeline = _timeline(pit, master_activity(link, satellite, entity), entity)
     rows = _close_ended(_close_superseded(_open_intervals(timeline, entity), entity), run)
-    return rows.withColumns(only_where(F.col(CHANGE).isNotNull(), stamp(run))).select(*pit.columns, CHANGE)
+    return rows.where(f"{CHANGE} IS NOT NULL").select(entity.key, VALID_FROM, VALID_TO, CHANGE, "was_closed")
 
 
 def _timeline(pit: DataFrame, activity: DataFrame, entity: Entity) -> DataFrame:
     """The stored rows and one row without a start per master, all knowing the master's activity."""
-    rows = stack(pit, activity.withColumn("is_master", F.lit(True)))
-    facts = {name: F.col(name) for name in ("newest", "newest_live", "only_deletions", "is_master")}
-    facts["reached"] = F.greatest(VALID_FROM, entity.pointer)
-    master = Window.partitionBy(entity.key)
-    return rows.withColumns({name: F.max(fact).over(master) for name, fact in facts.items()})
+    stored = pit.selectExpr(entity.key, VALID_FROM, VALID_TO, f"greatest({VALID_FROM}, {entity.pointer}) AS reached")
+    facts = [f"max({name}) OVER (PARTITION BY {entity.key}) AS {name}" for name in ("reached", *activity.columns[1:])]
+    return stack(stored, activity).selectExpr(entity.key, VALID_FROM, VALID_TO, *facts)
 
 
 def _open_intervals(timeline: DataFrame, entity: Entity) -> DataFrame:
     """Turn each master's row without a start into the intervals that the run adds, if any."""
 
-    def interval(start: Column, end: Column, change: str | None, pointer: Column | None = None) -> Column:
-        return F.struct(
-            start.alias(VALID_FROM),
-            end.alias(VALID_TO),
-            (start if pointer is None else pointer).alias(entity.pointer),
-            F.lit(change).cast("string").alias(CHANGE),
-        )
+    def interval(start: str, end: str, change: str) -> str:
+        return f"struct({start} AS {VALID_FROM}, {end} AS {VALID_TO}, {change} AS {CHANGE})"
 
-    newest, newest_live, reached = F.col("newest"), F.col("newest_live"), F.col("reached")
-    stored = interval(F.col(VALID_FROM), F.col(VALID_TO), None, F.col(entity.pointer))
-    ghost = interval(instant(GHOST_START), end_before(newest), "seed")
-    intervals = (
-        F.when(F.col(VALID_FROM).isNotNull(), F.array(stored))
-        .when(newest_live > reached, F.array(interval(newest_live, instant(OPEN_END), "insert")))
-        .when(reached.isNull() & newest.isNotNull(), F.array(ghost, interval(newest, instant(OPEN_END), "seed")))
-    )
-    others = [name for name in timeline.columns if name not in (VALID_FROM, VALID_TO, entity.pointer)]
-    return timeline.select(*others, F.inline(intervals))
+    stored = interval(VALID_FROM, VALID_TO, "NULL")
+    newer = interval("newest_live", literal(OPEN_END), "'insert'")
+    ghost = interval(literal(GHOST_START), f"newest - {GRAIN}", "'seed'")
+    first = interval("newest", literal(OPEN_END), "'seed'")
+    intervals = f"""CASE WHEN {VALID_FROM} IS NOT NULL THEN array({stored})
+                         WHEN newest_live > reached THEN array({newer})
+                         WHEN reached IS NULL AND newest IS NOT NULL THEN array({ghost}, {first}) END"""
+    facts = ("is_master", "newest", "only_deletions", f"NOT {IS_OPEN} AS was_closed")
+    return timeline.selectExpr(entity.key, *facts, f"inline({intervals})")
 
 
 def _close_superseded(rows: DataFrame, entity: Entity) -> DataFrame:
     same_end = Window.partitionBy(entity.key, VALID_TO).orderBy(VALID_FROM)
     followed = rows.withColumn("next_start", F.lead(VALID_FROM).over(same_end))
     closing = {VALID_TO: end_before(F.col("next_start")), CHANGE: F.lit("supersede")}
-    return followed.withColumns(only_where(F.col("next_start").isNotNull(), closing))
+    return followed.withColumns(only_where(F.expr("next_start IS NOT NULL"), closing))
 
 
 def _close_ended(rows: DataFrame, run: Run) -> DataFrame:
-    over = F.expr(f"{CHANGE} IS NULL AND (is_master IS NULL OR only_deletions AND {VALID_FROM} = newest)")
-    closing = {VALID_TO: instant(run.execution_date), CHANGE: F.lit("end")}
-    return rows.withColumns(only_where(is_open() & over, closing))
+    over = f"{CHANGE} IS NULL AND {IS_OPEN} AND (is_master IS NULL OR only_deletions AND {VALID_FROM} = newest)"
+    return rows.withColumns(only_where(F.expr(over), {VALID_TO: instant(run.execution_date), CHANGE: F.lit("end")}))
 
 
-def deleted_masters(link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """The masters whose members' actual rows are all deletions, with the time of the last one."""
-    members = (
-        satellite.where(is_actual())
-        .groupBy(F.col(entity.key).alias(entity.member))
-        .agg(F.bool_and(is_deletion()).alias("deleted"), F.max(VALID_FROM).alias("deleted_at"))
-    )
-    masters = (
-        link.join(members, entity.member)
-        .groupBy(entity.key)
-        .agg(F.bool_and("deleted").alias("deleted"), F.max("deleted_at").alias("deleted_at"))
-    )
-    return masters.where("deleted").drop("deleted")
+def moves(changes: DataFrame) -> DataFrame:
+    """Those of ``pit_changes`` that concern stored rows."""
+    return changes.where("was_closed IS NOT NULL")
+
+
+def new_rows(changes: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """The other ``pit_changes`` as rows of the table, each pointing at the versions that start it."""
+    return changes.where("was_closed IS NULL").withColumns({**stamp(run), entity.pointer: F.col(VALID_FROM)})
 
 
-def close_masters(pit: DataFrame, masters: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The table with the open intervals of the given masters ended at the run's time."""
-    marked = pit.join(masters.select(entity.key, F.lit(True).alias("closing")), entity.key, "left")
-    closing = F.col("closing") & is_open()
-    values = only_where(closing, {**stamp(run), VALID_TO: instant(run.execution_date)})
-    return marked.withColumns({**values, CHANGE: F.when(closing, "end")}).select(*pit.columns, CHANGE)
+def deleted_master_moves(
+    pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
+) -> DataFrame:
+    """Moves that end the open intervals of masters whose members' actual rows are all deletions.
+
+    ``deleted_at`` is the time of the last of those deletions.
+    """
+    masters = master_activity(link, satellite.where(is_actual()), entity).where("only_deletions")
+    ending = pit.where(is_open()).join(masters.selectExpr(entity.key, "newest AS deleted_at"), entity.key)
+    values = {**stamp(run), VALID_TO: instant(run.execution_date), CHANGE: F.lit("end"), "was_closed": F.lit(False)}
+    return ending.withColumns(values)

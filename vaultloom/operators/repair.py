@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import vault_hash
-from vaultloom.functions.instants import GHOST_START, OPEN_END, end_before, instant
+from vaultloom.functions.instants import end_before, instant
 from vaultloom.functions.rows import is_present, only_where, stamp
 from vaultloom.model import (
     ACTUAL,
     CLIENT,
     DELETED,
+    GHOST_START,
     HASHDIFF,
+    OPEN_END,
     RUN_ID,
     RUN_TIME,
     SOURCE,

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.instants import instant
 from vaultloom.model import Run
 from vaultloom.operators.relational import upsert
+from vaultloom.session import few_rows
 
 
 def runs_of(load_runs: DataFrame, flow: str) -> DataFrame:
@@ -24,9 +26,12 @@ def latest_run(load_runs: DataFrame, flow: str) -> Run:
 
 def runs_at(load_runs: DataFrame, flow: str, times: Collection[datetime]) -> list[Run]:
     """The flow's runs at the given logical times, oldest first. Times without a run are left out."""
-    wanted = F.col("execution_date").isin([F.lit(str(time)).cast("timestamp_ntz") for time in times])
-    rows = runs_of(load_runs, flow).where(wanted).collect()
-    return sorted({Run(*row) for row in rows}, key=lambda run: run.execution_date)
+    if not times:
+        return []
+    wanted = set(times)
+    logged = runs_of(load_runs, flow).where(F.col("execution_date").between(instant(min(times)), instant(max(times))))
+    runs = {Run(*row) for row in few_rows(logged, "runs") if row.execution_date in wanted}
+    return sorted(runs, key=lambda run: run.execution_date)
 
 
 def _by_start(load_runs: DataFrame, pick: Callable[[Column], Column]) -> DataFrame:

@@ -3,13 +3,19 @@
 The attribute satellite and the effectivity satellite follow the same rules and differ only in their
 columns, so the functions here serve both. Only actual rows take part in a load.
 
-A load has two halves. ``compare`` reduces both sides to one narrow row per key, and ``merge``
-carries out what follows from that in a single join.
+A load has two halves. ``compare`` and ``verdicts`` reduce both sides to one narrow row per key that
+is touched, and ``merge`` carries that out in a single join:
+
+1. ``insert``: all snapshot rows of a changed or new key are added.
+2. ``delete``: the actual rows of a vanished key are copied as deletions.
+3. ``close``: of a key with several actual rows, those of the oldest instant stop being actual.
+   A key that comes twice in its first snapshot is thereby left with no actual row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import fingerprint
 from vaultloom.functions.instants import instant
 from vaultloom.functions.rows import is_actual, is_live, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
@@ -42,7 +48,7 @@ def compare(satellite: DataFrame, snapshot: DataFrame, entity: Entity = CLIENT)
     delivered = identified(snapshot).select(key, HASHDIFF, "oid")
     per_hashdiff = (
         stack(stored, delivered)
-        .groupBy(key, HASHDIFF)
+        .groupBy(key, fingerprint(HASHDIFF))
         .agg(
             F.expr("count(oid) AS delivered"),
             F.expr("count(live_in) AS live"),
@@ -72,32 +78,17 @@ def verdicts(comparison: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFr
     return decided.where("changed OR vanished OR close_at IS NOT NULL")
 
 
-def merge(
-    satellite: DataFrame, snapshot: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT
-) -> DataFrame:
-    """The satellite after the ``verdicts`` in ``touched`` are carried out."""
-    columns = [*satellite.columns, CHANGE]
-    rows = stack(satellite.where(is_actual()), as_versions(snapshot, run, entity).select(*columns))
+def merge(actual: DataFrame, snapshot: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """What becomes of the satellite's actual rows when the ``verdicts`` in ``touched`` are carried out."""
+    columns = [*actual.columns, CHANGE]
+    rows = stack(actual, as_versions(snapshot, run, entity).selectExpr(*columns))
     kept = lookup(rows, touched, [entity.key]).where(f"{CHANGE} IS NULL OR changed")
 
     copied = kept.withColumn("copy", F.expr("explode(if(vanished, array(false, true), array(false)))"))
     added = copied.withColumns(only_where(F.col("copy"), deletion_values(run)))
 
-    closing = {ACTUAL: F.lit(0), CHANGE: F.coalesce(CHANGE, F.lit("close"))}
-    closed = added.withColumns(only_where(F.col(VALID_FROM) == F.col("close_at"), closing))
-    return stack(closed.select(*columns), satellite.where(~is_actual()))
-
-
-def load_satellite(satellite: DataFrame, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The satellite after a complete, hashed snapshot is merged into it.
-
-    1. ``insert``: all snapshot rows of a changed or new key are added.
-    2. ``delete``: the actual rows of a vanished key are copied as deletions.
-    3. ``close``: of a key with several actual rows, those of the oldest instant stop being actual.
-       A key that comes twice in its first snapshot is thereby left with no actual row.
-    """
-    touched = verdicts(compare(satellite, snapshot, entity), run, entity)
-    return merge(satellite, snapshot, touched, run, entity)
+    closing = {ACTUAL: F.lit(0), CHANGE: F.expr(f"coalesce({CHANGE}, 'close')")}
+    return added.withColumns(only_where(F.expr(f"{VALID_FROM} = close_at"), closing)).selectExpr(*columns)
 
 
 def supersede(satellite: DataFrame, versions: DataFrame, entity: Entity = CLIENT) -> DataFrame:

@@ -13,7 +13,7 @@ from vaultloom.model import CLIENT, CSV_FLOW, FLOW_RUNS, LOAD_RUNS, SOURCE_TABLE
 from vaultloom.operators.csv_records import bad_lines, good_records, without_plus_signs
 from vaultloom.operators.run_log import runs_at
 from vaultloom.operators.staging import registered_rows, stamp_rows
-from vaultloom.plans.journal import Journal
+from vaultloom.plans.journal import Journal, started_runs
 from vaultloom.plans.steps import record_flow_runs
 from vaultloom.session import in_parallel, literal_table
 from vaultloom.sources.csv_files import read_lines, run_folders
@@ -38,7 +38,7 @@ def exported_csv(entity: Entity = CLIENT) -> Table:
 def quarantine_table(entity: Entity = CLIENT) -> Table:
     """Bad lines. Jobs that read files in a single pass leave ``line_no`` null."""
     schema = "execution_date timestamp_ntz, file_name string, line_no bigint, reason string, line_text string"
-    return entity.table("csv_quarantine", schema)
+    return entity.table("csv_quarantine", schema, partition_by="execution_date")
 
 
 def quarantine_bad_lines(tx: Transaction, lines: DataFrame, entity: Entity = CLIENT) -> None:
@@ -71,18 +71,27 @@ class CsvLoader:
     keep_plus_signs: bool = False
     line_end: str | None = None
 
+    @property
+    def flow(self) -> str:
+        return f"{self.entity.name}_{CSV_FLOW}"
+
     def run(self, folder: str, run: Run, *, stop_after: str = STEPS[-1]) -> None:
-        """Stage the files in ``folder`` under the run's time."""
-        journal = Journal(self.warehouse, f"{self.entity.name}_{CSV_FLOW}", run)
-        if journal.is_finished():
+        """Stage the files in ``folder`` under the run's time, carrying out the steps up to ``stop_after``."""
+        if run.execution_date in self.finished_runs():
             return
-        steps = {
-            "record": lambda: journal.perform("record", lambda tx: self._record(tx, run)),
-            "stage": lambda: journal.perform("stage", lambda tx: self._stage(tx, folder, run)),
-            "finish": journal.finish,
-        }
-        for step in STEPS[: STEPS.index(stop_after) + 1]:
-            steps[step]()
+        journal = Journal(self.warehouse, self.flow, run)
+        actions = {"record": partial(self._record, run=run), "stage": partial(self._stage, folder=folder, run=run)}
+        wanted = [step for step in STEPS[: STEPS.index(stop_after) + 1] if step in actions]
+        in_parallel(self.warehouse.spark, *[partial(journal.perform, step, actions[step]) for step in wanted])
+        if stop_after == STEPS[-1]:
+            journal.finish()
+
+    def finished_runs(self) -> set[datetime]:
+        """The times of the finished runs. Those that the journal has forgotten are known by their rows."""
+        view = self.warehouse.view()
+        tables = filter(view.has, (csv_staging(self.entity), quarantine_table(self.entity)))
+        with_rows = {time: True for table in tables for time in view.partitions(table)}
+        return {time for time, finished in (with_rows | started_runs(view, self.flow)).items() if finished}
 
     def deliveries(self, landing: str) -> list[tuple[str, Run]]:
         """The run folders of a landing folder with their runs, oldest first.
@@ -97,8 +106,10 @@ class CsvLoader:
         """Stage every delivery in the landing folder that isn't staged yet."""
         with self.warehouse.transaction() as tx:
             tx.create(csv_staging(self.entity))
+        finished = self.finished_runs()
         for folder, run in self.deliveries(landing):
-            self.run(folder, run)
+            if run.execution_date not in finished:
+                self.run(folder, run)
 
     def _record(self, tx: Transaction, run: Run) -> None:
         record_flow_runs(tx, literal_table(tx.spark, [(run.run_id, run.execution_date, CSV_FLOW)], FLOW_RUNS.schema))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from datetime import datetime
 
 from vaultloom.model import Run
@@ -11,35 +12,40 @@ from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 log = logging.getLogger(__name__)
 
+Step = Callable[[Transaction], object]
+
+# The marks of a flow's older runs are dropped, so that the manifest does not grow with every run.
+REMEMBERED_RUNS = 1000
+
 
 class Journal:
     """The progress of one run of a flow. A run is identified by its logical time."""
 
     def __init__(self, warehouse: Warehouse, flow: str, run: Run) -> None:
         self._warehouse = warehouse
+        self._flow = flow
         self._run = run
         self._mark = f"{flow}/{run.execution_date.isoformat()}"
 
-    def is_finished(self) -> bool:
-        return self._mark in self._warehouse.view().marks
-
-    def perform(self, step: str, action: Callable[[Transaction], None]) -> None:
-        """Carry out a step in a transaction of its own, unless an earlier attempt got through."""
+    def perform(self, step: str, action: Step, within: Transaction | None = None) -> None:
+        """Carry out a step, by default in a transaction of its own, unless an earlier attempt got through."""
         mark = f"{self._mark}/{step}"
-        with self._warehouse.transaction() as tx:
-            if mark in tx.marks or self._mark in tx.marks:
-                log.info("%s was done before", mark)
-                return
-            action(tx)
-            tx.marks[mark] = self._run.run_id
-        log.info("%s done", mark)
+        with nullcontext(within) if within else self._warehouse.transaction() as tx:
+            if mark not in tx.marks and self._mark not in tx.marks:
+                action(tx)
+                tx.marks[mark] = self._run.run_id
+                log.info("%s written", mark)
 
     def finish(self) -> None:
         """Swap the marks of the steps for one that covers the whole run."""
         with self._warehouse.transaction() as tx:
-            for mark in [mark for mark in tx.marks if mark.startswith(f"{self._mark}/")]:
-                del tx.marks[mark]
             tx.marks[self._mark] = self._run.run_id
+            marks = _run_marks(tx, self._flow)
+            oldest = sorted(set(marks.values()))[-REMEMBERED_RUNS:][0]
+            for mark, time in marks.items():
+                if time < oldest or mark.startswith(f"{self._mark}/"):
+                    del tx.marks[mark]
+        log.info("%s finished", self._mark)
 
 
 def _run_marks(view: View, flow: str) -> dict[str, datetime]:
@@ -48,7 +54,7 @@ def _run_marks(view: View, flow: str) -> dict[str, datetime]:
 
 
 def started_runs(view: View, flow: str) -> dict[datetime, bool]:
-    """The logical times of the flow's runs that have done anything, and whether each has finished."""
+    """The logical times of the flow's recent runs that have done anything, and whether each has finished."""
     times = set(_run_marks(view, flow).values())
     return {time: f"{flow}/{time.isoformat()}" in view.marks for time in times}
 

@@ -1,5 +1,7 @@
 """Other ways of feeding the raw vault than the standard load of a complete snapshot."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -43,15 +45,21 @@ def load_csv_delta(warehouse: Warehouse, lines: DataFrame, run: Run, entity: Ent
     return changes
 
 
-def load_late_snapshots(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """Fit all staged snapshots older than the satellite's newest version into its past.
+def load_late_snapshots(
+    warehouse: Warehouse, run: Run, times: Sequence[datetime] | None = None, entity: Entity = CLIENT
+) -> DataFrame:
+    """Fit staged snapshots that are older than the satellite's newest version into its past.
 
-    Returns the versions that were missing. Snapshots that were loaded in time lack none.
+    Returns the versions that were missing. Without ``times`` every staged snapshot is examined, at
+    the cost of a load each; those that were loaded in time lack nothing.
     """
     with warehouse.transaction() as tx:
-        satellite = tx.read(entity.satellite)
-        next_run = late_snapshot.next_runs(satellite, tx.partitions(entity.staging))
-        missing = late_snapshot.missing_versions(satellite, tx.read(entity.staging, next_run), next_run, entity)
-        missing = materialize(missing, "late-versions")
-        tx.replace(entity.satellite, late_snapshot.fit_versions(satellite, missing, run, entity))
-    return missing
+        satellite, staged = tx.read(entity.satellite), tx.partitions(entity.staging)
+        if unknown := set(times or ()).difference(staged):
+            raise LookupError(f"No snapshot is staged for {min(unknown)}.")
+        next_run = late_snapshot.next_runs(satellite, staged if times is None else times)
+        late_rows = tx.read(entity.staging, next_run)
+        missing = materialize(late_snapshot.missing_versions(satellite, late_rows, next_run, entity), "changes")
+        versions = materialize(late_snapshot.with_values(missing, satellite, late_rows, entity), "changes")
+        tx.replace(entity.satellite, late_snapshot.fit_versions(satellite, versions, run, entity), ACTUAL_ROWS)
+    return versions

@@ -1,4 +1,9 @@
-"""The steps of a warehouse run. Each reads and writes within the transaction that it is given."""
+"""The steps of a warehouse run. Each reads and writes within the transaction that it is given.
+
+A load works out from keys, instants and hashes alone what is to change, and writes that down. Spark
+then knows the size of the change. While it is small, the rows that carry attributes are streamed past
+a broadcast of it and never shuffled; a large one is joined by shuffle, with hot keys split.
+"""
 
 from collections.abc import Collection
 from datetime import datetime
@@ -7,12 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vaultloom.model import CLIENT, CURRENT_RUN, FLOW_RUNS, SOURCE, SOURCE_TABLES, Entity, Run, Table
-from vaultloom.operators import dimension, guard, hub, pit, run_log, same_as, satellite, staging
-from vaultloom.session import in_parallel, literal_table, materialize
+from vaultloom.operators import dimension, guard, hub, intervals, pit, run_log, same_as, satellite, staging
+from vaultloom.operators.relational import stack
+from vaultloom.session import few_rows, in_parallel, literal_table, materialize
 from vaultloom.sources.warehouse import Transaction, View
 
-# The satellites' partition that a load reads and replaces; closed rows are only ever appended.
+# The partitions that a load replaces. Rows that it closes are appended to the history beside them.
 ACTUAL_ROWS: Collection[int] = (1,)
+OPEN_ROWS: Collection[bool] = (True,)
 
 
 def rejected_rows(entity: Entity = CLIENT) -> Table:
@@ -67,8 +74,7 @@ def write_hub(tx: Transaction, snapshot: DataFrame, run: Run, entity: Entity = C
 
 def write_satellite(tx: Transaction, table: Table, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> None:
     """Load either satellite. Its history is neither read nor rewritten."""
-    loaded = satellite.load_satellite(tx.read(table, ACTUAL_ROWS), snapshot, run, entity)
-    tx.replace(table, loaded, ACTUAL_ROWS)
+    _merge_satellite(tx, table, snapshot, satellite.compare(tx.read(table, ACTUAL_ROWS), snapshot, entity), run, entity)
 
 
 def write_satellite_guarded(
@@ -78,16 +84,21 @@ def write_satellite_guarded(
 
     Returns what became of each key that differs from the snapshot.
     """
-    actual = tx.read(table, ACTUAL_ROWS)
-    comparison = materialize(satellite.compare(actual, snapshot, entity), "comparison")
-    report = incomplete_sources(table)
-    tx.replace(report, staging.stamp_rows(guard.incomplete_sources(comparison), run.execution_date), [run.execution_date])
-    incomplete = [row[SOURCE] for row in tx.read(report, [run.execution_date]).collect()]
-    touched = satellite.verdicts(guard.withhold_deletions(comparison, incomplete), run, entity)
-    tx.replace(table, satellite.merge(actual, snapshot, touched, run, entity), ACTUAL_ROWS)
+    comparison = materialize(satellite.compare(tx.read(table, ACTUAL_ROWS), snapshot, entity), "comparison")
+    report, at = incomplete_sources(table), run.execution_date
+    tx.replace(report, staging.stamp_rows(guard.incomplete_sources(comparison), at), [at])
+    incomplete = [row[SOURCE] for row in few_rows(tx.read(report, [at]), "incomplete sources")]
+    _merge_satellite(tx, table, snapshot, guard.withhold_deletions(comparison, incomplete), run, entity)
     return guard.outcomes(comparison, incomplete, entity)
 
 
+def _merge_satellite(
+    tx: Transaction, table: Table, snapshot: DataFrame, comparison: DataFrame, run: Run, entity: Entity
+) -> None:
+    touched = materialize(satellite.verdicts(comparison, run, entity), "changes")
+    tx.replace(table, satellite.merge(tx.read(table, ACTUAL_ROWS), snapshot, touched, run, entity), ACTUAL_ROWS)
+
+
 def write_same_as(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
     inputs = map(tx.read, (entity.same_as, entity.hub, entity.satellite))
     tx.replace(entity.same_as, same_as.load_same_as(*inputs, run, entity))
@@ -95,18 +106,30 @@ def write_same_as(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
 
 def write_pit(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
     inputs = map(tx.read, (entity.pit, entity.same_as, entity.satellite))
-    tx.replace(entity.pit, pit.load_pit(*inputs, run, entity))
+    changes = materialize(pit.pit_changes(*inputs, run, entity), "changes")
+    _change_intervals(tx, entity.pit, pit.moves(changes), run, entity, pit.new_rows(changes, run, entity))
 
 
 def end_deleted_masters(tx: Transaction, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """End the open intervals of masters whose members are all deleted, and return those masters."""
-    found = pit.deleted_masters(tx.read(entity.same_as), tx.read(entity.satellite, ACTUAL_ROWS), entity)
-    masters = materialize(found, "deleted-masters")
-    tx.replace(entity.pit, pit.close_masters(tx.read(entity.pit), masters, run, entity))
-    return masters
+    """End the open intervals of masters whose members are all deleted, and return those intervals."""
+    inputs = tx.read(entity.pit, OPEN_ROWS), tx.read(entity.same_as), tx.read(entity.satellite, ACTUAL_ROWS)
+    moves = materialize(pit.deleted_master_moves(*inputs, run, entity), "changes")
+    _change_intervals(tx, entity.pit, moves, run, entity)
+    return moves
 
 
 def write_dimension(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
     inputs = map(tx.read, (entity.dimension, entity.pit, entity.same_as))
     actual = tx.read(entity.satellite, ACTUAL_ROWS)
-    tx.replace(entity.dimension, dimension.load_dimension(*inputs, actual, run, entity))
+    mendable = dimension.differences(*inputs, actual, entity).where("problem IN ('end_differs', 'pending')")
+    found = materialize(mendable, "changes")
+    added = dimension.new_rows(found, actual, run, entity)
+    _change_intervals(tx, entity.dimension, dimension.moves(found), run, entity, added)
+
+
+def _change_intervals(
+    tx: Transaction, table: Table, moves: DataFrame, run: Run, entity: Entity, *added: DataFrame
+) -> None:
+    """Move ends and add rows. Closed rows are rewritten only on the rare run that moves one of them."""
+    partitions = OPEN_ROWS if moves.where("was_closed").isEmpty() else None
+    tx.replace(table, stack(intervals.move_ends(tx.read(table, partitions), moves, run, entity), *added), partitions)

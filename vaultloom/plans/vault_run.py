@@ -5,13 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, LOAD_RUNS, VALID_FROM, VAULT_FLOW, Entity, Run, Table
 from vaultloom.operators.run_log import runs_at
 from vaultloom.plans import steps
-from vaultloom.plans.journal import Journal, started_runs
+from vaultloom.plans.journal import Journal, Step, started_runs
 from vaultloom.session import in_parallel
 from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
@@ -27,6 +28,9 @@ STAGES = (
 )
 STEPS = tuple(step for stage in STAGES for step in stage)
 
+# No step up to this one reads what a later step of the run before has written.
+LAST_STEP_AHEAD = "same_as"
+
 
 class StaleRunError(RuntimeError):
     """A later run has started, so this one would load older data over newer."""
@@ -78,19 +82,14 @@ class VaultLoader:
 
         With ``landed``, the run's snapshot is in the staging history already and no source is read.
         """
-        journal = Journal(self.warehouse, self.flow, run)
         started = started_runs(self.warehouse.view(), self.flow)
         if started.get(run.execution_date):
             return
         if started and run.execution_date < max(started):
             raise StaleRunError(f"{run.run_id} is older than the run at {max(started)}.")
-        wanted = set(STEPS[: STEPS.index(stop_after) + 1]) - ({"land"} if landed else set())
-        actions = self._actions(run)
-        for stage in STAGES:
-            due = [partial(journal.perform, step, actions[step]) for step in stage if step in wanted]
-            in_parallel(self.warehouse.spark, *due)
+        self._perform(run, landed, stop_after)
         if stop_after == STEPS[-1]:
-            journal.finish()
+            Journal(self.warehouse, self.flow, run).finish()
 
     def loaded_until(self, view: View) -> datetime:
         """The time of the satellite's newest version or of the last run that started, if later."""
@@ -112,10 +111,22 @@ class VaultLoader:
         return runs_at(self.warehouse.read(LOAD_RUNS), VAULT_FLOW, self.unloaded_snapshots())
 
     def backfill(self, before: datetime = datetime.max) -> list[Run]:
-        """Load the pending runs earlier than ``before`` one after the other, and return them."""
+        """Load the pending runs earlier than ``before`` one after the other, and return them.
+
+        While a run writes its intervals, the next one already works out the tables before those.
+        They are published when the earlier run has finished, so the overlap shows only in the time.
+        """
         runs = [run for run in self.pending_runs() if run.execution_date < before]
-        for run in runs:
-            self.run(run, landed=True)
+        for run, following in pairwise(runs):
+            self.run(run, landed=True, stop_after=LAST_STEP_AHEAD)
+            with self.warehouse.transaction() as ahead:
+                in_parallel(
+                    self.warehouse.spark,
+                    partial(self.run, run, landed=True),
+                    partial(self._perform, following, landed=True, stop_after=LAST_STEP_AHEAD, within=ahead),
+                )
+        if runs:
+            self.run(runs[-1], landed=True)
         return runs
 
     def catch_up(self, run: Run) -> None:
@@ -125,7 +136,14 @@ class VaultLoader:
             self._write_pit(tx, run)
             steps.write_dimension(tx, run, self.entity)
 
-    def _actions(self, run: Run) -> dict:
+    def _perform(self, run: Run, landed: bool, stop_after: str, within: Transaction | None = None) -> None:
+        journal, actions = Journal(self.warehouse, self.flow, run), self._actions(run)
+        wanted = set(STEPS[: STEPS.index(stop_after) + 1]) - ({"land"} if landed else set())
+        for stage in STAGES:
+            due = [partial(journal.perform, step, actions[step], within) for step in stage if step in wanted]
+            in_parallel(self.warehouse.spark, *due)
+
+    def _actions(self, run: Run) -> dict[str, Step]:
         entity = self.entity
         return {
             "record": lambda tx: steps.record_current_run(tx, run),

@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import fingerprint, record_key
-from vaultloom.functions.instants import after_ghost_year
-from vaultloom.functions.rows import first_label, is_live
-from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, VALID_TO, Entity
-from vaultloom.operators.dimension import first_members
+from vaultloom.functions.rows import is_live
+from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity
 from vaultloom.operators.relational import stack
 from vaultloom.operators.staging import identified, registered_rows
 
@@ -52,31 +50,3 @@ def satellite_against_effectivity(satellite: DataFrame, effectivity: DataFrame,
     rows = stack(satellite.selectExpr(*version, "1 AS sat"), effectivity.selectExpr(*version, "1 AS eff_sat"))
     counts = rows.groupBy(*version).agg(F.count("sat").alias("sat_rows"), F.count("eff_sat").alias("eff_sat_rows"))
     return counts.where("sat_rows != eff_sat_rows")
-
-
-def dimension_against_pit(
-    dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT
-) -> DataFrame:
-    """The intervals on which dimension and point-in-time table disagree.
-
-    The next load mends ``end_differs`` and ``pending``. It leaves ``extra`` rows, and cannot add
-    ``lost`` ones, whose version is no longer live.
-    """
-    interval = [entity.key, VALID_FROM]
-    rows = stack(
-        dimension.select(*interval, F.col(VALID_TO).alias("dim_end")),
-        pit.where(after_ghost_year(VALID_FROM)).select(*interval, F.col(VALID_TO).alias("pit_end")),
-    )
-    ends = rows.groupBy(*interval).agg(
-        F.max("pit_end").alias("pit_end"), F.min("dim_end").alias("least_end"), F.max("dim_end").alias("greatest_end")
-    )
-    problem = first_label(
-        {
-            "extra": F.expr("pit_end IS NULL"),
-            "end_differs": F.expr("least_end != pit_end OR greatest_end != pit_end"),
-            "pending": F.expr(f"least_end IS NULL AND {entity.member} IS NOT NULL"),
-            "lost": F.expr("least_end IS NULL"),
-        }
-    )
-    judged = ends.join(first_members(satellite.where(is_live()), link, entity), interval, "left")
-    return judged.select(*interval, problem.alias("problem")).where("problem IS NOT NULL")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_actual, is_deletion
 from vaultloom.model import CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
+from vaultloom.operators.intervals import is_open
 from vaultloom.operators.relational import stack
-from vaultloom.operators.pit import is_open
 from vaultloom.operators.run_log import runs_of
 from vaultloom.sources.warehouse import View
 

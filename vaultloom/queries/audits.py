@@ -5,9 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.model import CLIENT, SOURCE_TABLES, LOAD_RUNS, Table
+from vaultloom.model import CLIENT, LOAD_RUNS, SOURCE_TABLES, VALID_FROM, Table
+from vaultloom.operators import dimension
 from vaultloom.operators.relational import stack
-from vaultloom.quality import audits, reconcile
+from vaultloom.quality import audits, health, reconcile
 from vaultloom.quality.run_reports import rows_per_run
 from vaultloom.sources.table_folder import read_table, read_tables, view_of
 
@@ -50,7 +51,7 @@ def interval_audit(spark: SparkSession, folder: str) -> DataFrame:
 def dim_pit_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Intervals on which dimension and point-in-time table disagree, and whether a load mends them."""
     tables = read_tables(spark, folder, CLIENT.dimension, CLIENT.pit, CLIENT.same_as, CLIENT.satellite)
-    return reconcile.dimension_against_pit(*tables)
+    return dimension.differences(*tables).select(CLIENT.key, VALID_FROM, "problem")
 
 
 def same_as_link_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +62,8 @@ def same_as_link_audit(spark: SparkSession, folder: str) -> DataFrame:
 def load_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """What each vault run left in every table; a run that stopped midway shows trailing zeros."""
     return rows_per_run(view_of(spark, folder, LOAD_RUNS, CLIENT.staging, *CLIENT.vault))
+
+
+def vault_health_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many findings of each kind all audits of the stored vault have, to watch from run to run."""
+    return health.count_problems(view_of(spark, folder, *CLIENT.vault))

@@ -121,3 +121,16 @@ SELECT run_id, execution_date,
        {_stamped("client_pit")} AS pit_rows,
        {_stamped("client_dim")} AS dim_rows
 FROM load_runs r WHERE source_n = 'vault'"""
+
+VAULT_HEALTH_REPORT = f"""
+SELECT audit, problem, count(*) AS findings FROM (
+    SELECT 'orphans' AS audit, problem FROM ({VAULT_ORPHAN_AUDIT})
+    UNION ALL SELECT replace(table_name, 'client_', '') || '_flags', problem FROM ({SAT_FLAG_AUDIT})
+    UNION ALL SELECT 'hashdiffs', 'edited' FROM ({SAT_HASH_AUDIT})
+    UNION ALL SELECT 'satellites', if(sat_rows > eff_sat_rows, 'more_in_sat', 'more_in_eff_sat')
+              FROM ({SAT_EFF_SAT_RECONCILE})
+    UNION ALL SELECT 'links', flag FROM ({SAME_AS_LINK_AUDIT})
+              UNPIVOT (is_set FOR flag IN (is_stale, is_chained, is_mutual, master_deleted)) WHERE is_set
+    UNION ALL SELECT replace(table_name, 'client_', '') || '_intervals', problem FROM ({INTERVAL_AUDIT})
+    UNION ALL SELECT 'dim_against_pit', problem FROM ({DIM_PIT_RECONCILE}))
+GROUP BY audit, problem"""

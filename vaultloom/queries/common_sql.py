@@ -55,7 +55,7 @@ def hub_rule(hub: str = "client_hub") -> str:
     FROM snapshot s ANTI JOIN {hub} h ON h.source_system_dk = s.oid AND h.client_rk = s.id"""
 
 
-def satellite_rule(satellite: str = "client_sat", with_attributes: bool = True) -> str:
+def satellite_rule(satellite: str = "client_sat", with_attributes: bool = True, may_delete: str = "true") -> str:
     pairs = zip(ATTRIBUTES.split(", "), SAT_ATTRIBUTES.split(", "), strict=True)
     attributes = "".join(f", {staged} AS {stored}" for staged, stored in pairs) if with_attributes else ""
     return f"""
@@ -74,7 +74,7 @@ def satellite_rule(satellite: str = "client_sat", with_attributes: bool = True)
         SELECT * REPLACE ({RUN_ID} AS dataflow_id, {RUN_TIME} AS dataflow_dttm,
                           {RUN_TIME} AS valid_from_dttm, 1 AS delete_flg), 'delete' AS row_change
         FROM {satellite} SEMI JOIN live USING (client_rk) ANTI JOIN snapshot USING (client_rk)
-        WHERE actual_flg = 1),
+        WHERE actual_flg = 1 AND {may_delete}),
     judged AS (
         SELECT *, actual_flg = 1 AND count(*) OVER peers > 1
                   AND valid_from_dttm = min(valid_from_dttm) OVER peers AS closing

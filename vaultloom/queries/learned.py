@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.learning import deletion_risk, supervised, unify, unsupervised
-from vaultloom.learning.comparisons import REVIEWS, client_profiles
+from vaultloom.learning.comparisons import REVIEWS
 from vaultloom.model import CLIENT
 from vaultloom.queries.common import LOOK_BACK, NEXT_RUN
 from vaultloom.sources.table_folder import trial_warehouse
@@ -16,15 +16,13 @@ TEST_FROM = datetime(2024, 8, 1)
 
 def match_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's score from a matcher trained on the stewards' earlier verdicts."""
-    warehouse = trial_warehouse(spark, folder, REVIEWS, CLIENT.satellite)
-    return supervised.score_reviews(warehouse, client_profiles(warehouse.read(CLIENT.satellite)), TEST_FROM)
+    return supervised.score_reviews(trial_warehouse(spark, folder, REVIEWS, CLIENT.satellite), TEST_FROM)
 
 
 def match_model_unlabeled(spark: SparkSession, folder: str) -> DataFrame:
     """Each reviewed pair's score from weights learned without looking at any verdict."""
     warehouse = trial_warehouse(spark, folder, REVIEWS, CLIENT.satellite)
-    profiles = client_profiles(warehouse.read(CLIENT.satellite))
-    return unsupervised.score_without_verdicts(warehouse, warehouse.read(REVIEWS), profiles)
+    return unsupervised.score_without_verdicts(warehouse, warehouse.read(REVIEWS))
 
 
 def learned_same_as_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from vaultloom.model import (
 from vaultloom.operators.relational import stack
 from vaultloom.operators.run_log import first_started, last_started
 from vaultloom.plans.steps import record_flow_runs
-from vaultloom.plans.vault_run import VaultLoader
+from vaultloom.plans.vault_run import Safeguards, VaultLoader
 from vaultloom.quality.run_reports import table_census
 from vaultloom.queries.common import NEXT_RUN, end_as_text, last_vault_run
 from vaultloom.sources.table_folder import trial_warehouse
@@ -32,6 +32,14 @@ def vault_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     return end_as_text(warehouse.read(CLIENT.dimension))
 
 
+def vault_batch_safeguarded(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension after a scheduled run that loads each client once, lets no cut-short source delete
+    anything, and ends the intervals of deleted clients."""
+    warehouse = trial_warehouse(spark, folder, CLIENT.source, SOURCE_TABLES, CLIENT.staging, *CLIENT.vault)
+    VaultLoader(warehouse, safeguards=Safeguards(dedupe=True, guard_sources=True, end_deleted=True)).run(NEXT_RUN)
+    return end_as_text(warehouse.read(CLIENT.dimension))
+
+
 def vault_initial_load(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after the last run's snapshot is loaded into an empty warehouse."""
     loader = VaultLoader(trial_warehouse(spark, folder, CLIENT.staging))

@@ -1,16 +1,22 @@
 """The results of whole runs in plain SQL."""
 
 from vaultloom.queries.common_sql import (
+    ATTRIBUTES,
     END_AS_TEXT,
     INTERVAL_COLUMNS,
     LAST_RUN,
+    LIVE,
     OPEN_END,
     REGISTERED_SOURCE,
     RUN_ID,
     RUN_TIME,
     dimension_rule,
+    greatest_first,
+    hub_rule,
+    member_versions,
     pit_rule,
     same_as_rule,
+    satellite_rule,
     snapshot_rule,
     whole_run,
 )
@@ -20,6 +26,26 @@ _LANDED = f"(FROM client_ods UNION ALL SELECT TIMESTAMP '2024-10-01', * FROM ({R
 
 VAULT_BATCH_LOAD = f"{whole_run(_NEXT_RUN, _LANDED)} SELECT {INTERVAL_COLUMNS} FROM dim"
 
+VAULT_BATCH_SAFEGUARDED = f"""
+WITH run AS ({_NEXT_RUN}),
+snapshot AS (
+    FROM ({snapshot_rule(_LANDED)})
+    QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY {greatest_first(ATTRIBUTES)}) = 1),
+protected AS (
+    SELECT client_rk FROM (SELECT DISTINCT source_system_dk, client_rk FROM client_sat WHERE {LIVE})
+    LEFT JOIN snapshot USING (client_rk)
+    QUALIFY avg((id IS NULL)::INT) OVER (PARTITION BY source_system_dk) > 0.5),
+hub AS ({hub_rule()}), sat AS ({satellite_rule(may_delete="client_rk NOT IN (FROM protected)")}),
+same_as AS ({same_as_rule(hub="hub", satellite="sat")}),
+gone AS (
+    SELECT client_rk FROM ({member_versions("same_as", "sat")})
+    WHERE actual_flg = 1 GROUP BY client_rk HAVING bool_and(delete_flg = 1)),
+pit AS (
+    SELECT client_rk, valid_from_dttm,
+           if(valid_to_dttm = {OPEN_END} AND client_rk IN (FROM gone), {RUN_TIME}, valid_to_dttm) AS valid_to_dttm
+    FROM ({pit_rule(link="same_as", satellite="sat")}))
+SELECT {INTERVAL_COLUMNS} FROM ({dimension_rule(pit="pit", link="same_as", satellite="sat")})"""
+
 VAULT_INITIAL_LOAD = f"""
 WITH run AS ({LAST_RUN}), snapshot AS ({snapshot_rule()}),
 masters AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.model import CLIENT, HASHDIFF, SOURCE_TABLES
 from vaultloom.operators import history, staging
-from vaultloom.plans import maintenance, publishing, steps
+from vaultloom.plans import housekeeping, publishing, steps
 from vaultloom.quality.snapshots import profile_columns
 from vaultloom.queries.common import NEXT_RUN, last_vault_run
 from vaultloom.sources.table_folder import read_table, trial_warehouse, view_of
@@ -60,8 +60,16 @@ def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
 def ods_history_compact(spark: SparkSession, folder: str) -> DataFrame:
     """The staging history as stretches of unchanged rows, from which every snapshot can be restored."""
     warehouse = trial_warehouse(spark, folder, CLIENT.staging)
-    maintenance.compact_history(warehouse)
-    return warehouse.read(maintenance.compacted_history())
+    housekeeping.archive_snapshots(warehouse)
+    return warehouse.read(housekeeping.archived_rows())
+
+
+def ods_history_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole staging history, read back after the snapshots before the last run were archived."""
+    warehouse = trial_warehouse(spark, folder, CLIENT.staging)
+    housekeeping.archive_snapshots(warehouse, before=last_vault_run(spark, folder).execution_date)
+    rows, _ = housekeeping.whole_history(warehouse.view())
+    return rows
 
 
 def hub_last_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,3 +74,5 @@ seen AS (
 SELECT oid, id, loaded_at, first_seen, last_seen, coalesce(snapshots, 0) AS snapshot_count,
        coalesce(last_seen = (SELECT max(execution_date) FROM client_ods), false) AS in_latest
 FROM loaded FULL JOIN seen USING (oid, id)"""
+
+ODS_HISTORY_RESTORE = "SELECT * FROM client_ods"

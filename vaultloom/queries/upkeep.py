@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, RUN_ID, RUN_TIME, SOURCE, VALID_FROM, Run
-from vaultloom.plans import maintenance, raw_vault_variants, steps
+from vaultloom.plans import housekeeping, raw_vault_variants, repairs, steps
 from vaultloom.plans.vault_run import VaultLoader
 from vaultloom.queries.common import NEXT_RUN, end_as_text, last_vault_run
 from vaultloom.session import literal_table
@@ -43,14 +43,14 @@ def sat_late_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def sat_rebuild_from_history(spark: SparkSession, folder: str) -> DataFrame:
     """The satellite rebuilt from the staging history alone, deletions and returns included."""
     warehouse = trial_warehouse(spark, folder, CLIENT.staging)
-    maintenance.rebuild_satellite(warehouse, NEXT_RUN)
+    repairs.rebuild_satellite(warehouse, NEXT_RUN)
     return warehouse.read(CLIENT.satellite).drop(RUN_ID, RUN_TIME)
 
 
 def sat_repair(spark: SparkSession, folder: str) -> DataFrame:
     """The satellite with one row per instant, no redundant versions and one actual row per key."""
     warehouse = trial_warehouse(spark, folder, CLIENT.satellite)
-    maintenance.repair_satellite(warehouse)
+    repairs.repair_satellite(warehouse)
     repaired = warehouse.read(CLIENT.satellite)
     return repaired.select(CLIENT.key, VALID_FROM, HASHDIFF, ACTUAL, DELETED, *CLIENT.satellite_attributes)
 
@@ -58,23 +58,23 @@ def sat_repair(spark: SparkSession, folder: str) -> DataFrame:
 def dim_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension rebuilt from satellite and link, with the versions that incremental runs missed."""
     warehouse = trial_warehouse(spark, folder, CLIENT.satellite, CLIENT.same_as)
-    maintenance.rebuild_dimension(warehouse, NEXT_RUN)
+    repairs.rebuild_dimension(warehouse, NEXT_RUN)
     return end_as_text(warehouse.read(CLIENT.dimension).drop(RUN_ID, RUN_TIME))
 
 
 def pit_close_deleted(spark: SparkSession, folder: str) -> DataFrame:
     """The intervals ended because all members of their master were deleted at the source."""
     warehouse = trial_warehouse(spark, folder, *CLIENT.vault)
-    return end_as_text(maintenance.end_deleted_masters(warehouse, last_vault_run(spark, folder)))
+    return end_as_text(repairs.end_deleted_masters(warehouse, last_vault_run(spark, folder)))
 
 
 def raw_vault_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The satellite after the raw vault is rolled back to an earlier instant."""
     warehouse = trial_warehouse(spark, folder, CLIENT.hub, CLIENT.satellite, CLIENT.effectivity)
-    maintenance.roll_back_raw_vault(warehouse, ROLLBACK_CUT)
+    repairs.roll_back_raw_vault(warehouse, ROLLBACK_CUT)
     return warehouse.read(CLIENT.satellite)
 
 
 def vault_purge_deleted(spark: SparkSession, folder: str) -> DataFrame:
     """The rows removed from and kept in each table when long-deleted clients are purged."""
-    return maintenance.purge_deleted(trial_warehouse(spark, folder, CLIENT.staging, *CLIENT.vault), RETENTION_CUTOFF)
+    return housekeeping.purge_deleted(trial_warehouse(spark, folder, CLIENT.staging, *CLIENT.vault), RETENTION_CUTOFF)

@@ -9,12 +9,15 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# More than five years of runs on a three-minute schedule.
+MAX_FETCHED_ROWS = 1_000_000
+
 # Splitting a hot join key is worth an extra shuffle; Spark's default is to leave it whole then.
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
@@ -65,6 +68,17 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def few_rows(rows: DataFrame, what: str) -> list[Row]:
+    """All rows of a result that steers a job, such as a list of runs or sources, and must be short.
+
+    A longer one is refused and never cut.
+    """
+    fetched = rows.take(MAX_FETCHED_ROWS + 1)
+    if len(fetched) > MAX_FETCHED_ROWS:
+        raise ValueError(f"There are more than {MAX_FETCHED_ROWS:,} {what}.")
+    return fetched
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of Python rows as a table that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

@@ -29,9 +29,9 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [found[position].getPath().getName() for position in range(len(found))]
 
-    def last_name(self, pattern: str) -> str | None:
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
+    def size(self, folder: str) -> int:
+        """The bytes of all files in a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -13,11 +13,11 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from datetime import datetime
-from functools import reduce
+from datetime import date, datetime
+from functools import partial, reduce
 from typing import Any, NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -26,13 +26,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.model import CHANGE, Table
-from vaultloom.session import prepare
+from vaultloom.session import few_rows, in_parallel, prepare
 from vaultloom.sources.files import Files
 from vaultloom.sources.formats import read_files, write_files
 
 PARTITION_FOLDER = "part"
-NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-PARTITION_TYPES = {"timestamp_ntz": datetime.fromisoformat, "int": int, "bigint": int, "string": str}
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+PARTITION_TYPES = {
+    "timestamp_ntz": datetime.fromisoformat,
+    "date": date.fromisoformat,
+    "int": int,
+    "bigint": int,
+    "string": str,
+    "boolean": lambda label: label.lower() == "true",
+}
 
 
 class MissingTableError(LookupError):
@@ -44,11 +51,15 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Part(NamedTuple):
-    """Files of a table. Without a ``partition`` they may hold rows of any partition."""
+    """A folder of a table's files.
+
+    Without a ``partition`` it may hold rows of any, and those of the ``dropped`` ones don't count.
+    """
 
     path: str
     partition: str | None = None
     attached: bool = False
+    dropped: tuple[str, ...] = ()
 
 
 @dataclass
@@ -61,7 +72,8 @@ class Manifest:
     @classmethod
     def parse(cls, text: str) -> Manifest:
         manifest = cls(**json.loads(text))
-        manifest.parts = {name: [Part(*part) for part in parts] for name, parts in manifest.parts.items()}
+        for name, parts in manifest.parts.items():
+            manifest.parts[name] = [Part(*fields, tuple(dropped)) for *fields, dropped in parts]
         return manifest
 
     def copy(self) -> Manifest:
@@ -90,41 +102,49 @@ class View:
     def read(self, table: Table, partitions: Collection | None = None) -> DataFrame:
         """The table, or only the given partitions; the folders of others are not even listed."""
         parts = self.parts(table)
-        if partitions is None:
-            return self._scan(table, parts)
-        wanted = [p for p in parts if p.partition is None or _value(table, p) in partitions]
-        return self._scan(table, wanted).where(_in_partitions(table, partitions))
+        if partitions is not None:
+            partitions = set(partitions)
+            parts = [part for part in parts if _may_hold(table, part, partitions)]
+        return self._scan(table, parts, partitions)
 
     def partitions(self, table: Table) -> list:
         """The table's partition values in order. Only attached files are scanned to find them."""
         parts = self.parts(table)
-        values = {_value(table, part) for part in parts if part.partition is not None}
+        values = _values(table, [part.partition for part in parts])
         if mixed := [part for part in parts if part.partition is None]:
-            found = self._scan(table, mixed).select(table.partition_by).dropna().distinct()
-            values |= {row[0] for row in found.collect()}
+            found = self._scan(table, mixed).selectExpr(f"{table.partition_by} AS value").dropna().distinct()
+            values |= {row.value for row in few_rows(found, f"partitions of {table.name}")}
         return sorted(values)
 
     def changes(self, table: Table) -> DataFrame:
         """The rows that the table's last write added or changed, with what it did to each."""
-        paths = [part.path for part in self._last_written(table)]
+        paths = [part.path for part in self.last_written(table)]
         rows = read_files(self.spark, paths, f"{table.schema}, {CHANGE} string", table.file_format)
         return rows.where(F.col(CHANGE).isNotNull())
 
-    def last_written_partitions(self, table: Table) -> list:
-        return sorted(_value(table, part) for part in self._last_written(table) if part.partition is not None)
-
-    def _last_written(self, table: Table) -> list[Part]:
+    def last_written(self, table: Table) -> list[Part]:
         folder = self.manifest.last_writes.get(table.name)
         return [part for part in self.parts(table) if folder and part.path.startswith(folder)]
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        # Attached folders are read one by one, as each may have a partition layout of its own.
-        groups = [[part.path] for part in parts if part.attached]
-        own = [part.path for part in parts if not part.attached]
-        if own or not groups:
-            groups.append(own)
-        scans = [read_files(self.spark, paths, table.schema, table.file_format) for paths in groups]
-        return reduce(DataFrame.unionByName, scans).select(*table.columns)
+    def last_written_partitions(self, table: Table) -> list:
+        return sorted(_values(table, [part.partition for part in self.last_written(table)]))
+
+    def _scan(self, table: Table, parts: list[Part], partitions: Collection | None = None) -> DataFrame:
+        def files(*paths: str) -> DataFrame:
+            return read_files(self.spark, list(paths), table.schema, table.file_format)
+
+        plain, scans = [], []
+        for part in parts:
+            if not part.attached and (part.partition is not None or table.partition_by is None):
+                plain.append(part.path)
+                continue
+            rows = files(part.path).selectExpr(*table.columns)
+            if part.dropped:
+                rows = rows.where(~_in_partitions(table, part.dropped))
+            scans.append(rows if partitions is None else rows.where(_in_partitions(table, partitions)))
+        if plain or not scans:
+            scans.append(files(*plain))
+        return reduce(DataFrame.union, scans)
 
 
 class Transaction(View):
@@ -144,36 +164,49 @@ class Transaction(View):
         self.manifest.parts[table.name] = [Part(path, attached=True)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._write(table, rows, kept=self.manifest.parts.get(table.name, []))
+        self.replace(table, rows, partitions=())
 
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Replace the table, or only the given partitions; rows of other partitions are appended."""
+        folder, written = self._write(table, rows)
         if partitions is None or not self.has(table):
-            self._write(table, rows, kept=[])
-            return
-        parts = self.parts(table)
-        if mixed := [part for part in parts if part.partition is None]:
-            replaced = F.coalesce(_in_partitions(table, partitions), F.lit(False))
-            others = self._scan(table, mixed).where(~replaced)
-            rows = rows.unionByName(others, allowMissingColumns=True)
-        kept = [p for p in parts if p.partition is not None and _value(table, p) not in partitions]
-        self._write(table, rows, kept)
+            self.manifest.parts[table.name] = []
+        elif partitions:
+            self.drop(table, partitions)
+        self.manifest.parts[table.name] = self.parts(table) + written
+        self.manifest.last_writes[table.name] = folder
 
-    def _write(self, table: Table, rows: DataFrame, kept: list[Part]) -> None:
+    def replace_all(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Replace several tables side by side."""
+        in_parallel(self.spark, *[partial(self.replace, table, rows) for table, rows in tables.items()])
+
+    def drop(self, table: Table, partitions: Collection) -> None:
+        """Take partitions out of the table. No file is read, written or deleted for it."""
+        values, labels = set(partitions), {str(value) for value in partitions}
+        self.manifest.parts[table.name] = [
+            part._replace(dropped=tuple(sorted({*part.dropped, *labels}))) if part.partition is None else part
+            for part in self.parts(table)
+            if part.partition is None or not _may_hold(table, part, values)
+        ]
+
+    def merge(self, table: Table, parts: Collection[Part]) -> None:
+        """Rewrite some parts of a table as evenly sized files. The table's rows stay the same."""
+        _, written = self._write(table, self._scan(table, list(parts)).hint("rebalance"))
+        merged = set(parts)
+        self.manifest.parts[table.name] = [part for part in self.parts(table) if part not in merged] + written
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[Part]]:
         folder = f"{self._warehouse.location}/{table.name}/{uuid4().hex}"
         columns = [f"cast(`{name}` as {type_}) as `{name}`" for name, type_ in table.types.items()]
         if CHANGE in rows.columns:
             columns.append(CHANGE)
         if table.partition_by is None:
             write_files(rows.selectExpr(*columns), folder, table.file_format)
-            written = [Part(folder)]
-        else:
-            columns.append(f"cast(`{table.partition_by}` as string) as {PARTITION_FOLDER}")
-            write_files(rows.selectExpr(*columns), folder, table.file_format, PARTITION_FOLDER)
-            names = self._warehouse.files.names(f"{folder}/{PARTITION_FOLDER}=*")
-            written = [Part(f"{folder}/{name}", _label(name)) for name in names]
-        self.manifest.parts[table.name] = kept + written
-        self.manifest.last_writes[table.name] = folder
+            return folder, [Part(folder)]
+        columns.append(f"cast({table.partition_by} as string) as {PARTITION_FOLDER}")
+        write_files(rows.selectExpr(*columns), folder, table.file_format, PARTITION_FOLDER)
+        names = self._warehouse.files.names(f"{folder}/{PARTITION_FOLDER}=*")
+        return folder, [Part(f"{folder}/{name}", _label(name)) for name in names]
 
 
 class Warehouse:
@@ -185,6 +218,7 @@ class Warehouse:
         self.spark = prepare(spark)
         self.files = Files(spark, location)
         self.location = self.files.qualified(location)
+        self._seen_version = 0
 
     def view(self, version: int | None = None) -> View:
         """The warehouse as it is now, or as it was at an earlier version."""
@@ -223,10 +257,19 @@ class Warehouse:
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_manifests/{version:012d}.json"
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so growing strides find the last one without listing them all."""
+        version, stride = self._seen_version, 1
+        while stride:
+            if self.files.exists(self._manifest_path(version + stride)):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._seen_version = version
+        return version
+
     def _manifest(self, version: int | None = None) -> Manifest:
-        if version is None:
-            name = self.files.last_name(f"{self.location}/_manifests/*.json")
-            version = int(name.removesuffix(".json")) if name else 0
+        version = self._newest_version() if version is None else version
         return Manifest.parse(self.files.read_text(self._manifest_path(version))) if version else Manifest()
 
     def _publish(self, before: Manifest, after: Manifest) -> None:
@@ -256,13 +299,20 @@ def _carry_over(before: dict, after: dict, newest: dict) -> None:
 
 def _label(folder_name: str) -> str | None:
     label = unquote(folder_name.removeprefix(f"{PARTITION_FOLDER}="))
-    return None if label == NO_PARTITION else label
+    return None if label == NULL_PARTITION else label
+
+
+def _values(table: Table, labels: Collection[str | None]) -> set:
+    parse = PARTITION_TYPES[table.partition_type]
+    return {parse(label) for label in labels if label is not None}
 
 
-def _value(table: Table, part: Part) -> Any:
-    return PARTITION_TYPES[table.types[table.partition_by]](part.partition)
+def _may_hold(table: Table, part: Part, partitions: set) -> bool:
+    if part.partition is None:
+        return not partitions <= _values(table, part.dropped)
+    return _values(table, [part.partition]) <= partitions
 
 
 def _in_partitions(table: Table, partitions: Collection) -> Column:
-    type_ = table.types[table.partition_by]
-    return F.col(table.partition_by).isin([F.lit(str(value)).cast(type_) for value in partitions])
+    value = F.expr(table.partition_by)
+    return value.isNotNull() & value.isin([F.lit(str(wanted)).cast(table.partition_type) for wanted in partitions])

@@ -26,7 +26,9 @@ def set_aside_table(entity: Entity = CLIENT) -> Table:
     return entity.table("ods_set_aside", f"{entity.staging.schema}, reason string")
 
 
-def csv_ingest(warehouse: Warehouse, lines: DataFrame, entity: Entity = CLIENT, keep_plus_signs: bool = False) -> StreamJob:
+def csv_ingest(
+    warehouse: Warehouse, lines: DataFrame, entity: Entity = CLIENT, keep_plus_signs: bool = False
+) -> StreamJob:
     """Stage the good lines of CSV files as they land, and quarantine the bad ones."""
     staging = streamed_csv_staging(entity)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from vaultloom.functions.rows import all_known
 from vaultloom.marts.as_of import with_fact_masters, with_valid_version
 from vaultloom.model import CLIENT, SOURCE_TABLES, VALID_FROM, Entity, Table
-from vaultloom.operators.relational import stack
+from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.staging import source_key
+from vaultloom.session import materialize
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
 
@@ -56,16 +57,16 @@ def match_index(warehouse: Warehouse, versions: DataFrame, entity: Entity = CLIE
         *identity, f"{entity.key} AS master_rk", f"{VALID_FROM} AS first_valid_from_dttm", "1L AS version_count"
     )
 
+    def combine(rows: DataFrame) -> DataFrame:
+        first = F.expr("min(struct(first_valid_from_dttm, master_rk)) AS first")
+        merged = rows.groupBy(*identity).agg(first, F.expr("sum(version_count) AS version_count"))
+        return merged.select(*identity, "first.*", "version_count")
+
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        merged = (
-            stack(tx.read(table), batch)
-            .groupBy(*identity)
-            .agg(
-                F.min(F.struct("first_valid_from_dttm", "master_rk")).alias("first"),
-                F.sum("version_count").alias("version_count"),
-            )
-        )
-        tx.replace(table, merged.select(*identity, "first.*", "version_count"))
+        # A batch of versions touches few entries of the index; only those take part in a shuffle.
+        updates, stored = materialize(combine(batch), "updates"), tx.read(table)
+        touched, untouched = (stored.join(updates, identity, how) for how in ("left_semi", "left_anti"))
+        tx.replace(table, stack(untouched, combine(stack(touched, updates))))
 
     return StreamJob(table.name, warehouse, entries, (table,), apply)
 
@@ -81,8 +82,10 @@ def daily_events(
     oid = source_key(warehouse.read(SOURCE_TABLES), source_table)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        linked = with_fact_masters(batch, tx.read(entity.same_as), "user_id", oid, entity)
-        described = with_valid_version(linked, tx.read(entity.dimension), "ts", [attribute], entity)
+        linked = materialize(with_fact_masters(batch, tx.read(entity.same_as), "user_id", oid, entity), "facts")
+        masters = linked.selectExpr(f"master_rk AS {entity.key}").distinct()
+        versions = lookup(tx.read(entity.dimension), masters, [entity.key], "left_semi")
+        described = with_valid_version(linked, versions, "ts", [attribute], entity)
         added = described.selectExpr("date(ts) AS event_date", attribute, "1L AS event_count")
         counts = stack(tx.read(table), added).groupBy("event_date", attribute)
         tx.replace(table, counts.agg(F.sum("event_count").alias("event_count")))

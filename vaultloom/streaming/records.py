@@ -74,7 +74,7 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
     sightings, events = sightings_table(entity), change_events_table(entity)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(sightings, one_row_per_record(batch, entity))
+        tx.append(sightings, identified(batch))
         touched = tx.last_written_partitions(sightings)
         if not touched:
             return
