@@ -1,7 +1,8 @@
 """Copies of stored tables in which single keys, identities, masters and files hold a third of the rows.
 
-The added rows are made up: one client record delivered over and over, and a crowd of walk-in clients
-who all carry one placeholder name and phone.
+The added rows are made up: one client record delivered over and over, half of the time as a plain
+copy and half of the time with its own name and instant, and a crowd of walk-in clients who all carry
+one placeholder name and phone.
 """
 
 from pathlib import Path
@@ -16,8 +17,9 @@ ROW_GROUPS = 16
 PRELUDE = """
 CREATE MACRO desk() AS (SELECT oid FROM source_tables WHERE source_table = 'front_desk');
 CREATE MACRO key_of(id) AS md5(id || '#' || desk());
-CREATE MACRO loaded_at(n) AS (SELECT list(DISTINCT valid_from_dttm ORDER BY valid_from_dttm) FROM client_sat)[n % 9 + 1];
-CREATE MACRO landed_at(n) AS (SELECT list(DISTINCT execution_date ORDER BY execution_date) FROM client_ods)[n % 7 + 1];
+CREATE MACRO loaded_at(n) AS (SELECT list_sort(list(DISTINCT valid_from_dttm)) FROM client_sat)[n % 9 + 1];
+CREATE MACRO landed_at(n) AS (SELECT list_sort(list(DISTINCT execution_date)) FROM client_ods)[n % 7 + 1];
+CREATE MACRO own_instant(n) AS TIMESTAMP '2024-01-02 00:00:00.000001' + to_seconds(n);
 CREATE MACRO numbers(name) AS TABLE SELECT row_number() OVER () AS n FROM query_table(name);
 CREATE MACRO hot_clients(name) AS TABLE
     SELECT n, 7 AS id, 'Echo ' || md5(n::VARCHAR)[:n % 2 * 12] AS "name", '+7' AS phone, 'Oslo' AS city,
@@ -26,8 +28,9 @@ CREATE MACRO hot_clients(name) AS TABLE
     SELECT n, 9_000_000_000 + n, 'Walk-in', '+0', 'Town ' || n % 50, DATE '1990-01-02', 34 FROM numbers(name);
 CREATE VIEW hot_versions AS
     SELECT 'hot' AS dataflow_id, loaded_at(n) AS dataflow_dttm, desk() AS source_system_dk, key_of(id) AS client_rk,
-           loaded_at(n) AS valid_from_dttm, md5(concat_ws('#', name, phone, city, birthday, age)) AS hashdiff_key,
-           1 AS actual_flg, 0 AS delete_flg, name, phone, city, birthday, age
+           if(id = 7 AND n % 2 = 1, own_instant(n), loaded_at(n)) AS valid_from_dttm,
+           md5(concat_ws('#', name, phone, city, birthday, age)) AS hashdiff_key,
+           1 AS actual_flg, (id = 7 AND n % 7 = 0)::INT AS delete_flg, name, phone, city, birthday, age
     FROM hot_clients('client_sat');
 """
 
@@ -41,15 +44,18 @@ ADDED_ROWS = {
     "client_eff_sat": """SELECT dataflow_id, dataflow_dttm, hashdiff_key, client_rk, delete_flg, actual_flg,
         source_system_dk, valid_from_dttm FROM hot_versions""",
     "client_same_as": "SELECT 'hot', loaded_at(0), key_of(7), key_of(9_000_000_000 + n) FROM numbers('client_same_as')",
-    "client_dim": """SELECT 'hot', loaded_at(n), key_of(7), loaded_at(n), TIMESTAMP '5999-01-01', 'Echo ' || n, '+7',
-        'Oslo', DATE '1990-01-02', 34 FROM numbers('client_dim')""",
+    "client_pit": """SELECT 'hot', loaded_at(n), key_of(7), own_instant(n), TIMESTAMP '5999-01-01', own_instant(n)
+        FROM numbers('client_pit')""",
+    "client_dim": """SELECT 'hot', loaded_at(n), key_of(7), if(n % 2 = 1, own_instant(n), loaded_at(n)),
+        TIMESTAMP '5999-01-01', 'Echo ' || n, '+7', 'Town ' || n % 50, DATE '1990-01-02', 34
+        FROM numbers('client_dim')""",
     "match_reviews": "SELECT -n, key_of(7), key_of(9_000_000_000 + n), loaded_at(n), 0 FROM numbers('match_reviews')",
     "events": "SELECT * REPLACE (7 AS user_id) FROM events",
     "orders": """SELECT * REPLACE (-1 - o_orderkey AS o_orderkey, 7 AS o_custkey,
         o_orderdate + to_seconds(o_orderkey) AS o_orderdate) FROM orders""",
     "lineitem": "SELECT * REPLACE (7 AS l_orderkey, 1 AS l_linenumber) FROM lineitem",
 }
-UNCHANGED = ("source_tables", "load_runs", "client_pit")
+UNCHANGED = ("source_tables", "load_runs")
 
 # A key's rows in the hub are copies of each other, so the repeated client's own row makes way.
 KEPT_ROWS = {"client_hub": "hub_key != key_of(7)"}

@@ -2,11 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from hashlib import md5
 from importlib import import_module
 from importlib.util import find_spec
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -78,6 +79,14 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert (found - wanted, wanted - found) == (Counter(), Counter())
 
 
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as Spark ends up running it."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as explained:
+        rows.explain()
+    return explained.getvalue().partition("== Initial Plan ==")[0]
+
+
 def vault_of(warehouse: Warehouse) -> dict[str, Counter]:
     view = warehouse.view()
     return {table.name: rows_of(view.read(table)) for table in CLIENT.vault}

@@ -1,10 +1,15 @@
+"""The commands, as a scheduler would call them. The delivered client is made up."""
+
 import pytest
 
-from tests.support import OID, connect
-from vaultloom import CLIENT, cli
+from tests.support import OID, connect, vault_of
+from vaultloom import CLIENT, Attribute, Entity, cli
 from vaultloom.plans.csv_run import csv_staging
+from vaultloom.plans.publishing import crosswalk_table
 from vaultloom.queries.catalog import QUERIES
 
+VENDOR = Entity("vendor", (Attribute("vat", "string", "vat_no", "vat_no"),), identity=("vat",))
+
 
 @pytest.fixture
 def command(spark, monkeypatch):
@@ -12,6 +17,10 @@ def command(spark, monkeypatch):
     return lambda *words: cli.main([str(word) for word in words])
 
 
+def attachments(folder: str, *names: str) -> list[str]:
+    return [word for name in names for word in ("--attach", name, f"{folder}/{name}.parquet")]
+
+
 def test_every_query_is_listed_with_its_purpose(command, capsys):
     command("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
@@ -24,10 +33,10 @@ def test_a_query_writes_its_result(spark, command, small, tmp_path):
 
 def test_from_an_empty_folder_to_a_loaded_warehouse(command, warehouse, small, tmp_path, capsys):
     where = ("--warehouse", warehouse.location)
-    inputs = [word for name in ("client_source", "source_tables") for word in ("--attach", name, f"{small}/{name}.parquet")]
-    command("init", *where, *inputs)
+    command("init", *where, *attachments(small, "client_source", "source_tables"))
     command("run", *where, "--run-id", "first", "--run-time", "2024-10-01T03:00:00+03:00", "--dedupe")
-    assert warehouse.read(CLIENT.dimension).selectExpr("string(max(valid_from_dttm))").first()[0] == "2024-10-01 00:00:00"
+    newest = warehouse.read(CLIENT.dimension).selectExpr("string(max(valid_from_dttm))").first()[0]
+    assert newest == "2024-10-01 00:00:00"
 
     delivery = tmp_path / "delivery"
     delivery.mkdir()
@@ -41,3 +50,30 @@ def test_from_an_empty_folder_to_a_loaded_warehouse(command, warehouse, small, t
 
     command("obsolete", *where)
     assert f"{warehouse.location}/client_dim/" in capsys.readouterr().out
+
+
+def test_taking_over_a_damaged_vault(spark, command, warehouse, messy, tmp_path):
+    where = ("--warehouse", warehouse.location)
+    command("init", *where, *attachments(messy, "source_tables", "client_ods", *(t.name for t in CLIENT.vault)))
+    mendable = ("--fail-on", "sat_flags", "hashdiffs", "dim_against_pit")
+    with pytest.raises(SystemExit, match="dim_against_pit, hashdiffs, sat_flags"):
+        command("audit", *where, *mendable)
+    command("repair", *where, "--run-id", "mend", "--run-time", "2024-10-01")
+    command("audit", *where, *mendable)
+
+    mended = vault_of(warehouse)
+    for job in ("validate", "publish", "compact"):
+        command(job, *where)
+    command("archive", *where, "--time", "2024-06-01")
+    command("dimension", *where, "--time", "2024-10-01", "--output", tmp_path / "clients")
+    assert vault_of(warehouse) == mended
+    assert warehouse.read(crosswalk_table()).count() == len(mended["client_hub"])
+    assert spark.read.parquet(str(tmp_path / "clients")).count() == len({row[2] for row in mended["client_dim"]})
+
+
+def test_commands_serve_any_entity(command, warehouse):
+    where = ("--warehouse", warehouse.location, "--entity", f"{__name__}:VENDOR")
+    with pytest.raises(SystemExit, match="vendor_source"):
+        command("init", *where, "--attach", "client_source", "anywhere")
+    command("init", *where)
+    assert all(map(warehouse.view().has, VENDOR.vault))

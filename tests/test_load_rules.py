@@ -9,7 +9,7 @@ from tests.support import at, client, frame, key, load, rows_of, run_at, store,
 from vaultloom import CLIENT, Attribute, Entity, Safeguards, VaultLoader, Warehouse
 from vaultloom.model import GHOST_START, OPEN_END
 from vaultloom.operators.staging import with_hashes
-from vaultloom.plans.steps import incomplete_sources, write_pit
+from vaultloom.plans.steps import incomplete_sources, write_dimension, write_pit
 
 NAME, PHONE, CITY = CLIENT.satellite_attributes[:3]
 
@@ -71,7 +71,8 @@ def test_satellite_records_changes_deletions_and_returns(five_runs):
 
 def test_effectivity_satellite_is_the_satellite_without_attributes(five_runs):
     warehouse, _ = five_runs
-    assert rows_of(warehouse.read(CLIENT.effectivity)) == rows_of(warehouse.read(CLIENT.satellite), *CLIENT.effectivity.columns)
+    without_attributes = rows_of(warehouse.read(CLIENT.satellite), *CLIENT.effectivity.columns)
+    assert rows_of(warehouse.read(CLIENT.effectivity)) == without_attributes
 
 
 def test_an_unchanged_snapshot_changes_nothing(five_runs):
@@ -102,7 +103,8 @@ def test_dimension_takes_each_interval_from_the_member_that_began_it(five_runs):
 
 
 def test_hashes_have_the_stored_format(spark):
-    rows = [(at(0), 3515641477, *client(1, "Zoé", "+1", "a#b", date(812, 3, 4), -1)), (at(0), 1, *client(None, city=None))]
+    awkward = client(1, "Zoé", "+1", "a#b", date(812, 3, 4), -1)
+    rows = [(at(0), 3515641477, *awkward), (at(0), 1, *client(None, city=None))]
     hashed = with_hashes(frame(spark, CLIENT.staging, rows))
     assert rows_of(hashed, "client_rk", "hashdiff_key") == Counter(
         [("7870b9633ba4a61572686cf07f13043b", "48f63a4c61543fff399427454657b8d3"), (None, None)]
@@ -169,6 +171,16 @@ def test_a_master_with_nothing_but_deletions_ends(warehouse):
     assert rows_of(tx.changes(CLIENT.pit)) == Counter([(*ended, "end")])
 
 
+def test_a_ghost_never_enters_the_dimension_but_a_stored_one_takes_its_end(warehouse):
+    stamp, attributes = ("old", at(0)), client(1)[1:]
+    VaultLoader(warehouse).create_tables()
+    store(warehouse, CLIENT.pit, [(*stamp, master, GHOST_START, at(-1), GHOST_START) for master in "ab"])
+    store(warehouse, CLIENT.dimension, [(*stamp, "a", GHOST_START, OPEN_END, *attributes)])
+    with warehouse.transaction() as tx:
+        write_dimension(tx, run_at(9))
+    assert rows_of(tx.read(CLIENT.dimension)) == Counter([("run-9", at(9), "a", GHOST_START, at(-1), *attributes)])
+
+
 def test_guard_withholds_deletions_only_when_most_of_a_source_is_absent(warehouse):
     loader = VaultLoader(warehouse, safeguards=Safeguards(guard_sources=True))
     clients = [client(id_, f"Name {id_}") for id_ in range(4)]

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import OID, assert_same, at, backfill_in_sql, client, connect, frame, rows_of, run_at, sql_of, store
-from vaultloom import CLIENT, VaultLoader
+from vaultloom import CLIENT, Table, VaultLoader
 from vaultloom.model import LOAD_RUNS
 from vaultloom.plans.csv_run import quarantine_table
 from vaultloom.queries.common_sql import END_AS_TEXT, KEY
@@ -17,7 +17,7 @@ from vaultloom.queries.streams import stream_hub_keys, stream_vault_load
 from vaultloom.sources.csv_files import stream_lines
 from vaultloom.sources.replay import replay_rows_in_waves
 from vaultloom.sources.table_folder import read_table
-from vaultloom.streaming import loads, metrics, records
+from vaultloom.streaming import keyed_table, loads, metrics, records
 from vaultloom.streaming.job import stream_table
 
 JOBS = {
@@ -29,6 +29,10 @@ JOBS = {
 }
 
 
+def content(warehouse, table):
+    return table.read(warehouse.view()) if isinstance(table, keyed_table.KeyedTable) else warehouse.read(table)
+
+
 def crash():
     raise OSError("lost before the checkpoint was written")
 
@@ -44,7 +48,26 @@ def test_a_batch_delivered_twice_counts_once(spark, messy, warehouse, tmp_path,
         with pytest.raises(StreamingQueryException, match="lost before"):
             replace(job, afterwards=crash).drain()
         job.drain()
-    assert_same(warehouse.read(result), connect(messy).sql(sql_of(name)).to_arrow_table())
+    assert_same(content(warehouse, result), connect(messy).sql(sql_of(name)).to_arrow_table())
+
+
+def test_small_updates_are_seen_at_once_and_merged_only_when_they_add_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_WAITING_BATCHES", 3)
+    counts = keyed_table.KeyedTable(
+        Table("counts", "key string, n bigint"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
+    expected, stored_parts, waiting = Counter(), [], []
+    for keys in (5000, 1, 2, 3, 4, 6000):
+        rows = spark.range(keys).selectExpr("md5(string(id)) AS key", "1L AS n")
+        with warehouse.transaction() as tx:
+            tx.create(*counts.tables)
+            counts.upsert(tx, rows)
+        expected.update(key for key, _ in rows_of(rows))
+        assert rows_of(content(warehouse, counts)) == Counter(expected.items())
+        stored_parts.append(tx.parts(counts.table))
+        waiting.append(len(tx.parts(counts.updates)))
+    assert [parts == stored_parts[0] for parts in stored_parts] == [True] * 5 + [False]
+    assert waiting == [0, 1, 2, 1, 2, 0]
 
 
 def test_change_events_in_order_keep_the_partitions_before_them(spark, warehouse, tmp_path):
@@ -55,13 +78,15 @@ def test_change_events_in_order_keep_the_partitions_before_them(spark, warehouse
         records.change_events(warehouse, stream_table(spark, landing, CLIENT.staging)).drain()
         kept.append(warehouse.view().parts(events)[0])
     assert len(set(kept)) == 1
-    assert rows_of(warehouse.read(events), "execution_date", "change_kind") == Counter([(at(0), "first"), (at(6), "changed")])
+    found = rows_of(warehouse.read(events), "execution_date", "change_kind")
+    assert found == Counter([(at(0), "first"), (at(6), "changed")])
 
 
 @pytest.mark.parametrize("tables", ["small", "messy"])
 def test_each_new_hub_key_is_added_once_at_a_time_it_was_seen(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    new = f"SELECT oid, id, {KEY}, execution_date FROM client_ods WHERE id IS NOT NULL AND {KEY} NOT IN (SELECT hub_key FROM client_hub)"
+    new = f"""SELECT oid, id, {KEY}, execution_date FROM client_ods
+              WHERE id IS NOT NULL AND {KEY} NOT IN (SELECT hub_key FROM client_hub)"""
     sightings = set(connect(folder).sql(new).fetchall())
     added = list(rows_of(stream_hub_keys(spark, folder)).elements())
     assert set(added) <= sightings

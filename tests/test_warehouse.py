@@ -1,3 +1,5 @@
+"""Atomic changes to tables, and the scratch space that jobs share."""
+
 from collections import Counter
 from datetime import datetime
 
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, store
 from vaultloom import Run, Table, Warehouse
-from vaultloom.session import in_parallel, scratch_folder
+from vaultloom.session import in_parallel, materialize, scratch_folder, temporary_scratch
+from vaultloom.sources.files import Files
 from vaultloom.sources.warehouse import ConcurrentWriteError, MissingTableError
 
 PLAIN = Table("plain", "n int")
@@ -100,6 +103,17 @@ def test_scratch_folders_are_new_and_under_the_checkpoint_folder(spark):
     assert one.startswith(shared)
 
 
+def test_temporary_scratch_removes_its_own_data_and_no_other(spark):
+    kept = materialize(spark.range(3), "kept")
+    with pytest.raises(ZeroDivisionError), temporary_scratch(spark):
+        written = in_parallel(spark, *[lambda: materialize(spark.range(3), "interim")] * 2)
+        paths = [path for rows in written for path in rows.inputFiles()]
+        raise ZeroDivisionError
+    assert paths
+    assert not any(Files(spark, path).exists(path) for path in paths)
+    assert kept.count() == 3
+
+
 def test_parallel_actions_all_end_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):

@@ -1,178 +1,94 @@
-"""The command line: one subcommand per job that a scheduler or an operator starts."""
-
-from __future__ import annotations
+"""The command line: the options of each command, and running one."""
 
 import argparse
 import logging
+import pkgutil
 from collections.abc import Sequence
 from datetime import datetime
 
-from vaultloom.model import CLIENT, LOAD_RUNS, SOURCE_TABLES, Run, in_utc
-from vaultloom.plans import housekeeping, raw_vault_variants, repairs
-from vaultloom.plans.csv_run import CsvLoader, export_source, exported_csv
-from vaultloom.plans.vault_run import STEPS, Safeguards, VaultLoader
+from vaultloom import commands
+from vaultloom.model import CLIENT, in_utc
+from vaultloom.plans.vault_run import STEPS
+from vaultloom.quality.health import AUDITS
 from vaultloom.queries.catalog import QUERIES
-from vaultloom.session import start_session
-from vaultloom.sources.csv_files import read_numbered_lines, stream_lines
+from vaultloom.session import start_session, temporary_scratch
 from vaultloom.sources.warehouse import Warehouse
-from vaultloom.streaming import loads
-from vaultloom.streaming.job import stream_table
-
-INPUT_TABLES = {table.name: table for table in (CLIENT.source, SOURCE_TABLES, LOAD_RUNS, CLIENT.staging, *CLIENT.vault)}
 
 
-def _time(text: str) -> datetime:
+def utc_time(text: str) -> datetime:
     return in_utc(datetime.fromisoformat(text))
 
 
-def _run(args: argparse.Namespace) -> Run:
-    return Run(args.run_id, args.run_time)
-
-
-def _loader(warehouse: Warehouse, args: argparse.Namespace) -> VaultLoader:
-    safeguards = Safeguards(args.dedupe, args.null_token, args.guard_sources, args.end_deleted)
-    return VaultLoader(warehouse, safeguards=safeguards)
-
-
-def init(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Attach existing Parquet tables, and create the vault tables that are still missing."""
-    with warehouse.transaction() as tx:
-        for name, path in args.attach:
-            tx.attach(INPUT_TABLES[name], path)
-    VaultLoader(warehouse).create_tables()
-
-
-def run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load the source tables through every layer; submit again to resume a stopped run."""
-    _loader(warehouse, args).run(_run(args), landed=args.landed, stop_after=args.stop_after)
-
-
-def backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load every snapshot that has landed but was never loaded."""
-    for loaded in _loader(warehouse, args).backfill():
-        print(loaded.run_id)
-
-
-def catch_up(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Bring link, point-in-time table and dimension up to the raw vault."""
-    _loader(warehouse, args).catch_up(_run(args))
-
-
-def stream(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Load snapshots from a landing folder of Parquet files as they become complete."""
-    job = loads.vault_load(_loader(warehouse, args), stream_table(warehouse.spark, args.folder, CLIENT.staging))
-    job.start(args.every).awaitTermination()
-
-
-def ingest_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stamp and stage one run's CSV files."""
-    CsvLoader(warehouse, keep_plus_signs=args.keep_plus_signs).run(args.folder, _run(args))
-
-
-def stream_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Stage CSV files from a landing folder as they arrive."""
-    lines = stream_lines(warehouse.spark, args.folder)
-    loads.csv_ingest(warehouse, lines, keep_plus_signs=args.keep_plus_signs).start(args.every).awaitTermination()
-
-
-def upsert_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Feed one run's CSV files into hub and satellite; absence deletes nothing."""
-    lines = read_numbered_lines(warehouse.spark, args.folder, args.run_time)
-    raw_vault_variants.load_csv_delta(warehouse, lines, _run(args))
-
-
-def export_csv(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Export the source tables as stamped CSV files, and print their folder."""
-    export_source(warehouse, args.time)
-    print(*[part.path for part in warehouse.view().parts(exported_csv())])
-
-
-def fit_late(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Fit snapshots that landed after newer runs into the satellite's past."""
-    raw_vault_variants.load_late_snapshots(warehouse, _run(args))
-
-
-def repair(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Repair the satellite, then rebuild point-in-time table and dimension from it."""
-    repairs.repair_satellite(warehouse)
-    repairs.rebuild_dimension(warehouse, _run(args))
-
-
-def rollback(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Undo all raw vault loads after a time."""
-    repairs.roll_back_raw_vault(warehouse, args.time)
-
-
-def purge(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Remove the clients that were deleted before a time."""
-    housekeeping.purge_deleted(warehouse, args.time).show(truncate=False)
-
-
-def obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Print the folders that no current table uses, for housekeeping to delete."""
-    for folder in warehouse.obsolete_folders():
-        print(folder)
-
-
-def _options(*arguments: tuple[str, dict]) -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(add_help=False)
-    for name, settings in arguments:
-        parser.add_argument(name, **settings)
-    return parser
-
-
-def _flag(name: str, purpose: str) -> tuple[str, dict]:
-    return name, {"action": "store_true", "help": purpose}
+def _flag(purpose: str) -> dict:
+    return {"action": "store_true", "help": purpose}
+
+
+WAREHOUSE = {
+    "--warehouse": {"required": True, "help": "the warehouse's folder"},
+    "--entity": {"type": pkgutil.resolve_name, "default": CLIENT, "help": "an Entity as module:NAME; else the client"},
+}
+FOLDER = {"--folder": {"required": True, "help": "the folder with the input files"}}
+OUTPUT = {"--output": {"help": "a new folder for the result; otherwise its first rows are shown"}}
+TIME = {"--time": {"required": True, "type": utc_time, "help": "ISO 8601; UTC unless it has an offset"}}
+RUN = {
+    "--run-id": {"required": True},
+    "--run-time": {"required": True, "type": utc_time, "help": "the run's logical time in ISO 8601"},
+}
+SAFEGUARDS = {
+    "--dedupe": _flag("load one row per record and snapshot"),
+    "--null-token": {"help": "hash this text in place of null attributes"},
+    "--guard-sources": _flag("withhold deletions in sources that lost most of their records"),
+    "--end-deleted": _flag("end the intervals of masters whose members are all deleted"),
+}
+PARTIAL_RUN = {
+    "--landed": _flag("the snapshot is staged already"),
+    "--stop-after": {"choices": STEPS, "default": STEPS[-1]},
+}
+ATTACH = {"--attach": {"nargs": 2, "action": "append", "default": [], "metavar": ("TABLE", "PATH")}}
+PLUS_SIGNS = {"--keep-plus-signs": _flag("stage phones exactly as they are written")}
+EVERY = {"--every": {"help": "keep running, e.g. '3 minutes'; otherwise stop when caught up"}}
+FAIL_ON = {"--fail-on": {"nargs": "+", "choices": AUDITS, "default": []}}
+QUERY_NAME = {"name": {"choices": QUERIES, "metavar": "NAME"}}
+
+COMMANDS = {
+    commands.init: ATTACH,
+    commands.run: RUN | SAFEGUARDS | PARTIAL_RUN,
+    commands.backfill: SAFEGUARDS,
+    commands.catch_up: RUN | SAFEGUARDS,
+    commands.stream: FOLDER | SAFEGUARDS | EVERY,
+    commands.ingest_csv: FOLDER | RUN | PLUS_SIGNS,
+    commands.stream_csv: FOLDER | PLUS_SIGNS | EVERY,
+    commands.upsert_csv: FOLDER | RUN,
+    commands.export_csv: TIME,
+    commands.publish: {},
+    commands.dimension: TIME | OUTPUT,
+    commands.validate: {},
+    commands.audit: FAIL_ON,
+    commands.fit_late: TIME | RUN,
+    commands.repair: RUN,
+    commands.rollback: TIME,
+    commands.archive: TIME,
+    commands.compact: {},
+    commands.purge: TIME,
+    commands.obsolete: {},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
-    location = _options(("--warehouse", {"required": True, "help": "the warehouse's folder"}))
-    folder = _options(("--folder", {"required": True, "help": "the folder with the input files"}))
-    time = _options(("--time", {"required": True, "type": _time, "help": "ISO 8601; UTC unless it has an offset"}))
-    stamp = _options(
-        ("--run-id", {"required": True}),
-        ("--run-time", {"required": True, "type": _time, "help": "the run's logical time in ISO 8601"}),
-    )
-    safeguards = _options(
-        _flag("--dedupe", "load one row per client and snapshot"),
-        ("--null-token", {"help": "hash this text in place of null attributes"}),
-        _flag("--guard-sources", "withhold deletions in sources that lost most of their clients"),
-        _flag("--end-deleted", "end the intervals of masters whose members are all deleted"),
-    )
-    partial_run = _options(
-        _flag("--landed", "the snapshot is staged already"), ("--stop-after", {"choices": STEPS, "default": STEPS[-1]})
-    )
-    attachments = _options(("--attach", {"nargs": 2, "action": "append", "default": [], "metavar": ("TABLE", "PATH")}))
-    plus_signs = _options(_flag("--keep-plus-signs", "stage phones exactly as they are written"))
-    interval = _options(("--every", {"help": "keep running, e.g. '3 minutes'; otherwise stop when caught up"}))
-
     parser = argparse.ArgumentParser(prog="vaultloom", description="Incremental Data Vault loading on Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
-    commands = parser.add_subparsers(dest="command", required=True)
-    jobs = {
-        init: [attachments],
-        run: [stamp, safeguards, partial_run],
-        backfill: [safeguards],
-        catch_up: [stamp, safeguards],
-        stream: [folder, safeguards, interval],
-        ingest_csv: [folder, stamp, plus_signs],
-        stream_csv: [folder, plus_signs, interval],
-        upsert_csv: [folder, stamp],
-        export_csv: [time],
-        fit_late: [stamp],
-        repair: [stamp],
-        rollback: [time],
-        purge: [time],
-        obsolete: [],
-    }
-    for job, options in jobs.items():
-        name = job.__name__.replace("_", "-")
-        commands.add_parser(name, parents=[location, *options], help=job.__doc__).set_defaults(job=job)
-
-    commands.add_parser("list", help="List the queries.")
-    query = commands.add_parser("query", parents=[folder], help="Run a query on a folder of Parquet tables.")
-    query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="a new folder for the result; otherwise its first rows are shown")
+    subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def add(name: str, purpose: str, options: dict[str, dict]) -> argparse.ArgumentParser:
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
+        for option, settings in options.items():
+            subcommand.add_argument(option, **settings)
+        return subcommand
+
+    for job, options in COMMANDS.items():
+        add(job.__name__.replace("_", "-"), job.__doc__, WAREHOUSE | options).set_defaults(job=job)
+    add("list", "List the queries.", {})
+    add("query", "Run a query on a folder of Parquet tables.", QUERY_NAME | FOLDER | OUTPUT)
     return parser
 
 
@@ -185,9 +101,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("vaultloom").setLevel(logging.INFO)
     spark = start_session(args.master)
-    if args.command != "query":
-        args.job(Warehouse(spark, args.warehouse), args)
-    elif args.output:
-        QUERIES[args.name](spark, args.folder).write.parquet(args.output)
-    else:
-        QUERIES[args.name](spark, args.folder).show()
+    with temporary_scratch(spark):
+        if args.command == "query":
+            commands.deliver(QUERIES[args.name](spark, args.folder), args.output)
+        else:
+            args.job(Warehouse(spark, args.warehouse), args)

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 SEPARATOR = "#"
 
 
-def vault_hash(*columns: str, null_token: str | None = None) -> Column:
-    """Hex MD5 of the columns' text joined by the separator.
+def hashed_text(*columns: str) -> Column:
+    """The columns' text joined by the separator; null if any column is null."""
+    return F.expr("concat({})".format(f", '{SEPARATOR}', ".join(f"string(`{column}`)" for column in columns)))
 
-    It is null if any column is null, unless a ``null_token`` is given to stand in for nulls.
-    """
-    texts = [f"cast(`{column}` as string)" for column in columns]
+
+def vault_hash(*columns: str, null_token: str | None = None) -> Column:
+    """Hex MD5 of the ``hashed_text``. A ``null_token``, if given, stands in for nulls."""
     if null_token is None:
-        return F.expr("md5(concat({}))".format(f", '{SEPARATOR}', ".join(texts)))
-    return F.md5(F.concat_ws(SEPARATOR, *[F.coalesce(F.expr(text), F.lit(null_token)) for text in texts]))
+        return F.md5(hashed_text(*columns))
+    texts = [F.coalesce(F.col(column).cast("string"), F.lit(null_token)) for column in columns]
+    return F.md5(F.concat_ws(SEPARATOR, *texts))
 
 
 def record_key() -> Column:

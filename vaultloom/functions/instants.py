@@ -41,8 +41,3 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 def as_text(timestamp: str) -> Column:
     """'YYYY-MM-DD HH:MM:SS', for clients such as pandas that cannot hold the open end's year."""
     return F.expr(f"substring(cast({timestamp} as string), 1, 19)")
-
-
-def time_slice(timestamp: str, width: str) -> Column:
-    """The number of the slice of time that holds the timestamp; ``width`` is a SQL interval."""
-    return F.expr(f"({timestamp} - TIMESTAMP_NTZ '0001-01-01 00:00:00') div {width}")

@@ -1,8 +1,5 @@
 """Normal forms of names and phones."""
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,13 +15,9 @@ def single_spaced(text: Column) -> Column:
 
 
 def composed(text: Column) -> Column:
-    """Unicode NFC. Spark has no such function; only texts beyond ASCII are sent to Python for it."""
-
-    @F.pandas_udf("string")
-    def to_nfc(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: unicodedata.normalize("NFC", value), na_action="ignore")
-
-    return F.coalesce(to_nfc(F.when(F.octet_length(text) > F.length(text), text)), text)
+    """Unicode NFC. Spark has no such function, but it ships ICU; only texts beyond ASCII need it."""
+    nfc = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    return F.when(F.octet_length(text) > F.length(text), nfc).otherwise(text)
 
 
 def unless_empty(text: Column) -> Column:

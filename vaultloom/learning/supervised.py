@@ -21,13 +21,10 @@ def split_name(test_from: datetime) -> Column:
     return F.when(F.col("is_same").isNull(), "undecided").when(is_early, "train").otherwise("test")
 
 
-def train_matcher(warehouse: Warehouse, profiles: DataFrame, test_from: datetime) -> DataFrame:
-    """Train and save the matcher, and return all reviews with their split and levels of agreement."""
-    reviews = warehouse.read(REVIEWS).withColumn("split_name", split_name(test_from))
-    compared = materialize(compare_pairs(reviews, profiles), "reviews")
-    examples = compared.where("split_name = 'train'").withColumn("label", F.expr("int(is_same = 1)"))
+def train_matcher(warehouse: Warehouse, compared: DataFrame, test_from: datetime) -> None:
+    """Train the matcher on those compared pairs that have an early verdict, and save it."""
+    examples = compared.where(split_name(test_from) == "train").withColumn("label", F.expr("int(is_same = 1)"))
     classifier.save_model(warehouse, MATCH_MODEL, classifier.train(examples, ATTRIBUTES))
-    return compared
 
 
 def score_pairs(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
@@ -37,8 +34,11 @@ def score_pairs(warehouse: Warehouse, compared: DataFrame) -> DataFrame:
 
 def score_reviews(warehouse: Warehouse, test_from: datetime) -> DataFrame:
     """Train the matcher, score every review with it, and report its quality on the test reviews."""
-    profiles = client_profiles(warehouse.read(CLIENT.satellite), warehouse.read(REVIEWS))
-    scored = score_pairs(warehouse, train_matcher(warehouse, profiles, test_from))
+    reviews = warehouse.read(REVIEWS)
+    profiles = client_profiles(warehouse.read(CLIENT.satellite), reviews)
+    compared = materialize(compare_pairs(reviews, profiles), "reviews")
+    train_matcher(warehouse, compared, test_from)
+    scored = score_pairs(warehouse, compared).withColumn("split_name", split_name(test_from))
     quality = classifier.measure(scored.where("split_name = 'test'"), "match_score", "is_same")
     with warehouse.transaction() as tx:
         classifier.report_quality(tx, MATCH_MODEL, quality)

@@ -82,8 +82,10 @@ def load_learned_link(warehouse: Warehouse, run: Run, test_from: datetime, min_s
     """
     view = warehouse.view()
     profiles = client_profiles(view.read(CLIENT.satellite))
-    train_matcher(warehouse, profiles, test_from)
-    scored = score_pairs(warehouse, compare_pairs(candidate_pairs(profiles), profiles))
+    # Reviews and candidates are compared together, which joins the profiles twice and not four times.
+    compared = materialize(compare_pairs(stack(view.read(REVIEWS), candidate_pairs(profiles)), profiles), "pairs")
+    train_matcher(warehouse, compared, test_from)
+    scored = score_pairs(warehouse, compared.where("review_id IS NULL"))
 
     keys = stack(profiles.select(CLIENT.key, "since"), view.read(CLIENT.hub).selectExpr(f"{HUB_KEY} AS {CLIENT.key}"))
     records = keys.groupBy(CLIENT.key).agg(F.min("since").alias("since"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import vault_hash
 from vaultloom.functions.instants import exclusive_end, instant
-from vaultloom.functions.rows import is_present
+from vaultloom.functions.rows import all_known, is_present
 from vaultloom.model import CLIENT, DELETED, HUB_KEY, SOURCE, VALID_FROM, VALID_TO, Entity
 from vaultloom.operators.relational import greatest_row, lookup, stack
 from vaultloom.operators.same_as import with_master
+from vaultloom.operators.windows import heavy_keys, running_max
 
 
 def dimension_as_of(dimension: DataFrame, at: datetime, entity: Entity = CLIENT) -> DataFrame:
@@ -49,7 +50,9 @@ def follow_pointers(pit: DataFrame, link: DataFrame, satellite: DataFrame, entit
     return stack(found, not_found).select(entity.key, VALID_FROM, VALID_TO, entity.member, *details)
 
 
-def with_fact_masters(facts: DataFrame, link: DataFrame, id_column: str, oid: int | None, entity: Entity = CLIENT) -> DataFrame:
+def with_fact_masters(
+    facts: DataFrame, link: DataFrame, id_column: str, oid: int | None, entity: Entity = CLIENT
+) -> DataFrame:
     """Add ``master_rk`` to facts that name a business id of the source ``oid``; null if unlinked."""
     sourced = facts.withColumn("_oid", F.lit(oid))
     members = sourced.select(*facts.columns, vault_hash(id_column, "_oid").alias(entity.member))
@@ -65,30 +68,26 @@ def with_valid_version(
     That is the version that started last, if it has not ended. Of rows with the same start, the one
     with the greatest attributes and then the greatest end counts.
 
-    Joining on the master alone would pair each fact of a busy master with its whole history.
-    Instead the history is cut into pieces that don't cross midnight, and a fact meets only the
-    pieces of its own day. The facts themselves never pass through a window.
+    Joining on the master would pair each of its facts with its whole history. Instead facts and
+    versions are put in one order of time, in which each fact takes the last version before it. The
+    facts of a heavy master stay out of that: only their distinct instants go through it.
+    ``facts`` are read more than once, so they should come straight from files.
     """
-    versions = greatest_row(dimension, [entity.key, VALID_FROM], [*attributes, VALID_TO]).select(
-        F.col(entity.key).alias("master_rk"),
-        F.col(VALID_FROM).alias("since"),
-        F.struct(VALID_FROM, VALID_TO, *attributes).alias("version"),
-    )
-    dated = facts.withColumn("day", F.col(at).cast("date"))
-    midnights = dated.selectExpr("master_rk", "cast(day AS timestamp_ntz) AS since").dropna().distinct()
-    history = Window.partitionBy("master_rk").orderBy("since", F.col("version").isNull())
-    pieces = stack(versions, midnights).select(
-        F.col("master_rk").alias("piece_master"),
-        F.col("since").cast("date").alias("piece_day"),
-        "since",
-        F.lead("since").over(history).alias("until"),
-        F.last("version", ignorenulls=True).over(history).alias("version"),
-    )
-    time = F.col(at)
-    covers = (
-        F.expr("master_rk <=> piece_master AND day <=> piece_day")
-        & (time >= F.col("since"))
-        & (time < F.least("until", exclusive_end(F.col(f"version.{VALID_TO}"))))
-    )
-    valid = dated.join(pieces.where("version IS NOT NULL"), covers, "left")
-    return valid.select(*facts.columns, *[f"version.{name}" for name in (VALID_FROM, *attributes)])
+    moment = ["master_rk", at]
+    version = F.struct(VALID_FROM, *attributes, VALID_TO).alias("version")
+    versions = dimension.select(F.col(entity.key).alias("master_rk"), F.col(VALID_FROM).alias(at), version)
+    placed = all_known(moment)
+    rows = stack(facts.where(placed), versions)
+
+    heavy = heavy_keys(rows, ["master_rk"], at)
+    in_order = Window.partitionBy("master_rk").orderBy(at, F.col("version").asc_nulls_last())
+    latest = F.last("version", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    found = (rows.where(~heavy.condition) if heavy else rows).withColumn("latest", latest).where("version IS NULL")
+    if heavy:
+        instants = rows.where(heavy.condition).groupBy(*moment).agg(F.max("version").alias("latest"))
+        by_instant = heavy.timeline.read(instants, latest=running_max("latest"))
+        found = stack(found, lookup(rows.where(heavy.condition).where("version IS NULL"), by_instant, moment))
+
+    covered = F.col(at) < exclusive_end(F.col(f"latest.{VALID_TO}"))
+    details = [F.when(covered, F.col(f"latest.{name}")).alias(name) for name in (VALID_FROM, *attributes)]
+    return stack(found.select(*facts.columns, *details), facts.where(~placed))

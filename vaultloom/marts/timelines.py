@@ -10,13 +10,18 @@ from vaultloom.functions.instants import exclusive_end
 from vaultloom.functions.rows import is_present
 from vaultloom.model import CLIENT, SOURCE, VALID_FROM, VALID_TO, Entity
 from vaultloom.operators.relational import greatest_row
+from vaultloom.operators.windows import Timeline, per_history, previous, running_count
 
 
 def change_feed(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """One row per attribute that differs from the key's previous version, also across a deletion."""
-    versions = greatest_row(satellite.where(is_present()), [entity.key, VALID_FROM], entity.satellite_attributes)
-    history = Window.partitionBy(entity.key).orderBy(VALID_FROM)
-    later = versions.withColumn("old", F.lag(F.struct(*entity.satellite_attributes)).over(history))
+    attributes = entity.satellite_attributes
+
+    def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = greatest_row(rows, [entity.key, VALID_FROM], attributes)
+        return timeline.read(instants, old=previous(F.struct(*attributes)))
+
+    later = per_history(satellite.where(is_present()), [entity.key], VALID_FROM, versions)
     cells = ", ".join(f"'{a.name}', string(old.{a.in_satellite}), string({a.in_satellite})" for a in entity.attributes)
     compared = later.where("old IS NOT NULL").selectExpr(
         entity.key, VALID_FROM, f"stack({len(entity.attributes)}, {cells}) AS (attribute_name, old_value, new_value)"
@@ -26,11 +31,14 @@ def change_feed(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
 
 def _presence(effectivity: DataFrame, record: Sequence[str]) -> DataFrame:
     """Per record and instant: whether it is present, whether it came or left, and its period so far."""
-    instants = effectivity.groupBy(*record, VALID_FROM).agg(F.bool_or(is_present()).alias("present"))
-    history = Window.partitionBy(*record).orderBy(VALID_FROM)
-    present, was_present = F.col("present"), F.lag("present", default=False).over(history)
-    moves = instants.withColumns({"came": present & ~was_present, "left": ~present & was_present})
-    return moves.withColumn("period_no", F.count_if("came").over(history).cast("int"))
+    moves = {"came": F.expr("present AND was_present IS NOT TRUE"), "left": F.expr("was_present AND NOT present")}
+
+    def presence(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = rows.groupBy(*record, VALID_FROM).agg(F.bool_or(is_present()).alias("present"))
+        moved = timeline.read(instants, was_present=previous("present")).withColumns(moves)
+        return timeline.read(moved, period_no=running_count("came"))
+
+    return per_history(effectivity, record, VALID_FROM, presence)
 
 
 def active_periods(effectivity: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -38,7 +46,7 @@ def active_periods(effectivity: DataFrame, entity: Entity = CLIENT) -> DataFrame
     return (
         _presence(effectivity, [entity.key])
         .where("period_no > 0")
-        .groupBy(entity.key, "period_no")
+        .groupBy(entity.key, F.col("period_no").cast("int"))
         .agg(
             F.min(VALID_FROM).alias("active_from"),
             F.min(F.when(F.col("left"), F.col(VALID_FROM))).alias("active_until"),

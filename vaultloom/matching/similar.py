@@ -112,6 +112,8 @@ def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
     pairs = _candidate_pairs(members)
     for side in ("left", "right"):
         pairs = lookup(pairs, texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), [f"{side}_id"], "inner")
+    # Scoring costs far more than the pairs' bytes suggest, so Spark is not left to size its tasks.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "left_id", "right_id")
     left, right = _trigrams("left_text"), _trigrams("right_text")
     similarity = F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
     # From a generator, so that Spark does not compute it once more for the filter.

@@ -7,6 +7,5 @@ group from landing on one task:
 
 * Rows are aggregated before they are shuffled wherever the result allows it.
 * A join whose left side can repeat a key goes through ``relational.lookup``, so that Spark can split it.
-* A window over a key's history only sees rows already reduced to one per instant. Instants are run
-  times, so the window is at most as long as the run log, however many rows the key has.
+* A window over a key's history goes through ``windows.per_history``, which cuts a heavy key's into stretches.
 """

@@ -2,52 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import end_before, instant, time_slice
 from vaultloom.functions.rows import all_known
-from vaultloom.model import OPEN_END, VALID_FROM, VALID_TO
+from vaultloom.model import VALID_FROM, VALID_TO
+from vaultloom.operators.intervals import end_or_open
 from vaultloom.operators.relational import greatest_row
+from vaultloom.operators.windows import Timeline, following, per_history, previous
 
 
 def dimension_from_log(
-    log: DataFrame,
-    key: Sequence[str],
-    at: str,
-    attributes: Sequence[str],
-    sequence: str,
-    slice_width: str = "INTERVAL 1 HOUR",
+    log: DataFrame, key: Sequence[str], at: str, attributes: Sequence[str], sequence: str
 ) -> DataFrame:
     """One row per stretch of time in which an entity's attributes stay the same.
 
     Of several entries for one instant, the one with the greatest ``sequence`` counts.
-
-    A log's instants are not tied to runs, so one entity can have any number of them. Its history
-    is therefore worked through in slices of time, and only the few rows at the slices' edges are
-    brought together to join the slices up.
     """
-    entries = log.where(all_known([*key, at])).withColumn(VALID_FROM, F.col(at))
-    states = greatest_row(entries, [*key, VALID_FROM], [sequence, *attributes]).select(
-        *key, VALID_FROM, F.struct(*attributes).alias("state"), time_slice(VALID_FROM, slice_width).alias("slice")
-    )
-
-    def without_repeats(rows: DataFrame, group: str) -> DataFrame:
-        history = Window.partitionBy(*key, group).orderBy(VALID_FROM)
-        changes = rows.withColumn("before", F.lag("state").over(history)).where(
-            "NOT state <=> before OR place > 1"
-        )
-        return changes.withColumns(
-            {
-                "place": F.row_number().over(history),
-                "next_start": F.coalesce("next_start", F.lead(VALID_FROM).over(history)),
-            }
-        )
-
-    unplaced = states.withColumns({"place": F.lit(0), "next_start": F.lit(None).cast("timestamp_ntz")})
-    sliced = without_repeats(unplaced, "slice")
-    # A slice's first row may repeat the slice before; its second row then ends that slice's last.
-    inner_slice = F.expr("if(place <= 2 OR next_start IS NULL, NULL, slice)")
-    versions = without_repeats(sliced.withColumn("inner_slice", inner_slice), "inner_slice")
-    end = F.coalesce(end_before(F.col("next_start")), instant(OPEN_END))
-    return versions.select(*key, VALID_FROM, end.alias(VALID_TO), "state.*")
+    state = F.struct(*attributes)
+
+    def versions(entries: DataFrame, timeline: Timeline) -> DataFrame:
+        states = timeline.read(greatest_row(entries, [*key, at], [sequence, *attributes]), before=previous(state))
+        return timeline.read(states.where(~state.eqNullSafe(F.col("before"))), next_start=following(at))
+
+    found = per_history(log.where(all_known([*key, at])), key, at, versions)
+    return found.select(*key, F.col(at).alias(VALID_FROM), end_or_open("next_start").alias(VALID_TO), *attributes)

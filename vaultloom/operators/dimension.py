@@ -30,7 +30,7 @@ def describe_intervals(intervals: DataFrame, versions: DataFrame, entity: Entity
 def differences(
     dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT
 ) -> DataFrame:
-    """The intervals, ghosts excepted, on which dimension and point-in-time table disagree.
+    """The intervals on which dimension and point-in-time table disagree. Ghosts need no dimension row.
 
     The ``problem`` is one of these, of which a load mends the first two:
 
@@ -43,16 +43,14 @@ def differences(
     No attribute is read for this.
     """
     interval = [entity.key, VALID_FROM]
-    rows = stack(
-        dimension.selectExpr(*interval, f"{VALID_TO} AS stored_end"),
-        pit.where(after_ghost_year(VALID_FROM)).select(*interval, VALID_TO),
-    )
+    rows = stack(dimension.selectExpr(*interval, f"{VALID_TO} AS stored_end"), pit.select(*interval, VALID_TO))
     ends = rows.groupBy(*interval).agg(
         F.expr(f"max({VALID_TO}) AS {VALID_TO}"),
         F.expr("min(stored_end) AS least_end"),
         F.expr("max(stored_end) AS greatest_end"),
     )
-    differing = ends.where(f"NOT (least_end <=> {VALID_TO} AND greatest_end <=> {VALID_TO})")
+    agree = F.expr(f"least_end <=> {VALID_TO} AND greatest_end <=> {VALID_TO}")
+    differing = ends.where(~agree & (after_ghost_year(VALID_FROM) | F.col("least_end").isNotNull()))
     problem = f"""CASE WHEN {VALID_TO} IS NULL THEN 'extra' WHEN least_end IS NOT NULL THEN 'end_differs'
                        WHEN {entity.member} IS NOT NULL THEN 'pending' ELSE 'lost' END AS problem"""
     was_closed = f"least_end != {literal(OPEN_END)} OR greatest_end != least_end AS was_closed"

@@ -35,7 +35,8 @@ def _least_neighbours(pairs: DataFrame) -> DataFrame:
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's least neighbour."""
     onward = _least_neighbours(pairs).withColumnRenamed("node", "lower")
-    return lookup(pairs, onward, ["lower"]).selectExpr("node", "coalesce(least, lower) AS lower", "least IS NOT NULL AS moved")
+    ends = lookup(pairs, onward, ["lower"])
+    return ends.selectExpr("node", "coalesce(least, lower) AS lower", "least IS NOT NULL AS moved")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:

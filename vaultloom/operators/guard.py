@@ -1,40 +1,47 @@
 """Protection against extracts that are missing or cut short.
 
 A satellite load reads absence as deletion, so a failed extract would delete a whole source. The
-functions here work on the result of ``satellite.compare``.
+functions here work on those rows of ``satellite.compare`` on which the two sides differ.
 """
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.rows import is_live
 from vaultloom.model import CLIENT, SOURCE, Entity
+from vaultloom.operators.relational import lookup, stack
 
 # A source is incomplete if more than this share of its live keys is absent from a snapshot.
 MAX_ABSENT_SHARE = 0.5
 
 
-def incomplete_sources(comparison: DataFrame, max_absent_share: float = MAX_ABSENT_SHARE) -> DataFrame:
-    live_keys = comparison.select(F.explode("live_in").alias(SOURCE), "vanished")
-    sources = live_keys.groupBy(SOURCE).agg(
-        F.count("*").alias("live_keys"), F.count_if("vanished").alias("absent_keys")
-    )
-    return sources.where(F.col("absent_keys") > F.col("live_keys") * max_absent_share)
+def absent_keys(satellite: DataFrame, comparison: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Each vanished key with every source in which it is live."""
+    live = satellite.where(is_live()).select(SOURCE, entity.key)
+    return lookup(live, comparison.where("vanished").select(entity.key), [entity.key], "left_semi").distinct()
 
 
-def _as_array(sources: Collection[int]) -> Column:
-    return F.lit(list(sources)).cast("array<bigint>")
+def incomplete_sources(
+    satellite: DataFrame, absent: DataFrame, entity: Entity = CLIENT, max_absent_share: float = MAX_ABSENT_SHARE
+) -> DataFrame:
+    """The sources that lost too many keys, with their numbers of live and of absent keys."""
+    live = satellite.where(is_live()).groupBy(SOURCE).agg(F.count_distinct(entity.key).alias("live_keys"))
+    sources = live.join(absent.groupBy(SOURCE).agg(F.count("*").alias("absent_keys")), SOURCE)
+    return sources.where(F.col("absent_keys") > F.col("live_keys") * max_absent_share)
 
 
-def withhold_deletions(comparison: DataFrame, incomplete: Collection[int]) -> DataFrame:
-    """The comparison, with the keys of incomplete sources no longer counted as vanished."""
-    return comparison.withColumn("vanished", F.col("vanished") & ~F.arrays_overlap("live_in", _as_array(incomplete)))
+def outcomes(
+    comparison: DataFrame, absent: DataFrame, incomplete: Collection[int], entity: Entity = CLIENT
+) -> DataFrame:
+    """Per source and differing key: ``insert``, ``delete`` or ``withheld``."""
+    inserts = comparison.where("changed").selectExpr(f"delivered_by AS {SOURCE}", entity.key, "'insert' AS outcome")
+    outcome = F.when(F.col(SOURCE).isin(list(incomplete)), "withheld").otherwise("delete")
+    return stack(inserts, absent.withColumn("outcome", outcome))
 
 
-def outcomes(comparison: DataFrame, incomplete: Collection[int], entity: Entity = CLIENT) -> DataFrame:
-    """Per source and differing key: ``insert``, ``delete`` or ``withheld``."""
-    sources = F.expr("explode(CASE WHEN changed THEN array(delivered_by) WHEN vanished THEN live_in END)")
-    withheld = F.array_contains(_as_array(incomplete), F.col(SOURCE))
-    outcome = F.when(F.col("changed"), "insert").when(withheld, "withheld").otherwise("delete")
-    return comparison.withColumn(SOURCE, sources).select(SOURCE, entity.key, outcome.alias("outcome"))
+def withhold_deletions(comparison: DataFrame, decided: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """The comparison, with the keys whose ``outcomes`` say withheld no longer counted as vanished."""
+    withheld = decided.where("outcome = 'withheld'").select(entity.key, "outcome").distinct()
+    return comparison.join(withheld, entity.key, "left").withColumn("vanished", F.expr("vanished AND outcome IS NULL"))

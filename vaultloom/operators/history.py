@@ -7,53 +7,55 @@ from collections.abc import Sequence
 from datetime import datetime
 from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.hashing import fingerprint
+from vaultloom.functions.hashing import fingerprint, hashed_text
 from vaultloom.functions.instants import instant
-from vaultloom.functions.rows import stamp
-from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, RUN_TIME, SOURCE, VALID_FROM, Entity, Run
+from vaultloom.functions.rows import first_label, stamp
+from vaultloom.model import ACTUAL, CLIENT, DELETED, RUN_TIME, SOURCE, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import stack
-from vaultloom.operators.staging import identified, one_row_per_record, with_hashes
+from vaultloom.operators.staging import RECORD, identified, one_row_per_record, with_hashes
+from vaultloom.operators.windows import Timeline, following, per_history, previous, running_max
 from vaultloom.session import literal_table
 
 COPIES_PER_CHUNK = 100_000
 
 
-def _with_next_snapshot(rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
-    schema = "execution_date timestamp_ntz, next_snapshot timestamp_ntz"
-    return rows.join(literal_table(rows.sparkSession, zip_longest(times, times[1:]), schema), "execution_date")
-
-
-def _was_in_previous(history: WindowSpec) -> Column:
-    return F.lag("next_snapshot").over(history).eqNullSafe(F.col("execution_date"))
-
-
-def _is_missing_in_next(history: WindowSpec) -> Column:
-    """There is a next snapshot, and it lacks what the window is partitioned by."""
-    following = F.col("next_snapshot")
-    return following.isNotNull() & ~F.lead("execution_date").over(history).eqNullSafe(following)
+def _against_neighbours(rows: DataFrame, timeline: Timeline, times: Sequence[datetime], *also_by: str) -> DataFrame:
+    """Compare each sighting's ``content`` with the snapshots just before and after its own.
 
-
-def _same_as_previous(column: str, history: WindowSpec) -> Column:
-    return _was_in_previous(history) & F.lag(column).over(history).eqNullSafe(F.col(column))
+    It ``stayed`` if the one before has it too, and is ``unchanged`` if with the same content. It
+    ``goes_on`` if the one after has the same content, and ``leaves`` if there is one that lacks it.
+    """
+    schema = "execution_date timestamp_ntz, next_snapshot timestamp_ntz"
+    dated = rows.join(literal_table(rows.sparkSession, zip_longest(times, times[1:]), schema), "execution_date")
+    before, after = F.struct("next_snapshot", "content"), F.struct("execution_date", "content")
+    return timeline.read(dated, *also_by, before=previous(before), after=following(after)).selectExpr(
+        *dated.columns,
+        "before.next_snapshot <=> execution_date AS stayed",
+        "stayed AND before.content <=> content AS unchanged",
+        "NOT after.execution_date <=> next_snapshot AS leaves",
+        "after IS NOT NULL AND NOT leaves AND after.content <=> content AS goes_on",
+    )
 
 
 def compact_history(staged: DataFrame, times: Sequence[datetime], entity: Entity = CLIENT) -> DataFrame:
     """One row per content and stretch of consecutive snapshots that hold it equally often."""
-    content = ["oid", "id", *entity.source_attributes]
-    counted = staged.groupBy(*content, "execution_date").agg(F.count("*").alias("copies"))
-    history = Window.partitionBy(*content).orderBy("execution_date")
-    rows = _with_next_snapshot(counted, times).withColumn("goes_on", _same_as_previous("copies", history))
-    stretches = rows.select(
-        *content,
-        F.max(F.when(~F.col("goes_on"), F.col("execution_date"))).over(history).alias("first_execution_date"),
-        F.col("execution_date").alias("last_execution_date"),
-        "copies",
-        F.lead("goes_on", default=False).over(history).alias("goes_on"),
+    attributes = entity.source_attributes
+
+    def stretches(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        counted = rows.groupBy(*RECORD, *attributes, "execution_date").agg(F.count("*").alias("content"))
+        edges = _against_neighbours(counted, timeline, times, *attributes).where("NOT (unchanged AND goes_on)")
+        return timeline.read(edges, *attributes, began=previous("execution_date")).where("NOT goes_on")
+
+    return per_history(staged, RECORD, "execution_date", stretches).selectExpr(
+        *RECORD,
+        *attributes,
+        "if(unchanged, began, execution_date) AS first_execution_date",
+        "execution_date AS last_execution_date",
+        "content AS copies",
     )
-    return stretches.where("NOT goes_on").drop("goes_on")
 
 
 def expand_history(stretches: DataFrame, times: Sequence[datetime], entity: Entity = CLIENT) -> DataFrame:
@@ -79,17 +81,17 @@ def count_changes(staged: DataFrame, times: Sequence[datetime], entity: Entity =
 
     A record's content is the set of its distinct rows, so repeats change nothing.
     """
-    record = ["oid", "id", "execution_date"]
-    variants = identified(staged).select(*record, fingerprint(*entity.source_attributes).alias("variant"))
-    contents = variants.distinct().groupBy(*record).agg(F.bit_xor("variant").alias("content"))
-    history = Window.partitionBy("oid", "id").orderBy("execution_date")
-    arrival = (
-        F.when(_same_as_previous("content", history), "unchanged")
-        .when(_was_in_previous(history), "changed")
-        .when(F.col("execution_date") > instant(min(times, default=datetime.min)), "new")
-    )
-    fates = _with_next_snapshot(contents, times).withColumns(
-        {"arrival": arrival, "departure": F.when(_is_missing_in_next(history), "gone")}
+    variant = fingerprint(*entity.source_attributes).alias("variant")
+
+    def compared(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        contents = rows.distinct().groupBy(*RECORD, "execution_date").agg(F.bit_xor("variant").alias("content"))
+        return _against_neighbours(contents, timeline, times)
+
+    is_later = F.col("execution_date") > instant(min(times, default=datetime.min))
+    arrival = first_label({"unchanged": F.col("unchanged"), "changed": F.col("stayed"), "new": is_later})
+    variants = identified(staged).select(*RECORD, "execution_date", variant)
+    fates = per_history(variants, RECORD, "execution_date", compared).withColumns(
+        {"arrival": arrival, "departure": F.when(F.col("leaves"), "gone")}
     )
     events = fates.selectExpr("oid", "stack(2, execution_date, arrival, next_snapshot, departure) AS (at, kind)")
     kinds = ("new", "gone", "changed", "unchanged")
@@ -106,39 +108,36 @@ def rebuild_satellite(staged: DataFrame, times: Sequence[datetime], run: Run, en
     A version starts where a record appears or its hashdiff changes. Where the record goes missing,
     its last version is repeated as a deletion. No snapshot is loaded on its own.
     """
-    sightings = _with_next_snapshot(with_hashes(one_row_per_record(staged, entity), entity), times)
-    history = Window.partitionBy(entity.key).orderBy("execution_date")
-    values = F.struct(HASHDIFF, *[F.col(a.name).alias(a.in_satellite) for a in entity.attributes])
-    marked = sightings.withColumns(
-        {"starts": ~_same_as_previous(HASHDIFF, history), "leaves": _is_missing_in_next(history)}
-    )
-    carried = marked.withColumn("version", F.last(F.when(F.col("starts"), values), ignorenulls=True).over(history))
-    versions = carried.selectExpr(
-        entity.key,
-        f"oid AS {SOURCE}",
-        "version.*",
-        f"stack(2, starts, execution_date, 0, leaves, next_snapshot, 1) AS (happens, {VALID_FROM}, {DELETED})",
-    ).where("happens")
-    return flag_last_versions(versions, entity).withColumns(stamp(run)).select(*entity.satellite.columns)
+    attributes = entity.source_attributes
+    version = F.when(~F.col("unchanged"), F.struct("execution_date", *attributes))
 
+    def turning_points(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        # Equal hashdiffs mean equal texts, so only the rows that become versions need hashing.
+        sightings = one_row_per_record(rows, entity).withColumn("content", hashed_text(*attributes))
+        turns = _against_neighbours(sightings, timeline, times).where("leaves OR NOT unchanged")
+        return timeline.read(turns, version=running_max(version), next_turn=following("execution_date"))
 
-def flag_last_versions(versions: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """Make each key's last version its only actual one. There must be one version per instant."""
-    history = Window.partitionBy(entity.key).orderBy(VALID_FROM)
-    return versions.withColumn(ACTUAL, F.lead(VALID_FROM).over(history).isNull().cast("int"))
+    rows = f"""stack(2, NOT unchanged, execution_date, 0, int(next_turn IS NULL AND NOT leaves),
+                        leaves, next_snapshot, 1, int(next_turn IS NULL))
+               AS (happens, {VALID_FROM}, {DELETED}, {ACTUAL})"""
+    turns = per_history(identified(staged), RECORD, "execution_date", turning_points)
+    versions = with_hashes(turns.selectExpr(*RECORD, "version.*", rows).where("happens"), entity)
+    named = versions.withColumnsRenamed({"oid": SOURCE, **entity.source_to_satellite})
+    return named.withColumns(stamp(run)).select(*entity.satellite.columns)
 
 
 def last_seen(hub: DataFrame, staged: DataFrame, latest: datetime, entity: Entity = CLIENT) -> DataFrame:
     """Per business key, when the hub took it in and in which snapshots its source delivered it."""
-    loaded = hub.selectExpr(f"{SOURCE} AS oid", f"{entity.key} AS id", RUN_TIME)
-    return (
-        stack(loaded, identified(staged).select("oid", "id", "execution_date"))
-        .groupBy("oid", "id")
-        .agg(
+
+    def summary(rows: DataFrame, _: Timeline) -> DataFrame:
+        return rows.groupBy(*RECORD).agg(
             F.min(RUN_TIME).alias("loaded_at"),
             F.min("execution_date").alias("first_seen"),
             F.max("execution_date").alias("last_seen"),
             F.count_distinct("execution_date").alias("snapshot_count"),
         )
-        .withColumn("in_latest", F.col("last_seen").eqNullSafe(instant(latest)))
-    )
+
+    loaded = hub.selectExpr(f"{SOURCE} AS oid", f"{entity.key} AS id", RUN_TIME)
+    sightings = stack(loaded, identified(staged).select(*RECORD, "execution_date"))
+    keys = per_history(sightings, RECORD, "execution_date", summary)
+    return keys.withColumn("in_latest", F.col("last_seen").eqNullSafe(instant(latest)))

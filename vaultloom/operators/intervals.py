@@ -7,8 +7,9 @@ the name of the change, and in ``was_closed`` whether a row that had ended alrea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.instants import end_before, instant
 from vaultloom.functions.rows import only_where, stamp
-from vaultloom.model import CHANGE, CLIENT, IS_OPEN, VALID_FROM, VALID_TO, Entity, Run
+from vaultloom.model import CHANGE, CLIENT, IS_OPEN, OPEN_END, VALID_FROM, VALID_TO, Entity, Run
 from vaultloom.operators.relational import lookup
 
 
@@ -16,6 +17,11 @@ def is_open() -> Column:
     return F.expr(IS_OPEN)
 
 
+def end_or_open(next_start: str) -> Column:
+    """The end of an interval: just before the next one starts, or open if none does."""
+    return F.coalesce(end_before(F.col(next_start)), instant(OPEN_END))
+
+
 def move_ends(intervals: DataFrame, moves: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
     """The intervals with the ends that ``moves`` give them. Rows that change are stamped."""
     ends = moves.selectExpr(entity.key, VALID_FROM, f"{VALID_TO} AS new_end", CHANGE)

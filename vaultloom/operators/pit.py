@@ -1,30 +1,33 @@
 """The point-in-time table: for each master, the intervals between the changes of its members."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import GRAIN, end_before, instant, literal
-from vaultloom.functions.rows import is_actual, is_deletion, is_live, only_where, stamp
+from vaultloom.functions.instants import GRAIN, instant, literal
+from vaultloom.functions.rows import is_actual, is_deletion, is_live, stamp
 from vaultloom.model import CHANGE, CLIENT, GHOST_START, IS_OPEN, OPEN_END, VALID_FROM, VALID_TO, Entity, Run
 from vaultloom.operators.intervals import is_open
-from vaultloom.operators.relational import stack
+from vaultloom.operators.relational import lookup, stack
+from vaultloom.operators.windows import Timeline, following, per_history
 
 
-def master_activity(link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """One row per master that sums up the versions of its members; nulls if they have none."""
+def master_activity(link: DataFrame, satellite: DataFrame, pit: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """One row per master or key of ``pit``: its members' versions summed up, and how far its intervals reach."""
     members = satellite.groupBy(F.col(entity.key).alias(entity.member)).agg(
         F.max(VALID_FROM).alias("newest"),
         F.max(F.when(is_live(), F.col(VALID_FROM))).alias("newest_live"),
         F.bool_and(is_deletion()).alias("only_deletions"),
     )
+    stored = pit.selectExpr(entity.key, f"greatest({VALID_FROM}, {entity.pointer}) AS reached")
     return (
-        link.join(members, entity.member, "left")
+        stack(link.join(members, entity.member, "left"), stored)
         .groupBy(entity.key)
         .agg(
-            F.expr("max(newest) AS newest"),
-            F.expr("max(newest_live) AS newest_live"),
+            *[F.expr(f"max({time}) AS {time}") for time in ("newest", "newest_live", "reached")],
             F.expr("bool_and(only_deletions) AS only_deletions"),
-            F.expr("true AS is_master"),
+            F.expr(f"count({entity.member}) > 0 AS is_master"),
         )
     )
 
@@ -38,47 +41,45 @@ def pit_changes(pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run,
        at the master's newest version and the master's whole history consists of deletions.
     4. ``seed``: a new master gets a ghost interval and an open one from its newest version.
 
-    All four work on one shuffle of the intervals by master.
+    What happens to a master is written as one more open row behind its stored ones. Every row's fate
+    then follows from itself and from the next row with the same master and end.
     """
-    timeline = _timeline(pit, master_activity(link, satellite, entity), entity)
-    rows = _close_ended(_close_superseded(_open_intervals(timeline, entity), entity), run)
-    return rows.where(f"{CHANGE} IS NOT NULL").select(entity.key, VALID_FROM, VALID_TO, CHANGE, "was_closed")
-
-
-def _timeline(pit: DataFrame, activity: DataFrame, entity: Entity) -> DataFrame:
-    """The stored rows and one row without a start per master, all knowing the master's activity."""
-    stored = pit.selectExpr(entity.key, VALID_FROM, VALID_TO, f"greatest({VALID_FROM}, {entity.pointer}) AS reached")
-    facts = [f"max({name}) OVER (PARTITION BY {entity.key}) AS {name}" for name in ("reached", *activity.columns[1:])]
-    return stack(stored, activity).selectExpr(entity.key, VALID_FROM, VALID_TO, *facts)
+    stored = pit.select(entity.key, VALID_FROM, VALID_TO)
+    rows = stack(stored, _master_events(master_activity(link, satellite, pit, entity), entity))
 
+    def followed(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.read(rows, next=following(F.struct(VALID_FROM, "event", "newest")))
 
-def _open_intervals(timeline: DataFrame, entity: Entity) -> DataFrame:
-    """Turn each master's row without a start into the intervals that the run adds, if any."""
+    return per_history(rows, [entity.key, VALID_TO], VALID_FROM, followed, bulk=stored).selectExpr(
+        entity.key, f"inline({_fates(run)})", f"if(event IS NULL, NOT {IS_OPEN}, NULL) AS was_closed"
+    )
 
-    def interval(start: str, end: str, change: str) -> str:
-        return f"struct({start} AS {VALID_FROM}, {end} AS {VALID_TO}, {change} AS {CHANGE})"
 
-    stored = interval(VALID_FROM, VALID_TO, "NULL")
-    newer = interval("newest_live", literal(OPEN_END), "'insert'")
-    ghost = interval(literal(GHOST_START), f"newest - {GRAIN}", "'seed'")
-    first = interval("newest", literal(OPEN_END), "'seed'")
-    intervals = f"""CASE WHEN {VALID_FROM} IS NOT NULL THEN array({stored})
-                         WHEN newest_live > reached THEN array({newer})
-                         WHEN reached IS NULL AND newest IS NOT NULL THEN array({ghost}, {first}) END"""
-    facts = ("is_master", "newest", "only_deletions", f"NOT {IS_OPEN} AS was_closed")
-    return timeline.selectExpr(entity.key, *facts, f"inline({intervals})")
+def _master_events(activity: DataFrame, entity: Entity) -> DataFrame:
+    """An open row for each master that is new, has a newer version, is unlinked or is deleted."""
+    event = """CASE WHEN reached IS NULL THEN if(newest IS NULL, NULL, 'new') WHEN newest_live > reached THEN 'newer'
+                    WHEN NOT is_master THEN 'unlinked' WHEN only_deletions THEN 'deleted' END"""
+    start = f"if(event = 'newer', newest_live, {literal(datetime.max)}) AS {VALID_FROM}"
+    events = activity.withColumn("event", F.expr(event)).where("event IS NOT NULL")
+    return events.selectExpr(entity.key, start, f"{literal(OPEN_END)} AS {VALID_TO}", "event", "newest")
 
 
-def _close_superseded(rows: DataFrame, entity: Entity) -> DataFrame:
-    same_end = Window.partitionBy(entity.key, VALID_TO).orderBy(VALID_FROM)
-    followed = rows.withColumn("next_start", F.lead(VALID_FROM).over(same_end))
-    closing = {VALID_TO: end_before(F.col("next_start")), CHANGE: F.lit("supersede")}
-    return followed.withColumns(only_where(F.expr("next_start IS NOT NULL"), closing))
+def _fates(run: Run) -> str:
+    """SQL for the intervals that an event adds or a stored row turns into; null if it stays as it is."""
 
+    def interval(start: str, end: str, change: str) -> str:
+        return f"struct({start} AS {VALID_FROM}, {end} AS {VALID_TO}, '{change}' AS {CHANGE})"
 
-def _close_ended(rows: DataFrame, run: Run) -> DataFrame:
-    over = f"{CHANGE} IS NULL AND {IS_OPEN} AND (is_master IS NULL OR only_deletions AND {VALID_FROM} = newest)"
-    return rows.withColumns(only_where(F.expr(over), {VALID_TO: instant(run.execution_date), CHANGE: F.lit("end")}))
+    ghost = interval(literal(GHOST_START), f"newest - {GRAIN}", "seed")
+    first = interval("newest", VALID_TO, "seed")
+    newer = interval(VALID_FROM, VALID_TO, "insert")
+    superseded = interval(VALID_FROM, f"next.{VALID_FROM} - {GRAIN}", "supersede")
+    ended = interval(VALID_FROM, literal(run.execution_date), "end")
+    return f"""CASE WHEN event = 'new' THEN array({ghost}, {first})
+                    WHEN event = 'newer' THEN array({newer})
+                    WHEN next.event = 'unlinked' THEN array({ended})
+                    WHEN next.event = 'deleted' THEN if({VALID_FROM} = next.newest, array({ended}), NULL)
+                    WHEN next IS NOT NULL THEN array({superseded}) END"""
 
 
 def moves(changes: DataFrame) -> DataFrame:
@@ -98,7 +99,9 @@ def deleted_master_moves(
 
     ``deleted_at`` is the time of the last of those deletions.
     """
-    masters = master_activity(link, satellite.where(is_actual()), entity).where("only_deletions")
-    ending = pit.where(is_open()).join(masters.selectExpr(entity.key, "newest AS deleted_at"), entity.key)
+    open_rows = pit.where(is_open())
+    masters = master_activity(link, satellite.where(is_actual()), open_rows, entity)
+    gone = masters.where("only_deletions AND reached IS NOT NULL").selectExpr(entity.key, "newest AS deleted_at")
+    ending = lookup(open_rows, gone, [entity.key], "inner")
     values = {**stamp(run), VALID_TO: instant(run.execution_date), CHANGE: F.lit("end"), "was_closed": F.lit(False)}
     return ending.withColumns(values)

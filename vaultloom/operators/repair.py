@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import vault_hash
@@ -14,7 +14,6 @@ from vaultloom.model import (
     DELETED,
     GHOST_START,
     HASHDIFF,
-    OPEN_END,
     RUN_ID,
     RUN_TIME,
     SOURCE,
@@ -24,8 +23,10 @@ from vaultloom.model import (
     Run,
 )
 from vaultloom.operators.dimension import describe_intervals, first_members
-from vaultloom.operators.history import flag_last_versions
+from vaultloom.operators.intervals import end_or_open
 from vaultloom.operators.relational import greatest_row, lookup, stack
+from vaultloom.operators.windows import Timeline, following, per_history, previous
+from vaultloom.session import materialize
 
 
 def repair_satellite(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -33,23 +34,24 @@ def repair_satellite(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame
     hashdiffs and one actual row per key. At one instant, a version wins over a deletion."""
     attributes = entity.satellite_attributes
     order = [(-F.col(DELETED)).alias("presence"), *attributes, DELETED, SOURCE, RUN_TIME, RUN_ID]
-    instants = greatest_row(satellite, [entity.key, VALID_FROM], order)
     state = F.struct(DELETED, *attributes)
-    repeats = state.eqNullSafe(F.lag(state).over(Window.partitionBy(entity.key).orderBy(VALID_FROM)))
-    versions = instants.withColumn("repeats", repeats).where("NOT repeats")
-    repaired = flag_last_versions(versions, entity).withColumn(HASHDIFF, vault_hash(*attributes))
-    return repaired.select(*satellite.columns)
+
+    def versions(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = timeline.read(greatest_row(rows, [entity.key, VALID_FROM], order), before=previous(state))
+        return timeline.read(instants.where(~state.eqNullSafe(F.col("before"))), next_start=following(VALID_FROM))
+
+    mended = {ACTUAL: F.expr("int(next_start IS NULL)"), HASHDIFF: vault_hash(*attributes)}
+    return per_history(satellite, [entity.key], VALID_FROM, versions).withColumns(mended).select(*satellite.columns)
 
 
 def roll_back_satellite(satellite: DataFrame, cut: datetime, entity: Entity = CLIENT) -> DataFrame:
     """Either satellite without its rows after ``cut``; keys that lose rows get their last ones back
     as actual."""
     remains = F.col(VALID_FROM) <= instant(cut)
-    reopened = (
-        satellite.groupBy(entity.key)
-        .agg(F.max(F.when(remains, F.col(VALID_FROM))).alias(VALID_FROM), F.bool_or(~remains).alias("reopen"))
-        .where("reopen")
+    keys = satellite.groupBy(entity.key).agg(
+        F.max(F.when(remains, F.col(VALID_FROM))).alias(VALID_FROM), F.bool_or(~remains).alias("reopen")
     )
+    reopened = materialize(keys.where(f"reopen AND {VALID_FROM} IS NOT NULL"), "changes")
     rows = lookup(satellite.where(remains), reopened, [entity.key, VALID_FROM])
     return rows.withColumns(only_where(F.col("reopen"), {ACTUAL: F.lit(1)})).select(*satellite.columns)
 
@@ -63,10 +65,14 @@ def all_intervals(link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT
 
     Unlike the incremental load, this also sees versions that were superseded between two loads.
     """
-    starts = first_members(satellite.where(is_present()), link, entity)
-    history = Window.partitionBy(entity.key).orderBy(VALID_FROM)
-    end = F.coalesce(end_before(F.lead(VALID_FROM).over(history)), instant(OPEN_END))
-    return starts.withColumns({VALID_TO: end, "is_first": F.lag(VALID_FROM).over(history).isNull()})
+
+    def intervals(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.read(rows, last_start=previous(VALID_FROM), next_start=following(VALID_FROM))
+
+    starts = materialize(first_members(satellite.where(is_present()), link, entity), "starts")
+    return per_history(starts, [entity.key], VALID_FROM, intervals).select(
+        *starts.columns, end_or_open("next_start").alias(VALID_TO), F.col("last_start").isNull().alias("is_first")
+    )
 
 
 def rebuild_pit(intervals: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:

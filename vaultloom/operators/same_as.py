@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from vaultloom.functions.rows import all_known, is_actual, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, HUB_KEY, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import lookup, stack
+from vaultloom.operators.windows import Timeline, per_history, previous
+from vaultloom.session import materialize
 
 
 def with_master(rows: DataFrame, link: DataFrame, entity: Entity = CLIENT, how: str = "inner") -> DataFrame:
@@ -26,18 +28,20 @@ def changed_identities(satellite: DataFrame, entity: Entity = CLIENT) -> DataFra
 
     A null on either side is no difference. A key stays in the result until its next version.
     """
-    key = entity.key
-    history = Window.partitionBy(key).orderBy(VALID_FROM)
-    bounds, differs = [], F.lit(False)
-    for name in entity.satellite_identity:
-        # Two sets hold different values unless the least of each is the greatest of the other.
-        value = f"if({name} IS NULL, NULL, xxhash64({name}))"
-        for own, other in (("min", "max"), ("max", "min")):
-            bounds.append(F.expr(f"{own}({value}) AS {own}_{name}"))
-            bounds.append(F.expr(f"{own}({value}) FILTER (WHERE {ACTUAL} = 1) AS {own}_actual_{name}"))
-            differs |= F.col(f"{own}_actual_{name}") != F.lag(f"{other}_{name}").over(history)
-    instants = satellite.groupBy(key, VALID_FROM).agg(*bounds)
-    return instants.select(key, differs.alias("differs")).where("differs").select(key).distinct()
+    key, identity = entity.key, entity.satellite_identity
+    # Two sets hold different values unless the least of each is the greatest of the other.
+    sides = [(name, own, other) for name in identity for own, other in (("min", "max"), ("max", "min"))]
+    of_all = {f"{own}_{name}": f"{own}({name})" for name, own, _ in sides}
+    of_actual = {f"actual_{name}": f"{bound} FILTER (WHERE {ACTUAL} = 1)" for name, bound in of_all.items()}
+    differs = " OR ".join(f"actual_{own}_{name} != before.{other}_{name}" for name, own, other in sides)
+
+    def changed(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        bounds = [F.expr(f"{bound} AS {name}") for name, bound in (of_all | of_actual).items()]
+        instants = timeline.read(rows.groupBy(key, VALID_FROM).agg(*bounds), before=previous(F.struct(*of_all)))
+        return instants.where(differs).select(key).distinct()
+
+    hashes = [f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in identity]
+    return per_history(satellite.selectExpr(key, VALID_FROM, ACTUAL, *hashes), [key], VALID_FROM, changed)
 
 
 def two_earliest_holders(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -53,21 +57,29 @@ def two_earliest_holders(satellite: DataFrame, entity: Entity = CLIENT) -> DataF
     return holders.withColumn("place", place).where("place <= 2").drop("place")
 
 
-def choose_masters(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """The master of every member that is to be linked or relinked."""
-    key, identity = entity.key, entity.satellite_identity
+def members_to_link(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """The hub keys that are not ``linked`` yet, and the members whose identity has ``changed``."""
+    key = entity.key
     roles = stack(
         hub.selectExpr(f"{HUB_KEY} AS {key}", "true AS in_hub"),
         link.selectExpr(f"{entity.member} AS {key}", "true AS linked"),
         changed_identities(satellite, entity).withColumn("changed", F.lit(True)),
     )
-    wanted = (
-        roles.groupBy(key)
-        .agg(*[F.expr(f"count({role}) > 0 AS {role}") for role in ("in_hub", "linked", "changed")])
-        .where("if(linked, changed, in_hub)")
-    )
+    keys = roles.groupBy(key).agg(*[F.expr(f"count({role}) > 0 AS {role}") for role in roles.columns[1:]])
+    return keys.where("if(linked, changed, in_hub)").drop("in_hub")
+
+
+def choose_masters(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """The master of every member that is to be linked or relinked.
+
+    Holders are ranked only for the identities that those members have had.
+    """
+    key, identity = entity.key, entity.satellite_identity
+    wanted = materialize(members_to_link(hub, satellite, link, entity), "members")
     versions = lookup(satellite.select(key, *identity, is_actual().alias("actual")), wanted, [key], "inner")
-    matches = lookup(versions, two_earliest_holders(satellite, entity), identity)
+    versions = materialize(versions, "versions")
+    sought = lookup(satellite, versions.select(*identity).distinct(), identity, "left_semi")
+    matches = lookup(versions, two_earliest_holders(sought, entity), identity)
     earliest = "min(struct(since, holder)) FILTER (WHERE {})"
     choices = matches.groupBy(key, "linked", "changed").agg(
         F.expr(earliest.format("holder IS NOT NULL")).alias("anyone"),

@@ -4,12 +4,8 @@ The attribute satellite and the effectivity satellite follow the same rules and
 columns, so the functions here serve both. Only actual rows take part in a load.
 
 A load has two halves. ``compare`` and ``verdicts`` reduce both sides to one narrow row per key that
-is touched, and ``merge`` carries that out in a single join:
-
-1. ``insert``: all snapshot rows of a changed or new key are added.
-2. ``delete``: the actual rows of a vanished key are copied as deletions.
-3. ``close``: of a key with several actual rows, those of the oldest instant stop being actual.
-   A key that comes twice in its first snapshot is thereby left with no actual row.
+is touched. ``merge`` carries that out by three rules: ``insert_changed``, ``insert_deleted`` and
+``close_superseded``.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import fingerprint
 from vaultloom.functions.instants import instant
-from vaultloom.functions.rows import is_actual, is_live, only_where, stamp
+from vaultloom.functions.rows import is_actual, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.staging import identified
@@ -36,59 +32,69 @@ def deletion_values(run: Run) -> dict[str, Column]:
 
 
 def compare(satellite: DataFrame, snapshot: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """One row per key that is actual or delivered, saying how the complete snapshot differs.
+    """One row per key on which the complete snapshot differs, or that has several actual rows.
 
     ``changed``: some delivered hashdiff is on no live row. Null hashdiffs equal each other, so a
     change that leaves an attribute null goes unnoticed. ``vanished``: live, but not delivered.
     """
     key = entity.key
-    stored = satellite.where(is_actual()).select(
-        key, HASHDIFF, VALID_FROM, F.when(is_live(), F.col(SOURCE)).alias("live_in")
-    )
+    stored = satellite.where(is_actual()).select(key, HASHDIFF, VALID_FROM, DELETED)
     delivered = identified(snapshot).select(key, HASHDIFF, "oid")
     per_hashdiff = (
         stack(stored, delivered)
         .groupBy(key, fingerprint(HASHDIFF))
         .agg(
             F.expr("count(oid) AS delivered"),
-            F.expr("count(live_in) AS live"),
+            F.expr(f"count_if({DELETED} = 0) AS live"),
             F.expr(f"count({VALID_FROM}) AS actual"),
             F.expr(f"min({VALID_FROM}) AS oldest"),
             F.expr("max(oid) AS oid"),
-            F.expr("collect_set(live_in) AS live_in"),
         )
     )
-    return per_hashdiff.groupBy(key).agg(
+    per_key = per_hashdiff.groupBy(key).agg(
         F.expr("bool_or(delivered > 0 AND live = 0) AS changed"),
         F.expr("sum(delivered) = 0 AND sum(live) > 0 AS vanished"),
         F.expr("sum(delivered) AS delivered_rows"),
         F.expr("sum(actual) AS actual_rows"),
         F.expr("min(oldest) AS oldest_actual"),
         F.expr("max(oid) AS delivered_by"),
-        F.expr("array_distinct(flatten(collect_set(live_in))) AS live_in"),
     )
+    return per_key.where("changed OR vanished OR actual_rows > 1")
 
 
 def verdicts(comparison: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """The keys that the load touches, each with the instant whose rows stop being actual, if any."""
+    """The compared keys, each with the instant whose rows stop being actual, if any."""
     added = F.expr("CASE WHEN changed THEN delivered_rows WHEN vanished THEN actual_rows ELSE 0 END")
     oldest = F.least("oldest_actual", F.when(added > 0, instant(run.execution_date)))
     close_at = F.when(F.col("actual_rows") + added > 1, oldest).alias("close_at")
-    decided = comparison.select(entity.key, "changed", "vanished", close_at)
-    return decided.where("changed OR vanished OR close_at IS NOT NULL")
+    return comparison.select(entity.key, "changed", "vanished", close_at)
 
 
-def merge(actual: DataFrame, snapshot: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """What becomes of the satellite's actual rows when the ``verdicts`` in ``touched`` are carried out."""
-    columns = [*actual.columns, CHANGE]
-    rows = stack(actual, as_versions(snapshot, run, entity).selectExpr(*columns))
-    kept = lookup(rows, touched, [entity.key]).where(f"{CHANGE} IS NULL OR changed")
+def insert_changed(snapshot: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """All snapshot rows of new and changed keys as live versions, each with its key's verdict."""
+    return lookup(as_versions(snapshot, run, entity), touched.where("changed"), [entity.key], "inner")
+
+
+def insert_deleted(actual: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """The actual rows with their key's verdict, and those of vanished keys once more as deletions."""
+    judged = lookup(actual, touched, [entity.key]).withColumn(CHANGE, F.lit(None).cast("string"))
+    copied = judged.withColumn("copy", F.expr("explode(if(vanished, array(false, true), array(false)))"))
+    return copied.withColumns(only_where(F.col("copy"), deletion_values(run)))
 
-    copied = kept.withColumn("copy", F.expr("explode(if(vanished, array(false, true), array(false)))"))
-    added = copied.withColumns(only_where(F.col("copy"), deletion_values(run)))
 
+def close_superseded(judged: DataFrame) -> DataFrame:
+    """Of a key with several actual rows, those of the oldest instant stop being actual.
+
+    A key that comes twice in its first snapshot is thereby left with no actual row.
+    """
     closing = {ACTUAL: F.lit(0), CHANGE: F.expr(f"coalesce({CHANGE}, 'close')")}
-    return added.withColumns(only_where(F.expr(f"{VALID_FROM} = close_at"), closing)).selectExpr(*columns)
+    return judged.withColumns(only_where(F.expr(f"{VALID_FROM} = close_at"), closing))
+
+
+def merge(actual: DataFrame, snapshot: DataFrame, touched: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """What becomes of the satellite's actual rows when the ``verdicts`` in ``touched`` are carried out."""
+    rows = stack(insert_changed(snapshot, touched, run, entity), insert_deleted(actual, touched, run, entity))
+    return close_superseded(rows).select(*actual.columns, CHANGE)
 
 
 def supersede(satellite: DataFrame, versions: DataFrame, entity: Entity = CLIENT) -> DataFrame:

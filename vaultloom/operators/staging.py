@@ -9,6 +9,10 @@ from vaultloom.functions.hashing import record_key, vault_hash
 from vaultloom.functions.instants import instant
 from vaultloom.model import CLIENT, HASHDIFF, Entity
 from vaultloom.operators.relational import greatest_row
+from vaultloom.operators.windows import Timeline, per_history
+
+# What identifies a record in staging: its source and its business id.
+RECORD = ("oid", "id")
 
 
 def registered_rows(source: DataFrame, catalog: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -44,17 +48,16 @@ def identified(staged: DataFrame) -> DataFrame:
 
 def one_row_per_record(staged: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Each record once per snapshot, with the greatest of its sets of attributes."""
-    return greatest_row(identified(staged), ["execution_date", "oid", "id"], entity.source_attributes)
+    return greatest_row(identified(staged), [*RECORD, "execution_date"], entity.source_attributes)
 
 
 def dedupe_with_counts(staged: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """As ``one_row_per_record``, with how many rows and distinct variants each record had."""
-    record = ["execution_date", "oid", "id"]
-    variants = identified(staged).groupBy(*record, *entity.source_attributes).count()
-    return greatest_row(
-        variants,
-        record,
-        entity.source_attributes,
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("variant_count"),
-    )
+    sighting, attributes = [*RECORD, "execution_date"], entity.source_attributes
+    counts = F.sum("count").alias("row_count"), F.count("*").alias("variant_count")
+
+    def deduped(rows: DataFrame, _: Timeline) -> DataFrame:
+        return greatest_row(rows.groupBy(*sighting, *attributes).count(), sighting, attributes, *counts)
+
+    records = per_history(identified(staged), RECORD, "execution_date", deduped)
+    return records.select(*entity.staging.columns, "row_count", "variant_count")

@@ -8,6 +8,7 @@ from contextlib import nullcontext
 from datetime import datetime
 
 from vaultloom.model import Run
+from vaultloom.session import temporary_scratch
 from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ class Journal:
         mark = f"{self._mark}/{step}"
         with nullcontext(within) if within else self._warehouse.transaction() as tx:
             if mark not in tx.marks and self._mark not in tx.marks:
-                action(tx)
+                with temporary_scratch(tx.spark):
+                    action(tx)
                 tx.marks[mark] = self._run.run_id
                 log.info("%s written", mark)
 

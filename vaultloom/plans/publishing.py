@@ -72,7 +72,9 @@ def sketches_table(entity: Entity = CLIENT) -> Table:
     return entity.table("ods_sketches", "execution_date timestamp_ntz, oid bigint, records binary, identities binary")
 
 
-def sketch_snapshots(warehouse: Warehouse, times: Collection[datetime] | None = None, entity: Entity = CLIENT) -> DataFrame:
+def sketch_snapshots(
+    warehouse: Warehouse, times: Collection[datetime] | None = None, entity: Entity = CLIENT
+) -> DataFrame:
     """Add sketches of the given snapshots, or of all, and return all sketches written so far.
 
     Sketching a snapshot again does no harm, since a union of sketches counts each value once.

@@ -74,7 +74,8 @@ def write_hub(tx: Transaction, snapshot: DataFrame, run: Run, entity: Entity = C
 
 def write_satellite(tx: Transaction, table: Table, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> None:
     """Load either satellite. Its history is neither read nor rewritten."""
-    _merge_satellite(tx, table, snapshot, satellite.compare(tx.read(table, ACTUAL_ROWS), snapshot, entity), run, entity)
+    comparison = satellite.compare(tx.read(table, ACTUAL_ROWS), snapshot, entity)
+    _merge_satellite(tx, table, snapshot, comparison, run, entity)
 
 
 def write_satellite_guarded(
@@ -84,12 +85,14 @@ def write_satellite_guarded(
 
     Returns what became of each key that differs from the snapshot.
     """
-    comparison = materialize(satellite.compare(tx.read(table, ACTUAL_ROWS), snapshot, entity), "comparison")
-    report, at = incomplete_sources(table), run.execution_date
-    tx.replace(report, staging.stamp_rows(guard.incomplete_sources(comparison), at), [at])
+    actual, report, at = tx.read(table, ACTUAL_ROWS), incomplete_sources(table), run.execution_date
+    comparison = materialize(satellite.compare(actual, snapshot, entity), "comparison")
+    absent = materialize(guard.absent_keys(actual, comparison, entity), "absent")
+    tx.replace(report, staging.stamp_rows(guard.incomplete_sources(actual, absent, entity), at), [at])
     incomplete = [row[SOURCE] for row in few_rows(tx.read(report, [at]), "incomplete sources")]
-    _merge_satellite(tx, table, snapshot, guard.withhold_deletions(comparison, incomplete), run, entity)
-    return guard.outcomes(comparison, incomplete, entity)
+    outcomes = guard.outcomes(comparison, absent, incomplete, entity)
+    _merge_satellite(tx, table, snapshot, guard.withhold_deletions(comparison, outcomes, entity), run, entity)
+    return outcomes
 
 
 def _merge_satellite(

@@ -13,7 +13,7 @@ from vaultloom.model import CLIENT, LOAD_RUNS, VALID_FROM, VAULT_FLOW, Entity, R
 from vaultloom.operators.run_log import runs_at
 from vaultloom.plans import steps
 from vaultloom.plans.journal import Journal, Step, started_runs
-from vaultloom.session import in_parallel
+from vaultloom.session import in_parallel, temporary_scratch
 from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 # The steps of one stage run side by side. A stage starts when all before it have succeeded.
@@ -131,7 +131,7 @@ class VaultLoader:
 
     def catch_up(self, run: Run) -> None:
         """Bring link, point-in-time table and dimension up to the raw vault, reading no snapshot."""
-        with self.warehouse.transaction() as tx:
+        with temporary_scratch(self.warehouse.spark), self.warehouse.transaction() as tx:
             steps.write_same_as(tx, run, self.entity)
             self._write_pit(tx, run)
             steps.write_dimension(tx, run, self.entity)

@@ -1,6 +1,6 @@
 """Audits of the stored vault. Each returns only what is wrong."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import vault_hash
@@ -8,6 +8,7 @@ from vaultloom.functions.instants import exclusive_end
 from vaultloom.functions.rows import all_known, first_label, is_actual, is_deletion
 from vaultloom.model import CLIENT, HASHDIFF, HUB_KEY, VALID_FROM, VALID_TO, Entity
 from vaultloom.operators.relational import lookup, one_row_per_label, stack
+from vaultloom.operators.windows import Timeline, following, per_history
 from vaultloom.sources.warehouse import View
 
 # Each problem, in terms of the roles in which a key occurs.
@@ -73,9 +74,12 @@ def wrong_hashdiffs(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
 def wrong_intervals(intervals: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Intervals of the point-in-time table or dimension that are inverted or repeated, or that
     overlap or fall short of the next one."""
-    merged = intervals.groupBy(entity.key, VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO), F.count("*").alias("rows"))
-    history = Window.partitionBy(entity.key).orderBy(VALID_FROM)
-    followed = merged.withColumn("next_valid_from_dttm", F.lead(VALID_FROM).over(history))
+
+    def with_next_start(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        merged = rows.groupBy(entity.key, VALID_FROM).agg(F.max(VALID_TO).alias(VALID_TO), F.count("*").alias("rows"))
+        return timeline.read(merged, next_valid_from_dttm=following(VALID_FROM))
+
+    followed = per_history(intervals, [entity.key], VALID_FROM, with_next_start)
     end, next_start = F.col(VALID_TO), F.col("next_valid_from_dttm")
     problems = {
         "inverted": end < F.col(VALID_FROM),

@@ -1,33 +1,52 @@
 """All audits of the stored vault at a glance."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, Entity
-from vaultloom.operators.dimension import differences
 from vaultloom.operators.relational import one_row_per_label, stack
-from vaultloom.quality import audits
-from vaultloom.quality.reconcile import satellite_against_effectivity
+from vaultloom.quality import audits, reconcile
 from vaultloom.sources.warehouse import View
 
 LINK_PROBLEMS = ("is_stale", "is_chained", "is_mutual", "master_deleted")
 
 
+def _hashdiffs(view: View, entity: Entity) -> DataFrame:
+    return audits.wrong_hashdiffs(view.read(entity.satellite), entity).selectExpr("'edited' AS problem")
+
+
+def _satellites(view: View, entity: Entity) -> DataFrame:
+    unequal = reconcile.satellite_against_effectivity(*map(view.read, (entity.satellite, entity.effectivity)), entity)
+    return unequal.selectExpr("if(sat_rows > eff_sat_rows, 'more_in_sat', 'more_in_eff_sat') AS problem")
+
+
+def _links(view: View, entity: Entity) -> DataFrame:
+    links = audits.doubtful_links(view.read(entity.same_as), view.read(entity.satellite), entity)
+    return one_row_per_label(links, "problem", {flag: F.col(flag) for flag in LINK_PROBLEMS})
+
+
+def _dimension(view: View, entity: Entity) -> DataFrame:
+    tables = entity.dimension, entity.pit, entity.same_as, entity.satellite
+    return reconcile.dimension_against_pit(*map(view.read, tables), entity)
+
+
+# Each audit gives one row per finding, with the kind of its ``problem``.
+AUDITS: dict[str, Callable[[View, Entity], DataFrame]] = {
+    "orphans": audits.orphaned_keys,
+    "sat_flags": lambda view, entity: audits.wrong_flags(view.read(entity.satellite), entity),
+    "eff_sat_flags": lambda view, entity: audits.wrong_flags(view.read(entity.effectivity), entity),
+    "hashdiffs": _hashdiffs,
+    "satellites": _satellites,
+    "links": _links,
+    "pit_intervals": lambda view, entity: audits.wrong_intervals(view.read(entity.pit), entity),
+    "dim_intervals": lambda view, entity: audits.wrong_intervals(view.read(entity.dimension), entity),
+    "dim_against_pit": _dimension,
+}
+
+
 def count_problems(view: View, entity: Entity = CLIENT) -> DataFrame:
     """Per audit and kind of problem, the number of findings. A sound vault gives no rows."""
-    _, satellite, effectivity, link, pit, dimension = map(view.read, entity.vault)
-    links = audits.doubtful_links(link, satellite, entity)
-    unequal = satellite_against_effectivity(satellite, effectivity, entity)
-    findings = {
-        "orphans": audits.orphaned_keys(view, entity),
-        "sat_flags": audits.wrong_flags(satellite, entity),
-        "eff_sat_flags": audits.wrong_flags(effectivity, entity),
-        "hashdiffs": audits.wrong_hashdiffs(satellite, entity).selectExpr("'edited' AS problem"),
-        "satellites": unequal.selectExpr("if(sat_rows > eff_sat_rows, 'more_in_sat', 'more_in_eff_sat') AS problem"),
-        "links": one_row_per_label(links, "problem", {flag: F.col(flag) for flag in LINK_PROBLEMS}),
-        "pit_intervals": audits.wrong_intervals(pit, entity),
-        "dim_intervals": audits.wrong_intervals(dimension, entity),
-        "dim_against_pit": differences(dimension, pit, link, satellite, entity),
-    }
-    labelled = [found.selectExpr(f"'{audit}' AS audit", "problem") for audit, found in findings.items()]
-    return stack(*labelled).groupBy("audit", "problem").agg(F.count("*").alias("findings"))
+    findings = [audit(view, entity).selectExpr(f"'{name}' AS audit", "problem") for name, audit in AUDITS.items()]
+    return stack(*findings).groupBy("audit", "problem").agg(F.count("*").alias("findings"))

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.hashing import fingerprint, record_key
+from vaultloom.functions.instants import after_ghost_year
 from vaultloom.functions.rows import is_live
 from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity
+from vaultloom.operators.dimension import differences
 from vaultloom.operators.relational import stack
 from vaultloom.operators.staging import identified, registered_rows
 
@@ -50,3 +52,11 @@ def satellite_against_effectivity(satellite: DataFrame, effectivity: DataFrame,
     rows = stack(satellite.selectExpr(*version, "1 AS sat"), effectivity.selectExpr(*version, "1 AS eff_sat"))
     counts = rows.groupBy(*version).agg(F.count("sat").alias("sat_rows"), F.count("eff_sat").alias("eff_sat_rows"))
     return counts.where("sat_rows != eff_sat_rows")
+
+
+def dimension_against_pit(
+    dimension: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, entity: Entity = CLIENT
+) -> DataFrame:
+    """The intervals with a ``problem`` as ``differences`` names them. A ghost's dimension row is extra."""
+    found = differences(dimension, pit.where(after_ghost_year(VALID_FROM)), link, satellite, entity)
+    return found.select(entity.key, VALID_FROM, "problem")

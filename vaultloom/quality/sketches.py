@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import seconds_between
 from vaultloom.functions.rows import all_known, is_present
 from vaultloom.model import CLIENT, SOURCE, VALID_FROM, Entity
+from vaultloom.operators.windows import Timeline, following, per_history
 
 # 2^14 registers give a distinct count a standard error below one percent.
 HLL_PRECISION = 14
@@ -64,9 +65,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
 
 def version_lifetimes(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Per source, the number of versions that have been superseded, and quantiles of their lifetime."""
-    instants = satellite.groupBy(SOURCE, entity.key, VALID_FROM).agg(F.bool_or(is_present()).alias("present"))
-    next_start = F.lead(VALID_FROM).over(Window.partitionBy(SOURCE, entity.key).orderBy(VALID_FROM))
-    lifetimes = instants.withColumn("seconds", seconds_between(F.col(VALID_FROM), next_start))
+    record = [SOURCE, entity.key]
+
+    def with_next_start(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = rows.groupBy(*record, VALID_FROM).agg(F.bool_or(is_present()).alias("present"))
+        return timeline.read(instants, next_start=following(VALID_FROM))
+
+    versions = per_history(satellite, record, VALID_FROM, with_next_start)
+    lifetimes = versions.withColumn("seconds", seconds_between(F.col(VALID_FROM), F.col("next_start")))
     summary = (
         lifetimes.where("present AND seconds IS NOT NULL")
         .groupBy(SOURCE)

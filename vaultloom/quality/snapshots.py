@@ -7,14 +7,14 @@ from vaultloom.functions.hashing import SEPARATOR
 from vaultloom.functions.rows import all_known, first_label
 from vaultloom.model import CLIENT, Entity
 from vaultloom.operators.relational import lookup
-from vaultloom.operators.staging import identified
+from vaultloom.operators.staging import RECORD, identified
 
-RECORD = ["execution_date", "oid", "id"]
+SIGHTING = ["execution_date", *RECORD]
 
 
 def repeated_records(staged: DataFrame) -> DataFrame:
     """The records that are on more than one row of a snapshot."""
-    return identified(staged).groupBy(*RECORD).agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
+    return identified(staged).groupBy(*SIGHTING).agg(F.expr("count(*) > 1 AS repeated")).where("repeated")
 
 
 def judge_rows(staged: DataFrame, repeated: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -29,7 +29,7 @@ def judge_rows(staged: DataFrame, repeated: DataFrame, entity: Entity = CLIENT)
             "separator": F.concat_ws("", *texts).contains(SEPARATOR),
         }
     )
-    return lookup(staged, repeated, RECORD).select(*staged.columns, reason.alias("reason"))
+    return lookup(staged, repeated, SIGHTING).select(*staged.columns, reason.alias("reason"))
 
 
 def profile_columns(staged: DataFrame, entity: Entity = CLIENT) -> DataFrame:

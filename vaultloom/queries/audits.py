@@ -5,8 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.model import CLIENT, LOAD_RUNS, SOURCE_TABLES, VALID_FROM, Table
-from vaultloom.operators import dimension
+from vaultloom.model import CLIENT, LOAD_RUNS, SOURCE_TABLES, Table
 from vaultloom.operators.relational import stack
 from vaultloom.quality import audits, health, reconcile
 from vaultloom.quality.run_reports import rows_per_run
@@ -51,7 +50,7 @@ def interval_audit(spark: SparkSession, folder: str) -> DataFrame:
 def dim_pit_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Intervals on which dimension and point-in-time table disagree, and whether a load mends them."""
     tables = read_tables(spark, folder, CLIENT.dimension, CLIENT.pit, CLIENT.same_as, CLIENT.satellite)
-    return dimension.differences(*tables).select(CLIENT.key, VALID_FROM, "problem")
+    return reconcile.dimension_against_pit(*tables)
 
 
 def same_as_link_audit(spark: SparkSession, folder: str) -> DataFrame:

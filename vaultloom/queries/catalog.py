@@ -22,7 +22,20 @@ from vaultloom.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (runs, staging, loads, csv_files, upkeep, other_entities, audits, marts, streams, identities, estimates, learned)
+MODULES = (
+    runs,
+    staging,
+    loads,
+    csv_files,
+    upkeep,
+    other_entities,
+    audits,
+    marts,
+    streams,
+    identities,
+    estimates,
+    learned,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -1,14 +1,16 @@
 """Each vault table's load on its own, for the last logged run, and the rows of each of its rules."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultloom.model import CHANGE, CLIENT, Table
+from vaultloom.model import CHANGE, CLIENT, Run, Table
 from vaultloom.operators.same_as import changed_identities
 from vaultloom.plans import steps
 from vaultloom.queries.common import end_as_text, last_vault_run
 from vaultloom.sources.table_folder import read_table, trial_warehouse
-from vaultloom.sources.warehouse import View
+from vaultloom.sources.warehouse import Transaction, View
 
 
 def _load_satellite(spark: SparkSession, folder: str, table: Table) -> View:
@@ -19,7 +21,7 @@ def _load_satellite(spark: SparkSession, folder: str, table: Table) -> View:
     return warehouse.view()
 
 
-def _load_from_vault(spark: SparkSession, folder: str, step) -> View:
+def _load_from_vault(spark: SparkSession, folder: str, step: Callable[[Transaction, Run], None]) -> View:
     warehouse = trial_warehouse(spark, folder, *CLIENT.vault)
     with warehouse.transaction() as tx:
         step(tx, last_vault_run(spark, folder))

@@ -9,6 +9,7 @@ from vaultloom.model import CLIENT, SOURCE_TABLES
 from vaultloom.operators.staging import source_key
 from vaultloom.plans import publishing
 from vaultloom.queries.common import CITY, EVENT_SOURCE, EVENTS, LOOK_BACK, end_as_text
+from vaultloom.session import materialize
 from vaultloom.sources.table_folder import read_table, read_tables, trial_warehouse
 
 FIRST_MONTH, LAST_MONTH = date(2023, 11, 1), date(2024, 10, 1)
@@ -31,8 +32,9 @@ def pit_sat_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_dim_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each event with its user's master client and the city that the master had at the time."""
-    events, link, dimension, catalog = read_tables(spark, folder, EVENTS, CLIENT.same_as, CLIENT.dimension, SOURCE_TABLES)
-    linked = as_of.with_fact_masters(events, link, "user_id", source_key(catalog, EVENT_SOURCE))
+    events, link, dimension = read_tables(spark, folder, EVENTS, CLIENT.same_as, CLIENT.dimension)
+    oid = source_key(read_table(spark, folder, SOURCE_TABLES), EVENT_SOURCE)
+    linked = materialize(as_of.with_fact_masters(events, link, "user_id", oid), "facts")
     return as_of.with_valid_version(linked, dimension, "ts", [CITY])
 
 

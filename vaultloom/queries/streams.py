@@ -71,7 +71,7 @@ def stream_hub_keys(spark: SparkSession, folder: str) -> DataFrame:
 def stream_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's latest delivered attributes."""
     warehouse = _replay(trial_warehouse(spark, folder), folder, CLIENT.staging, records.current_state)
-    return warehouse.read(records.current_state_table())
+    return records.current_state_table().read(warehouse.view())
 
 
 def stream_client_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def stream_absent_clients(spark: SparkSession, folder: str) -> DataFrame:
 def stream_match_index(spark: SparkSession, folder: str) -> DataFrame:
     """The master of every name and phone, kept up to date from the stream of satellite versions."""
     warehouse = _replay(trial_warehouse(spark, folder), folder, CLIENT.satellite, metrics.match_index)
-    return warehouse.read(metrics.match_index_table())
+    return metrics.match_index_table().read(warehouse.view())
 
 
 def stream_landing_monitor(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 import pyarrow as pa
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from vaultloom.sources.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 # More than five years of runs on a three-minute schedule.
@@ -30,6 +34,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_own_scratch: ContextVar[str | None] = ContextVar("own_scratch", default=None)
+
 
 def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session suited to vault loads. Without ``master``, spark-submit decides."""
@@ -44,16 +50,35 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the checkpoint folder, which all executors share."""
+def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    shared = _own_scratch.get() or spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vaultloom-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/{purpose}-{uuid4().hex}"
+    return shared.rstrip("/")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder name under the checkpoint folder, which all executors share."""
+    return f"{_scratch_root(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep all scratch data of the block in one new folder, and remove that folder when it ends.
+
+    It is for work that repeats on a schedule and hands on nothing but the tables that it has written.
+    """
+    root = _scratch_root(spark)
+    with Files(spark, root).temporary_folder(root) as folder:
+        token = _own_scratch.set(folder)
+        try:
+            yield
+        finally:
+            _own_scratch.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -91,5 +116,5 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:
     if len(actions) < 2:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

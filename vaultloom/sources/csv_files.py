@@ -34,8 +34,9 @@ def _unescaped(text: Column) -> Column:
 
 def _partition_value(name: str) -> Column:
     # Escaped once as a folder name and once more as part of a URI.
-    found = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
-    return F.nullif(_unescaped(_unescaped(found)), F.lit(""))
+    path, marker = F.col("_metadata.file_path"), f"/{name}="
+    found = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    return F.when(path.contains(marker), _unescaped(_unescaped(found)))
 
 
 def _file_name() -> Column:

@@ -161,7 +161,14 @@ class Transaction(View):
 
     def attach(self, table: Table, path: str) -> None:
         """Let existing files be the table's content. They are neither copied nor ever changed."""
-        self.manifest.parts[table.name] = [Part(path, attached=True)]
+        self.manifest.parts[table.name] = [Part(Files(self.spark, path).qualified(path), attached=True)]
+
+    def truncate(self, table: Table) -> None:
+        self.manifest.parts[table.name] = []
+
+    def size(self, table: Table) -> int:
+        """The bytes that the warehouse has written for the table and still uses."""
+        return sum(self._warehouse.files.size(part.path) for part in self.parts(table) if not part.attached)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, rows, partitions=())
@@ -170,7 +177,7 @@ class Transaction(View):
         """Replace the table, or only the given partitions; rows of other partitions are appended."""
         folder, written = self._write(table, rows)
         if partitions is None or not self.has(table):
-            self.manifest.parts[table.name] = []
+            self.truncate(table)
         elif partitions:
             self.drop(table, partitions)
         self.manifest.parts[table.name] = self.parts(table) + written

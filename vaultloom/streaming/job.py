@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from vaultloom.model import Table
+from vaultloom.session import temporary_scratch
 from vaultloom.sources.warehouse import Transaction, Warehouse
 
 
@@ -55,7 +56,7 @@ class StreamJob:
 
     def _write(self, batch: DataFrame, number: int) -> None:
         mark = f"stream/{self.name}"
-        with self.warehouse.transaction() as tx:
+        with temporary_scratch(self.warehouse.spark), self.warehouse.transaction() as tx:
             last = tx.marks.get(mark, -1)
             if number < last:
                 raise RuntimeError(f"The checkpoint {self.checkpoint} is behind the tables that it feeds.")

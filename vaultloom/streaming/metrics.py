@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import all_known
 from vaultloom.marts.as_of import with_fact_masters, with_valid_version
-from vaultloom.model import CLIENT, SOURCE_TABLES, VALID_FROM, Entity, Table
+from vaultloom.model import CLIENT, SOURCE_TABLES, VALID_FROM, VALID_TO, Entity, Table
 from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.staging import source_key
 from vaultloom.session import materialize
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
+from vaultloom.streaming.keyed_table import KeyedTable
 
 
 def landing_metrics_table(entity: Entity = CLIENT) -> Table:
@@ -18,10 +19,17 @@ def landing_metrics_table(entity: Entity = CLIENT) -> Table:
     return entity.table("landing_metrics", f"window_start timestamp_ntz, oid bigint, {counts}")
 
 
-def match_index_table(entity: Entity = CLIENT) -> Table:
-    identity = ", ".join(f"{name} {entity.satellite.types[name]}" for name in entity.satellite_identity)
-    master = "master_rk string, first_valid_from_dttm timestamp_ntz"
-    return entity.table("match_index", f"{identity}, {master}, version_count bigint")
+def match_index_table(entity: Entity = CLIENT) -> KeyedTable:
+    identity = entity.satellite_identity
+
+    def combine(entries: DataFrame) -> DataFrame:
+        first = F.expr("min(struct(first_valid_from_dttm, master_rk)) AS first")
+        merged = entries.groupBy(*identity).agg(first, F.expr("sum(version_count) AS version_count"))
+        return merged.select(*identity, "first.master_rk", "first.first_valid_from_dttm", "version_count")
+
+    typed = ", ".join(f"{name} {entity.satellite.types[name]}" for name in identity)
+    schema = f"{typed}, master_rk string, first_valid_from_dttm timestamp_ntz, version_count bigint"
+    return KeyedTable(entity.table("match_index", schema), combine)
 
 
 def daily_events_table(attribute: str, entity: Entity = CLIENT) -> Table:
@@ -52,23 +60,11 @@ def landing_monitor(
 
 def match_index(warehouse: Warehouse, versions: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Keep the master of every identity as satellite versions arrive; an earlier one takes over."""
-    table, identity = match_index_table(entity), entity.satellite_identity
+    index, identity = match_index_table(entity), entity.satellite_identity
     entries = versions.where(all_known(identity)).selectExpr(
         *identity, f"{entity.key} AS master_rk", f"{VALID_FROM} AS first_valid_from_dttm", "1L AS version_count"
     )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        first = F.expr("min(struct(first_valid_from_dttm, master_rk)) AS first")
-        merged = rows.groupBy(*identity).agg(first, F.expr("sum(version_count) AS version_count"))
-        return merged.select(*identity, "first.*", "version_count")
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        # A batch of versions touches few entries of the index; only those take part in a shuffle.
-        updates, stored = materialize(combine(batch), "updates"), tx.read(table)
-        touched, untouched = (stored.join(updates, identity, how) for how in ("left_semi", "left_anti"))
-        tx.replace(table, stack(untouched, combine(stack(touched, updates))))
-
-    return StreamJob(table.name, warehouse, entries, (table,), apply)
+    return StreamJob(index.table.name, warehouse, entries, index.tables, index.upsert)
 
 
 def daily_events(
@@ -84,8 +80,9 @@ def daily_events(
     def apply(tx: Transaction, batch: DataFrame) -> None:
         linked = materialize(with_fact_masters(batch, tx.read(entity.same_as), "user_id", oid, entity), "facts")
         masters = linked.selectExpr(f"master_rk AS {entity.key}").distinct()
-        versions = lookup(tx.read(entity.dimension), masters, [entity.key], "left_semi")
-        described = with_valid_version(linked, versions, "ts", [attribute], entity)
+        dimension = tx.read(entity.dimension).select(entity.key, VALID_FROM, VALID_TO, attribute)
+        versions = lookup(dimension, masters, [entity.key], "left_semi")
+        described = with_valid_version(linked, materialize(versions, "versions"), "ts", [attribute], entity)
         added = described.selectExpr("date(ts) AS event_date", attribute, "1L AS event_count")
         counts = stack(tx.read(table), added).groupBy("event_date", attribute)
         tx.replace(table, counts.agg(F.sum("event_count").alias("event_count")))

@@ -2,18 +2,18 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
 from vaultloom.model import CLIENT, Entity, Table
 from vaultloom.operators.hub import first_sightings, new_hub_rows
 from vaultloom.operators.relational import greatest_row, stack
-from vaultloom.operators.staging import identified, one_row_per_record
+from vaultloom.operators.staging import RECORD, identified, one_row_per_record
+from vaultloom.operators.windows import Timeline, per_history, previous
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
-
-RECORD = ["oid", "id"]
+from vaultloom.streaming.keyed_table import KeyedTable
 
 # The run id on hub rows that the stream adds.
 HUB_STREAM_RUN = "stream__hub_keys"
@@ -22,8 +22,11 @@ HUB_STREAM_RUN = "stream__hub_keys"
 MAX_SILENCE = timedelta(minutes=6)
 
 
-def current_state_table(entity: Entity = CLIENT) -> Table:
-    return entity.table("current_state", entity.staging.schema)
+def current_state_table(entity: Entity = CLIENT) -> KeyedTable:
+    def newest(rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, RECORD, ["execution_date", *entity.source_attributes]).select(*rows.columns)
+
+    return KeyedTable(entity.table("current_state", entity.staging.schema), newest)
 
 
 def sightings_table(entity: Entity = CLIENT) -> Table:
@@ -42,10 +45,6 @@ def absent_table(entity: Entity = CLIENT) -> Table:
     return entity.table("absent", last_seen_table(entity).schema)
 
 
-def _latest_rows(staged: DataFrame, entity: Entity) -> DataFrame:
-    return greatest_row(identified(staged), RECORD, ["execution_date", *entity.source_attributes])
-
-
 def hub_keys(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Append each business key to the hub once, when it first arrives."""
 
@@ -57,12 +56,8 @@ def hub_keys(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -
 
 def current_state(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Keep each record's newest row. A late, older row never replaces it, and nothing is deleted."""
-    table = current_state_table(entity)
-
-    def apply(tx: Transaction, batch: DataFrame) -> None:
-        tx.replace(table, _latest_rows(stack(tx.read(table), batch), entity))
-
-    return StreamJob(table.name, warehouse, staged, (table,), apply)
+    state = current_state_table(entity)
+    return StreamJob(state.table.name, warehouse, identified(staged), state.tables, state.upsert)
 
 
 def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
@@ -72,6 +67,11 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
     oldest snapshot that a batch touches. When rows come in order, that is the batch alone.
     """
     sightings, events = sightings_table(entity), change_events_table(entity)
+    values, before = F.struct(*entity.source_attributes), F.col("before")
+
+    def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        compared = timeline.read(one_row_per_record(rows, entity), before=previous(values))
+        return compared.withColumn("change_kind", F.when(before.isNull(), "first").when(before != values, "changed"))
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         tx.append(sightings, identified(batch))
@@ -81,11 +81,8 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
         affected = [time for time in tx.partitions(sightings) if time >= touched[0]]
         settled = [time for time in tx.partitions(events) if time < touched[0]]
         # A record's last event has the attributes of its last sighting.
-        before = _latest_rows(tx.read(events, settled), entity)
-        rows = stack(before, one_row_per_record(tx.read(sightings, affected), entity))
-        values = F.struct(*entity.source_attributes)
-        previous = F.lag(values).over(Window.partitionBy(*RECORD).orderBy("execution_date"))
-        judged = rows.withColumn("change_kind", F.when(previous.isNull(), "first").when(previous != values, "changed"))
+        rows = stack(tx.read(events, settled).drop("change_kind"), tx.read(sightings, affected))
+        judged = per_history(rows, RECORD, "execution_date", judge)
         is_event = F.col("change_kind").isNotNull() & (F.col("execution_date") >= instant(touched[0]))
         tx.replace(events, judged.where(is_event), affected)
 
