@@ -1,8 +1,8 @@
 """Copies of stored tables in which single keys, identities, masters and files hold a third of the rows.
 
-The added rows are made up: one client record delivered over and over, half of the time as a plain
-copy and half of the time with its own name and instant, and a crowd of walk-in clients who all carry
-one placeholder name and phone.
+The added rows are made up: one client record delivered over and over, in turn as a plain copy,
+under another name, and under another name at its own instant; and a crowd of walk-in clients who all
+carry one placeholder name and phone.
 """
 
 from pathlib import Path
@@ -22,13 +22,13 @@ CREATE MACRO landed_at(n) AS (SELECT list_sort(list(DISTINCT execution_date)) FR
 CREATE MACRO own_instant(n) AS TIMESTAMP '2024-01-02 00:00:00.000001' + to_seconds(n);
 CREATE MACRO numbers(name) AS TABLE SELECT row_number() OVER () AS n FROM query_table(name);
 CREATE MACRO hot_clients(name) AS TABLE
-    SELECT n, 7 AS id, 'Echo ' || md5(n::VARCHAR)[:n % 2 * 12] AS "name", '+7' AS phone, 'Oslo' AS city,
+    SELECT n, 7 AS id, 'Echo ' || md5(n::VARCHAR)[:n % 3 * 16] AS "name", '+7' AS phone, 'Oslo' AS city,
            DATE '1990-01-02' AS birthday, 34 AS age FROM numbers(name)
     UNION ALL
     SELECT n, 9_000_000_000 + n, 'Walk-in', '+0', 'Town ' || n % 50, DATE '1990-01-02', 34 FROM numbers(name);
 CREATE VIEW hot_versions AS
     SELECT 'hot' AS dataflow_id, loaded_at(n) AS dataflow_dttm, desk() AS source_system_dk, key_of(id) AS client_rk,
-           if(id = 7 AND n % 2 = 1, own_instant(n), loaded_at(n)) AS valid_from_dttm,
+           if(id = 7, own_instant(if(n % 3 = 1, n, 0)), loaded_at(n)) AS valid_from_dttm,
            md5(concat_ws('#', name, phone, city, birthday, age)) AS hashdiff_key,
            1 AS actual_flg, (id = 7 AND n % 7 = 0)::INT AS delete_flg, name, phone, city, birthday, age
     FROM hot_clients('client_sat');
@@ -50,7 +50,7 @@ ADDED_ROWS = {
         TIMESTAMP '5999-01-01', 'Echo ' || n, '+7', 'Town ' || n % 50, DATE '1990-01-02', 34
         FROM numbers('client_dim')""",
     "match_reviews": "SELECT -n, key_of(7), key_of(9_000_000_000 + n), loaded_at(n), 0 FROM numbers('match_reviews')",
-    "events": "SELECT * REPLACE (7 AS user_id) FROM events",
+    "events": "SELECT * REPLACE (7 AS user_id, if(event_id % 2 = 1, ts, own_instant(9)) AS ts) FROM events",
     "orders": """SELECT * REPLACE (-1 - o_orderkey AS o_orderkey, 7 AS o_custkey,
         o_orderdate + to_seconds(o_orderkey) AS o_orderdate) FROM orders""",
     "lineitem": "SELECT * REPLACE (7 AS l_orderkey, 1 AS l_linenumber) FROM lineitem",

@@ -94,6 +94,8 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
         rows = [(oid, id_, *pick(variants[_hash(id_, oid)])) for oid, id_ in present if id_ % 9]
         return rows + [(pick(list(SOURCES)[:3]), None, *attributes()) for _ in range(3)]
 
+    # Snapshots never deliver these; most were deleted, which lets a retention rule purge some.
+    undelivered = {_hash(id_, oid) for oid, id_ in records if id_ % 9 == 0}
     satellite = []
     for key in rng.sample(keys, 80):
         starts = sorted(rng.choices(PAST, k=pick([1, 1, 2, 3, 6])))
@@ -102,7 +104,8 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
             actual = int(start == starts[-1]) if chance() < 0.85 else pick([0, 1])
             oid = source_of[key] if chance() < 0.95 else 99
             hashdiff = _hash(*(values if chance() < 0.9 else attributes()))
-            satellite.append((*stamp(), oid, key, start, hashdiff, actual, int(chance() < 0.25), *values))
+            deleted = int(chance() < (0.8 if key in undelivered else 0.25))
+            satellite.append((*stamp(), oid, key, start, hashdiff, actual, deleted, *values))
 
     members = rng.sample(keys, 70)
     masters = [member if chance() < 0.4 else pick(keys[:8] if chance() < 0.3 else keys) for member in members]
@@ -112,7 +115,8 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
     def end() -> datetime:
         return pick([OPEN_END, OPEN_END, pick(PAST), pick(PAST) - timedelta(minutes=1)])
 
-    starts = {(key, start) for key in rng.sample(keys, 65) for start in rng.sample([GHOST_START, *PAST], pick([1, 3, 5]))}
+    instants = [GHOST_START, *PAST]
+    starts = {(key, start) for key in rng.sample(keys, 65) for start in rng.sample(instants, pick([1, 3, 5]))}
     pit = [(*stamp(), key, start, end(), start if chance() < 0.9 else pick(PAST)) for key, start in sorted(starts)]
     dimension = [(*row[:4], pick([row[4], row[4], end()]), *attributes()) for row in rng.choices(pit, k=150)]
     dimension += [(*stamp(), pick(keys), pick(PAST), end(), *attributes()) for _ in range(20)]
@@ -133,8 +137,12 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
     def or_null(value):
         return value if chance() < 0.9 else None
 
-    def order_time() -> datetime:
-        return PAST[2] + timedelta(minutes=rng.randrange(300))
+    def order(n: int) -> tuple:
+        customer, time = or_null(pick([1, 1, 1, 2, 3, n])), or_null(PAST[2] + timedelta(minutes=rng.randrange(300)))
+        return n, customer, time, pick(["O", "O", "O", None]), pick(["1", "1", ""])
+
+    def without_attributes(version: tuple) -> tuple:
+        return tuple(version[CLIENT.satellite.columns.index(name)] for name in CLIENT.effectivity.columns)
 
     return {
         SOURCE_TABLES: list(SOURCES.items()),
@@ -144,17 +152,14 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
         CLIENT.staging: repeated([(time, *row) for time in (*LATE, *PENDING, UNLOGGED) for row in snapshot()]),
         CLIENT.hub: repeated([(*stamp(), oid, id_, _hash(id_, oid)) for oid, id_ in rng.sample(records, 78)]),
         CLIENT.satellite: repeated(satellite),
-        CLIENT.effectivity: repeated([(*r[:2], r[5], r[3], r[7], r[6], r[2], r[4]) for r in satellite if chance() < 0.9]),
+        CLIENT.effectivity: repeated([without_attributes(row) for row in satellite if chance() < 0.9]),
         CLIENT.same_as: [(*stamp(), master, member) for master, member in zip(masters, members, strict=True)],
         CLIENT.pit: pit,
         CLIENT.dimension: list(dict.fromkeys(dimension)),
         lines_table(CLIENT): [(name, n, time, csv_line()) for name, time in files.items() for n in range(1, 120)],
         REVIEWS: [(n, pick(keys), pick([*keys, "unknown"]), pick(PAST), pick([0, 1, None])) for n in range(90)],
         EVENTS: repeated([(n, or_null(rng.randrange(33)), or_null(around())) for n in range(600)]),
-        ORDERS: [
-            (n, or_null(pick([1, 1, 1, 2, 3, n])), or_null(order_time()), pick(["O", "O", "O", None]), pick(["1", "1", ""]))
-            for n in range(400)
-        ],
+        ORDERS: [order(n) for n in range(400)],
         ORDER_LINES: [(rng.randrange(20), or_null(rng.randrange(4)), pick([None, *PAST[:2]])) for _ in range(150)],
     }
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import OID, connect, vault_of
+from tests.support import OID, at, client, connect, frame, vault_of
 from vaultloom import CLIENT, Attribute, Entity, cli
 from vaultloom.plans.csv_run import csv_staging
 from vaultloom.plans.publishing import crosswalk_table
@@ -37,6 +37,8 @@ def test_from_an_empty_folder_to_a_loaded_warehouse(command, warehouse, small, t
     command("run", *where, "--run-id", "first", "--run-time", "2024-10-01T03:00:00+03:00", "--dedupe")
     newest = warehouse.read(CLIENT.dimension).selectExpr("string(max(valid_from_dttm))").first()[0]
     assert newest == "2024-10-01 00:00:00"
+    command("status", *where)
+    assert f"The run at {newest} is finished.\nclient_dim " in capsys.readouterr().out
 
     delivery = tmp_path / "delivery"
     delivery.mkdir()
@@ -58,7 +60,9 @@ def test_taking_over_a_damaged_vault(spark, command, warehouse, messy, tmp_path)
     mendable = ("--fail-on", "sat_flags", "hashdiffs", "dim_against_pit")
     with pytest.raises(SystemExit, match="dim_against_pit, hashdiffs, sat_flags"):
         command("audit", *where, *mendable)
-    command("repair", *where, "--run-id", "mend", "--run-time", "2024-10-01")
+    mending = ("--run-id", "mend", "--run-time", "2024-10-01")
+    command("unlink", *where, *mending, "--placeholder", "NA", "n/a")
+    command("repair", *where, *mending)
     command("audit", *where, *mendable)
 
     mended = vault_of(warehouse)
@@ -71,6 +75,16 @@ def test_taking_over_a_damaged_vault(spark, command, warehouse, messy, tmp_path)
     assert spark.read.parquet(str(tmp_path / "clients")).count() == len({row[2] for row in mended["client_dim"]})
 
 
+def test_following_a_landing_folder_batch_by_batch(spark, command, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    for ids in ([1, 2], [2, 3]):
+        rows = [(at(0), OID, *client(id_)) for id_ in ids]
+        frame(spark, CLIENT.staging, rows).coalesce(1).write.mode("append").parquet(str(landing))
+    options = ("--folder", landing, "--keep", "hub-keys", "--files-per-batch", 1)
+    command("follow", "--warehouse", warehouse.location, *options)
+    assert sorted(row.client_rk for row in warehouse.read(CLIENT.hub).collect()) == [1, 2, 3]
+
+
 def test_commands_serve_any_entity(command, warehouse):
     where = ("--warehouse", warehouse.location, "--entity", f"{__name__}:VENDOR")
     with pytest.raises(SystemExit, match="vendor_source"):

@@ -27,7 +27,8 @@ def delivery(folder: Path, **files: str) -> str:
 
 def written_lines(warehouse, table) -> list[str]:
     (part,) = warehouse.view().parts(table)
-    return [line for path in Path(part.path.removeprefix("file:")).glob("*.csv") for line in path.read_text().splitlines()]
+    paths = Path(part.path.removeprefix("file:")).glob("*.csv")
+    return [line for path in paths for line in path.read_text().splitlines()]
 
 
 REASONS = {
@@ -86,7 +87,8 @@ def test_a_run_resumed_after_another_one_stages_its_own_files_once(warehouse, tm
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {name: "".join(f"{name}.csv {number}\n" for number in range(1, 400)) for name in "ab"}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = rows_of(read_numbered_lines(spark, delivery(tmp_path / "in", **files), at(0)), "file_name", "line_no", "line_text")
+        numbered = read_numbered_lines(spark, delivery(tmp_path / "in", **files), at(0))
+        lines = rows_of(numbered, "file_name", "line_no", "line_text")
     assert lines.total() == 2 * 399
     assert all(text == f"{name} {number}" for name, number, text in lines)
 

@@ -195,12 +195,21 @@ def test_guard_withholds_deletions_only_when_most_of_a_source_is_absent(warehous
         assert rows_of(report, "execution_date", "live_keys", "absent_keys") == Counter([(at(3), 4, 3)])
 
 
+def test_a_known_placeholder_links_nobody(warehouse):
+    loader = VaultLoader(warehouse, safeguards=Safeguards(placeholders=[("Walk-in", "+0")]))
+    load(loader, 0, [client(1, "Walk-in", "+0"), client(2, "Walk-in", "+0"), client(3), client(4)])
+    twin = min(key(3), key(4))
+    assert links(warehouse) == {key(1): key(1), key(2): key(2), key(3): twin, key(4): twin}
+    assert rows_of(warehouse.read(CLIENT.dimension), NAME) == Counter({("Walk-in",): 2, ("Ann",): 1})
+
+
 def test_another_entity_loads_by_the_same_rules(warehouse):
     attributes = (Attribute("vat", "string", "vat_no", "vat_no"), Attribute("rating", "int", "rating_no", "stars"))
     vendor = Entity("vendor", attributes, identity=("vat",), id_type="string")
     loader = VaultLoader(warehouse, vendor)
     load(loader, 0, [("a", "V1", 3)])
     load(loader, 3, [("a", "V1", 3), ("b", "V1", 5)])
-    assert rows_of(warehouse.read(vendor.dimension), "vendor_rk", "valid_from_dttm", "valid_to_dttm", "stars") == Counter(
+    dimension = warehouse.read(vendor.dimension)
+    assert rows_of(dimension, "vendor_rk", "valid_from_dttm", "valid_to_dttm", "stars") == Counter(
         [(key("a"), at(0), at(2), 3), (key("a"), at(3), OPEN_END, 5)]
     )

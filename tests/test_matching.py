@@ -76,7 +76,8 @@ def test_similar_identities_are_true_and_nearly_complete(spark, request, tables)
 def test_crowded_buckets_lose_no_pairs(spark, monkeypatch):
     rng, alphabet = random.Random(6), "0123456789я🏠\n"
     endings = ["".join(rng.choices(alphabet, k=9)) for _ in range(150)]
-    texts = {f"unregistered walk-in client {mistyped(ending, rng, alphabet)}" for ending in endings * 4} | {"", "ab", "abc"}
+    texts = {f"unregistered walk-in client {mistyped(ending, rng, alphabet)}" for ending in endings * 4}
+    texts |= {"", "ab", "abc"}
     rows = literal_table(spark, [(text,) for text in texts], "text string")
     uncrowded = rows_of(similar.similar_texts(rows, 0.7))
     monkeypatch.setattr(similar, "CROWD", 8)

@@ -29,7 +29,7 @@ def assert_frequent(found, exact: dict) -> None:
     reported = {row[:-2]: row[-2] for row in found}
     assert {row[-1] for row in found} == {total}
     assert {value for value, rows in exact.items() if rows >= 0.001 * total} <= reported.keys()
-    assert all(exact[value] >= 0.0005 * total and abs(rows - exact[value]) <= 0.0005 * total for value, rows in reported.items())
+    assert all(abs(rows - exact[value]) <= 0.0005 * total <= exact[value] for value, rows in reported.items())
 
 
 def test_hot_match_keys_are_all_found(spark, folder):
@@ -50,7 +50,8 @@ def test_lifetime_quantiles_are_within_half_a_percent_in_rank(spark, folder):
     lifetimes = connect(folder).sql(
         """WITH instants AS (
                SELECT source_system_dk, client_rk, valid_from_dttm, bool_or(delete_flg = 0) AS present,
-                      lead(valid_from_dttm) OVER (PARTITION BY source_system_dk, client_rk ORDER BY valid_from_dttm) AS until
+                      lead(valid_from_dttm)
+                          OVER (PARTITION BY source_system_dk, client_rk ORDER BY valid_from_dttm) AS until
                FROM client_sat GROUP BY source_system_dk, client_rk, valid_from_dttm)
            SELECT source_system_dk, list_sort(list(date_diff('microsecond', valid_from_dttm, until) / 1e6))
            FROM instants WHERE present AND until IS NOT NULL GROUP BY ALL"""

@@ -39,16 +39,17 @@ def test_validation_splits_the_input_without_loss(stored):
 def test_exact_load_leaves_one_actual_row_per_change_and_nothing_more_to_do(spark, messy, stored):
     run = last_vault_run(spark, messy)
     changes = raw_vault_variants.load_exact_changes(stored, run)
-    assert rows_of(actual_rows_of(stored, changes), "client_rk", "dataflow_id", "valid_from_dttm", "delete_flg") == Counter(
-        (key, run.run_id, run.execution_date, int(kind == "deleted")) for key, kind in rows_of(changes, "client_rk", "change_kind")
-    )
+    actual = rows_of(actual_rows_of(stored, changes), "client_rk", "dataflow_id", "valid_from_dttm", "delete_flg")
+    kinds = rows_of(changes, "client_rk", "change_kind")
+    assert actual == Counter((key, run.run_id, run.execution_date, int(kind == "deleted")) for key, kind in kinds)
     assert raw_vault_variants.load_exact_changes(stored, run).isEmpty()
 
 
 def test_csv_delta_adds_keys_and_versions_once(spark, messy, stored):
     lines, hub_rows = read_table(spark, messy, lines_table(CLIENT)), stored.read(CLIENT.hub).count()
     changes = raw_vault_variants.load_csv_delta(stored, lines, NEXT_RUN)
-    assert rows_of(actual_rows_of(stored, changes), *CONTENT) == rows_of(changes, "client_rk", *CLIENT.source_attributes)
+    delivered = rows_of(changes, "client_rk", *CLIENT.source_attributes)
+    assert rows_of(actual_rows_of(stored, changes), *CONTENT) == delivered
     assert stored.read(CLIENT.hub).count() == hub_rows + changes.where("new_hub_key").count()
     assert raw_vault_variants.load_csv_delta(stored, lines, NEXT_RUN).isEmpty()
 
@@ -141,10 +142,10 @@ def test_each_source_reads_only_its_own_crosswalk(messy, stored):
     publishing.publish_crosswalk(stored)
     own = stored.read(publishing.crosswalk_table(), ["app"])
     assert all("part=app" in path for path in own.inputFiles())
-    assert (own.count(),) == connect(messy).sql("SELECT count(DISTINCT hub_key) FROM client_hub WHERE source_system_dk = 7").fetchone()
+    assert own.count() == len(connect(messy).sql("SELECT DISTINCT hub_key FROM client_hub WHERE source_system_dk = 7"))
 
 
 def test_rematching_merges_the_new_masters_into_the_link(stored):
     before = dict(rows_of(stored.read(CLIENT.same_as), "x_client_rk", "client_rk").keys())
-    moves = dict(rows_of(publishing.merge_current_masters(stored, NEXT_RUN), "x_client_rk", "new_master_rk").keys())
+    moves = dict(rows_of(repairs.merge_current_masters(stored, NEXT_RUN), "x_client_rk", "new_master_rk").keys())
     assert rows_of(stored.read(CLIENT.same_as), "x_client_rk", "client_rk") == Counter((before | moves).items())

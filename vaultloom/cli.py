@@ -34,7 +34,10 @@ RUN = {
     "--run-id": {"required": True},
     "--run-time": {"required": True, "type": utc_time, "help": "the run's logical time in ISO 8601"},
 }
-SAFEGUARDS = {
+PLACEHOLDERS = {
+    "--placeholder": {"nargs": "+", "action": "append", "default": [], "help": "a name and phone that link nobody"}
+}
+SAFEGUARDS = PLACEHOLDERS | {
     "--dedupe": _flag("load one row per record and snapshot"),
     "--null-token": {"help": "hash this text in place of null attributes"},
     "--guard-sources": _flag("withhold deletions in sources that lost most of their records"),
@@ -47,6 +50,7 @@ PARTIAL_RUN = {
 ATTACH = {"--attach": {"nargs": 2, "action": "append", "default": [], "metavar": ("TABLE", "PATH")}}
 PLUS_SIGNS = {"--keep-plus-signs": _flag("stage phones exactly as they are written")}
 EVERY = {"--every": {"help": "keep running, e.g. '3 minutes'; otherwise stop when caught up"}}
+FOLLOWER = {"--keep": {"required": True, "choices": commands.FOLLOWERS}, "--files-per-batch": {"type": int}}
 FAIL_ON = {"--fail-on": {"nargs": "+", "choices": AUDITS, "default": []}}
 QUERY_NAME = {"name": {"choices": QUERIES, "metavar": "NAME"}}
 
@@ -56,16 +60,19 @@ COMMANDS = {
     commands.backfill: SAFEGUARDS,
     commands.catch_up: RUN | SAFEGUARDS,
     commands.stream: FOLDER | SAFEGUARDS | EVERY,
+    commands.follow: FOLDER | FOLLOWER | EVERY,
     commands.ingest_csv: FOLDER | RUN | PLUS_SIGNS,
     commands.stream_csv: FOLDER | PLUS_SIGNS | EVERY,
     commands.upsert_csv: FOLDER | RUN,
     commands.export_csv: TIME,
     commands.publish: {},
     commands.dimension: TIME | OUTPUT,
+    commands.status: {},
     commands.validate: {},
     commands.audit: FAIL_ON,
     commands.fit_late: TIME | RUN,
     commands.repair: RUN,
+    commands.unlink: RUN | PLACEHOLDERS,
     commands.rollback: TIME,
     commands.archive: TIME,
     commands.compact: {},

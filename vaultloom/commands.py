@@ -11,22 +11,33 @@ from vaultloom.marts import as_of
 from vaultloom.model import LOAD_RUNS, SOURCE_TABLES, Run
 from vaultloom.plans import housekeeping, publishing, raw_vault_variants, repairs
 from vaultloom.plans.csv_run import CsvLoader, export_source, exported_csv
+from vaultloom.plans.journal import started_runs
 from vaultloom.plans.steps import rejected_rows
-from vaultloom.plans.vault_run import Safeguards, VaultLoader
+from vaultloom.plans.vault_run import Safeguards, VaultLoader, journal_flow
 from vaultloom.quality.health import count_problems
+from vaultloom.quality.run_reports import last_changes
 from vaultloom.session import few_rows
 from vaultloom.sources.csv_files import read_numbered_lines, stream_lines
 from vaultloom.sources.warehouse import Warehouse
-from vaultloom.streaming import loads
+from vaultloom.streaming import loads, metrics, records
 from vaultloom.streaming.job import stream_table
 
+# The streams that can follow a landing folder of staged rows, by what they keep.
+FOLLOWERS = {
+    "hub-keys": records.hub_keys,
+    "current-state": records.current_state,
+    "changes": records.change_events,
+    "absent": records.absent_records,
+    "landing-metrics": metrics.landing_monitor,
+}
+
 
 def _run(args: Namespace) -> Run:
     return Run(args.run_id, args.run_time)
 
 
 def _loader(warehouse: Warehouse, args: Namespace) -> VaultLoader:
-    safeguards = Safeguards(args.dedupe, args.null_token, args.guard_sources, args.end_deleted)
+    safeguards = Safeguards(args.dedupe, args.null_token, args.guard_sources, args.end_deleted, args.placeholder)
     return VaultLoader(warehouse, args.entity, safeguards)
 
 
@@ -72,6 +83,12 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     loads.vault_load(_loader(warehouse, args), staged).start(args.every).awaitTermination()
 
 
+def follow(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep one table up to date from a landing folder of staged rows, which may come in any order."""
+    staged = stream_table(warehouse.spark, args.folder, args.entity.staging, args.files_per_batch)
+    FOLLOWERS[args.keep](warehouse, staged, args.entity).start(args.every).awaitTermination()
+
+
 def ingest_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Stamp and stage one run's CSV files."""
     CsvLoader(warehouse, args.entity, args.keep_plus_signs).run(args.folder, _run(args))
@@ -106,6 +123,15 @@ def dimension(warehouse: Warehouse, args: Namespace) -> None:
     deliver(as_of.dimension_as_of(warehouse.read(args.entity.dimension), args.time, args.entity), args.output)
 
 
+def status(warehouse: Warehouse, args: Namespace) -> None:
+    """Show whether the last run has finished, and what the last load of each table changed."""
+    view = warehouse.view()
+    if runs := started_runs(view, journal_flow(args.entity)):
+        print(f"The run at {max(runs)} is {'finished' if runs[max(runs)] else 'not finished'}.")
+    for table, change, rows in sorted(few_rows(last_changes(view, args.entity), "kinds of changes")):
+        print(f"{table:20} {change:16} {rows:>15,}")
+
+
 def validate(warehouse: Warehouse, args: Namespace) -> None:
     """Quarantine the staged rows that the loads would drop, double or misjudge, and count them."""
     publishing.validate_staging(warehouse, args.entity)
@@ -132,6 +158,12 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
     repairs.rebuild_dimension(warehouse, _run(args), args.entity)
 
 
+def unlink(warehouse: Warehouse, args: Namespace) -> None:
+    """Undo the links that placeholders have made; the next run gives the freed members their intervals."""
+    moved = repairs.split_placeholders(warehouse, _run(args), args.placeholder, args.entity)
+    print(f"{moved.count():,} members have a new master.")
+
+
 def rollback(warehouse: Warehouse, args: Namespace) -> None:
     """Undo all raw vault loads after a time."""
     repairs.roll_back_raw_vault(warehouse, args.time, args.entity)

@@ -16,7 +16,7 @@ MATCH_MODEL = "client_match"
 
 
 def split_name(test_from: datetime) -> Column:
-    """Verdicts before ``test_from`` train the model; later ones only ever judge it."""
+    """Verdicts before ``test_from`` train the model; later ones only ever test it."""
     is_early = F.col("reviewed_at") < instant(test_from)
     return F.when(F.col("is_same").isNull(), "undecided").when(is_early, "train").otherwise("test")
 

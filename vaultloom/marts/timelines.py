@@ -81,6 +81,33 @@ def daily_flow(effectivity: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     )
 
 
+def condense_dimension(dimension: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """One row per master and unbroken run of intervals with equal attributes.
+
+    Any member's change starts an interval, also one that leaves the master looking the same. Of rows
+    with the same start, the one with the greatest attributes and then the greatest end counts.
+    """
+    attributes = entity.dimension_attributes
+    at_start = F.struct(*attributes, F.col(VALID_FROM).alias("edge"))
+    at_end = F.struct(*attributes, exclusive_end(F.col(VALID_TO)).alias("edge"))
+
+    def numbered(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        intervals = greatest_row(rows, [entity.key, VALID_FROM], [*attributes, VALID_TO])
+        compared = timeline.read(intervals, before=previous(at_end))
+        return timeline.read(compared, number=running_count(~at_start.eqNullSafe(F.col("before"))))
+
+    return (
+        per_history(dimension, [entity.key], VALID_FROM, numbered)
+        .groupBy(entity.key, "number", *attributes)
+        .agg(
+            F.min(VALID_FROM).alias(VALID_FROM),
+            F.max_by(VALID_TO, VALID_FROM).alias(VALID_TO),
+            F.count("*").alias("interval_count"),
+        )
+        .select(entity.key, VALID_FROM, VALID_TO, *attributes, "interval_count")
+    )
+
+
 def monthly_census(
     dimension: DataFrame, first_month: date, last_month: date, by: str, mean_of: str, entity: Entity = CLIENT
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Same-as links under other rules than the incremental load's."""
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from vaultloom.functions.text import composed, digits, single_spaced, unless_emp
 from vaultloom.model import CLIENT, VALID_FROM, Entity
 from vaultloom.operators.graph import follow_pointers
 from vaultloom.operators.relational import lookup
-from vaultloom.operators.same_as import earliest_match
+from vaultloom.operators.same_as import earliest_match, is_placeholder, mask_placeholders
 from vaultloom.session import materialize
 
 
@@ -18,9 +20,24 @@ def rematch_current(satellite: DataFrame, link: DataFrame, entity: Entity = CLIE
     seniority = satellite.groupBy(key).agg(F.min(VALID_FROM).alias("since"))
     live = satellite.where(is_live() & all_known(identity)).select(key, *identity)
     holdings = materialize(lookup(live, seniority, [key], "inner"), "holdings")
-    masters = earliest_match(holdings, key, identity, "since").toDF(entity.member, "new_master_rk")
-    stored = link.select(entity.member, F.col(key).alias("old_master_rk"))
-    compared = masters.join(stored, entity.member, "left").select(entity.member, "old_master_rk", "new_master_rk")
+    return _moves(earliest_match(holdings, key, identity, "since"), link, entity)
+
+
+def split_placeholders(
+    satellite: DataFrame, link: DataFrame, placeholders: Collection[Sequence[str]], entity: Entity = CLIENT
+) -> DataFrame:
+    """The members that have held a placeholder and whose master changes when it links nobody."""
+    key, identity = entity.key, entity.satellite_identity
+    masked = mask_placeholders(satellite, placeholders, entity).where(all_known(identity))
+    holders = satellite.where(is_placeholder(placeholders, entity)).select(key).distinct()
+    moves = _moves(earliest_match(masked, key, identity, VALID_FROM).join(holders, key), link, entity)
+    return moves.where("old_master_rk IS NOT NULL")
+
+
+def _moves(masters: DataFrame, link: DataFrame, entity: Entity) -> DataFrame:
+    """Those pairs of a member and its new master that the link lacks, with the master that it has."""
+    stored = link.select(entity.member, F.col(entity.key).alias("old_master_rk"))
+    compared = stored.join(masters.toDF(entity.member, "new_master_rk"), entity.member, "right")
     return compared.where("NOT old_master_rk <=> new_master_rk")
 
 

@@ -5,9 +5,9 @@ Matching rows are never paired up. Each identity is reduced to its earliest hold
 placeholder shared by millions of records costs no more than as many different identities.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import all_known, is_actual, only_where, stamp
@@ -23,6 +23,21 @@ def with_master(rows: DataFrame, link: DataFrame, entity: Entity = CLIENT, how:
     return lookup(members, link.select(entity.member, entity.key), [entity.member], how)
 
 
+def is_placeholder(placeholders: Collection[Sequence[str]], entity: Entity = CLIENT) -> Column:
+    """The satellite row's identity is one of those given, each as the texts of its attributes."""
+    return F.array(*entity.satellite_identity).isin([F.lit(list(values)) for values in placeholders])
+
+
+def mask_placeholders(
+    satellite: DataFrame, placeholders: Collection[Sequence[str]], entity: Entity = CLIENT
+) -> DataFrame:
+    """The satellite with each record's own key in place of a placeholder, which then matches nobody else."""
+    if not placeholders:
+        return satellite
+    own = dict.fromkeys(entity.satellite_identity, F.col(entity.key))
+    return satellite.withColumns(only_where(is_placeholder(placeholders, entity), own))
+
+
 def changed_identities(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Keys with an actual row whose identity differs from a row at the key's preceding instant.
 

@@ -93,7 +93,6 @@ def purge_deleted(warehouse: Warehouse, cutoff: datetime, entity: Entity = CLIEN
     """
     key, archive = F.col(entity.key), archived_rows(entity)
     by_record = {
-        entity.staging: record_key(),
         entity.hub: F.col(HUB_KEY),
         entity.satellite: key,
         entity.effectivity: key,
@@ -106,11 +105,15 @@ def purge_deleted(warehouse: Warehouse, cutoff: datetime, entity: Entity = CLIEN
             by_record[archive] = record_key()
             sightings = stack(sightings, tx.read(archive).withColumnRenamed("last_execution_date", "execution_date"))
         keys = materialize(retention.expired_keys(tx.read(entity.satellite), sightings, cutoff, entity), "purged")
+        # No snapshot from the cutoff on can hold a purged key, so those are not rewritten.
+        early = [time for time in tx.partitions(entity.staging) if time < cutoff]
+        kept = retention.without_keys(tx.read(entity.staging, early), record_key(), keys, entity)
+        tx.replace(entity.staging, kept, early)
         _remove(tx, keys, by_record, entity)
         masters = materialize(retention.former_masters(keys, tx.read(entity.same_as), entity), "purged")
         _remove(tx, masters, by_master, entity)
         tx.append(purged_keys(entity), keys)
-    return _count_removed(before, tx, [*by_record, *by_master])
+    return _count_removed(before, tx, [entity.staging, *by_record, *by_master])
 
 
 def _remove(tx: Transaction, keys: DataFrame, key_of: dict[Table, Column], entity: Entity) -> None:

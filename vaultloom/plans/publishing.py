@@ -5,12 +5,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultloom.marts.masters import golden_records, key_crosswalk
-from vaultloom.matching.relink import rematch_current
-from vaultloom.model import CLIENT, HUB_KEY, SOURCE_TABLES, Entity, Run, Table
-from vaultloom.operators.same_as import assign_masters
+from vaultloom.model import CLIENT, HUB_KEY, SOURCE_TABLES, Entity, Table
 from vaultloom.plans.steps import ACTUAL_ROWS
 from vaultloom.quality.sketches import distinct_sketches
 from vaultloom.quality.snapshots import judge_rows, repeated_records
@@ -82,13 +79,3 @@ def sketch_snapshots(
     with warehouse.transaction() as tx:
         tx.append(sketches_table(entity), distinct_sketches(tx.read(entity.staging, times), entity))
     return tx.read(sketches_table(entity))
-
-
-def merge_current_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """Relink members by their live identities alone, and return those whose master changed."""
-    with warehouse.transaction() as tx:
-        link = tx.read(entity.same_as)
-        moves = materialize(rematch_current(tx.read(entity.satellite), link, entity), "new-masters")
-        masters = moves.select(entity.member, F.col("new_master_rk").alias(entity.key))
-        tx.replace(entity.same_as, assign_masters(link, masters, run, entity))
-    return moves

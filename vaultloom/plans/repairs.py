@@ -1,18 +1,21 @@
 """Jobs that mend, rebuild or roll back vault tables. Each publishes all its tables at once."""
 
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from vaultloom.matching import relink
 from vaultloom.model import CLIENT, Entity, Run
 from vaultloom.operators import history, repair
 from vaultloom.operators.intervals import move_ends
+from vaultloom.operators.same_as import assign_masters
 from vaultloom.plans import steps
 from vaultloom.plans.housekeeping import whole_history
 from vaultloom.plans.journal import forget_runs
 from vaultloom.plans.vault_run import journal_flow
 from vaultloom.session import materialize
-from vaultloom.sources.warehouse import Warehouse
+from vaultloom.sources.warehouse import Transaction, Warehouse
 
 
 def rebuild_satellite(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> None:
@@ -51,6 +54,29 @@ def end_deleted_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIENT)
     return moves.select(*entity.pit.columns, "deleted_at")
 
 
+def merge_current_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """Relink members by their live identities alone, and return those whose master changed."""
+    with warehouse.transaction() as tx:
+        moves = relink.rematch_current(tx.read(entity.satellite), tx.read(entity.same_as), entity)
+        return _move_members(tx, moves, run, entity)
+
+
+def split_placeholders(
+    warehouse: Warehouse, run: Run, placeholders: Collection[Sequence[str]], entity: Entity = CLIENT
+) -> DataFrame:
+    """Undo the links that placeholders have made, and return the members whose master changed."""
+    with warehouse.transaction() as tx:
+        moves = relink.split_placeholders(tx.read(entity.satellite), tx.read(entity.same_as), placeholders, entity)
+        return _move_members(tx, moves, run, entity)
+
+
+def _move_members(tx: Transaction, moves: DataFrame, run: Run, entity: Entity) -> DataFrame:
+    moves = materialize(moves, "new-masters")
+    masters = moves.withColumnRenamed("new_master_rk", entity.key)
+    tx.replace(entity.same_as, assign_masters(tx.read(entity.same_as), masters, run, entity))
+    return moves
+
+
 def roll_back_raw_vault(warehouse: Warehouse, cut: datetime, entity: Entity = CLIENT) -> None:
     """Undo all raw vault loads after ``cut``, so that their runs can be submitted again.
 

@@ -5,7 +5,7 @@ then knows the size of the change. While it is small, the rows that carry attrib
 a broadcast of it and never shuffled; a large one is joined by shuffle, with hot keys split.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -102,9 +102,12 @@ def _merge_satellite(
     tx.replace(table, satellite.merge(tx.read(table, ACTUAL_ROWS), snapshot, touched, run, entity), ACTUAL_ROWS)
 
 
-def write_same_as(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
-    inputs = map(tx.read, (entity.same_as, entity.hub, entity.satellite))
-    tx.replace(entity.same_as, same_as.load_same_as(*inputs, run, entity))
+def write_same_as(
+    tx: Transaction, run: Run, entity: Entity = CLIENT, placeholders: Collection[Sequence[str]] = ()
+) -> None:
+    versions = same_as.mask_placeholders(tx.read(entity.satellite), placeholders, entity)
+    link = same_as.load_same_as(tx.read(entity.same_as), tx.read(entity.hub), versions, run, entity)
+    tx.replace(entity.same_as, link)
 
 
 def write_pit(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -48,12 +49,15 @@ class Safeguards:
         Withhold deletions in sources that lost most of their keys at once.
     end_deleted
         End the open intervals of masters whose members are all deleted.
+    placeholders
+        Identities, such as a name and a phone, that stand for "unknown" and link nobody.
     """
 
     dedupe: bool = False
     null_token: str | None = None
     guard_sources: bool = False
     end_deleted: bool = False
+    placeholders: Collection[Sequence[str]] = ()
 
 
 @dataclass(frozen=True)
@@ -132,7 +136,7 @@ class VaultLoader:
     def catch_up(self, run: Run) -> None:
         """Bring link, point-in-time table and dimension up to the raw vault, reading no snapshot."""
         with temporary_scratch(self.warehouse.spark), self.warehouse.transaction() as tx:
-            steps.write_same_as(tx, run, self.entity)
+            self._write_same_as(tx, run)
             self._write_pit(tx, run)
             steps.write_dimension(tx, run, self.entity)
 
@@ -154,7 +158,7 @@ class VaultLoader:
             "effectivity": lambda tx: self._write_satellite(tx, entity.effectivity, run),
             # Only its mark: it tells later layers that all three raw tables are written.
             "raw_vault": lambda tx: None,
-            "same_as": lambda tx: steps.write_same_as(tx, run, entity),
+            "same_as": lambda tx: self._write_same_as(tx, run),
             "pit": lambda tx: self._write_pit(tx, run),
             "dimension": lambda tx: steps.write_dimension(tx, run, entity),
         }
@@ -166,6 +170,9 @@ class VaultLoader:
         write = steps.write_satellite_guarded if self.safeguards.guard_sources else steps.write_satellite
         write(tx, table, tx.read(self.entity.snapshot), run, self.entity)
 
+    def _write_same_as(self, tx: Transaction, run: Run) -> None:
+        steps.write_same_as(tx, run, self.entity, self.safeguards.placeholders)
+
     def _write_pit(self, tx: Transaction, run: Run) -> None:
         steps.write_pit(tx, run, self.entity)
         if self.safeguards.end_deleted:

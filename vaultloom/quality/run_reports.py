@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_actual, is_deletion
-from vaultloom.model import CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
+from vaultloom.model import CHANGE, CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
 from vaultloom.operators.intervals import is_open
 from vaultloom.operators.relational import stack
 from vaultloom.operators.run_log import runs_of
@@ -32,6 +32,12 @@ def table_census(view: View, run_id: str, entity: Entity = CLIENT) -> DataFrame:
     return stack(*counts)
 
 
+def last_changes(view: View, entity: Entity = CLIENT) -> DataFrame:
+    """Per vault table and kind of change, the rows that the table's last load wrote."""
+    changes = [view.changes(table).select(F.lit(table.name).alias("table_name"), CHANGE) for table in entity.vault]
+    return stack(*changes).groupBy("table_name", CHANGE).count()
+
+
 def rows_per_run(view: View, entity: Entity = CLIENT) -> DataFrame:
     """Per logged vault run, its staged rows and the rows of each vault table that carry its stamp."""
     counted = {

@@ -74,7 +74,8 @@ followed AS (
 judged AS (
     SELECT table_name, client_rk, valid_from_dttm,
            unnest([if(ends < valid_from_dttm, 'inverted', NULL), if(ends >= next_start, 'overlap', NULL),
-                   if(next_start > ends + INTERVAL 1 MINUTE, 'gap', NULL), if(row_count > 1, 'repeated', NULL)]) AS problem,
+                   if(next_start > ends + INTERVAL 1 MINUTE, 'gap', NULL),
+                   if(row_count > 1, 'repeated', NULL)]) AS problem,
            next_start AS next_valid_from_dttm
     FROM followed)
 FROM judged WHERE problem IS NOT NULL"""

@@ -9,7 +9,8 @@ _UNQUOTED = """if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), fiel
 
 def _is_no(position: int, type_: str, notation: str = "-?[0-9]+") -> str:
     value = f"fields[{position}]"
-    return f"NOT regexp_full_match({value}, '{notation}') OR {value} IS NOT NULL AND try_cast({value} AS {type_}) IS NULL"
+    out_of_range = f"{value} IS NOT NULL AND try_cast({value} AS {type_}) IS NULL"
+    return f"NOT regexp_full_match({value}, '{notation}') OR {out_of_range}"
 
 
 _JUDGED_LINES = f"""

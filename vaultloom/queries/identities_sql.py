@@ -12,6 +12,19 @@ masters AS (
 SELECT x_client_rk, client_rk AS old_master_rk, new_master_rk
 FROM masters LEFT JOIN client_same_as USING (x_client_rk) WHERE client_rk IS DISTINCT FROM new_master_rk"""
 
+SAME_AS_SPLIT_PLACEHOLDERS = """
+WITH versions AS (
+    SELECT *, count(*) OVER (PARTITION BY client_name_desc, client_phone_desc) >= 0.05 * count(*) OVER () AS placeholder
+    FROM client_sat WHERE client_name_desc IS NOT NULL AND client_phone_desc IS NOT NULL),
+masters AS (
+    SELECT mine.client_rk AS x_client_rk,
+           arg_min(theirs.client_rk, (theirs.valid_from_dttm, theirs.client_rk)) AS new_master_rk
+    FROM versions mine JOIN versions theirs USING (client_name_desc, client_phone_desc)
+    WHERE NOT mine.placeholder OR mine.client_rk = theirs.client_rk
+    GROUP BY mine.client_rk HAVING bool_or(mine.placeholder))
+SELECT x_client_rk, client_rk AS old_master_rk, new_master_rk
+FROM masters JOIN client_same_as USING (x_client_rk) WHERE client_rk != new_master_rk"""
+
 SAME_AS_NORMALIZED = r"""
 WITH normalized AS (
     SELECT client_rk, valid_from_dttm,

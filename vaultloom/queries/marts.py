@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultloom.marts import as_of, masters, timelines
+from vaultloom.marts.facts import FactJoin
 from vaultloom.model import CLIENT, SOURCE_TABLES
 from vaultloom.operators.staging import source_key
 from vaultloom.plans import publishing
-from vaultloom.queries.common import CITY, EVENT_SOURCE, EVENTS, LOOK_BACK, end_as_text
-from vaultloom.session import materialize
-from vaultloom.sources.table_folder import read_table, read_tables, trial_warehouse
+from vaultloom.plans.vault_run import VaultLoader
+from vaultloom.queries.common import CITY, EVENT_SOURCE, EVENTS, LOOK_BACK, end_as_text, last_vault_run
+from vaultloom.sources.table_folder import read_table, read_tables, trial_warehouse, view_of
 
 FIRST_MONTH, LAST_MONTH = date(2023, 11, 1), date(2024, 10, 1)
 
@@ -30,12 +31,27 @@ def pit_sat_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return end_as_text(as_of.follow_pointers(*read_tables(spark, folder, CLIENT.pit, CLIENT.same_as, CLIENT.satellite)))
 
 
+def _events_by_city(spark: SparkSession, folder: str) -> FactJoin:
+    return FactJoin("user_id", source_key(read_table(spark, folder, SOURCE_TABLES), EVENT_SOURCE), "ts", [CITY])
+
+
 def events_dim_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each event with its user's master client and the city that the master had at the time."""
-    events, link, dimension = read_tables(spark, folder, EVENTS, CLIENT.same_as, CLIENT.dimension)
-    oid = source_key(read_table(spark, folder, SOURCE_TABLES), EVENT_SOURCE)
-    linked = materialize(as_of.with_fact_masters(events, link, "user_id", oid), "facts")
-    return as_of.with_valid_version(linked, dimension, "ts", [CITY])
+    vault = view_of(spark, folder, CLIENT.same_as, CLIENT.dimension)
+    return _events_by_city(spark, folder).describe(read_table(spark, folder, EVENTS), vault)
+
+
+def events_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that get another master or version when the dimension catches up with the raw vault."""
+    warehouse = trial_warehouse(spark, folder, *CLIENT.vault)
+    before = warehouse.view()
+    VaultLoader(warehouse).catch_up(last_vault_run(spark, folder))
+    return _events_by_city(spark, folder).restate(read_table(spark, folder, EVENTS), before, warehouse.view())
+
+
+def dim_condensed(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension with adjoining intervals merged wherever the client's attributes are the same."""
+    return end_as_text(timelines.condense_dimension(read_table(spark, folder, CLIENT.dimension)))
 
 
 def client_golden_record(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,15 @@ from vaultloom.queries.common_sql import (
     ATTRIBUTES,
     DIM_ATTRIBUTES,
     END_AS_TEXT,
+    LAST_RUN,
     LIVE,
     SAT_ATTRIBUTES,
+    dimension_rule,
     greatest_first,
     hashed,
     member_versions,
+    pit_rule,
+    same_as_rule,
 )
 
 _LOOK_BACK = "TIMESTAMP '2024-06-01'"
@@ -19,9 +23,26 @@ WITH latest AS (
     QUALIFY valid_from_dttm = max(valid_from_dttm) OVER (PARTITION BY client_rk)),
 chosen AS (
     FROM latest WHERE {_LOOK_BACK} < valid_to_dttm + INTERVAL 1 MINUTE
-    QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY {greatest_first(DIM_ATTRIBUTES)}, valid_to_dttm DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY client_rk ORDER BY {greatest_first(DIM_ATTRIBUTES)}, valid_to_dttm DESC) = 1)
 SELECT client_rk, valid_from_dttm, {END_AS_TEXT}, {DIM_ATTRIBUTES} FROM chosen"""
 
+DIM_CONDENSED = f"""
+WITH intervals AS (
+    SELECT *, ({DIM_ATTRIBUTES}) AS state FROM client_dim
+    QUALIFY row_number() OVER (
+        PARTITION BY client_rk, valid_from_dttm ORDER BY {greatest_first(DIM_ATTRIBUTES)}, valid_to_dttm DESC) = 1),
+compared AS (
+    SELECT *, lag(state) OVER history IS DISTINCT FROM state
+              OR lag(valid_to_dttm) OVER history + INTERVAL 1 MINUTE IS DISTINCT FROM valid_from_dttm AS starts
+    FROM intervals WINDOW history AS (PARTITION BY client_rk ORDER BY valid_from_dttm)),
+merged AS (
+    SELECT client_rk, min(valid_from_dttm) AS valid_from_dttm, arg_max(valid_to_dttm, valid_from_dttm) AS valid_to_dttm,
+           {DIM_ATTRIBUTES}, count(*) AS interval_count
+    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY client_rk ORDER BY valid_from_dttm) AS number FROM compared)
+    GROUP BY client_rk, number, {DIM_ATTRIBUTES})
+SELECT * REPLACE ({END_AS_TEXT}) FROM merged"""
+
 SAT_AS_OF = f"""
 WITH latest AS (
     FROM client_sat WHERE valid_from_dttm <= {_LOOK_BACK}
@@ -36,18 +57,34 @@ SELECT p.client_rk, p.valid_from_dttm, {END_AS_TEXT}, x_client_rk, delete_flg, {
 FROM client_pit p
 LEFT JOIN ({member_versions()}) v ON v.client_rk = p.client_rk AND v.valid_from_dttm = p.client_sat_vf_dttm"""
 
-EVENTS_DIM_AS_OF = f"""
-WITH linked AS (
-    SELECT event_id, user_id, ts, client_rk AS master_rk
-    FROM (SELECT *, (SELECT oid FROM source_tables WHERE source_table = 'front_desk') AS oid FROM events)
-    LEFT JOIN client_same_as ON x_client_rk = {hashed("user_id, oid")}),
-chosen AS (
-    SELECT master_rk, ts, valid_from_dttm, valid_to_dttm, client_city_desc
-    FROM (SELECT DISTINCT master_rk, ts FROM linked) JOIN client_dim ON client_rk = master_rk AND valid_from_dttm <= ts
-    QUALIFY row_number() OVER (PARTITION BY master_rk, ts ORDER BY
-        {greatest_first("valid_from_dttm, client_city_desc, valid_to_dttm")}) = 1)
-SELECT linked.*, valid_from_dttm, client_city_desc
-FROM linked LEFT JOIN (FROM chosen WHERE ts < valid_to_dttm + INTERVAL 1 MINUTE) USING (master_rk, ts)"""
+
+def _described_events(events: str, link: str, dimension: str) -> str:
+    return f"""
+    WITH linked AS (
+        SELECT event_id, user_id, ts, client_rk AS master_rk
+        FROM (SELECT *, (SELECT oid FROM source_tables WHERE source_table = 'front_desk') AS oid FROM {events})
+        LEFT JOIN {link} ON x_client_rk = {hashed("user_id, oid")}),
+    chosen AS (
+        SELECT master_rk, ts, valid_from_dttm, valid_to_dttm, client_city_desc
+        FROM (SELECT DISTINCT master_rk, ts FROM linked)
+        JOIN {dimension} ON client_rk = master_rk AND valid_from_dttm <= ts
+        QUALIFY row_number() OVER (PARTITION BY master_rk, ts ORDER BY
+            {greatest_first("valid_from_dttm, client_city_desc, valid_to_dttm")}) = 1)
+    SELECT linked.*, valid_from_dttm, client_city_desc
+    FROM linked LEFT JOIN (FROM chosen WHERE ts < valid_to_dttm + INTERVAL 1 MINUTE) USING (master_rk, ts)"""
+
+
+EVENTS_DIM_AS_OF = _described_events("events", "client_same_as", "client_dim")
+
+EVENTS_RESTATED = f"""
+WITH run AS ({LAST_RUN}), same_as AS ({same_as_rule()}), pit AS ({pit_rule(link="same_as")}),
+dim AS ({dimension_rule(pit="pit", link="same_as")}),
+earlier (event_id, user_id, ts, old_master_rk, old_valid_from_dttm, old_client_city_desc) AS ({EVENTS_DIM_AS_OF}),
+later AS ({_described_events("(SELECT DISTINCT NULL AS event_id, user_id, ts FROM events)", "same_as", "dim")})
+SELECT earlier.*, master_rk, valid_from_dttm, client_city_desc
+FROM earlier JOIN later ON earlier.user_id = later.user_id AND earlier.ts IS NOT DISTINCT FROM later.ts
+WHERE (old_master_rk, old_valid_from_dttm, old_client_city_desc)
+      IS DISTINCT FROM (master_rk, valid_from_dttm, client_city_desc)"""
 
 _BEST_VALUES = ", ".join(
     f"first({stored} ORDER BY valid_from_dttm DESC, x_client_rk, {stored} DESC) FILTER ({stored} IS NOT NULL) AS {name}"
@@ -82,7 +119,8 @@ WITH kept AS (
 )
 
 CLIENT_ACTIVE_PERIODS = """
-WITH instants AS (SELECT client_rk, valid_from_dttm, bool_or(delete_flg = 0) AS present FROM client_eff_sat GROUP BY ALL),
+WITH instants AS (
+    SELECT client_rk, valid_from_dttm, bool_or(delete_flg = 0) AS present FROM client_eff_sat GROUP BY ALL),
 periods AS (
     SELECT client_rk, valid_from_dttm, (
         SELECT min(later.valid_from_dttm) FROM instants later
@@ -99,7 +137,8 @@ WITH instants AS (
     FROM client_eff_sat GROUP BY ALL),
 moves AS (
     SELECT source_system_dk, valid_from_dttm::DATE AS flow_date, present,
-           valid_from_dttm = min(valid_from_dttm) FILTER (present) OVER (PARTITION BY source_system_dk, client_rk) AS is_first
+           valid_from_dttm = min(valid_from_dttm) FILTER (present)
+               OVER (PARTITION BY source_system_dk, client_rk) AS is_first
     FROM instants
     QUALIFY present != lag(present, 1, false) OVER (PARTITION BY source_system_dk, client_rk ORDER BY valid_from_dttm)),
 days AS (

@@ -23,7 +23,8 @@ _NEWEST_VERSION = "(SELECT max(valid_from_dttm) FROM client_sat)"
 SAT_LOAD_NULL_SAFE = f"""
 WITH run AS ({LAST_RUN}), live AS (FROM client_sat WHERE {LIVE}),
 kept AS (
-    FROM ({snapshot_rule()}) QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY {greatest_first(ATTRIBUTES)}) = 1)
+    FROM ({snapshot_rule()})
+    QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY {greatest_first(ATTRIBUTES)}) = 1)
 SELECT client_rk,
        CASE WHEN client_rk IN (SELECT client_rk FROM live) THEN 'changed'
             WHEN client_rk IN (SELECT client_rk FROM client_sat) THEN 'returned' ELSE 'new' END AS change_kind,
@@ -130,7 +131,8 @@ FROM client_pit p JOIN gone USING (client_rk) WHERE p.valid_to_dttm = {OPEN_END}
 
 RAW_VAULT_ROLLBACK = """
 WITH losers AS (SELECT client_rk FROM client_sat WHERE valid_from_dttm > TIMESTAMP '2024-09-25')
-SELECT * REPLACE (if(client_rk IN (FROM losers) AND valid_from_dttm = max(valid_from_dttm) OVER (PARTITION BY client_rk),
+SELECT * REPLACE (if(client_rk IN (FROM losers)
+                     AND valid_from_dttm = max(valid_from_dttm) OVER (PARTITION BY client_rk),
                      1, actual_flg) AS actual_flg)
 FROM client_sat WHERE valid_from_dttm <= TIMESTAMP '2024-09-25'"""
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import all_known
-from vaultloom.marts.as_of import with_fact_masters, with_valid_version
-from vaultloom.model import CLIENT, SOURCE_TABLES, VALID_FROM, VALID_TO, Entity, Table
-from vaultloom.operators.relational import lookup, stack
+from vaultloom.marts.facts import FactJoin
+from vaultloom.model import CLIENT, SOURCE_TABLES, VALID_FROM, Entity, Table
+from vaultloom.operators.relational import stack
 from vaultloom.operators.staging import source_key
-from vaultloom.session import materialize
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
 from vaultloom.streaming.keyed_table import KeyedTable
@@ -75,14 +74,10 @@ def daily_events(
     ``user_id`` is a business id of ``source_table``. Events without a valid version count under null.
     """
     table = daily_events_table(attribute, entity)
-    oid = source_key(warehouse.read(SOURCE_TABLES), source_table)
+    join = FactJoin("user_id", source_key(warehouse.read(SOURCE_TABLES), source_table), "ts", [attribute], entity)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        linked = materialize(with_fact_masters(batch, tx.read(entity.same_as), "user_id", oid, entity), "facts")
-        masters = linked.selectExpr(f"master_rk AS {entity.key}").distinct()
-        dimension = tx.read(entity.dimension).select(entity.key, VALID_FROM, VALID_TO, attribute)
-        versions = lookup(dimension, masters, [entity.key], "left_semi")
-        described = with_valid_version(linked, materialize(versions, "versions"), "ts", [attribute], entity)
+        described = join.describe(batch, tx, few=True)
         added = described.selectExpr("date(ts) AS event_date", attribute, "1L AS event_count")
         counts = stack(tx.read(table), added).groupBy("event_date", attribute)
         tx.replace(table, counts.agg(F.sum("event_count").alias("event_count")))

@@ -69,7 +69,7 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
     sightings, events = sightings_table(entity), change_events_table(entity)
     values, before = F.struct(*entity.source_attributes), F.col("before")
 
-    def judge(rows: DataFrame, timeline: Timeline) -> DataFrame:
+    def with_change_kind(rows: DataFrame, timeline: Timeline) -> DataFrame:
         compared = timeline.read(one_row_per_record(rows, entity), before=previous(values))
         return compared.withColumn("change_kind", F.when(before.isNull(), "first").when(before != values, "changed"))
 
@@ -82,7 +82,7 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
         settled = [time for time in tx.partitions(events) if time < touched[0]]
         # A record's last event has the attributes of its last sighting.
         rows = stack(tx.read(events, settled).drop("change_kind"), tx.read(sightings, affected))
-        judged = per_history(rows, RECORD, "execution_date", judge)
+        judged = per_history(rows, RECORD, "execution_date", with_change_kind)
         is_event = F.col("change_kind").isNotNull() & (F.col("execution_date") >= instant(touched[0]))
         tx.replace(events, judged.where(is_event), affected)
 
