@@ -72,9 +72,12 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
     return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in zip(*values, strict=True))
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
-    names = expected.columns if isinstance(expected, DataFrame) else expected.column_names
-    assert actual.columns == names
+def columns_of(result: DataFrame | pa.Table) -> list[str]:
+    return result.columns if isinstance(result, DataFrame) else result.column_names
+
+
+def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    assert columns_of(actual) == columns_of(expected)
     found, wanted = rows_of(actual), rows_of(expected)
     assert (found - wanted, wanted - found) == (Counter(), Counter())
 

@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.messy_tables import messy_rows, write_tables
@@ -28,11 +30,24 @@ ALSO_RUN_ON_NOTHING = [
 ]
 
 
+@pytest.fixture(scope="module")
+def started(spark, request, small, messy):
+    """The queries of the selected tests, run side by side because each alone leaves most cores idle."""
+    folders, pool = {"small": small, "messy": messy}, ThreadPoolExecutor(4)
+
+    def run(name, tables):
+        return QUERIES[name](spark, folders[tables]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small", "messy"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same(QUERIES[name](spark, folder), connect(folder).sql(sql_of(name)).to_arrow_table())
+def test_query_equals_its_sql(started, request, name, tables):
+    expected = connect(request.getfixturevalue(tables)).sql(sql_of(name)).to_arrow_table()
+    assert_same(started[name, tables].result(), expected)
 
 
 @pytest.fixture(scope="module")

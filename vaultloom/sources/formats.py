@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',
+    # By default this is the NUL character, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
