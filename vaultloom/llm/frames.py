@@ -122,7 +122,9 @@ def whole_groups(batches: Batches, key: str, size: int) -> Batches:
         yield pa.concat_batches(held)
 
 
-def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+def count_cells(
+    rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int, column: str = "text"
+) -> np.ndarray:
     """How often ``cells_of`` names each cell of a table of fixed ``size``, over all portions of ``rows``.
 
     Each task counts by itself. The tasks' tables are then added up slice by slice, in parallel, so
@@ -131,7 +133,7 @@ def count_cells(rows: DataFrame, cells_of: Callable[[pa.RecordBatch], Iterable[n
 
     def count(batches: Batches) -> Iterator[Sequence]:
         counts = np.zeros(size, np.int64)
-        for portion in portions(batches):
+        for portion in portions(batches, column):
             for cells in cells_of(portion):
                 np.add.at(counts, cells, 1)
         for first in range(0, size, CELLS_SUMMED_TOGETHER):

@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultloom.llm.cross_entropy import cross_entropy_difference
 from vaultloom.llm.decontamination import find_leaks, flag_leaks
+from vaultloom.llm.frames import store
+from vaultloom.llm.jaccard_join import JaccardJoin
 from vaultloom.llm.language_id import identify_language, train_language_model
 from vaultloom.llm.main_text import extract_main_text
 from vaultloom.llm.mixing import plan_mix
+from vaultloom.llm.repeated_bytes import remove_repeated_bytes
+from vaultloom.llm.repeated_passages import remove_repeated_passages
+from vaultloom.llm.toxicity import flag_toxic, score_toxicity, train_toxicity_model
 from vaultloom.session import prepare
 
 
@@ -45,3 +51,43 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read(spark, sf_dir, "documents").withColumn("held_out", _in_fold(2, 4))
     model = train_language_model(docs.where("NOT held_out"))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 50-word passages that an earlier document has."""
+    cut = remove_repeated_passages(read(spark, sf_dir, "documents").select("doc_id", "text"), window=50)
+    spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = remove_repeated_bytes(read(spark, sf_dir, "documents").select("doc_id", "text"), length=200)
+    spans = F.size("removed").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of every document, where links join those that share 90 % of their 3-word shingles."""
+    return JaccardJoin(read(spark, sf_dir, "documents"), shingle_words=3, threshold=0.9).components()
+
+
+def target_likeness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much better the documents labelled as good predict each document than the whole corpus does."""
+    good = read(spark, sf_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read(spark, sf_dir, "documents"), good)
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the fifth that is ``held_out``.
+
+    ``predicted`` compares the score with 0.5, and ``flagged`` with the threshold of the document's language.
+    """
+    docs, held_out = read(spark, sf_dir, "documents"), _in_fold(0, 5)
+    labels = read(spark, sf_dir, "labels").where(~held_out)
+    model = train_toxicity_model(docs, labels)
+    scored = store(score_toxicity(docs, model).select("doc_id", "lang", "score"), "scores")
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return flag_toxic(scored, labels, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
+    )

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 
 from vaultloom.llm.arrays import KarpRabin
 
-SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # UTF-8 of the punctuation beyond ASCII, as first byte, least and greatest second byte, and length:
