@@ -98,10 +98,10 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(
     moments = [np.zeros((2, *parameter.shape)) for parameter in net[1:]]
     for step in range(1, shape.steps + 1):
         batch = random.integers(len(texts), size=shape.batch_size)
-        rows, row_gradients, gradients = _gradients(net, [texts[at] for at in batch], labels[batch])
+        rows, row_gradients, others = gradients(net, [texts[at] for at in batch], labels[batch])
         pace = min(1, 2 - 2 * (step - 1) / shape.steps)
         np.subtract.at(net.table, rows, (pace * shape.table_rate * row_gradients).astype(np.float32))
-        for parameter, gradient, (mean, square) in zip(net[1:], gradients, moments):
+        for parameter, gradient, (mean, square) in zip(net[1:], others, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-4
@@ -144,7 +144,7 @@ def _telling_words(texts: Sequence[np.ndarray], labels: np.ndarray) -> Iterator[
         yield hashes[log_odds > 0], log_odds[log_odds > 0]
 
 
-def _gradients(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+def gradients(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Of the mean log loss: the table rows that it depends on, their gradients, and those of the other fields."""
     peaks, places = map(np.stack, zip(*map(net.pool, texts)))
     lengths = np.array([len(text) for text in texts])
