@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of, expand, merge_ranges
-from vaultloom.llm.frames import Batches, annotate, map_batches, store, whole_groups
+from vaultloom.llm.frames import Batches, annotate, map_batches, private_name, store, whole_groups
 from vaultloom.llm.pieces import LAST_ID, Windows, in_texts, recurring_pieces, with_ranges
 from vaultloom.llm.texts import words
 
