@@ -1,13 +1,14 @@
 """Held-out accuracy of the models, and what must not influence them."""
 
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import connect, rows_of
+from tests.support import OID, at, connect, frame, rows_of, run_at
 from vaultloom import CLIENT
 from vaultloom.learning import classifier, supervised, unify, unsupervised
-from vaultloom.learning.comparisons import REVIEWS
+from vaultloom.learning.comparisons import REVIEWS, client_profiles, compare_pairs
 from vaultloom.queries import learned
 from vaultloom.session import literal_table
 from vaultloom.sources.table_folder import read_table, trial_warehouse
@@ -83,6 +84,33 @@ def test_learned_link_covers_all_keys_and_beats_the_standard_link(spark, medium)
     assert ours.recall >= max(0.8, standard.recall)
 
 
+def test_a_client_with_any_number_of_records_gets_one_master_and_strangers_stay_apart(spark, medium):
+    def record(key, name, phone, city, born):
+        return "r", at(0), OID, key, at(0), "h", 1, 0, name, phone, city, born, 2024 - born.year
+
+    day = date(1950, 1, 1)
+    # Made-up clients. The least key of the twins' block, by name and phone, is a stranger's.
+    added = [record(f"few{n}", "Ida Quill", "+4711", f"Town {n % 3}", day) for n in range(11)]
+    added += [record(f"many{n}", "Max Tor", "+4722", f"Town {n}", day) for n in range(500)]
+    added += [record(f"guest{n}", "Walk In", "+4700", f"Town {n}", day + timedelta(400 * n)) for n in range(60)]
+    added += [record("a", "Jo Lund", "+4733", "Bergen", day)]
+    added += [record(f"twin{n}", "Jo Lund", "+4733", f"Town {n}", date(1999, 3, 4 + n)) for n in range(2)]
+    warehouse = trial_warehouse(spark, medium, REVIEWS, CLIENT.hub, CLIENT.satellite)
+    with warehouse.transaction() as tx:
+        tx.append(CLIENT.satellite, frame(spark, CLIENT.satellite, added))
+    unify.load_learned_link(warehouse, run_at(3), learned.TEST_FROM)
+    masters = dict(rows_of(warehouse.read(unify.LEARNED_LINK), "x_client_rk", "client_rk").keys())
+    for prefix, expected in {"few": 1, "many": 1, "guest": 60, "twin": 1}.items():
+        assert len({master for key, master in masters.items() if key.startswith(prefix)}) == expected
+
+    profiles = client_profiles(warehouse.read(CLIENT.satellite))
+    left, right = (unify.block_members(profiles).toDF(side, "block") for side in ("left_rk", "right_rk"))
+    pairs = left.join(right, "block").where("left_rk < right_rk").drop("block").distinct()
+    scored = supervised.score_pairs(warehouse, compare_pairs(pairs, profiles))
+    accepted = scored.where(f"match_score >= {unify.MIN_SCORE}")
+    assert all(masters[one] == masters[other] for one, other in rows_of(accepted, "left_rk", "right_rk"))
+
+
 def test_deletion_risk_is_informative_and_blind_to_the_future(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     scored = learned.deletion_risk_model(spark, folder)

@@ -1,35 +1,46 @@
 """What a model sees of two client records: a level of agreement for each attribute."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.text import digits, single_spaced, unless_empty
 from vaultloom.model import CLIENT, VALID_FROM, Table
 from vaultloom.operators.relational import lookup
-from vaultloom.session import materialize
+from vaultloom.session import in_parallel, materialize
 
 REVIEWS = Table(
     "match_reviews", "review_id bigint, left_rk string, right_rk string, reviewed_at timestamp_ntz, is_same int"
 )
 
-# A phone is shared, and says little about a person, when more keys than this hold it. So is a name
-# that more keys than this hold on such phones, as placeholders and firms' names are.
-MAX_HOLDERS = 10
+# Agreeing on a name or phone says less the more persons have it. Its *crowd* is the logarithm of their
+# number to this base; the last grade is open-ended. Persons are told apart by birthday, or else by city
+# and age, so that the many records of one client make no crowd.
+CROWD_BASE = 3
+CROWD_GRADES = 4
+PERSON = "if(birthday IS NULL, xxhash64(city, age), xxhash64(birthday))"
+
+
+def _same_by_crowd(attribute: str) -> dict[str, str]:
+    """The levels ``same``, ``shared_1``, ``shared_2`` and so on."""
+    names = ["same", *[f"shared_{grade}" for grade in range(1, CROWD_GRADES)]]
+    crowd = f"least(greatest(l.{attribute}_crowd, r.{attribute}_crowd), {CROWD_GRADES - 1})"
+    return {name: f"l.{attribute} = r.{attribute} AND {crowd} = {grade}" for grade, name in enumerate(names)}
+
 
 # Each attribute's levels, strongest first; l and r are the two records. The first level that holds
 # applies. None does if either value is null, which gives the level "unknown".
 LEVELS = {
     "name": {
-        "shared": "l.name = r.name AND (l.shared_name OR r.shared_name)",
-        "same": "l.name = r.name",
+        **_same_by_crowd("name"),
         "near": "l.words = r.words OR levenshtein(l.name, r.name, 2) >= 0",
         "same_given": "l.given = r.given",
         "same_family": "l.family = r.family",
         "different": "l.name != r.name",
     },
     "phone": {
-        "shared": "l.phone = r.phone AND l.shared_phone",
-        "same": "l.phone = r.phone",
+        **_same_by_crowd("phone"),
         "near": "levenshtein(l.phone, r.phone, 2) >= 0",
         "same_earlier": "l.first_phone IN (r.phone, r.first_phone) OR r.first_phone = l.phone",
         "different": "l.phone != r.phone",
@@ -64,15 +75,19 @@ def _known(pick: str, attribute: str) -> Column:
     return unless_empty(single_spaced(F.lower(value))) if attribute in ("name", "city") else value
 
 
-def _shared(holders: DataFrame, attribute: str) -> DataFrame:
-    crowded = holders.select(attribute).dropna().groupBy(attribute).count().where(F.col("count") > MAX_HOLDERS)
-    return materialize(crowded.selectExpr(attribute, f"true AS shared_{attribute}"), "shared-values")
+def _crowds(records: DataFrame, attribute: str, *also: str) -> DataFrame:
+    """The values of the attributes that have a crowd, with its grade."""
+    holders = records.dropna(subset=[attribute, *also]).groupBy(attribute, *also)
+    persons = holders.agg(F.count_distinct(F.expr(PERSON)).alias("persons"))
+    graded = persons.selectExpr(attribute, *also, f"floor(log({CROWD_BASE}, persons + 0.5)) AS {attribute}_crowd")
+    return materialize(graded.where(f"{attribute}_crowd > 0"), "crowds")
 
 
 def client_profiles(satellite: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Per key, as ``profile``, each attribute's newest value in a normal form, and where it began.
 
-    With ``pairs``, only their keys are returned. What counts as shared always depends on all keys.
+    With ``pairs``, only their keys are returned. Crowds are always counted over all keys; that of a name
+    is counted on its phone, where placeholders and firms stand out from common names.
     """
     rows = satellite.withColumnsRenamed(CLIENT.satellite_to_source)
     records = rows.groupBy(CLIENT.key).agg(
@@ -81,8 +96,11 @@ def client_profiles(satellite: DataFrame, pairs: DataFrame | None = None) -> Dat
         *[_known("min", name).alias(f"first_{name}") for name in ("phone", "city")],
     )
     records = materialize(records, "profiles")
-    phoned = records.join(_shared(records, "phone"), "phone", "left")
-    flagged = phoned.join(_shared(phoned.where("shared_phone"), "name"), "name", "left").fillna(False)
+    phones, names = in_parallel(
+        records.sparkSession, partial(_crowds, records, "phone"), partial(_crowds, records, "name", "phone")
+    )
+    flagged = records.join(phones, "phone", "left").join(names, ["name", "phone"], "left")
+    flagged = flagged.fillna(0, ["phone_crowd", "name_crowd"])
     if pairs is not None:
         keys = pairs.selectExpr(f"explode(array(left_rk, right_rk)) AS {CLIENT.key}").distinct()
         flagged = materialize(flagged.join(keys, CLIENT.key, "left_semi"), "profiles")

@@ -20,7 +20,6 @@ from vaultloom.sources.warehouse import Warehouse
 RISK_MODEL = "client_deletion_risk"
 
 HORIZON = timedelta(days=120)
-LESSONS = 2
 
 FEATURES = {
     "source": f"{SOURCE}",
@@ -49,9 +48,10 @@ def clients_at(satellite: DataFrame, at: datetime) -> DataFrame:
 
 
 def train_risk_model(warehouse: Warehouse, at: datetime, horizon: timedelta = HORIZON) -> None:
-    """Learn from the stretches of one ``horizon`` each that end at ``at``, and save the model."""
+    """Learn from the whole history before ``at``, in stretches of one ``horizon``, and save the model."""
     satellite = warehouse.read(CLIENT.satellite)
-    ends = [at - lesson * horizon for lesson in range(LESSONS)]
+    start = satellite.agg(F.min(VALID_FROM)).first()[0] or at
+    ends = [at - lesson * horizon for lesson in range(max(1, (at - start) // horizon))]
     lessons = [clients_at(satellite.where(F.col(VALID_FROM) <= instant(end)), end - horizon) for end in ends]
     examples = stack(*lessons).withColumnRenamed("deleted_later", "label")
     classifier.save_model(warehouse, RISK_MODEL, classifier.train(examples, list(FEATURES)))

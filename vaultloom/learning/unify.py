@@ -32,31 +32,48 @@ BLOCKING_RULES = (
     ("given", "phone"),
 )
 
+# The records of a block up to this size are all compared with each other. A larger block is compared
+# with its least key, and divided by the next of these fields.
+SMALL_BLOCK = 32
+FINER_FIELDS = ("year(profile.birthday)", "profile.city", "profile.birthday")
+
 # Groups are transitive, so that one false match fuses two of them. Hence more than even odds.
 MIN_SCORE = 0.8
 
 
-def candidate_pairs(profiles: DataFrame) -> DataFrame:
-    """Each record paired with the least key of each of its blocks.
-
-    The records of a block agree alike, and groups are transitive, so one pair per record joins a
-    block as well as all its pairs would. Placeholders and other shared values form no blocks.
-    """
-    of_name, of_phone = ("words", "given", "family"), ("phone", "first_phone")
-    records = profiles.select(CLIENT.key, "profile.*").withColumns(
-        {field: F.when(~F.col("shared_name"), F.col(field)) for field in of_name}
-        | {field: F.when(~F.col("shared_phone"), F.col(field)) for field in of_phone}
-    )
+def block_members(profiles: DataFrame) -> DataFrame:
+    """Each record's key once for every ``block`` that it is in."""
     blocks = ", ".join(
         f"if({' AND '.join(f'{field} IS NOT NULL' for field in rule)}, xxhash64({number}, {', '.join(rule)}), NULL)"
         for number, rule in enumerate(BLOCKING_RULES)
     )
-    members = records.selectExpr(f"{CLIENT.key} AS right_rk", f"explode(array({blocks})) AS block").dropna()
-    # Most blocks hold one record. They are sorted out by count, before any key is shuffled.
-    shared = materialize(members.groupBy("block").count().where("count > 1").select("block"), "blocks")
-    members = materialize(members.join(shared, "block", "left_semi"), "blocks")
-    pairs = lookup(members, members.groupBy("block").agg(F.min("right_rk").alias("left_rk")), ["block"], "inner")
-    return pairs.where("left_rk != right_rk").select("left_rk", "right_rk").distinct()
+    records = profiles.select(CLIENT.key, "profile.*")
+    return records.selectExpr(CLIENT.key, f"explode(array({blocks})) AS block").dropna()
+
+
+def candidate_pairs(profiles: DataFrame) -> DataFrame:
+    """The pairs to score: a bounded number for each record, however large its blocks are.
+
+    Records with equal profiles are paired with the least of them, which stands for them in all blocks.
+    """
+    key = CLIENT.key
+    digests = profiles.withColumn("digest", F.md5(F.to_json("profile")))
+    firsts = digests.groupBy("digest").agg(F.min(key).alias("left_rk"), F.count("*").alias("records"))
+    records = lookup(digests, materialize(firsts.where("records > 1"), "copies"), ["digest"])
+    pairs = [records.where(f"left_rk != {key}").selectExpr("left_rk", f"{key} AS right_rk")]
+    members = block_members(records.where(f"left_rk IS NULL OR left_rk = {key}"))
+    for finer in (*FINER_FIELDS, None):
+        # Most blocks hold one record. They are sorted out by count, before any key is shuffled.
+        sizes = materialize(members.groupBy("block").count().where("count > 1"), "blocks")
+        members = materialize(members.join(sizes, "block"), "blocks")
+        small, large = members.where(f"count <= {SMALL_BLOCK}"), members.where(f"count > {SMALL_BLOCK}")
+        pivots = stack(small.select("block", key), large.groupBy("block").agg(F.min(key).alias(key)))
+        met = lookup(members, pivots.withColumnRenamed(key, "left_rk"), ["block"], "inner")
+        pairs.append(met.where(f"left_rk < {key}").selectExpr("left_rk", f"{key} AS right_rk"))
+        if finer is None or large.isEmpty():
+            break
+        members = profiles.join(large, key).selectExpr(key, f"xxhash64(block, {finer}) AS block")
+    return stack(*pairs).distinct()
 
 
 def group_matches(records: DataFrame, matches: DataFrame) -> DataFrame:

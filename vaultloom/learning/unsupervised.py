@@ -53,7 +53,8 @@ class Weights:
 
 
 def _prior(levels: list[str], ratio: float) -> np.ndarray:
-    ranks = np.array([len(levels) - 1 if level == "shared" else rank for rank, level in enumerate(levels)])
+    plain = [level for level in levels if not level.startswith("shared")]
+    ranks = np.array([plain.index(level) if level in plain else len(plain) - 1 for level in levels])
     return ratio**ranks / (ratio**ranks).sum()
 
 
