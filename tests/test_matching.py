@@ -83,3 +83,9 @@ def test_crowded_buckets_lose_no_pairs(spark, monkeypatch):
     monkeypatch.setattr(similar, "CROWD", 8)
     assert rows_of(similar.similar_texts(rows, 0.7)) == uncrowded
     assert_nearly_all(uncrowded, all_similar_pairs(texts))
+
+
+def test_one_name_with_many_phones_gives_few_candidates_per_text(spark):
+    rng = random.Random(7)
+    texts = [(number, f"unregistered client {rng.randrange(10**12):012d}") for number in range(8000)]
+    assert similar.candidate_pairs(literal_table(spark, texts, "id long, text string"), 0.7).count() < 8 * len(texts)

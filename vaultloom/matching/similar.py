@@ -9,7 +9,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_live
@@ -21,8 +21,16 @@ from vaultloom.session import materialize
 # The chance of missing a pair that is exactly at the threshold; more similar pairs are safer.
 MISS_CHANCE = 0.005
 
-# Larger buckets are split by an exact filter, and what remains is paired in tiles of this size.
-CROWD = 200
+# Texts in a larger bucket have met through something common, such as a placeholder name. They are paired
+# by combinations of up to this many rare trigrams instead.
+CROWD = 16
+MAX_COMBINED = 3
+
+# Scoring a pair costs about as much as putting this many texts into buckets.
+PAIR_COST = 6
+
+# Any bucket is paired in tiles of this size, so that many tasks share a large one.
+TILE = 200
 
 
 def live_identities(satellite: DataFrame) -> DataFrame:
@@ -67,49 +75,72 @@ def _buckets(text: str, bands: int, hashes: int) -> Column:
     return buckets(text)
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that have more than one, with their bucket's ``size``."""
+def _shared_buckets(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """The members of buckets that have more than one, with their bucket's ``size`` and further aggregates."""
     members = materialize(members, "buckets")
-    sizes = materialize(members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), *aggregates).where("size > 1")
     return materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
 
 
-def _split_by_rare_trigrams(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Split crowded buckets without separating any similar pair.
-
-    Two similar texts share one of the few rarest trigrams of each (Chaudhuri, Ganti and Kaushik,
-    "A Primitive Operator for Similarity Joins in Data Cleaning", 2006), while texts that only met
-    through common boilerplate don't.
-    """
-    crowded = texts.join(members.select("id").distinct(), "id")
-    trigrams = crowded.select("id", F.explode(_trigrams("text")).alias("trigram"))
+def _ranked_trigrams(texts: DataFrame) -> DataFrame:
+    """Per ``id``, the hashes of its ``trigrams``, the rarest first."""
+    trigrams = texts.select("id", F.explode(_trigrams("text")).alias("trigram"))
     counted = lookup(trigrams, trigrams.groupBy("trigram").count(), ["trigram"], "inner")
-    own = Window.partitionBy("id")
-    needed = F.floor(F.count("*").over(own) * (1 - threshold) + 1e-9) + 1
-    rarest = counted.withColumn("rare", F.row_number().over(own.orderBy("count", "trigram")) <= needed).where("rare")
-    return members.join(rarest, "id").select("id", F.xxhash64("bucket", "trigram").alias("bucket"))
+    ranked = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("trigram").alias("hash"))))
+    return materialize(counted.groupBy("id").agg(ranked["hash"].alias("trigrams")), "trigrams")
 
 
-def _candidate_pairs(members: DataFrame) -> DataFrame:
-    tiles = f"int(ceil(size / {CROWD}))"
+def _pairs_by_rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
+    """Candidates that include every similar pair of the texts.
+
+    A text has few trigrams that a similar one lacks, so the k-th rarest that they share comes early in
+    both (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). A bucket stands for a pair's first
+    shared trigrams, and is divided by the next for as long as that is cheaper than pairing its texts.
+    """
+    ranked = _ranked_trigrams(texts)
+    crowds = ranked.selectExpr("id", "trigrams", "0L AS bucket", "0 AS skipped")
+    spare, settled = f"int(size(trigrams) * {1 - threshold}D + 1e-9) - skipped", []
+    for used in range(MAX_COMBINED):
+        choices = f"posexplode(slice(trigrams, {used} + skipped + 1, {spare} + 1)) AS (step, trigram)"
+        chosen = crowds.selectExpr("id", "bucket", "skipped", "size(trigrams) AS length", choices)
+        members = chosen.selectExpr("id", "length", "xxhash64(bucket, trigram) AS bucket", "skipped + step AS skipped")
+        # Texts so short that a pair may have no further trigram in common cannot be divided by one.
+        divisible = f"""{used + 1} < {MAX_COMBINED} AND min(length) * {threshold} > {used + 1}
+                        AND (count(*) - 1) / 2 * {PAIR_COST} > avg(length * {1 - threshold}D - skipped + 1)"""
+        members = _shared_buckets(members, F.expr(divisible).alias("divisible"))
+        settled.append(members.where("NOT divisible"))
+        crowds = members.where("divisible").join(ranked, "id")
+    shared_at_most = "least(one.length - one.skipped, other.length - other.skipped)"
+    fits = f"{shared_at_most} * {1 + threshold}D + 1e-9 >= (one.length + other.length) * {threshold}D"
+    return _bucket_pairs(stack(*settled), fits)
+
+
+def _bucket_pairs(members: DataFrame, condition: str) -> DataFrame:
+    """The pairs of members of a bucket, ``one`` and ``other``, that meet the condition."""
+    tiles = f"int(ceil(size / {TILE}))"
     own, every = f"int(pmod(xxhash64(id), {tiles}))", f"explode(sequence(0, {tiles} - 1))"
-    left = members.selectExpr("bucket", "id AS left_id", f"{own} AS row", f"{every} AS col")
-    right = members.selectExpr("bucket", "id AS right_id", f"{every} AS row", f"{own} AS col")
-    met = left.join(right, ["bucket", "row", "col"]).where("left_id < right_id")
-    return met.select("left_id", "right_id").distinct()
+    left = members.selectExpr("bucket", "struct(*) AS one", f"{own} AS row", f"{every} AS col")
+    right = members.selectExpr("bucket", "struct(*) AS other", f"{every} AS row", f"{own} AS col")
+    met = left.join(right, ["bucket", "row", "col"]).where(f"one.id < other.id AND ({condition})")
+    return met.selectExpr("one.id AS left_id", "other.id AS right_id")
 
 
-def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of the distinct ``text`` values whose trigram sets have at least this Jaccard index."""
-    texts = materialize(texts.where("length(text) >= 3").withColumn("id", F.monotonically_increasing_id()), "texts")
+def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs worth scoring among rows with a unique ``id`` and a ``text`` of at least three characters."""
     buckets = _buckets("text", *band_layout(texts.count(), threshold))
     members = _shared_buckets(texts.select("id", F.explode(buckets).alias("bucket")))
-    crowds = members.where(F.col("size") > CROWD)
-    if not crowds.isEmpty():
-        split = _shared_buckets(_split_by_rare_trigrams(crowds, texts, threshold))
-        members = stack(members.where(F.col("size") <= CROWD), split)
+    crowded = materialize(members.where(F.col("size") > CROWD).selectExpr("id", "true AS crowded").distinct(), "texts")
+    roomy = members.where(F.col("size") <= CROWD).join(crowded, "id", "left")
+    pairs = _bucket_pairs(roomy, "one.crowded IS NULL OR other.crowded IS NULL")
+    if not crowded.isEmpty():
+        pairs = stack(pairs, _pairs_by_rare_trigrams(texts.join(crowded, "id"), threshold))
+    return pairs.distinct()
+
 
-    pairs = _candidate_pairs(members)
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of the distinct ``text`` values whose trigram sets have at least this Jaccard index."""
+    texts = materialize(texts.where("length(text) >= 3").withColumn("id", F.monotonically_increasing_id()), "texts")
+    pairs = candidate_pairs(texts, threshold)
     for side in ("left", "right"):
         pairs = lookup(pairs, texts.selectExpr(f"id AS {side}_id", f"text AS {side}_text"), [f"{side}_id"], "inner")
     # Scoring costs far more than the pairs' bytes suggest, so Spark is not left to size its tasks.
