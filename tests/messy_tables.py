@@ -160,7 +160,10 @@ def messy_rows(seed: int) -> dict[Table, list[tuple]]:
         REVIEWS: [(n, pick(keys), pick([*keys, "unknown"]), pick(PAST), pick([0, 1, None])) for n in range(90)],
         EVENTS: repeated([(n, or_null(rng.randrange(33)), or_null(around())) for n in range(600)]),
         ORDERS: [order(n) for n in range(400)],
-        ORDER_LINES: [(rng.randrange(20), or_null(rng.randrange(4)), pick([None, *PAST[:2]])) for _ in range(150)],
+        ORDER_LINES: [
+            (rng.randrange(20), or_null(rng.randrange(4)), pick([None, *PAST[:2]]), n % 2, n % 5 or None)
+            for n in range(150)
+        ],
     }
 
 

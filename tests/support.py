@@ -57,12 +57,12 @@ def land(warehouse: Warehouse, minute: float, clients, oid: int = OID) -> None:
         tx.append(LOAD_RUNS, frame(tx.spark, LOAD_RUNS, [(run.run_id, at(minute), "vault", at(minute))]))
 
 
-def load(loader: VaultLoader, minute: float, clients) -> None:
+def load(loader: VaultLoader, minute: float, clients, **options: str) -> None:
     """Make the clients the content of the one source table, and run the whole load."""
     loader.create_tables()
     store(loader.warehouse, SOURCE_TABLES, [(OID, "desk")])
     store(loader.warehouse, loader.entity.source, [(*row, "desk") for row in clients])
-    loader.run(run_at(minute))
+    loader.run(run_at(minute), **options)
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> Counter:
@@ -90,6 +90,18 @@ def final_plan(rows: DataFrame) -> str:
     return explained.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the numbers of rows that Spark has read, shuffled and written during it."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextJobId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def vault_of(warehouse: Warehouse) -> dict[str, Counter]:
     view = warehouse.view()
     return {table.name: rows_of(view.read(table)) for table in CLIENT.vault}

@@ -9,7 +9,8 @@ from tests.support import at, client, frame, key, load, rows_of, run_at, store,
 from vaultloom import CLIENT, Attribute, Entity, Safeguards, VaultLoader, Warehouse
 from vaultloom.model import GHOST_START, OPEN_END
 from vaultloom.operators.staging import with_hashes
-from vaultloom.plans.steps import incomplete_sources, write_dimension, write_pit
+from vaultloom.plans.business_vault import write_dimension, write_pit
+from vaultloom.plans.steps import incomplete_sources
 
 NAME, PHONE, CITY = CLIENT.satellite_attributes[:3]
 

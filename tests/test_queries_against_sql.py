@@ -50,6 +50,11 @@ def test_query_equals_its_sql(started, request, name, tables):
     assert_same(started[name, tables].result(), expected)
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_no_query_is_compared_with_nothing_but_empty_results(small, messy, name):
+    assert any(len(connect(folder).sql(sql_of(name)).to_arrow_table()) for folder in (messy, small))
+
+
 @pytest.fixture(scope="module")
 def no_clients(tmp_path_factory):
     tables = {table: rows if table in (LOAD_RUNS, SOURCE_TABLES) else [] for table, rows in messy_rows(1).items()}

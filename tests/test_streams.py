@@ -105,14 +105,17 @@ def test_half_a_snapshot_is_never_loaded(spark, warehouse, tmp_path):
     def arrive(*sightings):
         rows = [(at(minute), OID, *client(id_)) for minute, id_ in sightings]
         frame(spark, CLIENT.staging, rows).write.mode("append").parquet(landing)
-        loads.vault_load(loader, stream_table(spark, landing, CLIENT.staging)).drain()
+        loads.vault_load(loader, stream_table(spark, landing, loads.landing_table())).drain()
         return warehouse.read(CLIENT.satellite).count()
 
     assert arrive((0, 1)) == 0
     assert arrive((0, 2), (1, 7), (3, 1)) == 2
     assert arrive((3, 2), (0, 8)) == 2
-    assert loader.backfill() == [run_at(3)]
-    assert warehouse.read(CLIENT.satellite).count() == 2
+    loads.announce_snapshot(spark, landing, at(3), rows=3)
+    assert arrive() == 2
+    assert loader.pending_runs() == [run_at(3)]
+    assert arrive((3, 9)) == 3
+    assert loader.pending_runs() == []
     assert rows_of(warehouse.read(loads.set_aside_table()), "id", "reason") == Counter([(7, "no_run"), (8, "too_old")])
 
 
@@ -124,4 +127,4 @@ def test_plain_csv_files_are_staged_as_they_land(spark, warehouse, tmp_path):
         loads.csv_ingest(warehouse, stream_lines(spark, str(folder.parent))).drain()
     expected = Counter((at(0), OID, *client(1, phone="1"), name) for name in ("a.csv", "b+.csv"))
     assert rows_of(warehouse.read(loads.streamed_csv_staging())) == expected
-    assert warehouse.read(quarantine_table()).count() == 2
+    assert rows_of(warehouse.read(quarantine_table()), "file_name", "line_no") == Counter([("a.csv", 2), ("b+.csv", 2)])

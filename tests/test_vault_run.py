@@ -7,7 +7,7 @@ import pytest
 from tests.support import OID, assert_same, at, backfill_in_sql, client, connect, land, rows_of, run_at, store, vault_of
 from vaultloom import CLIENT, VaultLoader, Warehouse
 from vaultloom.model import CURRENT_RUN, LOAD_RUNS, SOURCE_TABLES
-from vaultloom.plans import steps
+from vaultloom.plans import business_vault, steps
 from vaultloom.plans.vault_run import STEPS, StaleRunError
 from vaultloom.queries.common import NEXT_RUN
 from vaultloom.queries.common_sql import END_AS_TEXT
@@ -86,7 +86,7 @@ def test_a_stopped_backfill_resumes_and_equals_single_runs(spark, messy, monkeyp
     first, *later = loader.pending_runs()
     assert loader.backfill(before=later[0].execution_date) == [first]
     with monkeypatch.context() as broken, pytest.raises(OSError):
-        broken.setattr(steps, "write_pit", fail)
+        broken.setattr(business_vault, "write_pit", fail)
         loader.backfill()
     assert loader.backfill() == later
     assert loader.backfill() == []

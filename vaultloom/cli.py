@@ -48,6 +48,8 @@ PARTIAL_RUN = {
     "--stop-after": {"choices": STEPS, "default": STEPS[-1]},
 }
 ATTACH = {"--attach": {"nargs": 2, "action": "append", "default": [], "metavar": ("TABLE", "PATH")}}
+SOURCES = {"--source": {"nargs": 2, "action": "append", "default": [], "metavar": ("SOURCE_TABLE", "PATH")}}
+NEW_KEY = {"--source-table": {"required": True}, "--oid": {"required": True, "type": int}}
 PLUS_SIGNS = {"--keep-plus-signs": _flag("stage phones exactly as they are written")}
 EVERY = {"--every": {"help": "keep running, e.g. '3 minutes'; otherwise stop when caught up"}}
 FOLLOWER = {"--keep": {"required": True, "choices": commands.FOLLOWERS}, "--files-per-batch": {"type": int}}
@@ -56,10 +58,11 @@ QUERY_NAME = {"name": {"choices": QUERIES, "metavar": "NAME"}}
 
 COMMANDS = {
     commands.init: ATTACH,
-    commands.run: RUN | SAFEGUARDS | PARTIAL_RUN,
+    commands.run: RUN | SOURCES | SAFEGUARDS | PARTIAL_RUN,
     commands.backfill: SAFEGUARDS,
     commands.catch_up: RUN | SAFEGUARDS,
     commands.stream: FOLDER | SAFEGUARDS | EVERY,
+    commands.announce: FOLDER | TIME | {"--rows": {"required": True, "type": int}},
     commands.follow: FOLDER | FOLLOWER | EVERY,
     commands.ingest_csv: FOLDER | RUN | PLUS_SIGNS,
     commands.stream_csv: FOLDER | PLUS_SIGNS | EVERY,
@@ -74,6 +77,8 @@ COMMANDS = {
     commands.repair: RUN,
     commands.unlink: RUN | PLACEHOLDERS,
     commands.rollback: TIME,
+    commands.withdraw: {"--run-id": {"required": True}},
+    commands.rekey: NEW_KEY,
     commands.archive: TIME,
     commands.compact: {},
     commands.purge: TIME,

@@ -12,11 +12,12 @@ from vaultloom.model import LOAD_RUNS, SOURCE_TABLES, Run
 from vaultloom.plans import housekeeping, publishing, raw_vault_variants, repairs
 from vaultloom.plans.csv_run import CsvLoader, export_source, exported_csv
 from vaultloom.plans.journal import started_runs
+from vaultloom.plans.rekey import rekey_source, stranded_keys
 from vaultloom.plans.steps import rejected_rows
 from vaultloom.plans.vault_run import Safeguards, VaultLoader, journal_flow
 from vaultloom.quality.health import count_problems
 from vaultloom.quality.run_reports import last_changes
-from vaultloom.session import few_rows
+from vaultloom.session import few_rows, literal_table
 from vaultloom.sources.csv_files import read_numbered_lines, stream_lines
 from vaultloom.sources.warehouse import Warehouse
 from vaultloom.streaming import loads, metrics, records
@@ -63,7 +64,8 @@ def init(warehouse: Warehouse, args: Namespace) -> None:
 
 def run(warehouse: Warehouse, args: Namespace) -> None:
     """Load the source tables through every layer; submit again to resume a stopped run."""
-    _loader(warehouse, args).run(_run(args), landed=args.landed, stop_after=args.stop_after)
+    sources = {name: warehouse.spark.read.parquet(path) for name, path in args.source}
+    _loader(warehouse, args).run(_run(args), sources=sources, landed=args.landed, stop_after=args.stop_after)
 
 
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -79,8 +81,13 @@ def catch_up(warehouse: Warehouse, args: Namespace) -> None:
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
     """Load snapshots from a landing folder of Parquet files as they become complete."""
-    staged = stream_table(warehouse.spark, args.folder, args.entity.staging)
-    loads.vault_load(_loader(warehouse, args), staged).start(args.every).awaitTermination()
+    landed = stream_table(warehouse.spark, args.folder, loads.landing_table(args.entity))
+    loads.vault_load(_loader(warehouse, args), landed).start(args.every).awaitTermination()
+
+
+def announce(warehouse: Warehouse, args: Namespace) -> None:
+    """Tell the stream how many rows the snapshot of a time has, so that it loads once they have landed."""
+    loads.announce_snapshot(warehouse.spark, args.folder, args.time, args.rows)
 
 
 def follow(warehouse: Warehouse, args: Namespace) -> None:
@@ -160,13 +167,27 @@ def repair(warehouse: Warehouse, args: Namespace) -> None:
 
 def unlink(warehouse: Warehouse, args: Namespace) -> None:
     """Undo the links that placeholders have made; the next run gives the freed members their intervals."""
-    moved = repairs.split_placeholders(warehouse, _run(args), args.placeholder, args.entity)
+    schema = ", ".join(f"{name} string" for name in args.entity.satellite_identity)
+    placeholders = literal_table(warehouse.spark, args.placeholder, schema)
+    moved = repairs.split_placeholders(warehouse, _run(args), placeholders, args.entity)
     print(f"{moved.count():,} members have a new master.")
 
 
 def rollback(warehouse: Warehouse, args: Namespace) -> None:
-    """Undo all raw vault loads after a time."""
-    repairs.roll_back_raw_vault(warehouse, args.time, args.entity)
+    """Undo all loads after a time, so that their runs can be submitted again."""
+    if not repairs.roll_back(warehouse, args.time, args.entity):
+        print("Some runs could be undone in the raw vault only; repair rebuilds the intervals from it.")
+
+
+def withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Take the last run out of staging and every layer, so that it can run again on a corrected source."""
+    repairs.withdraw_run(warehouse, args.run_id, args.entity)
+
+
+def rekey(warehouse: Warehouse, args: Namespace) -> None:
+    """Move a recreated source table to its new source key in every layer."""
+    rekey_source(warehouse, args.source_table, args.oid, args.entity)
+    print(f"{warehouse.read(stranded_keys(args.entity)).count():,} keys have no known id and stay as they are.")
 
 
 def archive(warehouse: Warehouse, args: Namespace) -> None:

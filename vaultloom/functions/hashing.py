@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 SEPARATOR = "#"
 
 
-def hashed_text(*columns: str) -> Column:
-    """The columns' text joined by the separator; null if any column is null."""
-    return F.expr("concat({})".format(f", '{SEPARATOR}', ".join(f"string(`{column}`)" for column in columns)))
+def hashed_text(*columns: str, null_token: str | None = None) -> Column:
+    """The columns' text joined by the separator. A null makes it null, unless a ``null_token`` stands in."""
+    if null_token is None:
+        return F.expr("concat({})".format(f", '{SEPARATOR}', ".join(f"string(`{column}`)" for column in columns)))
+    return F.concat_ws(SEPARATOR, *[F.coalesce(F.col(column).cast("string"), F.lit(null_token)) for column in columns])
 
 
 def vault_hash(*columns: str, null_token: str | None = None) -> Column:
-    """Hex MD5 of the ``hashed_text``. A ``null_token``, if given, stands in for nulls."""
-    if null_token is None:
-        return F.md5(hashed_text(*columns))
-    texts = [F.coalesce(F.col(column).cast("string"), F.lit(null_token)) for column in columns]
-    return F.md5(F.concat_ws(SEPARATOR, *texts))
+    """Hex MD5 of the ``hashed_text``."""
+    return F.md5(hashed_text(*columns, null_token=null_token))
 
 
 def record_key() -> Column:

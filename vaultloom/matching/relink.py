@@ -1,16 +1,14 @@
 """Same-as links under other rules than the incremental load's."""
 
-from collections.abc import Collection, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.functions.rows import all_known, is_live
+from vaultloom.functions.rows import all_known, is_live, only_where
 from vaultloom.functions.text import composed, digits, single_spaced, unless_empty
 from vaultloom.model import CLIENT, VALID_FROM, Entity
 from vaultloom.operators.graph import follow_pointers
 from vaultloom.operators.relational import lookup
-from vaultloom.operators.same_as import earliest_match, is_placeholder, mask_placeholders
+from vaultloom.operators.same_as import earliest_match, master_moves
 from vaultloom.session import materialize
 
 
@@ -20,27 +18,34 @@ def rematch_current(satellite: DataFrame, link: DataFrame, entity: Entity = CLIE
     seniority = satellite.groupBy(key).agg(F.min(VALID_FROM).alias("since"))
     live = satellite.where(is_live() & all_known(identity)).select(key, *identity)
     holdings = materialize(lookup(live, seniority, [key], "inner"), "holdings")
-    return _moves(earliest_match(holdings, key, identity, "since"), link, entity)
+    return master_moves(earliest_match(holdings, key, identity, "since"), link, entity)
+
+
+def find_placeholders(satellite: DataFrame, trait: str, min_variants: int, entity: Entity = CLIENT) -> DataFrame:
+    """The identities whose holders have at least ``min_variants`` values of a lasting ``trait``, such as birthday.
+
+    One client has few values however many records it has; strangers under a placeholder have many. Each
+    holder counts with one value, so that a single much-edited record makes no placeholder.
+    """
+    identity = entity.satellite_identity
+    holders = satellite.where(all_known(identity)).groupBy(*identity, entity.key).agg(F.max(trait).alias(trait))
+    variants = holders.groupBy(*identity).agg(F.count_distinct(trait).alias("variants"))
+    return variants.where(F.col("variants") >= min_variants).select(*identity)
 
 
 def split_placeholders(
-    satellite: DataFrame, link: DataFrame, placeholders: Collection[Sequence[str]], entity: Entity = CLIENT
+    satellite: DataFrame, link: DataFrame, placeholders: DataFrame, entity: Entity = CLIENT
 ) -> DataFrame:
-    """The members that have held a placeholder and whose master changes when it links nobody."""
+    """The members that have held one of the identities and whose master changes when those link nobody."""
     key, identity = entity.key, entity.satellite_identity
-    masked = mask_placeholders(satellite, placeholders, entity).where(all_known(identity))
-    holders = satellite.where(is_placeholder(placeholders, entity)).select(key).distinct()
-    moves = _moves(earliest_match(masked, key, identity, VALID_FROM).join(holders, key), link, entity)
+    listed = materialize(placeholders.toDF(*identity).distinct().withColumn("listed", F.lit(True)), "placeholders")
+    versions = lookup(satellite.where(all_known(identity)), listed, identity)
+    masked = versions.withColumns(only_where(F.col("listed"), dict.fromkeys(identity, F.col(key))))
+    holders = versions.where("listed").select(key).distinct()
+    moves = master_moves(earliest_match(masked, key, identity, VALID_FROM).join(holders, key), link, entity)
     return moves.where("old_master_rk IS NOT NULL")
 
 
-def _moves(masters: DataFrame, link: DataFrame, entity: Entity) -> DataFrame:
-    """Those pairs of a member and its new master that the link lacks, with the master that it has."""
-    stored = link.select(entity.member, F.col(entity.key).alias("old_master_rk"))
-    compared = stored.join(masters.toDF(entity.member, "new_master_rk"), entity.member, "right")
-    return compared.where("NOT old_master_rk <=> new_master_rk")
-
-
 def normalized_links(satellite: DataFrame) -> DataFrame:
     """Each client's master when case, spacing, accent form and phone formatting don't count."""
     name, phone = CLIENT.satellite_identity

@@ -88,13 +88,15 @@ class Entity:
     """A business entity, from which the names and schemas of all its tables follow.
 
     ``attributes`` are hashed in the order given. Two records that agree on all attributes named
-    in ``identity`` are taken for the same real thing by the same-as link.
+    in ``identity`` are taken for the same real thing by the same-as link. A ``null_token`` is hashed in
+    place of a null attribute, which otherwise makes the whole hashdiff null.
     """
 
     name: str
     attributes: tuple[Attribute, ...]
     identity: tuple[str, ...]
     id_type: str = "bigint"
+    null_token: str | None = None
 
     @property
     def key(self) -> str:

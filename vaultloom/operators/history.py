@@ -113,7 +113,8 @@ def rebuild_satellite(staged: DataFrame, times: Sequence[datetime], run: Run, en
 
     def turning_points(rows: DataFrame, timeline: Timeline) -> DataFrame:
         # Equal hashdiffs mean equal texts, so only the rows that become versions need hashing.
-        sightings = one_row_per_record(rows, entity).withColumn("content", hashed_text(*attributes))
+        content = hashed_text(*attributes, null_token=entity.null_token)
+        sightings = one_row_per_record(rows, entity).withColumn("content", content)
         turns = _against_neighbours(sightings, timeline, times).where("leaves OR NOT unchanged")
         return timeline.read(turns, version=running_max(version), next_turn=following("execution_date"))
 

@@ -1,25 +1,50 @@
 """Fitting a snapshot that landed after newer runs into the satellite's past."""
 
-from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultloom.functions.instants import instant, literal
+from vaultloom.functions.instants import literal
 from vaultloom.functions.rows import is_actual, is_deletion, is_present, only_where, stamp
 from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import greatest_row, lookup, stack
 from vaultloom.operators.staging import identified, with_hashes
-from vaultloom.session import few_rows
+from vaultloom.operators.windows import Timeline, following, per_history
+
+
+def _array(times: Iterable[datetime]) -> str:
+    return f"cast(array({', '.join(map(literal, times))}) AS array<timestamp_ntz>)"
 
 
 def next_runs(satellite: DataFrame, times: Sequence[datetime]) -> dict[datetime, datetime]:
-    """For each of the snapshot times that the satellite has passed, its first instant after that."""
-    instants = satellite.select(VALID_FROM).where(F.col(VALID_FROM) > instant(min(times, default=datetime.max)))
-    run_times = sorted(time for (time,) in few_rows(instants.distinct(), "runs in the satellite"))
-    return {time: run_times[bisect_right(run_times, time)] for time in times if run_times and time < run_times[-1]}
+    """For each of the snapshot times that the satellite has passed, its first instant after that.
+
+    Spark finds the first instant between each two of the times, so at most one row per time is fetched.
+    """
+    times = sorted(times, reverse=True)
+    since = F.expr(f"array_max(filter({_array(times)}, time -> time < {VALID_FROM}))")
+    firsts = dict(satellite.select(VALID_FROM).distinct().groupBy(since).agg(F.min(VALID_FROM)).collect())
+    upcoming = accumulate((firsts.get(time) for time in times), lambda later, own: own or later)
+    return {time: first for time, first in zip(times, upcoming) if first}
+
+
+def _rows_that_matter(satellite: DataFrame, next_run_of: str, entity: Entity) -> DataFrame:
+    """Each stored row once for every snapshot that it precedes directly, or whose next run wrote it."""
+    key, times = entity.key, f"map_keys({next_run_of})"
+
+    def with_snapshots(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        instants = timeline.read(rows.distinct(), next_at=following(VALID_FROM))
+        matters = f"time >= {VALID_FROM} AND (time >= next_at) IS NOT TRUE OR {next_run_of}[time] = {VALID_FROM}"
+        return instants.selectExpr(key, VALID_FROM, f"filter({times}, time -> {matters}) AS snapshots")
+
+    rows = satellite.where(f"{VALID_FROM} <= array_max(map_values({next_run_of}))")
+    instants = per_history(rows.select(key, VALID_FROM), [key], VALID_FROM, with_snapshots)
+    return lookup(rows, instants.where("size(snapshots) > 0"), [key, VALID_FROM], "inner").selectExpr(
+        key, HASHDIFF, DELETED, f"{VALID_FROM} AS stored_at", "explode(snapshots) AS snapshot"
+    )
 
 
 def missing_versions(
@@ -34,18 +59,16 @@ def missing_versions(
     key, record = entity.key, [entity.key, VALID_FROM]
     pairs = ", ".join(literal(time) for pair in next_run.items() for time in pair)
     next_run_of = f"cast(map({pairs}) AS map<timestamp_ntz, timestamp_ntz>)"
-    stored = satellite.selectExpr(key, HASHDIFF, DELETED, f"{VALID_FROM} AS stored_at").selectExpr(
-        "*", f"explode({next_run_of}) AS ({VALID_FROM}, next_run_dttm)"
-    )
+    stored = _rows_that_matter(satellite, next_run_of, entity).withColumnRenamed("snapshot", VALID_FROM)
     delivered = _as_satellite_rows(late_rows, entity).selectExpr(*record, HASHDIFF, "true AS delivered")
     per_hashdiff = (
-        stack(stored.where("stored_at <= next_run_dttm"), delivered)
+        stack(stored, delivered)
         .groupBy(*record, HASHDIFF)
         .agg(
             F.expr("count(delivered) > 0 AS delivered"),
             F.expr(f"max(stored_at) FILTER (WHERE stored_at <= {VALID_FROM}) AS prior_at"),
             F.expr(f"max(stored_at) FILTER (WHERE stored_at <= {VALID_FROM} AND {DELETED} = 0) AS present_at"),
-            F.expr("count_if(stored_at = next_run_dttm) AS rows_at_next_run"),
+            F.expr(f"count_if(stored_at > {VALID_FROM}) AS rows_at_next_run"),
         )
     )
     states = per_hashdiff.groupBy(*record).agg(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import GRAIN, instant, literal
 from vaultloom.functions.rows import is_actual, is_deletion, is_live, stamp
 from vaultloom.model import CHANGE, CLIENT, GHOST_START, IS_OPEN, OPEN_END, VALID_FROM, VALID_TO, Entity, Run
-from vaultloom.operators.intervals import is_open
-from vaultloom.operators.relational import lookup, stack
+from vaultloom.operators.intervals import is_open, move_ends
+from vaultloom.operators.relational import among, lookup, stack
 from vaultloom.operators.windows import Timeline, following, per_history
+from vaultloom.session import materialize
 
 
 def master_activity(link: DataFrame, satellite: DataFrame, pit: DataFrame, entity: Entity = CLIENT) -> DataFrame:
@@ -51,7 +52,10 @@ def pit_changes(pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run,
         return timeline.read(rows, next=following(F.struct(VALID_FROM, "event", "newest")))
 
     return per_history(rows, [entity.key, VALID_TO], VALID_FROM, followed, bulk=stored).selectExpr(
-        entity.key, f"inline({_fates(run)})", f"if(event IS NULL, NOT {IS_OPEN}, NULL) AS was_closed"
+        entity.key,
+        f"inline({_fates(run)})",
+        f"if(event IS NULL, NOT {IS_OPEN}, NULL) AS was_closed",
+        "event = 'new' AND only_deletions AS seeded_deleted",
     )
 
 
@@ -61,7 +65,8 @@ def _master_events(activity: DataFrame, entity: Entity) -> DataFrame:
                     WHEN NOT is_master THEN 'unlinked' WHEN only_deletions THEN 'deleted' END"""
     start = f"if(event = 'newer', newest_live, {literal(datetime.max)}) AS {VALID_FROM}"
     events = activity.withColumn("event", F.expr(event)).where("event IS NOT NULL")
-    return events.selectExpr(entity.key, start, f"{literal(OPEN_END)} AS {VALID_TO}", "event", "newest")
+    end = f"{literal(OPEN_END)} AS {VALID_TO}"
+    return events.selectExpr(entity.key, start, end, "event", "newest", "only_deletions")
 
 
 def _fates(run: Run) -> str:
@@ -92,6 +97,29 @@ def new_rows(changes: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame
     return changes.where("was_closed IS NULL").withColumns({**stamp(run), entity.pointer: F.col(VALID_FROM)})
 
 
+def _afterwards(changes: DataFrame, pit: DataFrame, run: Run, entity: Entity) -> DataFrame:
+    return stack(move_ends(pit, moves(changes), run, entity), new_rows(changes, run, entity))
+
+
+def masters_to_revisit(changes: DataFrame, pit: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """The masters that ``changes`` leave with work for the next run: two rows with one end, or a deleted seed."""
+    rows = _afterwards(changes, among(pit, changes, [entity.key]), run, entity)
+    ends = rows.groupBy(entity.key, VALID_TO).agg(F.expr("count(*) > 1 OR bool_or(seeded_deleted) AS revisit"))
+    return ends.where("revisit").select(entity.key)
+
+
+def with_deleted_ended(
+    changes: DataFrame, pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
+) -> DataFrame:
+    """``changes`` and then ``deleted_master_moves``, as one set of changes."""
+    interval = [entity.key, VALID_FROM]
+    endings = deleted_master_moves(_afterwards(changes, pit, run, entity), link, satellite, run, entity)
+    endings = materialize(endings.select(*interval, VALID_TO, CHANGE, "was_closed"), "endings")
+    ended = lookup(changes, endings.selectExpr(*interval, f"{VALID_TO} AS ending"), interval)
+    ended = ended.withColumn(VALID_TO, F.coalesce("ending", VALID_TO)).drop("ending")
+    return stack(ended, endings.join(changes, interval, "left_anti"))
+
+
 def deleted_master_moves(
     pit: DataFrame, link: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
 ) -> DataFrame:

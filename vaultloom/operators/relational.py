@@ -18,6 +18,14 @@ def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(index.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows that agree with some row of ``keys``; nulls agree with nothing.
+
+    If ``keys`` is a small written table, Spark filters the rows as it reads them and shuffles none.
+    """
+    return rows.join(keys.select(*on), list(on), "left_semi").select(*rows.columns)
+
+
 def greatest_row(
     rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], *aggregates: Column
 ) -> DataFrame:

@@ -40,7 +40,8 @@ def repair_satellite(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame
         instants = timeline.read(greatest_row(rows, [entity.key, VALID_FROM], order), before=previous(state))
         return timeline.read(instants.where(~state.eqNullSafe(F.col("before"))), next_start=following(VALID_FROM))
 
-    mended = {ACTUAL: F.expr("int(next_start IS NULL)"), HASHDIFF: vault_hash(*attributes)}
+    hashdiff = vault_hash(*attributes, null_token=entity.null_token)
+    mended = {ACTUAL: F.expr("int(next_start IS NULL)"), HASHDIFF: hashdiff}
     return per_history(satellite, [entity.key], VALID_FROM, versions).withColumns(mended).select(*satellite.columns)
 
 

@@ -14,7 +14,6 @@ from vaultloom.functions.rows import all_known, is_actual, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, HUB_KEY, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.windows import Timeline, per_history, previous
-from vaultloom.session import materialize
 
 
 def with_master(rows: DataFrame, link: DataFrame, entity: Entity = CLIENT, how: str = "inner") -> DataFrame:
@@ -72,6 +71,12 @@ def two_earliest_holders(satellite: DataFrame, entity: Entity = CLIENT) -> DataF
     return holders.withColumn("place", place).where("place <= 2").drop("place")
 
 
+def new_early_holders(holders: DataFrame, versions: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Those whom further ``versions`` put among the two earliest ``holders`` of an identity."""
+    known = holders.withColumnsRenamed({"holder": entity.key, "since": VALID_FROM})
+    return two_earliest_holders(stack(known, versions), entity).join(holders, holders.columns, "left_anti")
+
+
 def members_to_link(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """The hub keys that are not ``linked`` yet, and the members whose identity has ``changed``."""
     key = entity.key
@@ -84,18 +89,25 @@ def members_to_link(hub: DataFrame, satellite: DataFrame, link: DataFrame, entit
     return keys.where("if(linked, changed, in_hub)").drop("in_hub")
 
 
-def choose_masters(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
-    """The master of every member that is to be linked or relinked.
+def versions_of(members: DataFrame, satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Each of ``members_to_link`` once per satellite row, with that row's identity and whether it is ``actual``."""
+    versions = satellite.select(entity.key, *entity.satellite_identity, is_actual().alias("actual"))
+    return lookup(versions, members, [entity.key], "inner")
+
+
+def choose_masters(versions: DataFrame, holders: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Pairs of a member and its master, from ``versions_of`` and their identities' earliest holders.
+
+    1. A hub key without a link gets the key of the earliest row that matches any of its rows, its own
+       included. With no matchable row it stays unlinked.
+    2. A member whose identity changed gets the earliest *other* key that matches one of its actual
+       rows, or else itself.
 
-    Holders are ranked only for the identities that those members have had.
+    All versions count, whatever their flags. Links are one hop: a master is not followed to its own
+    master, and cycles stay.
     """
-    key, identity = entity.key, entity.satellite_identity
-    wanted = materialize(members_to_link(hub, satellite, link, entity), "members")
-    versions = lookup(satellite.select(key, *identity, is_actual().alias("actual")), wanted, [key], "inner")
-    versions = materialize(versions, "versions")
-    sought = lookup(satellite, versions.select(*identity).distinct(), identity, "left_semi")
-    matches = lookup(versions, two_earliest_holders(sought, entity), identity)
-    earliest = "min(struct(since, holder)) FILTER (WHERE {})"
+    key, earliest = entity.key, "min(struct(since, holder)) FILTER (WHERE {})"
+    matches = lookup(versions, holders, entity.satellite_identity)
     choices = matches.groupBy(key, "linked", "changed").agg(
         F.expr(earliest.format("holder IS NOT NULL")).alias("anyone"),
         F.expr(earliest.format(f"actual AND holder != {key}")).alias("other"),
@@ -105,28 +117,24 @@ def choose_masters(hub: DataFrame, satellite: DataFrame, link: DataFrame, entity
     )
 
 
-def assign_masters(link: DataFrame, masters: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """Merge new masters into the link. New members are stamped; relinked ones keep their stamp."""
-    key = entity.key
-    joined = link.join(masters.select(entity.member, F.col(key).alias("master")), entity.member, "full")
-    change = F.expr(f"CASE WHEN {key} IS NULL THEN 'insert' WHEN master != {key} THEN 'relink' END")
-    values = {**only_where(F.col(key).isNull(), stamp(run)), key: F.coalesce("master", key), CHANGE: change}
-    return joined.withColumns(values).select(*link.columns, CHANGE)
+def master_moves(masters: DataFrame, link: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Those pairs of a member and its ``new_master_rk`` that the link lacks, with the ``old_master_rk`` if any."""
+    stored = link.select(entity.member, F.col(entity.key).alias("old_master_rk"))
+    compared = stored.join(masters.toDF(entity.member, "new_master_rk"), entity.member, "right")
+    return compared.where("NOT old_master_rk <=> new_master_rk")
 
 
-def load_same_as(
-    link: DataFrame, hub: DataFrame, satellite: DataFrame, run: Run, entity: Entity = CLIENT
-) -> DataFrame:
-    """The link after a run. All satellite versions count, whatever their flags.
+def new_links(moves: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
+    """The rows that ``master_moves`` add to the link."""
+    values = {**stamp(run), entity.key: F.col("new_master_rk"), CHANGE: F.lit("insert")}
+    return moves.where("old_master_rk IS NULL").withColumns(values).select(*entity.same_as.columns, CHANGE)
 
-    1. ``insert``: a hub key without a link gets the key of the earliest row that matches any of its
-       rows, its own included. With no matchable row it stays unlinked.
-    2. ``relink``: a member whose identity changed gets the earliest *other* key that matches one of
-       its actual rows, or else itself.
 
-    Links are one hop: a master is not followed to its own master, and cycles stay.
-    """
-    return assign_masters(link, choose_masters(hub, satellite, link, entity), run, entity)
+def relink(link: DataFrame, moves: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """The stored links after ``master_moves``. They keep their stamps."""
+    moved = F.col("new_master_rk").isNotNull()
+    values = {entity.key: F.coalesce("new_master_rk", entity.key), CHANGE: F.when(moved, "relink")}
+    return link.join(moves, entity.member, "left").withColumns(values).select(*link.columns, CHANGE)
 
 
 def earliest_match(rows: DataFrame, key: str, identity: Sequence[str], since: str) -> DataFrame:

@@ -35,9 +35,9 @@ def stamp_rows(rows: DataFrame, at: datetime, column: str = "execution_date") ->
     return rows.select(instant(at).alias(column), "*")
 
 
-def with_hashes(staged: DataFrame, entity: Entity = CLIENT, null_token: str | None = None) -> DataFrame:
+def with_hashes(staged: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Add the hash key, null without an id, and the hashdiff of the attributes."""
-    hashdiff = vault_hash(*entity.source_attributes, null_token=null_token)
+    hashdiff = vault_hash(*entity.source_attributes, null_token=entity.null_token)
     return staged.withColumns({entity.key: record_key(), HASHDIFF: hashdiff})
 
 

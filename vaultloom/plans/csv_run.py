@@ -7,16 +7,15 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, CSV_FLOW, FLOW_RUNS, LOAD_RUNS, SOURCE_TABLES, Entity, Run, Table
 from vaultloom.operators.csv_records import bad_lines, good_records, without_plus_signs
 from vaultloom.operators.run_log import runs_at
 from vaultloom.operators.staging import registered_rows, stamp_rows
-from vaultloom.plans.journal import Journal, started_runs
+from vaultloom.plans.journal import Journal, finished_among
 from vaultloom.plans.steps import record_flow_runs
 from vaultloom.session import in_parallel, literal_table
-from vaultloom.sources.csv_files import read_lines, run_folders
+from vaultloom.sources.csv_files import read_lines, read_numbered_lines, run_folders
 from vaultloom.sources.warehouse import Transaction, Warehouse
 
 STEPS = ("record", "stage", "finish")
@@ -36,14 +35,13 @@ def exported_csv(entity: Entity = CLIENT) -> Table:
 
 
 def quarantine_table(entity: Entity = CLIENT) -> Table:
-    """Bad lines. Jobs that read files in a single pass leave ``line_no`` null."""
+    """Bad lines, each with its place and the reason."""
     schema = "execution_date timestamp_ntz, file_name string, line_no bigint, reason string, line_text string"
     return entity.table("csv_quarantine", schema, partition_by="execution_date")
 
 
 def quarantine_bad_lines(tx: Transaction, lines: DataFrame, entity: Entity = CLIENT) -> None:
-    numbered = lines if "line_no" in lines.columns else lines.withColumn("line_no", F.lit(None))
-    tx.append(quarantine_table(entity), bad_lines(numbered, entity))
+    tx.append(quarantine_table(entity), bad_lines(lines, entity))
 
 
 def stamped_records(lines: DataFrame, entity: Entity = CLIENT, keep_plus_signs: bool = False) -> DataFrame:
@@ -77,22 +75,16 @@ class CsvLoader:
 
     def run(self, folder: str, run: Run, *, stop_after: str = STEPS[-1]) -> None:
         """Stage the files in ``folder`` under the run's time, carrying out the steps up to ``stop_after``."""
-        if run.execution_date in self.finished_runs():
+        if finished_among(self.warehouse.view(), self.flow, [run.execution_date]):
             return
         journal = Journal(self.warehouse, self.flow, run)
         actions = {"record": partial(self._record, run=run), "stage": partial(self._stage, folder=folder, run=run)}
-        wanted = [step for step in STEPS[: STEPS.index(stop_after) + 1] if step in actions]
-        in_parallel(self.warehouse.spark, *[partial(journal.perform, step, actions[step]) for step in wanted])
+        for step in STEPS[: STEPS.index(stop_after) + 1]:
+            if step in actions:
+                journal.perform(step, actions[step])
         if stop_after == STEPS[-1]:
             journal.finish()
 
-    def finished_runs(self) -> set[datetime]:
-        """The times of the finished runs. Those that the journal has forgotten are known by their rows."""
-        view = self.warehouse.view()
-        tables = filter(view.has, (csv_staging(self.entity), quarantine_table(self.entity)))
-        with_rows = {time: True for table in tables for time in view.partitions(table)}
-        return {time for time, finished in (with_rows | started_runs(view, self.flow)).items() if finished}
-
     def deliveries(self, landing: str) -> list[tuple[str, Run]]:
         """The run folders of a landing folder with their runs, oldest first.
 
@@ -106,8 +98,9 @@ class CsvLoader:
         """Stage every delivery in the landing folder that isn't staged yet."""
         with self.warehouse.transaction() as tx:
             tx.create(csv_staging(self.entity))
-        finished = self.finished_runs()
-        for folder, run in self.deliveries(landing):
+        deliveries = self.deliveries(landing)
+        finished = finished_among(self.warehouse.view(), self.flow, [run.execution_date for _, run in deliveries])
+        for folder, run in deliveries:
             if run.execution_date not in finished:
                 self.run(folder, run)
 
@@ -122,4 +115,8 @@ class CsvLoader:
             tx.replace(stamped, stamped_records(lines, self.entity, self.keep_plus_signs))
             tx.append(csv_staging(self.entity), tx.read(stamped))
 
-        in_parallel(tx.spark, stamp_and_append, partial(quarantine_bad_lines, tx, lines, self.entity))
+        def quarantine() -> None:
+            numbered = read_numbered_lines(tx.spark, folder, run.execution_date, self.line_end)
+            quarantine_bad_lines(tx, numbered, self.entity)
+
+        in_parallel(tx.spark, stamp_and_append, quarantine)

@@ -3,20 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from datetime import datetime
 
-from vaultloom.model import Run
-from vaultloom.session import temporary_scratch
+from pyspark.sql import functions as F
+
+from vaultloom.functions.instants import instant
+from vaultloom.model import CURRENT_RUN, Run, Table
+from vaultloom.operators.relational import among
+from vaultloom.session import literal_table, temporary_scratch
 from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 log = logging.getLogger(__name__)
 
 Step = Callable[[Transaction], object]
 
-# The marks of a flow's older runs are dropped, so that the manifest does not grow with every run.
-REMEMBERED_RUNS = 1000
+# So many finished runs of a flow stay in the manifest. Older ones move to a table and are never forgotten.
+RECENT_RUNS = 100
+
+
+def finished_runs(flow: str) -> Table:
+    return Table(f"{flow}_finished_runs", CURRENT_RUN.schema)
 
 
 class Journal:
@@ -26,7 +34,7 @@ class Journal:
         self._warehouse = warehouse
         self._flow = flow
         self._run = run
-        self._mark = f"{flow}/{run.execution_date.isoformat()}"
+        self._mark = _mark(flow, run.execution_date)
 
     def perform(self, step: str, action: Step, within: Transaction | None = None) -> None:
         """Carry out a step, by default in a transaction of its own, unless an earlier attempt got through."""
@@ -42,23 +50,47 @@ class Journal:
         """Swap the marks of the steps for one that covers the whole run."""
         with self._warehouse.transaction() as tx:
             tx.marks[self._mark] = self._run.run_id
-            marks = _run_marks(tx, self._flow)
-            oldest = sorted(set(marks.values()))[-REMEMBERED_RUNS:][0]
-            for mark, time in marks.items():
-                if time < oldest or mark.startswith(f"{self._mark}/"):
-                    del tx.marks[mark]
+            for mark in [mark for mark in tx.marks if mark.startswith(f"{self._mark}/")]:
+                del tx.marks[mark]
+            finished = sorted(time for time, done in started_runs(tx, self._flow).items() if done)
+            if len(finished) >= 2 * RECENT_RUNS:
+                older = [(tx.marks.pop(_mark(self._flow, time)), time) for time in finished[:-RECENT_RUNS]]
+                tx.append(finished_runs(self._flow), literal_table(tx.spark, older, CURRENT_RUN.schema))
         log.info("%s finished", self._mark)
 
 
+def _mark(flow: str, time: datetime) -> str:
+    return f"{flow}/{time.isoformat()}"
+
+
 def _run_marks(view: View, flow: str) -> dict[str, datetime]:
-    marks = [mark for mark in view.marks if mark.startswith(f"{flow}/")]
+    marks = [mark for mark in list(view.marks) if mark.startswith(f"{flow}/")]
     return {mark: datetime.fromisoformat(mark.split("/")[1]) for mark in marks}
 
 
 def started_runs(view: View, flow: str) -> dict[datetime, bool]:
     """The logical times of the flow's recent runs that have done anything, and whether each has finished."""
     times = set(_run_marks(view, flow).values())
-    return {time: f"{flow}/{time.isoformat()}" in view.marks for time in times}
+    return {time: _mark(flow, time) in view.marks for time in times}
+
+
+def last_finished_run(view: View, flow: str) -> Run | None:
+    """The flow's newest run, if it has finished."""
+    newest = max(started_runs(view, flow), default=datetime.min)
+    return Run(view.marks[mark], newest) if (mark := _mark(flow, newest)) in view.marks else None
+
+
+def finished_among(view: View, flow: str, times: Collection[datetime]) -> set[datetime]:
+    """Those of the logical times at which a run of the flow has finished, however long ago."""
+    started = started_runs(view, flow)
+    finished = {time for time in times if started.get(time)}
+    newest = max(started, default=datetime.min)
+    older = {time for time in times if time < newest and time not in started}
+    if older and view.has(finished_runs(flow)):
+        asked = literal_table(view.spark, zip(older), "execution_date timestamp_ntz")
+        found = among(view.read(finished_runs(flow)), asked, asked.columns)
+        finished |= {row.execution_date for row in found.collect()}
+    return finished
 
 
 def forget_runs(tx: Transaction, flow: str, after: datetime) -> None:
@@ -66,3 +98,8 @@ def forget_runs(tx: Transaction, flow: str, after: datetime) -> None:
     for mark, time in _run_marks(tx, flow).items():
         if time > after:
             del tx.marks[mark]
+    if tx.has(table := finished_runs(flow)):
+        tx.replace(table, tx.read(table).where(F.col("execution_date") <= instant(after)))
+        # The newest run is always in the manifest, where it tells older ones that they are stale.
+        if newest := tx.read(table).orderBy(F.desc("execution_date")).first():
+            tx.marks[_mark(flow, newest.execution_date)] = newest.run_id

@@ -11,7 +11,10 @@ from vaultloom.operators import hub, late_snapshot, upserts
 from vaultloom.operators.csv_records import good_records
 from vaultloom.operators.satellite import as_versions, supersede
 from vaultloom.plans.csv_run import quarantine_bad_lines
+from vaultloom.plans.journal import finished_among
+from vaultloom.plans.ledger import keep_token
 from vaultloom.plans.steps import ACTUAL_ROWS
+from vaultloom.plans.vault_run import journal_flow
 from vaultloom.session import in_parallel, materialize
 from vaultloom.sources.warehouse import Warehouse
 
@@ -19,6 +22,7 @@ from vaultloom.sources.warehouse import Warehouse
 def load_exact_changes(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> DataFrame:
     """Load the run's snapshot by comparing attributes instead of hashdiffs; return the changes."""
     with warehouse.transaction() as tx:
+        entity = keep_token(tx, entity)
         snapshot = tx.read(entity.staging, [run.execution_date])
         changes = materialize(upserts.exact_changes(tx.read(entity.satellite), snapshot, entity), "changes")
         versions = upserts.versions_for(changes, run, entity)
@@ -32,6 +36,7 @@ def load_csv_delta(warehouse: Warehouse, lines: DataFrame, run: Run, entity: Ent
     Values stay as they are written, so a record hashes and matches as it would from a table.
     """
     with warehouse.transaction() as tx:
+        entity = keep_token(tx, entity)
         stored_hub, actual = tx.read(entity.hub), tx.read(entity.satellite, ACTUAL_ROWS)
         changes = upserts.delta_changes(good_records(lines, entity), stored_hub, actual, entity)
         changes = materialize(changes, "changes")
@@ -50,14 +55,17 @@ def load_late_snapshots(
 ) -> DataFrame:
     """Fit staged snapshots that are older than the satellite's newest version into its past.
 
-    Returns the versions that were missing. Without ``times`` every staged snapshot is examined, at
-    the cost of a load each; those that were loaded in time lack nothing.
+    Returns the versions that were missing. Without ``times``, every staged snapshot is examined
+    that no run of this warehouse has loaded.
     """
     with warehouse.transaction() as tx:
+        entity = keep_token(tx, entity)
         satellite, staged = tx.read(entity.satellite), tx.partitions(entity.staging)
         if unknown := set(times or ()).difference(staged):
             raise LookupError(f"No snapshot is staged for {min(unknown)}.")
-        next_run = late_snapshot.next_runs(satellite, staged if times is None else times)
+        if times is None:
+            times = sorted(set(staged) - finished_among(tx, journal_flow(entity), staged))
+        next_run = late_snapshot.next_runs(satellite, times)
         late_rows = tx.read(entity.staging, next_run)
         missing = materialize(late_snapshot.missing_versions(satellite, late_rows, next_run, entity), "changes")
         versions = materialize(late_snapshot.with_values(missing, satellite, late_rows, entity), "changes")

@@ -1,19 +1,18 @@
 """Jobs that mend, rebuild or roll back vault tables. Each publishes all its tables at once."""
 
-from collections.abc import Collection, Sequence
-from datetime import datetime
+from contextlib import suppress
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from vaultloom.matching import relink
 from vaultloom.model import CLIENT, Entity, Run
-from vaultloom.operators import history, repair
-from vaultloom.operators.intervals import move_ends
-from vaultloom.operators.same_as import assign_masters
-from vaultloom.plans import steps
+from vaultloom.operators import history, pit, repair
+from vaultloom.plans import ledger, steps
+from vaultloom.plans.business_vault import change_intervals, move_members
 from vaultloom.plans.housekeeping import whole_history
-from vaultloom.plans.journal import forget_runs
-from vaultloom.plans.vault_run import journal_flow
+from vaultloom.plans.journal import forget_runs, last_finished_run
+from vaultloom.plans.vault_run import VaultLoader, journal_flow
 from vaultloom.session import materialize
 from vaultloom.sources.warehouse import Transaction, Warehouse
 
@@ -21,12 +20,14 @@ from vaultloom.sources.warehouse import Transaction, Warehouse
 def rebuild_satellite(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> None:
     """Replace the satellite by one derived from the staged and archived snapshots alone."""
     with warehouse.transaction() as tx:
+        entity = ledger.keep_token(tx, entity)
         tx.replace(entity.satellite, history.rebuild_satellite(*whole_history(tx, entity), run, entity))
 
 
 def repair_satellite(warehouse: Warehouse, entity: Entity = CLIENT) -> None:
     """Leave the satellite with one row per instant, true hashdiffs and one actual row per key."""
     with warehouse.transaction() as tx:
+        entity = ledger.keep_token(tx, entity)
         tx.replace(entity.satellite, repair.repair_satellite(tx.read(entity.satellite), entity))
 
 
@@ -49,8 +50,11 @@ def end_deleted_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIENT)
     Returns the ended point-in-time rows with the time of each master's last deletion.
     """
     with warehouse.transaction() as tx:
-        moves = steps.end_deleted_masters(tx, run, entity)
-        tx.replace(entity.dimension, move_ends(tx.read(entity.dimension), moves, run, entity))
+        open_rows, actual = tx.read(entity.pit, steps.OPEN_ROWS), tx.read(entity.satellite, steps.ACTUAL_ROWS)
+        moves = pit.deleted_master_moves(open_rows, tx.read(entity.same_as), actual, run, entity)
+        moves = materialize(moves, "changes")
+        change_intervals(tx, entity.pit, moves, run, entity, closed_too=False)
+        change_intervals(tx, entity.dimension, moves, run, entity, closed_too=True)
     return moves.select(*entity.pit.columns, "deleted_at")
 
 
@@ -61,10 +65,8 @@ def merge_current_masters(warehouse: Warehouse, run: Run, entity: Entity = CLIEN
         return _move_members(tx, moves, run, entity)
 
 
-def split_placeholders(
-    warehouse: Warehouse, run: Run, placeholders: Collection[Sequence[str]], entity: Entity = CLIENT
-) -> DataFrame:
-    """Undo the links that placeholders have made, and return the members whose master changed."""
+def split_placeholders(warehouse: Warehouse, run: Run, placeholders: DataFrame, entity: Entity = CLIENT) -> DataFrame:
+    """Undo the links that a table of placeholder identities has made; return the members that moved."""
     with warehouse.transaction() as tx:
         moves = relink.split_placeholders(tx.read(entity.satellite), tx.read(entity.same_as), placeholders, entity)
         return _move_members(tx, moves, run, entity)
@@ -72,15 +74,15 @@ def split_placeholders(
 
 def _move_members(tx: Transaction, moves: DataFrame, run: Run, entity: Entity) -> DataFrame:
     moves = materialize(moves, "new-masters")
-    masters = moves.withColumnRenamed("new_master_rk", entity.key)
-    tx.replace(entity.same_as, assign_masters(tx.read(entity.same_as), masters, run, entity))
+    move_members(tx, moves, run, entity)
     return moves
 
 
 def roll_back_raw_vault(warehouse: Warehouse, cut: datetime, entity: Entity = CLIENT) -> None:
     """Undo all raw vault loads after ``cut``, so that their runs can be submitted again.
 
-    The later layers are left as they are; ``rebuild_dimension`` brings them in line.
+    Their snapshots stay staged for a backfill. A run that lands again replaces its snapshot, and the
+    old one is kept aside. The later layers are left as they are; ``rebuild_dimension`` brings them in line.
     """
     with warehouse.transaction() as tx:
         tables = {
@@ -89,3 +91,42 @@ def roll_back_raw_vault(warehouse: Warehouse, cut: datetime, entity: Entity = CL
         }
         tx.replace_all({**tables, entity.hub: repair.roll_back_hub(tx.read(entity.hub), cut)})
         forget_runs(tx, journal_flow(entity), after=cut)
+        steps.allow_landing_again(tx, entity)
+
+
+def withdraw_run(warehouse: Warehouse, run_id: str, entity: Entity = CLIENT) -> None:
+    """Take the last run out of staging and all six vault tables, as if it had never been submitted.
+
+    No vault row is read or written: the tables get their earlier folders back. Runs can be withdrawn
+    one after the other, newest first, as long as no other job has touched the tables since.
+    """
+    with warehouse.transaction() as tx:
+        run = last_finished_run(tx, journal_flow(entity))
+        if not run or run.run_id != run_id:
+            raise ledger.CannotUndoError(f"{run_id} is not the last run, or has not finished.")
+        _undo(warehouse, tx, run, entity)
+        steps.unland_snapshot(tx, run.execution_date, entity)
+
+
+def roll_back(warehouse: Warehouse, cut: datetime, entity: Entity = CLIENT) -> bool:
+    """Undo the runs after ``cut`` in every layer as far as that is possible, and the rest in the raw vault.
+
+    Tells whether every layer is as it was. Snapshots are treated as by ``roll_back_raw_vault``.
+    """
+    flow = journal_flow(entity)
+    with suppress(ledger.CannotUndoError):
+        while (run := last_finished_run(warehouse.view(), flow)) and run.execution_date > cut:
+            with warehouse.transaction() as tx:
+                _undo(warehouse, tx, run, entity)
+                steps.allow_landing_again(tx, entity)
+    if VaultLoader(warehouse, entity).loaded_until(warehouse.view()) <= cut:
+        return True
+    roll_back_raw_vault(warehouse, cut, entity)
+    return False
+
+
+def _undo(warehouse: Warehouse, tx: Transaction, run: Run, entity: Entity) -> None:
+    for table in entity.vault:
+        ledger.undo_load(warehouse, tx, table, run.execution_date)
+    steps.forget_cut(tx, entity)
+    forget_runs(tx, journal_flow(entity), after=run.execution_date - timedelta.resolution)

@@ -1,19 +1,22 @@
-"""The steps of a warehouse run. Each reads and writes within the transaction that it is given.
+"""The steps of a run up to the raw vault. Each reads and writes within the transaction that it is given.
 
 A load works out from keys, instants and hashes alone what is to change, and writes that down. Spark
 then knows the size of the change. While it is small, the rows that carry attributes are streamed past
 a broadcast of it and never shuffled; a large one is joined by shuffle, with hot keys split.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vaultloom.functions.instants import instant
 from vaultloom.model import CLIENT, CURRENT_RUN, FLOW_RUNS, SOURCE, SOURCE_TABLES, Entity, Run, Table
-from vaultloom.operators import dimension, guard, hub, intervals, pit, run_log, same_as, satellite, staging
+from vaultloom.operators import guard, hub, run_log, satellite, staging
 from vaultloom.operators.relational import stack
+from vaultloom.plans import ledger
 from vaultloom.session import few_rows, in_parallel, literal_table, materialize
 from vaultloom.sources.warehouse import Transaction, View
 
@@ -33,8 +36,15 @@ def incomplete_sources(satellite_table: Table) -> Table:
     return Table(f"{satellite_table.name}_incomplete_sources", schema, partition_by="execution_date")
 
 
-def record_current_run(tx: Transaction, run: Run) -> None:
-    tx.replace(CURRENT_RUN, literal_table(tx.spark, [(run.run_id, run.execution_date)], CURRENT_RUN.schema))
+def superseded_rows(entity: Entity = CLIENT) -> Table:
+    """Snapshots of rolled-back runs that were landed again."""
+    return entity.table("ods_superseded", entity.staging.schema, partition_by="execution_date")
+
+
+def record_current_run(tx: Transaction, run: Run | None) -> None:
+    """Overwrite the one row that names the current run; with None, the row says that there is none yet."""
+    row = (run.run_id, run.execution_date) if run else (None, None)
+    tx.replace(CURRENT_RUN, literal_table(tx.spark, [row], CURRENT_RUN.schema))
 
 
 def record_flow_runs(tx: Transaction, runs: DataFrame) -> None:
@@ -43,9 +53,33 @@ def record_flow_runs(tx: Transaction, runs: DataFrame) -> None:
     tx.replace(FLOW_RUNS, run_log.merge_flow_runs(tx.read(FLOW_RUNS), runs))
 
 
-def land_snapshot(tx: Transaction, at: datetime, entity: Entity = CLIENT) -> None:
-    """Append the source tables to the staging history as one snapshot."""
-    source, catalog = tx.read(entity.source), tx.read(SOURCE_TABLES)
+def allow_landing_again(tx: Transaction, entity: Entity = CLIENT) -> None:
+    """Let a later landing take the place of any snapshot that is staged now, instead of adding to it."""
+    if tx.has(entity.staging) and (times := tx.partitions(entity.staging)):
+        tx.marks[f"land_again/{entity.name}"] = times[-1].isoformat()
+
+
+def unland_snapshot(tx: Transaction, at: datetime, entity: Entity = CLIENT) -> None:
+    """Take out what was landed or rejected at one instant."""
+    tx.drop(entity.staging, [at])
+    if tx.has(rejected := rejected_rows(entity)):
+        tx.replace(rejected, tx.read(rejected).where(F.col("execution_date") != instant(at)))
+
+
+def land_snapshot(
+    tx: Transaction, at: datetime, entity: Entity = CLIENT, sources: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Append the source tables to the staging history as one snapshot.
+
+    ``sources`` are plain tables of ids and attributes, by their names in the catalog. Without them the
+    entity's attached source table is read, whose rows name their source themselves.
+    """
+    if at.isoformat() <= tx.marks.get(f"land_again/{entity.name}", ""):
+        tx.append(superseded_rows(entity), tx.read(entity.staging, [at]))
+        unland_snapshot(tx, at, entity)
+    columns = ["id", *entity.source_attributes]
+    named = [rows.select(*columns, F.lit(name).alias("source_table")) for name, rows in (sources or {}).items()]
+    source, catalog = stack(*named) if named else tx.read(entity.source), tx.read(SOURCE_TABLES)
     landed = staging.stamp_rows(staging.registered_rows(source, catalog, entity), at)
     rejected = staging.stamp_rows(staging.unregistered_rows(source, catalog), at)
     in_parallel(
@@ -55,21 +89,35 @@ def land_snapshot(tx: Transaction, at: datetime, entity: Entity = CLIENT) -> Non
 
 def staged_snapshot(view: View, at: datetime, entity: Entity = CLIENT) -> DataFrame:
     """The staging history's rows of one instant, with their hashes."""
-    return staging.with_hashes(view.read(entity.staging, [at]), entity)
+    return staging.with_hashes(view.read(entity.staging, [at]), ledger.with_stored_token(view, entity))
 
 
-def cut_snapshot(
-    tx: Transaction, at: datetime, entity: Entity = CLIENT, dedupe: bool = False, null_token: str | None = None
-) -> None:
+def cut_snapshot(tx: Transaction, at: datetime, entity: Entity = CLIENT, dedupe: bool = False) -> None:
     """Make the staging history's rows of one instant the snapshot table, hashing them on the way."""
-    rows = tx.read(entity.staging, [at])
-    if dedupe:
-        rows = staging.one_row_per_record(rows, entity)
-    tx.replace(entity.snapshot, staging.with_hashes(rows, entity, null_token))
+    tx.replace(entity.snapshot, _hashed_rows(tx, at, ledger.keep_token(tx, entity), dedupe))
+    tx.marks[f"cut/{entity.name}"] = at.isoformat()
+
+
+def forget_cut(tx: Transaction, entity: Entity = CLIENT) -> None:
+    tx.truncate(entity.snapshot)
+    tx.marks.pop(f"cut/{entity.name}", None)
+
+
+def snapshot_at(view: View, at: datetime, entity: Entity = CLIENT, dedupe: bool = False) -> DataFrame:
+    """The snapshot table if it was cut at that instant, and else the same rows straight from staging."""
+    if view.marks.get(f"cut/{entity.name}") == at.isoformat():
+        return view.read(entity.snapshot)
+    return _hashed_rows(view, at, ledger.with_stored_token(view, entity), dedupe)
+
+
+def _hashed_rows(view: View, at: datetime, entity: Entity, dedupe: bool) -> DataFrame:
+    rows = view.read(entity.staging, [at])
+    return staging.with_hashes(staging.one_row_per_record(rows, entity) if dedupe else rows, entity)
 
 
 def write_hub(tx: Transaction, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> None:
-    tx.append(entity.hub, hub.new_hub_rows(tx.read(entity.hub), snapshot, run.run_id, entity))
+    with ledger.loading(tx, entity.hub, run):
+        tx.append_any(entity.hub, hub.new_hub_rows(tx.read(entity.hub), snapshot, run.run_id, entity))
 
 
 def write_satellite(tx: Transaction, table: Table, snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> None:
@@ -99,43 +147,6 @@ def _merge_satellite(
     tx: Transaction, table: Table, snapshot: DataFrame, comparison: DataFrame, run: Run, entity: Entity
 ) -> None:
     touched = materialize(satellite.verdicts(comparison, run, entity), "changes")
-    tx.replace(table, satellite.merge(tx.read(table, ACTUAL_ROWS), snapshot, touched, run, entity), ACTUAL_ROWS)
-
-
-def write_same_as(
-    tx: Transaction, run: Run, entity: Entity = CLIENT, placeholders: Collection[Sequence[str]] = ()
-) -> None:
-    versions = same_as.mask_placeholders(tx.read(entity.satellite), placeholders, entity)
-    link = same_as.load_same_as(tx.read(entity.same_as), tx.read(entity.hub), versions, run, entity)
-    tx.replace(entity.same_as, link)
-
-
-def write_pit(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
-    inputs = map(tx.read, (entity.pit, entity.same_as, entity.satellite))
-    changes = materialize(pit.pit_changes(*inputs, run, entity), "changes")
-    _change_intervals(tx, entity.pit, pit.moves(changes), run, entity, pit.new_rows(changes, run, entity))
-
-
-def end_deleted_masters(tx: Transaction, run: Run, entity: Entity = CLIENT) -> DataFrame:
-    """End the open intervals of masters whose members are all deleted, and return those intervals."""
-    inputs = tx.read(entity.pit, OPEN_ROWS), tx.read(entity.same_as), tx.read(entity.satellite, ACTUAL_ROWS)
-    moves = materialize(pit.deleted_master_moves(*inputs, run, entity), "changes")
-    _change_intervals(tx, entity.pit, moves, run, entity)
-    return moves
-
-
-def write_dimension(tx: Transaction, run: Run, entity: Entity = CLIENT) -> None:
-    inputs = map(tx.read, (entity.dimension, entity.pit, entity.same_as))
-    actual = tx.read(entity.satellite, ACTUAL_ROWS)
-    mendable = dimension.differences(*inputs, actual, entity).where("problem IN ('end_differs', 'pending')")
-    found = materialize(mendable, "changes")
-    added = dimension.new_rows(found, actual, run, entity)
-    _change_intervals(tx, entity.dimension, dimension.moves(found), run, entity, added)
-
-
-def _change_intervals(
-    tx: Transaction, table: Table, moves: DataFrame, run: Run, entity: Entity, *added: DataFrame
-) -> None:
-    """Move ends and add rows. Closed rows are rewritten only on the rare run that moves one of them."""
-    partitions = OPEN_ROWS if moves.where("was_closed").isEmpty() else None
-    tx.replace(table, stack(intervals.move_ends(tx.read(table, partitions), moves, run, entity), *added), partitions)
+    with ledger.loading(tx, table, run):
+        if not touched.isEmpty():
+            tx.replace(table, satellite.merge(tx.read(table, ACTUAL_ROWS), snapshot, touched, run, entity), ACTUAL_ROWS)

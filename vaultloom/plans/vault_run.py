@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, LOAD_RUNS, VALID_FROM, VAULT_FLOW, Entity, Run, Table
 from vaultloom.operators.run_log import runs_at
-from vaultloom.plans import steps
-from vaultloom.plans.journal import Journal, Step, started_runs
+from vaultloom.plans import business_vault, steps
+from vaultloom.plans.journal import Journal, Step, finished_among, started_runs
 from vaultloom.session import in_parallel, temporary_scratch
 from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 # The steps of one stage run side by side. A stage starts when all before it have succeeded.
 STAGES = (
-    ("record", "land"),
+    ("record",),
+    ("land",),
     ("cut",),
     ("hub", "satellite", "effectivity"),
     ("raw_vault",),
@@ -45,6 +47,7 @@ class Safeguards:
         Load one row per record, so that a repeated key keeps a current version.
     null_token
         Hash this text in place of nulls, so that records with null attributes show their changes.
+        The warehouse remembers it, and all later loads, audits and repairs hash with it.
     guard_sources
         Withhold deletions in sources that lost most of their keys at once.
     end_deleted
@@ -81,17 +84,24 @@ class VaultLoader:
         with self.warehouse.transaction() as tx:
             tx.create(self.entity.staging, *self.entity.vault)
 
-    def run(self, run: Run, *, landed: bool = False, stop_after: str = STEPS[-1]) -> None:
-        """Carry out the run's steps up to ``stop_after``.
-
-        With ``landed``, the run's snapshot is in the staging history already and no source is read.
+    def run(
+        self,
+        run: Run,
+        *,
+        sources: Mapping[str, DataFrame] | None = None,
+        landed: bool = False,
+        stop_after: str = STEPS[-1],
+    ) -> None:
+        """Carry out the run's steps up to ``stop_after``. A run that a later one overtakes is refused.
+
+        ``sources`` are plain tables to land by name, instead of the attached source table. With
+        ``landed``, the run's snapshot is in the staging history already and no source is read.
         """
-        started = started_runs(self.warehouse.view(), self.flow)
-        if started.get(run.execution_date):
+        view = self.warehouse.view()
+        if finished_among(view, self.flow, [run.execution_date]):
             return
-        if started and run.execution_date < max(started):
-            raise StaleRunError(f"{run.run_id} is older than the run at {max(started)}.")
-        self._perform(run, landed, stop_after)
+        self._refuse_if_stale(view, run)
+        self._perform(run, landed, stop_after, sources=sources)
         if stop_after == STEPS[-1]:
             Journal(self.warehouse, self.flow, run).finish()
 
@@ -138,45 +148,67 @@ class VaultLoader:
         with temporary_scratch(self.warehouse.spark), self.warehouse.transaction() as tx:
             self._write_same_as(tx, run)
             self._write_pit(tx, run)
-            steps.write_dimension(tx, run, self.entity)
-
-    def _perform(self, run: Run, landed: bool, stop_after: str, within: Transaction | None = None) -> None:
-        journal, actions = Journal(self.warehouse, self.flow, run), self._actions(run)
+            business_vault.write_dimension(tx, run, self.entity)
+
+    def _refuse_if_stale(self, view: View, run: Run) -> None:
+        newest = max(started_runs(view, self.flow), default=datetime.min)
+        if run.execution_date < newest:
+            raise StaleRunError(f"{run.run_id} is older than the run at {newest}.")
+
+    def _perform(
+        self,
+        run: Run,
+        landed: bool,
+        stop_after: str,
+        within: Transaction | None = None,
+        sources: Mapping[str, DataFrame] | None = None,
+    ) -> None:
+        journal, actions = Journal(self.warehouse, self.flow, run), self._actions(run, sources)
         wanted = set(STEPS[: STEPS.index(stop_after) + 1]) - ({"land"} if landed else set())
+
+        def unless_stale(step: str, tx: Transaction) -> None:
+            self._refuse_if_stale(tx, run)
+            actions[step](tx)
+
+        def perform(step: str) -> None:
+            journal.perform(step, partial(unless_stale, step), within)
+
         for stage in STAGES:
-            due = [partial(journal.perform, step, actions[step], within) for step in stage if step in wanted]
-            in_parallel(self.warehouse.spark, *due)
+            in_parallel(self.warehouse.spark, *[partial(perform, step) for step in stage if step in wanted])
 
-    def _actions(self, run: Run) -> dict[str, Step]:
+    def _actions(self, run: Run, sources: Mapping[str, DataFrame] | None) -> dict[str, Step]:
         entity = self.entity
         return {
             "record": lambda tx: steps.record_current_run(tx, run),
-            "land": lambda tx: steps.land_snapshot(tx, run.execution_date, entity),
+            "land": lambda tx: steps.land_snapshot(tx, run.execution_date, entity, sources),
             "cut": lambda tx: self._cut(tx, run),
-            "hub": lambda tx: steps.write_hub(tx, tx.read(entity.snapshot), run, entity),
+            "hub": lambda tx: steps.write_hub(tx, self._snapshot(tx, run), run, entity),
             "satellite": lambda tx: self._write_satellite(tx, entity.satellite, run),
             "effectivity": lambda tx: self._write_satellite(tx, entity.effectivity, run),
             # Only its mark: it tells later layers that all three raw tables are written.
             "raw_vault": lambda tx: None,
             "same_as": lambda tx: self._write_same_as(tx, run),
             "pit": lambda tx: self._write_pit(tx, run),
-            "dimension": lambda tx: steps.write_dimension(tx, run, entity),
+            "dimension": lambda tx: business_vault.write_dimension(tx, run, entity),
         }
 
     def _cut(self, tx: Transaction, run: Run) -> None:
-        steps.cut_snapshot(tx, run.execution_date, self.entity, self.safeguards.dedupe, self.safeguards.null_token)
+        token = self.safeguards.null_token
+        entity = self.entity if token is None else replace(self.entity, null_token=token)
+        steps.cut_snapshot(tx, run.execution_date, entity, self.safeguards.dedupe)
+
+    def _snapshot(self, view: View, run: Run) -> DataFrame:
+        return steps.snapshot_at(view, run.execution_date, self.entity, self.safeguards.dedupe)
 
     def _write_satellite(self, tx: Transaction, table: Table, run: Run) -> None:
         write = steps.write_satellite_guarded if self.safeguards.guard_sources else steps.write_satellite
-        write(tx, table, tx.read(self.entity.snapshot), run, self.entity)
+        write(tx, table, self._snapshot(tx, run), run, self.entity)
 
     def _write_same_as(self, tx: Transaction, run: Run) -> None:
-        steps.write_same_as(tx, run, self.entity, self.safeguards.placeholders)
+        business_vault.write_same_as(tx, run, self.entity, self.safeguards.placeholders)
 
     def _write_pit(self, tx: Transaction, run: Run) -> None:
-        steps.write_pit(tx, run, self.entity)
-        if self.safeguards.end_deleted:
-            steps.end_deleted_masters(tx, run, self.entity)
+        business_vault.write_pit(tx, run, self.entity, self.safeguards.end_deleted)
 
 
 def journal_flow(entity: Entity) -> str:

@@ -67,7 +67,7 @@ def wrong_flags(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
 
 def wrong_hashdiffs(satellite: DataFrame, entity: Entity = CLIENT) -> DataFrame:
     """Rows whose attributes no longer hash to their stored hashdiff."""
-    expected = vault_hash(*entity.satellite_attributes).alias("expected_hashdiff")
+    expected = vault_hash(*entity.satellite_attributes, null_token=entity.null_token).alias("expected_hashdiff")
     return satellite.select(entity.key, VALID_FROM, HASHDIFF, expected).where(f"NOT {HASHDIFF} <=> expected_hashdiff")
 
 

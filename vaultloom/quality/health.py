@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, Entity
 from vaultloom.operators.relational import one_row_per_label, stack
+from vaultloom.plans.ledger import with_stored_token
 from vaultloom.quality import audits, reconcile
 from vaultloom.sources.warehouse import View
 
@@ -14,7 +15,8 @@ LINK_PROBLEMS = ("is_stale", "is_chained", "is_mutual", "master_deleted")
 
 
 def _hashdiffs(view: View, entity: Entity) -> DataFrame:
-    return audits.wrong_hashdiffs(view.read(entity.satellite), entity).selectExpr("'edited' AS problem")
+    wrong = audits.wrong_hashdiffs(view.read(entity.satellite), with_stored_token(view, entity))
+    return wrong.selectExpr("'edited' AS problem")
 
 
 def _satellites(view: View, entity: Entity) -> DataFrame:

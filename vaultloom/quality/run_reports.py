@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_actual, is_deletion
-from vaultloom.model import CHANGE, CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, VAULT_FLOW, Entity
+from vaultloom.model import CHANGE, CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, SOURCE, VAULT_FLOW, Entity
 from vaultloom.operators.intervals import is_open
 from vaultloom.operators.relational import stack
 from vaultloom.operators.run_log import runs_of
@@ -32,6 +32,21 @@ def table_census(view: View, run_id: str, entity: Entity = CLIENT) -> DataFrame:
     return stack(*counts)
 
 
+def rows_per_key(view: View, entity: Entity = CLIENT) -> DataFrame:
+    """Per vault table, hash key and source: the number of rows, and in the link the member's master."""
+    key_of, row_key = {entity.hub: HUB_KEY, entity.same_as: entity.member}, f"{entity.name}_key"
+    rows = [
+        view.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            f"{key_of.get(table, entity.key)} AS {row_key}",
+            SOURCE if SOURCE in table.columns else f"NULL AS {SOURCE}",
+            f"{entity.key if table == entity.same_as else 'NULL'} AS master_rk",
+        )
+        for table in entity.vault
+    ]
+    return stack(*rows).groupBy("table_name", row_key, SOURCE, "master_rk").agg(F.count("*").alias("row_count"))
+
+
 def last_changes(view: View, entity: Entity = CLIENT) -> DataFrame:
     """Per vault table and kind of change, the rows that the table's last load wrote."""
     changes = [view.changes(table).select(F.lit(table.name).alias("table_name"), CHANGE) for table in entity.vault]

@@ -7,15 +7,14 @@ from vaultloom.matching.near_names import names_on_phones, near_names
 from vaultloom.matching.similar import live_identities, similar_texts
 from vaultloom.model import CLIENT
 from vaultloom.plans import repairs
-from vaultloom.quality.sketches import frequent_values
 from vaultloom.queries.common import NEXT_RUN
-from vaultloom.session import few_rows
 from vaultloom.sources.table_folder import read_table, trial_warehouse, view_of
 
 MIN_SIMILARITY = 0.7
 
-# No real client is on this share of all versions.
-CERTAIN_PLACEHOLDER_SHARE = 0.05
+# Typing errors give one client two or three birthdays; this many under one name and phone mean strangers.
+BIRTHDAY = CLIENT.source_to_satellite["birthday"]
+PLACEHOLDER_BIRTHDAYS = 5
 
 
 def same_as_rematch_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,9 +25,8 @@ def same_as_rematch_current(spark: SparkSession, folder: str) -> DataFrame:
 def same_as_split_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     """The members that are relinked when placeholder names and phones no longer fuse strangers."""
     warehouse = trial_warehouse(spark, folder, CLIENT.satellite, CLIENT.same_as)
-    identity = CLIENT.satellite_identity
-    frequent = frequent_values(warehouse.read(CLIENT.satellite), identity, CERTAIN_PLACEHOLDER_SHARE)
-    return repairs.split_placeholders(warehouse, NEXT_RUN, few_rows(frequent.select(*identity), "placeholders"))
+    placeholders = relink.find_placeholders(warehouse.read(CLIENT.satellite), BIRTHDAY, PLACEHOLDER_BIRTHDAYS)
+    return repairs.split_placeholders(warehouse, NEXT_RUN, placeholders)
 
 
 def same_as_normalized(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,9 +13,12 @@ SELECT x_client_rk, client_rk AS old_master_rk, new_master_rk
 FROM masters LEFT JOIN client_same_as USING (x_client_rk) WHERE client_rk IS DISTINCT FROM new_master_rk"""
 
 SAME_AS_SPLIT_PLACEHOLDERS = """
-WITH versions AS (
-    SELECT *, count(*) OVER (PARTITION BY client_name_desc, client_phone_desc) >= 0.05 * count(*) OVER () AS placeholder
+WITH holders AS (
+    SELECT *, max(client_city_dt) OVER (PARTITION BY client_name_desc, client_phone_desc, client_rk) AS birthday
     FROM client_sat WHERE client_name_desc IS NOT NULL AND client_phone_desc IS NOT NULL),
+versions AS (
+    SELECT *, count(DISTINCT birthday) OVER (PARTITION BY client_name_desc, client_phone_desc) >= 5 AS placeholder
+    FROM holders),
 masters AS (
     SELECT mine.client_rk AS x_client_rk,
            arg_min(theirs.client_rk, (theirs.valid_from_dttm, theirs.client_rk)) AS new_master_rk

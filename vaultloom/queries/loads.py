@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vaultloom.model import CHANGE, CLIENT, Run, Table
 from vaultloom.operators.same_as import changed_identities
 from vaultloom.plans import steps
+from vaultloom.plans.business_vault import write_dimension, write_pit, write_same_as
 from vaultloom.queries.common import end_as_text, last_vault_run
 from vaultloom.sources.table_folder import read_table, trial_warehouse
 from vaultloom.sources.warehouse import Transaction, View
@@ -37,11 +38,11 @@ def _satellite_rule(spark: SparkSession, folder: str, table: Table, change: str)
 
 
 def _pit_rule(spark: SparkSession, folder: str, change: str) -> DataFrame:
-    return end_as_text(_rows_of_rule(_load_from_vault(spark, folder, steps.write_pit), CLIENT.pit, change))
+    return end_as_text(_rows_of_rule(_load_from_vault(spark, folder, write_pit), CLIENT.pit, change))
 
 
 def _dimension_rule(spark: SparkSession, folder: str, change: str) -> DataFrame:
-    loaded = _load_from_vault(spark, folder, steps.write_dimension)
+    loaded = _load_from_vault(spark, folder, write_dimension)
     return end_as_text(_rows_of_rule(loaded, CLIENT.dimension, change))
 
 
@@ -96,12 +97,12 @@ def eff_sat_close_superseded(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_as_load(spark: SparkSession, folder: str) -> DataFrame:
     """The same-as link after new clients are linked and those with a new name or phone relinked."""
-    return _load_from_vault(spark, folder, steps.write_same_as).read(CLIENT.same_as)
+    return _load_from_vault(spark, folder, write_same_as).read(CLIENT.same_as)
 
 
 def same_as_insert(spark: SparkSession, folder: str) -> DataFrame:
     """The links that the same-as load adds for hub keys that had none."""
-    return _rows_of_rule(_load_from_vault(spark, folder, steps.write_same_as), CLIENT.same_as, "insert")
+    return _rows_of_rule(_load_from_vault(spark, folder, write_same_as), CLIENT.same_as, "insert")
 
 
 def same_as_detect_changed(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +112,12 @@ def same_as_detect_changed(spark: SparkSession, folder: str) -> DataFrame:
 
 def same_as_reassign(spark: SparkSession, folder: str) -> DataFrame:
     """The stored links that the same-as load points at another master."""
-    return _rows_of_rule(_load_from_vault(spark, folder, steps.write_same_as), CLIENT.same_as, "relink")
+    return _rows_of_rule(_load_from_vault(spark, folder, write_same_as), CLIENT.same_as, "relink")
 
 
 def pit_load(spark: SparkSession, folder: str) -> DataFrame:
     """The point-in-time table after intervals are opened, closed and seeded."""
-    return end_as_text(_load_from_vault(spark, folder, steps.write_pit).read(CLIENT.pit))
+    return end_as_text(_load_from_vault(spark, folder, write_pit).read(CLIENT.pit))
 
 
 def pit_insert_new_version(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +142,7 @@ def pit_seed_new(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_load(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after new intervals are added and moved ends copied."""
-    return end_as_text(_load_from_vault(spark, folder, steps.write_dimension).read(CLIENT.dimension))
+    return end_as_text(_load_from_vault(spark, folder, write_dimension).read(CLIENT.dimension))
 
 
 def dim_insert(spark: SparkSession, folder: str) -> DataFrame:

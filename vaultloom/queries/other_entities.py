@@ -1,19 +1,27 @@
 """The generic builders applied to entities other than the client."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.model import Table
+from vaultloom.functions.instants import instant
+from vaultloom.model import Run, Table
 from vaultloom.operators.change_log import dimension_from_log
 from vaultloom.operators.hub import build_hub
 from vaultloom.plans.publishing import publish
+from vaultloom.plans.relationships import RelationshipLoader
 from vaultloom.queries.common import end_as_text
-from vaultloom.sources.table_folder import read_table, trial_warehouse
+from vaultloom.sources.table_folder import read_table, read_tables, trial_warehouse
 
-ORDER_LINES = Table("lineitem", "l_orderkey bigint, l_linenumber int, l_shipdate timestamp_ntz")
+ORDER_LINES = Table(
+    "lineitem", "l_orderkey bigint, l_linenumber int, l_shipdate timestamp_ntz, l_partkey bigint, l_suppkey bigint"
+)
 ORDERS = Table(
     "orders",
     "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz, o_orderstatus string, o_orderpriority string",
 )
+ORDER_PARTIES = {"order": "l_orderkey", "customer": "o_custkey", "part": "l_partkey", "supplier": "l_suppkey"}
+FIRST_RUN, SECOND_RUN = Run("first", datetime(1999, 1, 1)), Run("second", datetime(2024, 10, 1))
 
 
 def hub_composite_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +31,16 @@ def hub_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     return publish(trial_warehouse(spark, folder), "order_line_hub", hub)
 
 
+def order_link_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The link of order, customer, part and supplier after a run on the lines shipped by then and one on all."""
+    lines, orders = read_tables(spark, folder, ORDER_LINES, ORDERS)
+    related = lines.join(orders, lines.l_orderkey == orders.o_orderkey, "left")
+    loader = RelationshipLoader(trial_warehouse(spark, folder), "order", ORDER_PARTIES, source_key=1)
+    loader.run(related.where(lines.l_shipdate < instant(FIRST_RUN.execution_date)), FIRST_RUN)
+    loader.run(related, SECOND_RUN)
+    return loader.warehouse.read(loader.link)
+
+
 def dim_from_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """A type-2 dimension of each customer's latest order status and priority, with orders as its log."""
     dimension = dimension_from_log(

@@ -7,6 +7,7 @@ from vaultloom.model import (
     ACTUAL,
     CHANGE,
     CLIENT,
+    CURRENT_RUN,
     DELETED,
     FLOW_RUNS,
     HASHDIFF,
@@ -14,10 +15,12 @@ from vaultloom.model import (
     LOAD_RUNS,
     SOURCE,
     SOURCE_TABLES,
+    VAULT_FLOW,
+    Run,
 )
 from vaultloom.operators.relational import stack
-from vaultloom.operators.run_log import first_started, last_started
-from vaultloom.plans.steps import record_flow_runs
+from vaultloom.operators.run_log import first_started, last_started, runs_of
+from vaultloom.plans.steps import record_current_run, record_flow_runs
 from vaultloom.plans.vault_run import Safeguards, VaultLoader
 from vaultloom.quality.run_reports import table_census
 from vaultloom.queries.common import NEXT_RUN, end_as_text, last_vault_run
@@ -84,6 +87,16 @@ def business_vault_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return end_as_text(warehouse.view().changes(CLIENT.dimension)).withColumnRenamed(CHANGE, "change_kind")
 
 
+def set_run_meta(spark: SparkSession, folder: str) -> DataFrame:
+    """The one row that names the current run: the first vault run to start overwrites it, and then the last."""
+    warehouse = trial_warehouse(spark, folder, LOAD_RUNS)
+    started = [runs_of(pick(warehouse.read(LOAD_RUNS)), VAULT_FLOW).first() for pick in (first_started, last_started)]
+    for row in (None, *filter(None, started)):
+        with warehouse.transaction() as tx:
+            record_current_run(tx, row and Run(*row))
+    return warehouse.read(CURRENT_RUN)
+
+
 def run_meta_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The last run of every flow: each flow's first run inserts its entry, its last one updates it."""
     warehouse = trial_warehouse(spark, folder, LOAD_RUNS)

@@ -21,15 +21,15 @@ from vaultloom.queries.common_sql import (
     whole_run,
 )
 
-_NEXT_RUN = "SELECT 'scheduled__2024-10-01T00:00:00+00:00' AS run_id, TIMESTAMP '2024-10-01' AS run_time"
-_LANDED = f"(FROM client_ods UNION ALL SELECT TIMESTAMP '2024-10-01', * FROM ({REGISTERED_SOURCE}))"
+NEXT_RUN = "SELECT 'scheduled__2024-10-01T00:00:00+00:00' AS run_id, TIMESTAMP '2024-10-01' AS run_time"
+LANDED = f"(FROM client_ods UNION ALL SELECT TIMESTAMP '2024-10-01', * FROM ({REGISTERED_SOURCE}))"
 
-VAULT_BATCH_LOAD = f"{whole_run(_NEXT_RUN, _LANDED)} SELECT {INTERVAL_COLUMNS} FROM dim"
+VAULT_BATCH_LOAD = f"{whole_run(NEXT_RUN, LANDED)} SELECT {INTERVAL_COLUMNS} FROM dim"
 
 VAULT_BATCH_SAFEGUARDED = f"""
-WITH run AS ({_NEXT_RUN}),
+WITH run AS ({NEXT_RUN}),
 snapshot AS (
-    FROM ({snapshot_rule(_LANDED)})
+    FROM ({snapshot_rule(LANDED)})
     QUALIFY row_number() OVER (PARTITION BY client_rk ORDER BY {greatest_first(ATTRIBUTES)}) = 1),
 protected AS (
     SELECT client_rk FROM (SELECT DISTINCT source_system_dk, client_rk FROM client_sat WHERE {LIVE})
@@ -59,8 +59,8 @@ SELECT {RUN_ID} AS dataflow_id, {RUN_TIME} AS dataflow_dttm, master AS client_rk
 FROM single JOIN masters USING (client_rk)
 QUALIFY row_number() OVER (PARTITION BY master ORDER BY single.client_rk) = 1"""
 
-VAULT_BATCH_RESTART = f"""
-{whole_run()},
+# What follows ``whole_run`` to count the rows of its six tables.
+CENSUS = f"""
 all_rows AS (
     SELECT 'client_hub' AS table_name, dataflow_id, hub_key AS row_key, true AS is_current FROM hub
     UNION ALL SELECT 'client_sat', dataflow_id, client_rk, actual_flg = 1 FROM sat
@@ -74,6 +74,8 @@ FROM unnest(['client_hub', 'client_sat', 'client_eff_sat', 'client_same_as', 'cl
      AS tables (table_name)
 LEFT JOIN all_rows USING (table_name) GROUP BY table_name"""
 
+VAULT_BATCH_RESTART = f"{whole_run()}, {CENSUS}"
+
 RAW_VAULT_LOAD = f"""
 {whole_run()}
 SELECT 'client_hub' AS table_name, hub_key AS client_key, source_system_dk, NULL::VARCHAR AS hashdiff_key,
@@ -91,6 +93,11 @@ WITH run AS ({LAST_RUN}), same_as AS ({same_as_rule()}), pit AS ({pit_rule(link=
 SELECT * EXCLUDE (row_change) REPLACE ({END_AS_TEXT}), row_change AS change_kind
 FROM ({dimension_rule(pit="pit", link="same_as")}) WHERE row_change IS NOT NULL"""
 
+SET_RUN_META = """
+SELECT last(run_id ORDER BY started_at, execution_date) AS run_id,
+       last(execution_date ORDER BY started_at, execution_date) AS execution_date
+FROM load_runs WHERE source_n = 'vault'"""
+
 RUN_META_UPSERT = """
 SELECT run_id, execution_date, source_n FROM load_runs
 QUALIFY row_number() OVER (PARTITION BY source_n ORDER BY started_at DESC, execution_date DESC) = 1"""

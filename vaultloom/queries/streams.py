@@ -41,14 +41,18 @@ def _replay(warehouse: Warehouse, folder: str, table: Table, job: JobFactory, wa
 def stream_vault_load(spark: SparkSession, folder: str) -> DataFrame:
     """The point-in-time table after the landed snapshots have driven the whole warehouse load.
 
-    The snapshots arrive in order, and the stop falls into the middle of one.
+    The snapshots arrive in order, and the stop falls into the middle of one. The last is announced
+    beforehand, so that the stream can tell when all of it has landed.
     """
-    times = view_of(spark, folder, CLIENT.staging).partitions(CLIENT.staging) or [datetime.min]
+    stored = view_of(spark, folder, CLIENT.staging)
+    times = stored.partitions(CLIENT.staging) or [datetime.min]
     time, middle = F.col("execution_date"), instant(times[len(times) // 2])
     second_wave = (time > middle) | ((time == middle) & _either_wave("oid", "id"))
     loader = VaultLoader(trial_warehouse(spark, folder, LOAD_RUNS, *CLIENT.vault))
-    _replay(loader.warehouse, folder, CLIENT.staging, lambda _, rows: loads.vault_load(loader, rows), second_wave)
-    loader.backfill()
+    landing = scratch_folder(spark, "landing")
+    loads.announce_snapshot(spark, landing, times[-1], stored.read(CLIENT.staging, times[-1:]).count())
+    for _ in replay_rows_in_waves(stored.read(CLIENT.staging), second_wave, landing):
+        loads.vault_load(loader, stream_table(spark, landing, loads.landing_table())).drain()
     return end_as_text(loader.warehouse.read(CLIENT.pit))
 
 
@@ -83,7 +87,7 @@ def stream_client_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_absent_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The clients that have not been delivered for more than two run intervals."""
     warehouse = _replay(trial_warehouse(spark, folder), folder, CLIENT.staging, records.absent_records)
-    return warehouse.read(records.absent_table())
+    return records.absent_table().read(warehouse.view())
 
 
 def stream_match_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,15 +4,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, RUN_ID, RUN_TIME, SOURCE, VALID_FROM, Run
+from vaultloom.model import ACTUAL, CLIENT, DELETED, HASHDIFF, RUN_ID, RUN_TIME, SOURCE, SOURCE_TABLES, VALID_FROM, Run
 from vaultloom.plans import housekeeping, raw_vault_variants, repairs, steps
+from vaultloom.plans.rekey import rekey_source
 from vaultloom.plans.vault_run import VaultLoader
+from vaultloom.quality.run_reports import rows_per_key
 from vaultloom.queries.common import NEXT_RUN, end_as_text, last_vault_run
 from vaultloom.session import literal_table
 from vaultloom.sources.table_folder import trial_warehouse
 
 ROLLBACK_CUT = datetime(2024, 9, 25)
 RETENTION_CUTOFF = datetime(2024, 9, 24)
+RECREATED_SOURCE, RECREATED_SOURCE_KEY = "front_desk", 4_200_000_001
 
 
 def sat_load_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,6 +78,13 @@ def raw_vault_rollback(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(CLIENT.satellite)
 
 
+def vault_source_rekey(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per table and key after a recreated source table has been moved to its new source key."""
+    warehouse = trial_warehouse(spark, folder, SOURCE_TABLES, CLIENT.staging, *CLIENT.vault)
+    rekey_source(warehouse, RECREATED_SOURCE, RECREATED_SOURCE_KEY)
+    return rows_per_key(warehouse.view())
+
+
 def vault_purge_deleted(spark: SparkSession, folder: str) -> DataFrame:
     """The rows removed from and kept in each table when long-deleted clients are purged."""
     return housekeeping.purge_deleted(trial_warehouse(spark, folder, CLIENT.staging, *CLIENT.vault), RETENTION_CUTOFF)

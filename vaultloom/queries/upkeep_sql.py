@@ -157,3 +157,21 @@ purged_masters AS (FROM purged EXCEPT SELECT client_rk FROM client_same_as WHERE
         ("client_dim", "client_rk", "purged_masters"),
     )
 )
+
+VAULT_SOURCE_REKEY = f"""
+WITH known AS (SELECT oid, id FROM client_ods UNION SELECT source_system_dk, client_rk FROM client_hub),
+moves AS (
+    SELECT {KEY} AS old_key, md5(id || '#4200000001') AS new_key
+    FROM known JOIN source_tables USING (oid) WHERE source_table = 'front_desk' AND id IS NOT NULL),
+all_rows (table_name, row_key, source, master) AS (
+    SELECT 'client_hub', hub_key, source_system_dk, NULL FROM client_hub
+    UNION ALL SELECT 'client_sat', client_rk, source_system_dk, NULL FROM client_sat
+    UNION ALL SELECT 'client_eff_sat', client_rk, source_system_dk, NULL FROM client_eff_sat
+    UNION ALL SELECT 'client_same_as', x_client_rk, NULL, client_rk FROM client_same_as
+    UNION ALL SELECT 'client_pit', client_rk, NULL, NULL FROM client_pit
+    UNION ALL SELECT 'client_dim', client_rk, NULL, NULL FROM client_dim)
+SELECT table_name, coalesce(own.new_key, row_key) AS client_key,
+       if(own.new_key IS NULL OR source IS NULL, source, 4200000001) AS source_system_dk,
+       coalesce(masters.new_key, master) AS master_rk, count(*) AS row_count
+FROM all_rows LEFT JOIN moves own ON own.old_key = row_key LEFT JOIN moves masters ON masters.old_key = master
+GROUP BY ALL"""

@@ -49,27 +49,31 @@ def read_lines(spark: SparkSession, folder: str, at: datetime, line_end: str | N
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, at: datetime, line_end: str | None = None) -> DataFrame:
-    """As ``read_lines``, with ``line_no``. A first pass counts the lines of each split of a file."""
-    split = ["file_name", "path", "first_byte"]
-    lines = _text(spark.read, folder, line_end).select(
-        _file_name(),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("first_byte"),
-        F.monotonically_increasing_id().alias("position"),
-        "line_text",
-    )
+    """As ``read_lines``, with ``line_no``."""
+    return number_lines(_with_splits(_text(spark.read, folder, line_end), instant(at)))
+
+
+def stream_lines(spark: SparkSession, landing: str, line_end: str | None = None) -> DataFrame:
+    """The lines of all files that land, each with its split and the time of the run folder that holds it."""
+    run_time = _partition_value("execution_date").cast("timestamp_ntz")
+    return _with_splits(_text(spark.readStream, landing, line_end), run_time)
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` to whole deliveries as they are read. A first pass counts the lines of each split."""
+    delivery, split = ["execution_date", "file_name"], ["execution_date", "file_name", "path", "first_byte"]
+    lines = lines.withColumn("position", F.monotonically_increasing_id())
     splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("path", "first_byte"))
+    last_line = F.sum("lines").over(Window.partitionBy(*delivery).orderBy("path", "first_byte"))
     offsets = splits.select(*split, (last_line - F.col("last_position")).alias("offset"))
-    return lookup(lines, offsets, split, "inner").select(
-        "file_name", F.expr("position + offset AS line_no"), instant(at).alias("execution_date"), "line_text"
+    return lookup(lines, offsets, split, "inner").selectExpr(
+        "file_name", "position + offset AS line_no", "execution_date", "line_text"
     )
 
 
-def stream_lines(spark: SparkSession, landing: str, line_end: str | None = None) -> DataFrame:
-    """The lines of all files that land, each with the time of the run folder that holds it."""
-    run_time = _partition_value("execution_date").cast("timestamp_ntz").alias("execution_date")
-    return _text(spark.readStream, landing, line_end).select(run_time, _file_name(), "line_text")
+def _with_splits(lines: DataFrame, run_time: Column) -> DataFrame:
+    place = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("first_byte")
+    return lines.select(run_time.alias("execution_date"), _file_name(), *place, "line_text")
 
 
 def run_folders(spark: SparkSession, landing: str) -> dict[datetime, str]:

@@ -105,14 +105,14 @@ class View:
         if partitions is not None:
             partitions = set(partitions)
             parts = [part for part in parts if _may_hold(table, part, partitions)]
-        return self._scan(table, parts, partitions)
+        return self.read_parts(table, parts, partitions)
 
     def partitions(self, table: Table) -> list:
         """The table's partition values in order. Only attached files are scanned to find them."""
         parts = self.parts(table)
         values = _values(table, [part.partition for part in parts])
         if mixed := [part for part in parts if part.partition is None]:
-            found = self._scan(table, mixed).selectExpr(f"{table.partition_by} AS value").dropna().distinct()
+            found = self.read_parts(table, mixed).selectExpr(f"{table.partition_by} AS value").dropna().distinct()
             values |= {row.value for row in few_rows(found, f"partitions of {table.name}")}
         return sorted(values)
 
@@ -129,7 +129,7 @@ class View:
     def last_written_partitions(self, table: Table) -> list:
         return sorted(_values(table, [part.partition for part in self.last_written(table)]))
 
-    def _scan(self, table: Table, parts: list[Part], partitions: Collection | None = None) -> DataFrame:
+    def read_parts(self, table: Table, parts: list[Part], partitions: Collection | None = None) -> DataFrame:
         def files(*paths: str) -> DataFrame:
             return read_files(self.spark, list(paths), table.schema, table.file_format)
 
@@ -173,6 +173,12 @@ class Transaction(View):
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, rows, partitions=())
 
+    def append_any(self, table: Table, rows: DataFrame) -> None:
+        """As ``append``, but the table gets no further folder if there is no row."""
+        self.append(table, rows)
+        if self.read_parts(table, written := self.last_written(table)).isEmpty():
+            self.discard(table, written)
+
     def replace(self, table: Table, rows: DataFrame, partitions: Collection | None = None) -> None:
         """Replace the table, or only the given partitions; rows of other partitions are appended."""
         folder, written = self._write(table, rows)
@@ -196,11 +202,16 @@ class Transaction(View):
             if part.partition is None or not _may_hold(table, part, values)
         ]
 
+    def discard(self, table: Table, parts: Collection[Part]) -> None:
+        """Take some parts out of the table. Their files stay where they are."""
+        gone = set(parts)
+        self.manifest.parts[table.name] = [part for part in self.parts(table) if part not in gone]
+
     def merge(self, table: Table, parts: Collection[Part]) -> None:
         """Rewrite some parts of a table as evenly sized files. The table's rows stay the same."""
-        _, written = self._write(table, self._scan(table, list(parts)).hint("rebalance"))
-        merged = set(parts)
-        self.manifest.parts[table.name] = [part for part in self.parts(table) if part not in merged] + written
+        _, written = self._write(table, self.read_parts(table, list(parts)).hint("rebalance"))
+        self.discard(table, parts)
+        self.manifest.parts[table.name] = self.parts(table) + written
 
     def _write(self, table: Table, rows: DataFrame) -> tuple[str, list[Part]]:
         folder = f"{self._warehouse.location}/{table.name}/{uuid4().hex}"

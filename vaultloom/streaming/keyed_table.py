@@ -21,10 +21,12 @@ class KeyedTable:
 
     Rewriting the table for every batch would make a small batch as costly as the largest. So updates
     wait in a second table, where readers see them at once, until a rewrite is worth its cost.
+    ``visible`` turns the combined rows into those that readers get.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
+    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @property
     def updates(self) -> Table:
@@ -36,8 +38,11 @@ class KeyedTable:
 
     def read(self, view: View) -> DataFrame:
         """The table with every update applied."""
-        stored = view.read(self.table)
-        return self.combine(stack(stored, view.read(self.updates))) if view.parts(self.updates) else stored
+        return self.visible(self.combine(self.entries(view)) if view.parts(self.updates) else view.read(self.table))
+
+    def entries(self, view: View) -> DataFrame:
+        """Stored rows and updates before they are combined, so that a few keys can be picked without a shuffle."""
+        return stack(*map(view.read, self.tables))
 
     def upsert(self, tx: Transaction, rows: DataFrame) -> None:
         if not tx.parts(self.table):
@@ -45,7 +50,7 @@ class KeyedTable:
             return
         tx.append(self.updates, self.combine(rows))
         if tx.size(self.updates) >= MERGE_AT_SHARE * tx.size(self.table):
-            tx.replace(self.table, self.read(tx))
+            tx.replace(self.table, self.combine(self.entries(tx)))
             tx.truncate(self.updates)
         elif len(tx.parts(self.updates)) >= MAX_WAITING_BATCHES:
             tx.replace(self.updates, self.combine(tx.read(self.updates)))

@@ -1,9 +1,10 @@
 """The file run and the warehouse run, driven by what lands instead of by a timetable."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
@@ -12,10 +13,13 @@ from vaultloom.model import CLIENT, LOAD_RUNS, VAULT_FLOW, Entity, Table
 from vaultloom.operators.run_log import runs_of
 from vaultloom.plans.csv_run import csv_staging, quarantine_bad_lines, quarantine_table, stamped_records
 from vaultloom.plans.vault_run import VaultLoader
-from vaultloom.session import in_parallel
+from vaultloom.session import in_parallel, literal_table
+from vaultloom.sources.csv_files import number_lines
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
 
+ANNOUNCEMENT = "execution_date timestamp_ntz, announced_rows bigint"
+
 
 def streamed_csv_staging(entity: Entity = CLIENT) -> Table:
     return entity.table("ods_csv_stream", f"{csv_staging(entity).schema}, file_name string", partition_by="dttm")
@@ -26,6 +30,20 @@ def set_aside_table(entity: Entity = CLIENT) -> Table:
     return entity.table("ods_set_aside", f"{entity.staging.schema}, reason string")
 
 
+def landing_table(entity: Entity = CLIENT) -> Table:
+    """What the vault stream reads: staged rows, and the notes of ``announce_snapshot``, which have a count."""
+    return entity.table("landing", f"{entity.staging.schema}, announced_rows bigint")
+
+
+def announcements_table(entity: Entity = CLIENT) -> Table:
+    return entity.table("ods_announced", ANNOUNCEMENT, partition_by="execution_date")
+
+
+def announce_snapshot(spark: SparkSession, landing: str, at: datetime, rows: int) -> None:
+    """Tell the vault stream how many rows a snapshot has, before or after they land."""
+    literal_table(spark, [(at, rows)], ANNOUNCEMENT).write.parquet(f"{landing}/announcement-{uuid4().hex}")
+
+
 def csv_ingest(
     warehouse: Warehouse, lines: DataFrame, entity: Entity = CLIENT, keep_plus_signs: bool = False
 ) -> StreamJob:
@@ -34,35 +52,42 @@ def csv_ingest(
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         stage = partial(tx.append, staging, stamped_records(batch, entity, keep_plus_signs))
-        in_parallel(tx.spark, stage, partial(quarantine_bad_lines, tx, batch, entity))
+        in_parallel(tx.spark, stage, partial(quarantine_bad_lines, tx, number_lines(batch), entity))
 
     return StreamJob(staging.name, warehouse, lines, (staging, quarantine_table(entity)), apply)
 
 
-def vault_load(loader: VaultLoader, staged: DataFrame) -> StreamJob:
+def vault_load(loader: VaultLoader, landed: DataFrame) -> StreamJob:
     """Stage snapshots as they land, in order of time, and load each one once it is complete.
 
     Absence means deletion, so half a snapshot must never be loaded. A snapshot is known to be
-    complete when a later one has begun. When the newest one is complete too, which only its
-    producer knows, ``loader.backfill()`` loads it. Rows that are older than what has been loaded,
-    or whose time is no logged run, are set aside.
+    complete when a later one has begun, or when as many rows have landed as its producer has announced.
+    ``landed`` has the columns of ``landing_table``. Rows that are older than what has been loaded, or
+    whose time is no logged run, are set aside.
     """
     entity, warehouse = loader.entity, loader.warehouse
-    set_aside = set_aside_table(entity)
+    set_aside, announcements = set_aside_table(entity), announcements_table(entity)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         too_old = F.col("execution_date") <= instant(loader.loaded_until(tx))
         reason = first_label({"too_old": too_old, "no_run": F.col("run_id").isNull()})
         runs = runs_of(tx.read(LOAD_RUNS), VAULT_FLOW)
-        judged = batch.join(runs, "execution_date", "left").withColumn("reason", reason)
+        judged = batch.where("announced_rows IS NULL").join(runs, "execution_date", "left").withColumn("reason", reason)
         in_parallel(
             tx.spark,
             partial(tx.append, entity.staging, judged.where("reason IS NULL")),
             partial(tx.append, set_aside, judged.where("reason IS NOT NULL")),
+            partial(tx.append, announcements, batch.where("announced_rows IS NOT NULL")),
         )
+        newest = max(tx.partitions(entity.staging), default=datetime.min)
+        tx.drop(announcements, [time for time in tx.partitions(announcements) if time < newest])
 
     def load_complete_snapshots() -> None:
-        loader.backfill(before=max(warehouse.view().partitions(entity.staging), default=datetime.min))
-
-    tables = (entity.staging, set_aside, *entity.vault)
-    return StreamJob(f"{entity.name}_vault", warehouse, staged, tables, apply, afterwards=load_complete_snapshots)
+        view = warehouse.view()
+        newest = max(view.partitions(entity.staging), default=datetime.min)
+        announced = view.read(announcements, [newest]).agg(F.max("announced_rows")).first()[0]
+        complete = announced is not None and view.read(entity.staging, [newest]).count() >= announced
+        loader.backfill(before=newest + timedelta.resolution if complete else newest)
+
+    tables = (entity.staging, set_aside, announcements, *entity.vault)
+    return StreamJob(f"{entity.name}_vault", warehouse, landed, tables, apply, afterwards=load_complete_snapshots)

@@ -1,16 +1,18 @@
 """Streams of staged rows that keep something per record, in whatever order the rows arrive."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.instants import instant
-from vaultloom.model import CLIENT, Entity, Table
+from vaultloom.model import CLIENT, SOURCE, Entity, Table
 from vaultloom.operators.hub import first_sightings, new_hub_rows
-from vaultloom.operators.relational import greatest_row, stack
+from vaultloom.operators.relational import among, greatest_row, stack
 from vaultloom.operators.staging import RECORD, identified, one_row_per_record
 from vaultloom.operators.windows import Timeline, per_history, previous
+from vaultloom.session import few_rows, in_parallel, materialize
 from vaultloom.sources.warehouse import Transaction, Warehouse
 from vaultloom.streaming.job import StreamJob
 from vaultloom.streaming.keyed_table import KeyedTable
@@ -37,19 +39,28 @@ def change_events_table(entity: Entity = CLIENT) -> Table:
     return entity.table("changes", f"{entity.staging.schema}, change_kind string", partition_by="execution_date")
 
 
-def last_seen_table(entity: Entity = CLIENT) -> Table:
-    return entity.table("last_seen", f"oid bigint, id {entity.id_type}, last_seen timestamp_ntz")
+def last_seen_table(entity: Entity = CLIENT) -> KeyedTable:
+    table = entity.table("last_seen", f"oid bigint, id {entity.id_type}, last_seen timestamp_ntz")
+    return KeyedTable(table, lambda rows: rows.groupBy(*RECORD).agg(F.max("last_seen").alias("last_seen")))
 
 
-def absent_table(entity: Entity = CLIENT) -> Table:
-    return entity.table("absent", last_seen_table(entity).schema)
+def absent_table(entity: Entity = CLIENT) -> KeyedTable:
+    """A record that comes back is cancelled by a row with a later ``last_seen`` that is not ``absent``."""
+    return KeyedTable(
+        entity.table("absent", f"{last_seen_table(entity).table.schema}, absent boolean"),
+        combine=lambda rows: greatest_row(rows, RECORD, ["last_seen", "absent"]),
+        visible=lambda rows: rows.where("absent").drop("absent"),
+    )
 
 
 def hub_keys(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Append each business key to the hub once, when it first arrives."""
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
-        tx.append(entity.hub, new_hub_rows(tx.read(entity.hub), first_sightings(batch), HUB_STREAM_RUN, entity))
+        arrived = materialize(first_sightings(batch), "records")
+        record = [SOURCE, entity.key]
+        known = among(tx.read(entity.hub), arrived.select(*RECORD).toDF(*record), record)
+        tx.append_any(entity.hub, new_hub_rows(known, arrived, HUB_STREAM_RUN, entity))
 
     return StreamJob(f"{entity.name}_hub_keys", warehouse, staged, (entity.hub,), apply)
 
@@ -63,8 +74,9 @@ def current_state(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
 def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Keep an event for each record's first sighting and for each that differs from the one before.
 
-    A late row can create, move or cancel the event after it, so events are derived again from the
-    oldest snapshot that a batch touches. When rows come in order, that is the batch alone.
+    A late row can create, move or cancel the event after it, so all sightings are kept, and the events
+    of a batch's records are derived again from the oldest snapshot that it touches. New events are
+    appended, and only a snapshot that loses one is rewritten.
     """
     sightings, events = sightings_table(entity), change_events_table(entity)
     values, before = F.struct(*entity.source_attributes), F.col("before")
@@ -80,27 +92,56 @@ def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIE
             return
         affected = [time for time in tx.partitions(sightings) if time >= touched[0]]
         settled = [time for time in tx.partitions(events) if time < touched[0]]
+        own = partial(among, keys=materialize(identified(batch).select(*RECORD).distinct(), "records"), on=RECORD)
         # A record's last event has the attributes of its last sighting.
-        rows = stack(tx.read(events, settled).drop("change_kind"), tx.read(sightings, affected))
-        judged = per_history(rows, RECORD, "execution_date", with_change_kind)
+        rows = own(stack(tx.read(events, settled).drop("change_kind"), tx.read(sightings, affected)))
         is_event = F.col("change_kind").isNotNull() & (F.col("execution_date") >= instant(touched[0]))
-        tx.replace(events, judged.where(is_event), affected)
+        derived = per_history(rows, RECORD, "execution_date", with_change_kind).where(is_event).select(*events.columns)
+        if settled == tx.partitions(events):
+            tx.append(events, derived)
+        else:
+            _correct_events(tx, events, own(tx.read(events, affected)), derived)
 
     return StreamJob(events.name, warehouse, staged, (sightings, events), apply)
 
 
+def _correct_events(tx: Transaction, events: Table, stored: DataFrame, derived: DataFrame) -> None:
+    signed = stack(derived.withColumn("sign", F.lit(1)), stored.withColumn("sign", F.lit(-1)))
+    balance = materialize(signed.groupBy(*events.columns).agg(F.sum("sign").alias("sign")).where("sign != 0"), "events")
+    lost = balance.where("sign < 0")
+    times = [time for (time,) in few_rows(lost.select("execution_date").distinct(), "snapshots")]
+    kept = tx.read(events, times).join(lost, [*RECORD, "execution_date"], "left_anti")
+    tx.replace(events, stack(kept, balance.where("sign > 0")), times)
+
+
 def absent_records(
     warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT, max_silence: timedelta = MAX_SILENCE
 ) -> StreamJob:
-    """Keep the records last delivered more than ``max_silence`` before the stream's newest row."""
+    """Keep the records last delivered more than ``max_silence`` before the stream's newest row.
+
+    A batch touches only its own records, and those that its clock has just left behind.
+    """
     last_seen, absent = last_seen_table(entity), absent_table(entity)
+    mark, seen = f"silent_before/{entity.name}", F.col("last_seen")
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         # Rows without an id are no record, but they do move the stream's clock.
-        rows = stack(tx.read(last_seen), batch.select(*RECORD, F.col("execution_date").alias("last_seen")))
-        tx.replace(last_seen, rows.groupBy(*RECORD).agg(F.max("last_seen").alias("last_seen")))
-        now: datetime | None = tx.read(last_seen).agg(F.max("last_seen")).first()[0]
-        if now:
-            tx.replace(absent, identified(tx.read(last_seen)).where(F.col("last_seen") < instant(now - max_silence)))
-
-    return StreamJob(absent.name, warehouse, staged, (last_seen, absent), apply)
+        newest: datetime | None = batch.agg(F.max("execution_date")).first()[0]
+        if not newest:
+            return
+        before = datetime.fromisoformat(tx.marks.get(mark, datetime.min.isoformat()))
+        limit = max(before, newest - max_silence)
+        tx.marks[mark] = limit.isoformat()
+        arrived = identified(batch).select(*RECORD, F.col("execution_date").alias("last_seen"))
+        passed = last_seen.entries(tx).where((seen >= instant(before)) & (seen < instant(limit)))
+        touched = materialize(last_seen.combine(stack(arrived, passed)), "records")
+        earlier = among(last_seen.entries(tx), touched, RECORD).withColumn("earlier", seen)
+        states = stack(touched, earlier).groupBy(*RECORD).agg(
+            F.max(seen).alias("last_seen"),
+            (F.max(seen) < instant(limit)).alias("absent"),
+            (F.max("earlier") < instant(before)).alias("was_absent"),
+        )
+        changes = states.where("absent OR was_absent").drop("was_absent")
+        in_parallel(tx.spark, partial(absent.upsert, tx, changes), partial(last_seen.upsert, tx, touched))
+
+    return StreamJob(absent.table.name, warehouse, staged, (*last_seen.tables, *absent.tables), apply)
