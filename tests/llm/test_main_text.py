@@ -18,10 +18,15 @@ LAYOUTS = {
     f"<footer>{NOISE}</footer>",
     "named": f'<div class="cookie-notice">{NOISE}</div><div class="has-sidebar"><div class=post>{ARTICLE}</div>'
     f'<div id="sideBar"><p>{RANT}</p></div></div><form><p>{NOISE}</p><button>Go</button></form>',
-    "unnamed": f"<div>{LINKS}</div><div>{NOISE}</div><div><div>{ARTICLE}</div><div>{REPLIES}</div></div><div>{NOISE}</div>",
+    "unnamed": f"<div>{LINKS}</div><div>{NOISE}</div><div><div>{ARTICLE}</div><div>{REPLIES}</div></div>"
+    f"<div>{NOISE}</div>",
+    "replies inside": f"<div><div>{LINKS}</div>{ARTICLE}<div>{REPLIES}</div></div>",
+    "two headlines": f"<div><h1>Site</h1><p>{RANT}</p></div><div>{LINKS}</div><div>{ARTICLE}</div>",
+    "named header": f"<div><div class=post-header><h1>The title</h1><p>By someone</p></div>{BODY}</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{NOISE}{LINKS}<tr><td>{NOISE}</table>",
     "title apart": f"<div>{LINKS}</div><div><h1>The title</h1></div><div class=x>{BODY}</div><div>{REPLIES}</div>",
-    "article header": f"<article><header><h1>The title</h1><p>By someone</p></header>{BODY}<footer>Tags</footer></article>",
+    "article header": f"<article><header><h1>The title</h1><p>By someone</p></header>{BODY}"
+    "<footer>Tags</footer></article>",
     "interrupted": "<article>" + ARTICLE.replace("<h2>", f'<div class="ad">{NOISE}</div>{LINKS}<h2>') + "</article>",
     "sections": f"<div>{LINKS}</div><div><h1>The title</h1><div class=s><p>{ONE}</p><h2>Part</h2><p>Short.</p></div>"
     f"<div class=s><p>{TWO}</p><ul><li>an item</ul><p>{THREE}</p></div></div><div>{NOISE}</div>",
@@ -32,7 +37,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    head = "<head><title>Site</title><style>p{margin:0}</style><script>var t='</p><p>x';</script></head>"
+    head = "<head><title>The title | Site</title><style>p{margin:0}</style><script>var t='</p><p>x';</script></head>"
     assert main_text(f"<!DOCTYPE html><html>{head}<body>{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
@@ -42,12 +47,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p> a &amp;\n\tb&#33; <b>c</b>d <a href=x>e</a> &lt;i&gt; </p>", "a & b! cd e <i>"),
         ("<p><b>one<br><p>two</b></i><!-- <p>no -->", "one\ntwo"),
         ("<p>seen<span hidden>not</span><span style='display: none'>not</span>", "seen"),
+        ("<p>as told in<p><a href=x>this book</a><p>last year", "as told in\nthis book\nlast year"),
         ("<![odd]>plain text", "plain text"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep", "deep"),
         ("", ""),
     ],
-    ids=["references", "unclosed", "hidden", "bogus", "furniture", "deep", "empty"],
+    ids=["references", "unclosed", "hidden", "link", "bogus", "furniture", "deep", "empty"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text

@@ -41,6 +41,7 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes with these words describe a layout or a topic, as in "has-sidebar" and "tag-cookies".
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -55,6 +56,7 @@ class Element:
 
     ``doubts`` counts the elements around it, itself included, that look like page furniture.
     ``container`` is the nearest of them that groups paragraphs, and ``block`` the nearest block.
+    ``header_of`` says whether it lies in the header of the ``page`` or of an ``article``.
     """
 
     tag: str
@@ -63,7 +65,7 @@ class Element:
     unseen: bool = False
     furniture: bool = False
     in_link: bool = False
-    in_header: bool = False
+    header_of: str | None = None
     doubts: int = 0
     block: str = ""
     container: "Element | None" = None
@@ -82,22 +84,19 @@ class Line:
     element: Element
 
 
-def read_lines(html: str) -> list[Line]:
-    """The visible blocks of a page in order, without those that its markup declares to be furniture."""
+def read_page(html: str) -> tuple[str, list[Line]]:
+    """A page's title, and its visible blocks in order without those that its markup declares to be furniture."""
     reader = _LineReader()
     for start in range(0, len(html), CHARACTERS_FED_AT_ONCE):
         reader.feed(html[start : start + CHARACTERS_FED_AT_ONCE])
     reader.close()
     reader.end_line()
-    return reader.lines
+    return " ".join(reader.title.split()), reader.lines
 
 
-def _named_as_furniture(names: str) -> bool:
-    for name in names.split():
-        parts = {word.lower() for word in NAME_WORD.findall(name)}
-        if parts & FURNITURE_WORDS and not parts & QUALIFIERS:
-            return True
-    return False
+def _name_words(names: str) -> set[str]:
+    split = ({word.lower() for word in NAME_WORD.findall(name)} for name in names.split())
+    return set().union(*filter(QUALIFIERS.isdisjoint, split))
 
 
 class _LineReader(HTMLParser):
@@ -105,6 +104,7 @@ class _LineReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         root = Element("")
         root.container = root
+        self.title = ""
         self.lines: list[Line] = []
         self._open = [root]
         self._open_tags: Counter[str] = Counter()
@@ -131,7 +131,9 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.unseen and not element.furniture:
+        if element.tag == "title":
+            self.title += data
+        elif not element.unseen and not element.furniture:
             self._texts.append((data, element))
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -165,17 +167,19 @@ class _LineReader(HTMLParser):
             unseen=parent.unseen or tag in UNSEEN,
             furniture=parent.furniture or tag in FURNITURE,
             in_link=parent.in_link or (tag == "a" and "href" in attributes),
-            in_header=parent.in_header or tag == "header",
+            header_of=parent.header_of,
             doubts=parent.doubts + (tag == "form"),
             block=tag if tag in BLOCKS else parent.block,
             first=len(self.lines),
         )
         element.container = element if tag in BLOCKS and tag not in PARAGRAPHS else parent.container
         element.article = element if tag == "article" else parent.article
-        if attributes and tag not in ("html", "body", "main"):
-            names = element.classes if tag in HEADINGS else f"{element.classes} {attributes.get('id', '')}"
+        names = element.classes if tag in HEADINGS else f"{element.classes} {attributes.get('id', '')}"
+        words = _name_words(names) if attributes and tag not in ("html", "body", "main") else set()
+        if tag == "header" or "header" in words:
+            element.header_of = "article" if element.article or words & ARTICLE_WORDS else "page"
+        if attributes:
             element.unseen |= "hidden" in attributes or bool(HIDDEN_STYLE.search(attributes.get("style", "")))
             element.furniture |= attributes.get("role", "").lower() in FURNITURE_ROLES
-            element.in_header |= "header" in names.lower()
-            element.doubts += _named_as_furniture(names)
+            element.doubts += not words.isdisjoint(FURNITURE_WORDS)
         return element

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from vaultloom.llm.frames import annotate
-from vaultloom.llm.html_lines import HEADINGS, Element, Line, read_lines
+from vaultloom.llm.html_lines import HEADINGS, PARAGRAPHS, Element, Line, read_page
 
 # What a line's characters are worth for each element around it that is named like furniture.
 DOUBTED_WEIGHT = 0.01
@@ -39,26 +39,26 @@ def extract_main_text(pages: DataFrame, html: str = "html", sigma: float = 1.0)
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:
-    lines = read_lines(html)
+    title, lines = read_page(html)
     weights = np.array([_prose(line) for line in lines])
     if not weights.any():
         return ""
     # Square roots keep one very long paragraph from forming the high cluster by itself.
     smoothed = _smooth(np.sqrt(weights / [max(line.tags, 1) for line in lines]), sigma)
     dense = (smoothed >= _threshold(smoothed[weights > 0])) & (weights > 0)
-    headline = _headline(lines)
+    headline = _headline(lines, title)
     holder = _article_element(lines, weights, dense, headline)
-    article = lines[holder.first : holder.end]
+    article = _without_outskirts(lines[holder.first : holder.end], holder)
     if headline is not None and headline < holder.first and not dense[headline + 1 : holder.first].any():
         article.insert(0, lines[headline])
-    doubts = min((_doubts(line) for line in lines[holder.first : holder.end] if _prose(line)), default=0)
-    return "\n".join(line.text for line in article if _doubts(line) <= doubts and not _is_link_list(line))
+    return "\n".join(line.text for line in _without_insertions(article))
 
 
 def _doubts(line: Line) -> int:
     """A header belongs to the furniture, but for an article's own headings."""
     element = line.element
-    return element.doubts + (element.in_header and not (element.article and element.block in HEADINGS))
+    is_own_heading = element.header_of == "article" and element.block in HEADINGS
+    return element.doubts + (element.header_of is not None and not is_own_heading)
 
 
 def _is_link_list(line: Line) -> bool:
@@ -86,8 +86,12 @@ def _threshold(ratios: np.ndarray) -> float:
     return border
 
 
-def _headline(lines: list[Line]) -> int | None:
-    return next((at for at, line in enumerate(lines) if line.element.block == "h1" and _prose(line) >= 1), None)
+def _headline(lines: list[Line], title: str) -> int | None:
+    """The longest heading that the page's title repeats, or else the first of the highest level."""
+    headings = [at for at, line in enumerate(lines) if line.element.block in HEADINGS and _prose(line) >= 1]
+    if repeated := [at for at in headings if lines[at].text in title and 3 * len(lines[at].text) >= len(title)]:
+        return max(repeated, key=lambda at: len(lines[at].text))
+    return next((at for at in headings if lines[at].element.block == "h1"), None)
 
 
 def _article_element(lines: list[Line], weights: np.ndarray, dense: np.ndarray, headline: int | None) -> Element:
@@ -108,7 +112,8 @@ def _article_element(lines: list[Line], weights: np.ndarray, dense: np.ndarray,
     if best.parent and (best.classes or not has_headline):
         if any(other.parent is best.parent for other in sections):
             return best.parent
-        if any(_look(other.parent) == _look(best.parent) and other.parent.parent is best.parent.parent for other in sections):
+        cousins = [other for other in sections if _look(other.parent) == _look(best.parent)]
+        if any(other.parent.parent is best.parent.parent for other in cousins):
             return best.parent.parent
     return best
 
@@ -116,10 +121,35 @@ def _article_element(lines: list[Line], weights: np.ndarray, dense: np.ndarray,
 def _holder(line: Line) -> Element:
     """The article or container of a line. A container with a single line is itself a paragraph."""
     container = line.element.container
-    if container.end == container.first + 1 and container.tag != "main" and container.parent.tag != "body":
+    while container.end == container.first + 1 and container.tag != "main" and container.parent.tag != "body":
         container = container.parent.container
     return line.element.article or container
 
 
+def _without_outskirts(lines: list[Line], holder: Element) -> list[Line]:
+    """Drop the boxes before and after the holder's own paragraphs if they hold links, as threads and menus do."""
+    own = [at for at, line in enumerate(lines) if _holder(line) is holder and _prose(line) >= 1]
+    if all(lines[at].element.block in HEADINGS for at in own):
+        return lines
+
+    def has_links(outskirts: list[Line]) -> bool:
+        return sum(_is_link_list(line) and not _doubts(line) for line in outskirts) >= max(2, len(outskirts) / 5)
+
+    first, end = own[0], own[-1] + 1
+    return lines[first if has_links(lines[:first]) else 0 : end if has_links(lines[end:]) else None]
+
+
+def _without_insertions(lines: list[Line]) -> list[Line]:
+    """Drop named furniture and lists of links. A single paragraph that is a link belongs to the article."""
+    doubts = min((_doubts(line) for line in lines if _prose(line) and line.element.block not in HEADINGS), default=0)
+    lines = [line for line in lines if _doubts(line) <= doubts] or lines
+    links = [False, *map(_is_link_list, lines), False]
+    return [
+        line
+        for line, before, link, after in zip(lines, links, links[1:], links[2:])
+        if not link or (line.element.block in PARAGRAPHS and not before and not after)
+    ]
+
+
 def _look(element: Element) -> tuple[str, str]:
     return element.tag, element.classes
