@@ -1,11 +1,10 @@
 import math
-import re
 from collections import Counter
 from itertools import pairwise
 
 import pytest
 
-from tests.llm.corpus import Rows, odd_rows, prose, table
+from tests.llm.corpus import Rows, odd_rows, prose, table, words_of
 from vaultloom.llm.cross_entropy import cross_entropy_difference
 
 PRIOR = 20.0
@@ -13,13 +12,14 @@ PRIOR = 20.0
 
 def losses(rows: Rows, target_ids: set[int]) -> list[tuple]:
     """By brute force, per row: its id, tokens and losses, with both models counted anew without it."""
-    split = [re.findall("[\\w\U0001f642]+", (text or "").lower()) for _, text in rows]
-    known = {term for term, uses in Counter(term for terms in split for term in terms).items() if uses > 1}
-    texts = [list(pairwise(["</s>", *[term if term in known else "?" for term in terms], "</s>"])) for terms in split]
+    split = [words_of(text) for _, text in rows]
+    known = {word for word, uses in Counter(word for words in split for word in words).items() if uses > 1}
+    texts = [list(pairwise(["</s>", *[word if word in known else "?" for word in words], "</s>"])) for words in split]
     result = []
     for own, (doc_id, _) in enumerate(rows):
         others = [at for at in range(len(rows)) if at != own]
-        sides = [[pair for at in others if rows[at][0] in ids for pair in texts[at]] for ids in (target_ids, dict(rows))]
+        in_target = [at for at in others if rows[at][0] in target_ids]
+        sides = [[pair for at in side for pair in texts[at]] for side in (in_target, others)]
         matched, both = len(sides[0]), []
         for side in sides:
             pairs, uses, scale = Counter(side), Counter(token for _, token in side), matched / len(side)
@@ -37,14 +37,16 @@ def ids(spark, values):
 def test_losses_equal_those_of_models_that_never_saw_the_document(spark):
     rows = [(number, " ".join(prose(number, 40, 12))) for number in range(12)] + odd_rows()
     wanted = {0, 1, 2, 3, 9001, 9007, 9009}
-    found = cross_entropy_difference(table(spark, rows), ids(spark, [*wanted, 0, None, 77]), 1 << 17, PRIOR, 3000).collect()
+    target = ids(spark, [*wanted, 0, None, 77])
+    found = cross_entropy_difference(table(spark, rows), target, 1 << 17, PRIOR, 3000).collect()
 
     def rounded(entries):
         return Counter((doc_id, tokens, round(target, 7), round(other, 7)) for doc_id, tokens, target, other in entries)
 
     summary = [(row.doc_id, row.n_tokens, row.target_loss, row.background_loss) for row in found]
     assert rounded(summary) == rounded(losses(rows, wanted))
-    assert all(row.score == row.target_loss - row.background_loss and row.in_target == (row.doc_id in wanted) for row in found)
+    assert all(row.score == row.target_loss - row.background_loss for row in found)
+    assert all(row.in_target == (row.doc_id in wanted) for row in found)
 
 
 def test_unlabelled_texts_in_the_word_order_of_the_target_score_lowest(spark):
@@ -56,4 +58,5 @@ def test_unlabelled_texts_in_the_word_order_of_the_target_score_lowest(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "a a b"), (2, None)]])
 def test_without_a_target_every_score_is_zero(spark, rows):
-    assert [row.score for row in cross_entropy_difference(table(spark, rows), ids(spark, [])).collect()] == [0] * len(rows)
+    found = cross_entropy_difference(table(spark, rows), ids(spark, [])).collect()
+    assert [row.score for row in found] == [0] * len(rows)

@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of, run_starts, scramble
 from vaultloom.llm.frames import Batches, count_cells, map_batches, portions, store, whole_groups
-from vaultloom.llm.texts import flat_bytes, terms
+from vaultloom.llm.texts import flat_bytes, words
 from vaultloom.operators.relational import lookup
 
-# Token numbers. The boundary ends each text and is the context of its first term.
-BOUNDARY, UNKNOWN, FIRST_TERM = range(3)
-TERMS_COUNTED_AT_ONCE = 1 << 21
+# Token numbers. The boundary ends each text and is the context of its first word.
+BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
+WORDS_COUNTED_AT_ONCE = 1 << 21
 
 
 def cross_entropy_difference(
@@ -42,14 +42,15 @@ def cross_entropy_difference(
 
     The target is the documents whose ``doc_id`` is in ``target_ids``, and the background all documents.
     Losses are bits per token, and the score is their difference: the lower, the more like the target.
-    Tokens are a text's terms and its end, so an empty or null text has one. The vocabulary has the most
-    frequent terms that occur at least twice, ties going by hash; all others are one unknown token.
+    Tokens are a text's words, with their case and punctuation, and its end, so an empty or null text has
+    one. The vocabulary has the most frequent words that occur at least twice, ties going by hash; all
+    others are one unknown token.
     Repeated rows count each time, and a null id is never in the target. With an empty target every
     score is 0. ``block_tokens`` bounds the memory of a task and has no effect on the result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = _vocabulary(texts, vocabulary_size - FIRST_TERM)
-    size = len(vocabulary) + FIRST_TERM
+    vocabulary = _vocabulary(texts, vocabulary_size - FIRST_WORD)
+    size = len(vocabulary) + FIRST_WORD
     blocks = store(_blocks(_encoded(texts, vocabulary), target_ids, size, block_tokens), "tokens")
 
     def cells_of(portion: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -92,32 +93,32 @@ def _token_type(size: int) -> np.dtype:
 
 
 def _vocabulary(texts: DataFrame, most: int) -> np.ndarray:
-    """The sorted hashes of the most frequent terms."""
+    """The sorted hashes of the most frequent words."""
 
     def count(batches: Batches) -> Iterator[Sequence]:
         held = [np.empty(0, np.int64)]
         for portion in portions(batches):
-            held.append(terms(portion["text"]).hashes().view(np.int64))
-            if sum(map(len, held)) >= TERMS_COUNTED_AT_ONCE:
+            held.append(words(portion["text"]).hashes().view(np.int64))
+            if sum(map(len, held)) >= WORDS_COUNTED_AT_ONCE:
                 yield np.unique(np.concatenate(held), return_counts=True)
                 del held[1:]
         yield np.unique(np.concatenate(held), return_counts=True)
 
-    counts = map_batches(texts.select("text"), count, "term long, uses long").groupBy("term")
-    frequent = counts.agg(F.sum("uses").alias("uses")).where("uses > 1").orderBy(F.desc("uses"), "term").limit(most)
-    return np.sort(frequent.toArrow()["term"].to_numpy())
+    counts = map_batches(texts.select("text"), count, "word long, uses long").groupBy("word")
+    frequent = counts.agg(F.sum("uses").alias("uses")).where("uses > 1").orderBy(F.desc("uses"), "word").limit(most)
+    return np.sort(frequent.toArrow()["word"].to_numpy())
 
 
 def _encoded(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    token_type = _token_type(len(vocabulary) + FIRST_TERM)
+    token_type = _token_type(len(vocabulary) + FIRST_WORD)
 
     def encode(batches: Batches) -> Iterator[Sequence]:
         known = pd.Index(shared.value)
         for portion in portions(batches):
-            found = terms(portion["text"])
+            found = words(portion["text"])
             places = known.get_indexer(found.hashes().view(np.int64))
-            tokens = np.where(places < 0, UNKNOWN, places + FIRST_TERM).astype(token_type)
+            tokens = np.where(places < 0, UNKNOWN, places + FIRST_WORD).astype(token_type)
             ending = token_type.type(BOUNDARY).tobytes()
             yield portion["doc_id"], [tokens[start:end].tobytes() + ending for start, end in pairwise(found.bounds)]
 
@@ -181,7 +182,8 @@ def _losses(block: _Block, answers: pa.Table, unigrams: np.ndarray, prior_streng
     distinct, kinds = np.unique(block.bigrams, return_inverse=True)
     answered = np.unique(_values(answers, "bigrams"), return_index=True)[1][kinds]
     documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    own_bigrams, own_unigrams = _multiplicity(documents * len(distinct) + kinds), _multiplicity(documents * size + block.tokens)
+    own_bigrams = _multiplicity(documents * len(distinct) + kinds)
+    own_unigrams = _multiplicity(documents * size + block.tokens)
     own_tokens = block.lengths[documents]
     matched = unigrams[0].sum() - block.in_target * own_tokens
     for side, counts, seen in zip(("target", "background"), unigrams, (block.in_target, True)):
