@@ -2,6 +2,7 @@
 
 from vaultloom.model import CLIENT, Attribute, Entity, Run, Table
 from vaultloom.plans.csv_run import CsvLoader
+from vaultloom.plans.relationships import RelationshipLoader
 from vaultloom.plans.vault_run import Safeguards, VaultLoader
 from vaultloom.session import start_session
 from vaultloom.sources.warehouse import Warehouse
@@ -11,6 +12,7 @@ __all__ = [
     "Attribute",
     "CsvLoader",
     "Entity",
+    "RelationshipLoader",
     "Run",
     "Safeguards",
     "Table",
