@@ -22,6 +22,8 @@ RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The arrays made from this much text still fit a processor's cache.
 PORTION_BYTES = 1 << 18
 CELLS_SUMMED_TOGETHER = 1 << 15
+# 40 MB of ids.
+MAX_BROADCAST_IDS = 5_000_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -105,6 +107,26 @@ def attach(rows: DataFrame, facts: DataFrame, on: Mapping[str, Column]) -> tuple
     return rows.join(packed, [on[key].eqNullSafe(F.col(own)) for own, key in keys.items()], "left").drop(*keys), name
 
 
+def sift(docs: DataFrame, facts: DataFrame, doc_id: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide ``docs`` into those that stored ``facts`` may be about and the rest, whose texts need no shuffle.
+
+    The facts' ids are counted, and broadcast up to ``MAX_BROADCAST_IDS``. Beyond that the rest is empty.
+    """
+    if facts.count() > MAX_BROADCAST_IDS:
+        return docs, docs.limit(0)
+    name = private_name()
+    ids = F.broadcast(facts.select(F.coalesce("doc_id", F.lit(0)).alias(name)))
+    listed = F.coalesce(doc_id, F.lit(0)) == F.col(name)
+    return docs.join(ids, listed, "left_semi"), docs.join(ids, listed, "left_anti")
+
+
+def attach_to_some(docs: DataFrame, facts: DataFrame, on: Mapping[str, Column]) -> tuple[DataFrame, str]:
+    """As ``attach``, for stored facts with a ``doc_id`` that concern only a part of the documents."""
+    concerned, others = sift(docs, facts, on["doc_id"])
+    rows, name = attach(concerned, facts, on)
+    return rows.union(others.withColumn(name, F.lit(None))), name
+
+
 def whole_groups(batches: Batches, key: str, size: int) -> Batches:
     """Regroup batches that are sorted by ``key`` into ones of about ``size`` bytes that split no key."""
     held: list[pa.RecordBatch] = []

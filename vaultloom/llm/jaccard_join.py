@@ -17,11 +17,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of
-from vaultloom.llm.frames import Batches, attach, map_batches, portions, private_name, store
+from vaultloom.llm.frames import Batches, attach_to_some, map_batches, portions, private_name, sift, store
 from vaultloom.llm.prefix_tree import Classes, PrefixTree, TokenSet
 from vaultloom.llm.shingles import ShingleOrder, learn_order
 from vaultloom.operators.graph import connected_components
@@ -68,7 +68,8 @@ class JaccardJoin:
         members = members.withColumn("representative", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
         self._members = members.select("doc_id", "n_shingles", "representative")
         routes = store(_routes(members.where("doc_id = representative")), "routes")
-        self._sets = store(_grouped_sets(texts.join(routes, "doc_id"), order), "sets")
+        routed, _ = sift(texts, routes, F.col("doc_id"))
+        self._sets = store(_grouped_sets(routed.join(routes, "doc_id"), order), "sets")
         order.destroy()
 
     def components(self) -> DataFrame:
@@ -108,7 +109,7 @@ class JaccardJoin:
         fates = self.components().groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("rows"))
         fates = fates.selectExpr("doc_id", "least <=> doc_id AS stays", "rows").where("NOT stays OR rows > 1")
         fates = store(fates, "fates")
-        rows, fate = attach(self._docs, fates, {"doc_id": F.col("doc_id")})
+        rows, fate = attach_to_some(self._docs, fates, {"doc_id": F.col("doc_id")})
         single = rows.where(F.col(fate).isNull()).drop(fate)
         if fates.where("stays").isEmpty():
             return single
@@ -185,13 +186,22 @@ def _outlines(texts: DataFrame, order: Broadcast, threshold: Fraction) -> DataFr
 
 
 def _routes(outlines: DataFrame) -> DataFrame:
-    """Per document that may have a link, the ``leaders`` of its groups."""
+    """Per document that may have a link, the ``leaders`` of its groups.
+
+    Similar sets share ``needed`` prefix tokens and have to meet through only one. So each stays away from
+    the groups that it has the fewest tokens in, as long as those add up to less than half of that.
+    """
     tokens = outlines.select("doc_id", F.explode("prefix").alias("token"))
     holders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("holders"))
     shared = lookup(tokens, holders.where("holders > 1").drop("holders"), ["token"], "inner")
-    routes = shared.groupBy("doc_id").agg(F.count("*").alias("shared"), F.collect_set("leader").alias("leaders"))
+    ties = shared.groupBy("doc_id", "leader").count()
     needs = outlines.groupBy("doc_id").agg(F.min("needed").alias("needed"))
-    return routes.join(needs, "doc_id").where("shared >= needed").select("doc_id", "leaders")
+    own = Window.partitionBy("doc_id")
+    sums = {"shared": F.sum("count").over(own), "so_far": F.sum("count").over(own.orderBy("count", "leader"))}
+    chosen = ties.join(needs, "doc_id").withColumns(sums).where("shared >= needed AND 2 * so_far >= needed")
+    chosen = store(chosen.select("doc_id", "leader"), "routes")
+    attended = chosen.groupBy("leader").count().where("count > 1")
+    return lookup(chosen, attended, ["leader"], "left_semi").groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
 
 
 def _grouped_sets(routed: DataFrame, order: Broadcast) -> DataFrame:
