@@ -42,6 +42,7 @@ def odd_rows() -> Rows:
         (9009, " ".join(prose(903, 60))),
         (9010, " ".join(prose(904, 30))),
         (9010, shared.replace(" ", " \t")),
+        (9000, " ".join(prose(904, 30))),
         (9011, " ".join(long)),
         (1 << 40, " ".join(long[32_700:32_900] + long[-80:])),
     ]
@@ -62,7 +63,7 @@ def patchwork(seed: int, count: int) -> Rows:
 
 
 def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, text string") -> DataFrame:
-    """The rows over several partitions, with extra columns whose names may clash."""
+    """The rows, with extra columns whose names may clash."""
     return literal_table(spark, rows, schema).withColumns({name: F.lit("extra") for name in CLASHING})
 
 

@@ -54,7 +54,8 @@ def test_the_tree_finds_exactly_the_similar_sets(stored, probe, tenths):
     tree = PrefixTree(Fraction(tenths, 10), Classes())
     for label, bits in enumerate(stored):
         tree.add(TokenSet(label, bits, bits.bit_count()))
-    similar = [at for at, bits in enumerate(stored) if 10 * (bits & probe).bit_count() >= tenths * (bits | probe).bit_count()]
+    likeness = [Fraction((bits & probe).bit_count(), (bits | probe).bit_count()) for bits in stored]
+    similar = [at for at, value in enumerate(likeness) if 10 * value >= tenths]
     assert sorted(tree.similar(TokenSet(-1, probe, probe.bit_count()))) == similar
 
 
@@ -66,14 +67,20 @@ def test_it_equals_brute_force_however_small_the_tiles(spark, length, threshold,
     assert Counter(map(tuple, join.components().collect())) == Counter(expected)
 
     members, pairs = join.links()
-    stands_for = {row.doc_id: row.representative for row in members.collect()}
-    between = {tuple(sorted((stands_for[a], stands_for[b]))) for a, b in all_links(rows, length, threshold)}
-    assert sorted(map(tuple, pairs.collect())) == sorted(pair for pair in between if pair[0] != pair[1])
+    firsts = {}
+    for doc_id, text in sorted(row for row in rows if row[0] is not None and words_of(row[1])):
+        firsts.setdefault(shingle_set(text, length), (doc_id, text))
+    identified = [(doc_id, shingle_set(text, length)) for doc_id, text in rows if doc_id is not None]
+    represented = Counter((doc_id, len(own), firsts[own][0] if own else doc_id) for doc_id, own in identified)
+    assert Counter(map(tuple, members.dropna().collect())) == represented
+    between = all_links(list(firsts.values()), length, threshold)
+    assert sorted(map(tuple, pairs.collect())) == sorted(between)
     assert len(between) > 50
 
 
 def test_a_similarity_of_exactly_the_threshold_links_and_one_row_of_a_group_survives(spark):
-    rows = [(3, "a b c d e"), (1, "A B C D"), (2, "b c d e f g"), (4, "x y"), (4, "x y"), (None, "x y"), (5, None), (6, "")]
+    rows = [(3, "a b c d e"), (1, "A B C D"), (2, "b c d e f g")]
+    rows += [(4, "x y"), (4, "x y"), (None, "x y"), (5, None), (6, "")]
     kept = JaccardJoin(table(spark, rows), 1, 0.8, cell_bits=8).survivors().collect()
     assert Counter(row.doc_id for row in kept) == Counter([1, 2, 4, None, 5, 6])
     assert has_extras(kept)

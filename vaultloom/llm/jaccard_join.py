@@ -62,10 +62,7 @@ class JaccardJoin:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         order = docs.sparkSession.sparkContext.broadcast(tuple(learn_order(texts, shingle_words, cell_bits)))
         outlines = store(_outlines(texts, order, self._threshold), "outlines")
-        linkable = outlines.where("doc_id IS NOT NULL AND n_shingles > 0")
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-        members = lookup(outlines, store(firsts.where("copies > 1"), "copies"), ["digest"])
-        members = members.withColumn("representative", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
+        members = _with_representatives(outlines)
         self._members = members.select("doc_id", "n_shingles", "representative")
         routes = store(_routes(members.where("doc_id = representative")), "routes")
         routed, _ = sift(texts, routes, F.col("doc_id"))
@@ -81,12 +78,15 @@ class JaccardJoin:
         """
         sets = self._tiled(self._sets.withColumn("label", F.col("doc_id")), "tile", "tiles")
         visitors = sets.where("tiles > 1").withColumn("tile", (F.col("tile") + 1) % F.col("tiles"))
-        found = connected_components(self._links(_cast(sets, True, True), _cast(visitors, False, True)))
+        nearby = self._links(_cast(sets, stored=True, probing=True), _cast(visitors, stored=False, probing=True))
+        found = connected_components(nearby.union(_links_through_shared_ids(self._members)))
 
+        # In a group of up to three tiles, every two sets have met by now.
         large = lookup(sets.where("tiles > 3").withColumn("node", F.col("doc_id")), found, ["node"])
         large = large.withColumn("label", F.coalesce("component", "doc_id"))
         sizes = large.groupBy("leader", "label").count()
-        largest = sizes.groupBy("leader").agg(F.max(F.struct("count", "label"))["label"].alias("main"), F.count("*").alias("labels"))
+        main = F.max(F.struct("count", "label"))["label"].alias("main")
+        largest = sizes.groupBy("leader").agg(main, F.count("*").alias("labels"))
         undecided = store(largest.where("labels > 1"), "undecided")
         if not undecided.isEmpty():
             large = store(lookup(large, undecided, ["leader"], "inner"), "sets")
@@ -106,7 +106,8 @@ class JaccardJoin:
 
         Of rows that repeat both id and text, one stays.
         """
-        fates = self.components().groupBy("doc_id").agg(F.min("component_id").alias("least"), F.count("*").alias("rows"))
+        by_id = self.components().groupBy("doc_id")
+        fates = by_id.agg(F.min("component_id").alias("least"), F.count("*").alias("rows"))
         fates = fates.selectExpr("doc_id", "least <=> doc_id AS stays", "rows").where("NOT stays OR rows > 1")
         fates = store(fates, "fates")
         rows, fate = attach_to_some(self._docs, fates, {"doc_id": F.col("doc_id")})
@@ -131,7 +132,7 @@ class JaccardJoin:
         stored = lookup(sets, self._tile_counts(probes, "batches"), ["leader"], "inner")
         stored = stored.withColumn("batch", F.expr("explode(sequence(0, batches - 1))"))
         probes = self._tiled(probes, "batch", "batches").withColumn("tile", F.expr("explode(sequence(0, tiles - 1))"))
-        return _cast(stored, True, False), _cast(probes, False, True)
+        return _cast(stored, stored=True, probing=False), _cast(probes, stored=False, probing=True)
 
     def _links(self, *casts: DataFrame, spanning: bool = True) -> DataFrame:
         """Links between labels within each meeting of a tile and a batch: all, or enough to connect them."""
@@ -151,7 +152,7 @@ class JaccardJoin:
         return store(map_batches(rows, search, "left_id long, right_id long"), "links")
 
 
-def _cast(sets: DataFrame, stored: bool, probing: bool) -> DataFrame:
+def _cast(sets: DataFrame, *, stored: bool, probing: bool) -> DataFrame:
     """The rows that ``JaccardJoin._links`` takes, with the part that each set plays in its meeting."""
     batch = "batch" if "batch" in sets.columns else "0L AS batch"
     return sets.selectExpr("leader", "tile", batch, "label", f"{stored} AS stored", f"{probing} AS probing", "tokens")
@@ -185,6 +186,20 @@ def _outlines(texts: DataFrame, order: Broadcast, threshold: Fraction) -> DataFr
     return map_batches(texts, outline, "doc_id long, n_shingles long, digest binary, prefix array<long>, needed int")
 
 
+def _with_representatives(outlines: DataFrame) -> DataFrame:
+    """Add the least id that has the same set; a row that can link with nothing stands for itself."""
+    linkable = outlines.where("doc_id IS NOT NULL AND n_shingles > 0")
+    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    members = lookup(outlines, store(firsts.where("copies > 1"), "copies"), ["digest"])
+    return members.withColumn("representative", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
+
+
+def _links_through_shared_ids(members: DataFrame) -> DataFrame:
+    """Links from each id that has several sets to the representatives of those."""
+    ids = members.groupBy("doc_id").agg((F.min("representative") < F.max("representative")).alias("several"))
+    return lookup(members, ids.where("several"), ["doc_id"], "left_semi").select("doc_id", "representative")
+
+
 def _routes(outlines: DataFrame) -> DataFrame:
     """Per document that may have a link, the ``leaders`` of its groups.
 
@@ -201,7 +216,8 @@ def _routes(outlines: DataFrame) -> DataFrame:
     chosen = ties.join(needs, "doc_id").withColumns(sums).where("shared >= needed AND 2 * so_far >= needed")
     chosen = store(chosen.select("doc_id", "leader"), "routes")
     attended = chosen.groupBy("leader").count().where("count > 1")
-    return lookup(chosen, attended, ["leader"], "left_semi").groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
+    routes = lookup(chosen, attended, ["leader"], "left_semi")
+    return routes.groupBy("doc_id").agg(F.collect_list("leader").alias("leaders"))
 
 
 def _grouped_sets(routed: DataFrame, order: Broadcast) -> DataFrame:
