@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import has_extras, odd_rows, patchwork, prose, table, words_of
+from vaultloom.llm import frames
 from vaultloom.llm.arrays import scramble
 from vaultloom.llm.decontamination import drop_leaks, find_leaks, flag_leaks, greedy_tiles
 
@@ -46,11 +47,14 @@ def test_seeds_lose_no_pair_however_small_the_blocks(spark, block_bytes):
             if (coverage := sum(length for *_, length in tiles) / 25) >= 0.4:
                 expected.append((doc_id, item_id, coverage, tiles))
     found = find_leaks(table(spark, rows), table(spark, items, ITEMS), 3, 0.4, block_bytes).collect()
-    assert sorted((row.doc_id, row.item_id, row.coverage, list(map(tuple, row.tiles))) for row in found) == sorted(expected)
+    pairs = [(row.doc_id, row.item_id, row.coverage, list(map(tuple, row.tiles))) for row in found]
+    assert sorted(pairs) == sorted(expected)
     assert len(expected) > 10
 
 
-def test_reordered_and_restyled_items_are_caught_and_other_rows_left_alone(spark):
+@pytest.mark.parametrize("broadcast_ids", [100, 0])
+def test_reordered_and_restyled_items_are_caught_and_other_rows_left_alone(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_IDS", broadcast_ids)
     item, filler = prose(50, 30), prose(51, 80_000, 10**6)
     shuffled = item[20:] + filler[:9] + item[:10] + filler[9:15] + item[10:20]
     leaks = [(1, " ".join(shuffled)), (None, ", ".join(item).upper()), (2, " ".join(filler + item[:15]))]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import KarpRabin, bounds_of, expand, merge_ranges, part_of, run_starts, top_bits
-from vaultloom.llm.frames import Batches, attach, map_batches, portions, store
+from vaultloom.llm.frames import Batches, attach, attach_to_some, map_batches, portions, store
 from vaultloom.llm.texts import terms
 
 FILTER_BITS = 22
@@ -77,7 +77,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_leaks`` found nothing."""
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    rows, leak = attach(docs, leaks.select(*keys).distinct(), keys)
+    rows, leak = attach_to_some(docs, leaks.select(*keys).distinct(), keys)
     return rows.where(F.col(leak).isNull()).drop(leak)
 
 
