@@ -53,7 +53,8 @@ def test_scores_equal_naive_bayes_over_unhashed_n_grams(spark, model):
 
 
 def test_only_rows_in_a_wanted_language_are_kept(spark, model):
-    docs = table(spark, [(1, speech("aa", 1), None), (2, speech("cc", 1), "aa"), (3, "42", "aa"), (4, None, "aa")], SCHEMA)
+    rows = [(1, speech("aa", 1), None), (2, speech("cc", 1), "aa"), (3, "42", "aa"), (4, None, "aa")]
+    docs = table(spark, rows, SCHEMA)
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [1, 2]
     assert keep_identified(docs, model, languages=["aa"]).collect() == docs.where("doc_id = 1").collect()
 

@@ -34,7 +34,8 @@ def test_an_excess_is_shared_again_until_no_target_is_above_its_limit():
 
 
 def test_rates_meet_the_targets_and_are_exponential_in_the_size(plan):
-    assert sum(rows[0].target for rows in plan.values()) == pytest.approx(sum(rows[0].source_size for rows in plan.values()))
+    corpus = sum(row.size for rows in plan.values() for row in rows)
+    assert sum(rows[0].target for rows in plan.values()) == pytest.approx(corpus)
     assert plan["mid"][0].target == pytest.approx(2 * plan["hot"][0].target)
     for rows in plan.values():
         assert sum(row.rate * row.size for row in rows) == pytest.approx(rows[0].target)

@@ -17,7 +17,8 @@ def distance(one: int, other: int) -> int:
 def clustered_fingerprints() -> list[int]:
     draw = random.Random(3)
     centres = [draw.getrandbits(64) for _ in range(4)]
-    flips = [sum(1 << bit for bit in draw.sample([0, 5, 6, 17, 30, 31, 44, 58, 63], draw.randrange(5))) for _ in range(300)]
+    loose = [0, 5, 6, 17, 30, 31, 44, 58, 63]
+    flips = [sum(1 << bit for bit in draw.sample(loose, draw.randrange(5))) for _ in range(300)]
     return [(draw.choice(centres) ^ flip) - (1 << 63) for flip in flips]
 
 
@@ -53,7 +54,8 @@ def test_the_tables_find_exactly_the_neighbours_within_the_radius(spark, radius,
     prints = table(spark, [*enumerate(values), (1000, None)], "doc_id long, fingerprint long")
     near = [[at for at, other in enumerate(values) if distance(value, other) <= radius] for value in values]
     found = near_documents(prints, radius, max_bucket).orderBy("doc_id").collect()
-    assert [(row.n_near, row.first_near_id) for row in found] == [*[(len(ids) - 1, ids[0]) for ids in near], (None, None)]
+    expected = [(len(ids) - 1, ids[0]) for ids in near]
+    assert [(row.n_near, row.first_near_id) for row in found] == [*expected, (None, None)]
     pairs = [pair for pair in combinations(sorted(set(values)), 2) if distance(*pair) <= radius]
     assert sorted(map(tuple, near_fingerprints(prints, radius, max_bucket).collect())) == pairs != []
 

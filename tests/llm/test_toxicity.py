@@ -66,8 +66,10 @@ def test_unseen_texts_are_judged_by_all_of_their_words(spark, model):
 
 def test_each_language_with_enough_labels_gets_its_own_threshold(spark, model):
     scores = {"shy": (0.05, 0.2), None: (0.7, 0.9), "rare": (0.1, 0.95)}
-    rows = [(lang, scores[lang][n % 2], n % 2) for lang, count in (("shy", 80), (None, 20), ("rare", 4)) for n in range(count)]
-    scored = table(spark, [(1000 + at, *row) for at, row in enumerate(rows)], "doc_id long, lang string, score double, toxic int")
+    counts = {"shy": 80, None: 20, "rare": 4}
+    rows = [(lang, scores[lang][n % 2], n % 2) for lang, count in counts.items() for n in range(count)]
+    numbered = [(1000 + at, *row) for at, row in enumerate(rows)]
+    scored = table(spark, numbered, "doc_id long, lang string, score double, toxic int")
     found = flag_toxic(scored, scored, model).collect()
     assert {row.lang: row.threshold for row in found} == {"shy": 0.2, None: 0.701, "rare": 0.2}
     assert all(row.flagged == row.toxic for row in found) and has_extras(found)
@@ -76,6 +78,7 @@ def test_each_language_with_enough_labels_gets_its_own_threshold(spark, model):
 def test_without_labels_every_text_scores_the_same(spark):
     labels = table(spark, [], LABELS)
     model = train_toxicity_model(table(spark, []), labels, shape=SHAPE)
-    one, other = flag_toxic(score_toxicity(table(spark, [(1, "a", "x"), (2, None, None)], "doc_id long, text string, lang string"), model), labels, model).collect()
+    docs = table(spark, [(1, "a", "x"), (2, None, None)], "doc_id long, text string, lang string")
+    one, other = flag_toxic(score_toxicity(docs, model), labels, model).collect()
     assert one.score == other.score < one.threshold == 0.5
     assert score_toxicity(table(spark, []), model).collect() == []

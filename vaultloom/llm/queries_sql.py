@@ -24,7 +24,8 @@ sets AS (
 shingles AS (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
 links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS partner FROM shingles one JOIN shingles other USING (shingle)
-    GROUP BY one.doc_id, partner, one.size, other.size HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
+    GROUP BY one.doc_id, partner, one.size, other.size
+    HAVING 100 * count(*) >= 90 * (one.size + other.size - count(*))),
 reached (doc_id, member) AS (
     SELECT doc_id, doc_id FROM sets
     UNION SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = member)

@@ -24,6 +24,7 @@ HALF = BITS // 2
 MAX_WEIGHT = 15
 # Blocks beyond the radius. With 3 and a radius of 3 there are 20 tables, each keyed by about 32 bits.
 KEY_BLOCKS = 3
+TABLE_SCHEMA = "parent int, number int, key long, skipped array<long>"
 
 
 def simhash(docs: DataFrame, *keys: str) -> DataFrame:
@@ -130,7 +131,7 @@ def _neighbours(distinct: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     while parents:
         tables = [(parent, table) for parent, coarse in parents.items() for table in coarse.refined(radius)]
         described = [(parent, number, *table) for number, (parent, table) in enumerate(tables)]
-        described = literal_table(distinct.sparkSession, described, "parent int, number int, key long, skipped array<long>")
+        described = F.broadcast(literal_table(distinct.sparkSession, described, TABLE_SCHEMA))
         entries = crowd.join(described, "parent").selectExpr("number", "member.fingerprint & key AS bucket", "member")
         sizes = entries.groupBy("number", "bucket").count().where("count > 1")
         shared = store(lookup(entries, sizes, ["number", "bucket"], "inner"), "buckets")

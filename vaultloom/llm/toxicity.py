@@ -50,7 +50,7 @@ def train_toxicity_model(
     firsts = F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")
     distinct = store(eligible.groupBy("text_hash", "bytes").agg(*firsts), "labelled")
     draw = F.xxhash64(F.lit(seed), "text_hash")
-    drawn = stack(*[distinct.where(F.col("toxic") == label).orderBy(draw).limit(max_rows_per_label) for label in (0, 1)])
+    drawn = stack(*[distinct.where(f"toxic = {label}").orderBy(draw).limit(max_rows_per_label) for label in (0, 1)])
     filled = F.sum("bytes").over(Window.partitionBy("toxic").orderBy(draw))
     drawn = drawn.withColumn("filled", filled).where(F.col("filled") <= max_bytes_per_label)
     sample = store(drawn.select("doc_id", "text_hash", "toxic"), "sample")
@@ -98,7 +98,8 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 def _best_thresholds(histogram: DataFrame, min_examples: int) -> DataFrame:
     totals = histogram.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum("rows").alias("all_rows"))
     totals = totals.where(F.least("all_toxic", F.col("all_rows") - F.col("all_toxic")) >= max(min_examples, 1))
-    grid = totals.selectExpr("lang", f"explode(sequence(0L, {THRESHOLD_STEPS - 1})) AS step", "0L AS toxic", "0L AS rows")
+    every_step = f"explode(sequence(0L, {THRESHOLD_STEPS - 1})) AS step"
+    grid = totals.selectExpr("lang", every_step, "0L AS toxic", "0L AS rows")
     from_here_up = Window.partitionBy("lang").orderBy(F.desc("step"))
     f1 = 2 * F.sum("toxic").over(from_here_up) / (F.sum("rows").over(from_here_up) + F.col("all_toxic"))
     threshold = (F.col("step") / THRESHOLD_STEPS).alias("threshold")
