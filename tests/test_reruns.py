@@ -8,7 +8,8 @@ import pytest
 from tests.support import OID, at, client, key, land, load, rows_of, run_at, store, vault_of
 from vaultloom import CLIENT, CsvLoader, Safeguards, VaultLoader, Warehouse
 from vaultloom.model import CURRENT_RUN, FLOW_RUNS, SOURCE_TABLES
-from vaultloom.plans import journal, repairs, steps
+from vaultloom.plans import housekeeping, journal, repairs, steps
+from vaultloom.plans.business_vault import identity_holders
 from vaultloom.plans.csv_run import csv_staging, quarantine_table
 from vaultloom.plans.ledger import CannotUndoError
 from vaultloom.plans.rekey import rekey_source, stranded_keys
@@ -155,6 +156,14 @@ def test_the_warehouse_remembers_its_null_token(warehouse):
         repairs.repair_satellite(warehouse, replace(CLIENT, null_token="~"))
 
 
+def test_a_purge_reaches_the_working_tables(loader):
+    load(loader, 3, FIRST[:1])
+    housekeeping.purge_deleted(loader.warehouse, at(5))
+    assert ("Bob",) not in rows_of(loader.warehouse.read(identity_holders()), "client_name_desc")
+    load(loader, 6, [client(1), client(5)])
+    assert set(rows_of(loader.warehouse.read(CLIENT.same_as), "client_rk")) == {(key(1),)}
+
+
 def test_a_rekeyed_source_keeps_its_history(loader):
     with loader.warehouse.transaction() as tx:
         unknown = [("old", at(-9), OID, "no known id", at(-9), "h", 0, 0, *client(9, "Kim")[1:])]

@@ -53,7 +53,7 @@ def write_same_as(
             _link(tx, _all_unlinked_or_changed(tx, entity, placeholders), run, entity)
         elif news:
             _link(tx, _newly_unlinked_or_changed(tx, news, entity, placeholders), run, entity)
-    ledger.settle(tx, link, (entity.hub, entity.satellite), rules)
+    ledger.settle(tx, link, (entity.hub, entity.satellite, identity_holders(entity)), rules)
 
 
 def write_pit(tx: Transaction, run: Run, entity: Entity = CLIENT, end_deleted: bool = False) -> None:
@@ -171,7 +171,9 @@ def _of_masters(rows: DataFrame, touched: DataFrame | None, entity: Entity) -> D
 
 
 def _of_members(satellite: DataFrame, touched: DataFrame | None, entity: Entity) -> DataFrame:
-    return _of_masters(satellite, touched and touched.selectExpr(f"{entity.member} AS {entity.key}"), entity)
+    if touched is None:
+        return satellite
+    return among(satellite, touched.selectExpr(f"{entity.member} AS {entity.key}"), [entity.key])
 
 
 def _load_pit(tx: Transaction, touched: DataFrame | None, run: Run, entity: Entity, end_deleted: bool) -> None:

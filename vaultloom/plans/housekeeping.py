@@ -12,6 +12,8 @@ from vaultloom.functions.hashing import record_key
 from vaultloom.model import CLIENT, HUB_KEY, Entity, Table
 from vaultloom.operators import history, retention
 from vaultloom.operators.relational import stack
+from vaultloom.plans.business_vault import identity_holders
+from vaultloom.plans.steps import superseded_rows
 from vaultloom.plans.vault_run import VaultLoader
 from vaultloom.session import few_rows, in_parallel, literal_table, materialize
 from vaultloom.sources.warehouse import Part, Transaction, View, Warehouse
@@ -113,6 +115,10 @@ def purge_deleted(warehouse: Warehouse, cutoff: datetime, entity: Entity = CLIEN
         masters = materialize(retention.former_masters(keys, tx.read(entity.same_as), entity), "purged")
         _remove(tx, masters, by_master, entity)
         tx.append(purged_keys(entity), keys)
+        # Working tables hold attributes too. The link's next load ranks the holders anew.
+        tx.truncate(identity_holders(entity))
+        if tx.has(superseded_rows(entity)):
+            _remove(tx, keys, {superseded_rows(entity): record_key()}, entity)
     return _count_removed(before, tx, [entity.staging, *by_record, *by_master])
 
 

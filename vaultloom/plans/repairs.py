@@ -4,17 +4,19 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from vaultloom.functions.instants import instant
 from vaultloom.matching import relink
-from vaultloom.model import CLIENT, Entity, Run
+from vaultloom.model import CLIENT, RUN_TIME, VALID_FROM, Entity, Run
 from vaultloom.operators import history, pit, repair
 from vaultloom.plans import ledger, steps
 from vaultloom.plans.business_vault import change_intervals, move_members
 from vaultloom.plans.housekeeping import whole_history
-from vaultloom.plans.journal import forget_runs, last_finished_run
-from vaultloom.plans.vault_run import VaultLoader, journal_flow
+from vaultloom.plans.journal import forget_runs, last_finished_run, started_runs
+from vaultloom.plans.vault_run import journal_flow
 from vaultloom.session import materialize
-from vaultloom.sources.warehouse import Transaction, Warehouse
+from vaultloom.sources.warehouse import Transaction, View, Warehouse
 
 
 def rebuild_satellite(warehouse: Warehouse, run: Run, entity: Entity = CLIENT) -> None:
@@ -119,12 +121,19 @@ def roll_back(warehouse: Warehouse, cut: datetime, entity: Entity = CLIENT) -> b
             with warehouse.transaction() as tx:
                 _undo(warehouse, tx, run, entity)
                 steps.allow_landing_again(tx, entity)
-    if VaultLoader(warehouse, entity).loaded_until(warehouse.view()) <= cut:
+    if not _loaded_after(warehouse.view(), cut, entity):
         return True
     roll_back_raw_vault(warehouse, cut, entity)
     return False
 
 
+def _loaded_after(view: View, cut: datetime, entity: Entity) -> bool:
+    times = {entity.satellite: VALID_FROM, entity.effectivity: VALID_FROM, entity.hub: RUN_TIME}
+    return any(time > cut for time in started_runs(view, journal_flow(entity))) or not all(
+        view.read(table).where(F.col(time) > instant(cut)).isEmpty() for table, time in times.items()
+    )
+
+
 def _undo(warehouse: Warehouse, tx: Transaction, run: Run, entity: Entity) -> None:
     for table in entity.vault:
         ledger.undo_load(warehouse, tx, table, run.execution_date)

@@ -74,7 +74,7 @@ def pit_close_deleted(spark: SparkSession, folder: str) -> DataFrame:
 def raw_vault_rollback(spark: SparkSession, folder: str) -> DataFrame:
     """The satellite after the raw vault is rolled back to an earlier instant."""
     warehouse = trial_warehouse(spark, folder, CLIENT.hub, CLIENT.satellite, CLIENT.effectivity)
-    repairs.roll_back_raw_vault(warehouse, ROLLBACK_CUT)
+    repairs.roll_back(warehouse, ROLLBACK_CUT)
     return warehouse.read(CLIENT.satellite)
 
 
