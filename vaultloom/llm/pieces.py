@@ -28,7 +28,7 @@ from vaultloom.operators.relational import lookup
 LAST_ID = (1 << 63) - 1
 WINDOWS_AT_ONCE = 1 << 15
 # Each new cut divides the number of places that an anchor may take in a window by this.
-NARROWING = 12
+NARROWING = 4
 
 PIECE_SCHEMA = "anchor long, doc_id long, text_hash long, start int, content binary"
 
