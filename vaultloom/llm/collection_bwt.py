@@ -19,7 +19,7 @@ from pyarrow import fs
 
 from vaultloom.llm.arrays import bounds_of
 
-RECORDS_AT_ONCE = 1 << 17
+RECORDS_AT_ONCE = 1 << 18
 SYMBOLS = np.arange(256, dtype=np.uint8)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import KarpRabin, part_of, run_starts
-from vaultloom.llm.frames import Batches, attach, map_batches, portions, store
+from vaultloom.llm.frames import Batches, attach_to_some, map_batches, portions, sift, store
 from vaultloom.llm.texts import flat_bytes, words
 from vaultloom.operators.relational import lookup
 
@@ -35,11 +35,15 @@ PIECE_SCHEMA = "anchor long, doc_id long, text_hash long, start int, content bin
 
 @dataclass(frozen=True)
 class Windows:
-    """What a window is, and whether a repeat within one document counts."""
+    """What a window is, and whether a repeat within one document counts.
+
+    A first anchor covers ``anchor_share`` of its window. More gives more pieces, but fewer that meet in vain.
+    """
 
     length: int
     of_words: bool
     within_documents: bool
+    anchor_share: float = 1 / 3
 
     def __post_init__(self) -> None:
         if self.length < 1:
@@ -48,7 +52,7 @@ class Windows:
     @property
     def slacks(self) -> list[int]:
         """The number of places that an anchor may take in a window, for each cut in turn."""
-        slacks = [self.length - (self.length - 1) // 3]
+        slacks = [self.length - int((self.length - 1) * self.anchor_share)]
         while slacks[-1] > 1:
             slacks.append(-(-slacks[-1] // NARROWING))
         return slacks
@@ -78,7 +82,8 @@ def recurring_pieces(docs: DataFrame, windows: Windows, max_group: int) -> DataF
     """
     texts = docs.select(*[value.alias(key) for key, value in text_keys().items()], F.col("text").cast("binary"))
     wanted = _recurring_places(texts, windows)
-    pieces = _stored(_cut_out(lookup(texts, wanted, ["doc_id", "text_hash"], "inner"), windows))
+    concerned, _ = sift(texts, wanted, F.col("doc_id"))
+    pieces = _stored(_cut_out(lookup(concerned, wanted, ["doc_id", "text_hash"], "inner"), windows))
     settled = []
     for slack in windows.slacks[1:]:
         variety = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("contents"))
@@ -100,7 +105,7 @@ def with_ranges(docs: DataFrame, matches: DataFrame) -> tuple[DataFrame, str]:
     """Give each row of ``docs`` a struct, whose name is returned, with the ``begins`` and ``ends`` of its matches."""
     ranges = matches.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     edges = ranges.selectExpr("doc_id", "text_hash", "ranges.begin AS begins", "ranges.end AS ends")
-    return attach(docs, store(edges, "ranges"), text_keys())
+    return attach_to_some(docs, store(edges, "ranges"), text_keys())
 
 
 def anchor_runs(texts: pa.Array, windows: Windows, slack: int) -> Runs:
@@ -113,7 +118,8 @@ def anchor_runs(texts: pa.Array, windows: Windows, slack: int) -> Runs:
     limits = np.maximum(bounds[1:] - windows.length + 1, bounds[:-1])
     if not (limits > bounds[:-1]).any():
         return Runs(*np.empty((4, 0), np.int64), np.empty(0, bool))
-    moves, anchors = map(np.concatenate, zip(*_anchor_moves(symbols, windows, slack)))
+    moves, places, anchors = map(np.concatenate, zip(*_anchor_moves(symbols, windows, slack)))
+    moves, anchors = moves[run_starts(places)], anchors[run_starts(places)]
     cuts = np.sort(np.concatenate([moves, bounds, limits]))
     starts, ends = cuts[:-1][cuts[1:] > cuts[:-1]], cuts[1:][cuts[1:] > cuts[:-1]]
     rows = part_of(bounds, starts)
@@ -129,8 +135,8 @@ def anchor_runs(texts: pa.Array, windows: Windows, slack: int) -> Runs:
     return Runs(rows, anchors[first].view(np.int64), starts - bounds[rows], ends[last] - starts, last > first)
 
 
-def _anchor_moves(symbols: np.ndarray, windows: Windows, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The windows whose anchor lies elsewhere than that of the window before, with the anchors' hashes."""
+def _anchor_moves(symbols: np.ndarray, windows: Windows, slack: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Chunk by chunk: the windows whose anchor lies elsewhere than the one before, its place and its hash."""
     widest = windows.slacks[0]
     for first in range(0, len(symbols) - windows.length + 1, WINDOWS_AT_ONCE):
         rolling = KarpRabin(symbols[first : first + WINDOWS_AT_ONCE + windows.length - 1])
@@ -141,7 +147,7 @@ def _anchor_moves(symbols: np.ndarray, windows: Windows, slack: int) -> Iterator
             places = starts + (places - starts) % slack
             grams = rolling.grams(windows.length - slack + 1)
         moves = run_starts(places)
-        yield first + moves, grams[places[moves]]
+        yield first + moves, first + places[moves], grams[places[moves]]
 
 
 def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:

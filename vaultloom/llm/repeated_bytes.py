@@ -38,7 +38,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
     spark = docs.sparkSession
     folder = scratch_folder(spark, "suffixes")
     folder = Files(spark, folder).qualified(folder).replace("s3a://", "s3://", 1)
-    pieces = recurring_pieces(docs, Windows(length, of_words=False, within_documents=True), max_group)
+    windows = Windows(length, of_words=False, within_documents=True, anchor_share=1 / 2)
+    pieces = recurring_pieces(docs, windows, max_group)
     distinct = pieces.groupBy("anchor", "digest", "content").agg(F.count("*").alias("copies"))
 
     def search(batches: Batches) -> Iterator[Sequence]:
