@@ -164,17 +164,18 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 def _recurring_places(texts: DataFrame, windows: Windows) -> DataFrame:
     """Per text, the ``places`` of its pieces whose anchor also occurs where it counts as a repeat."""
 
-    def survey(batches: Batches) -> Iterator[Sequence]:
+    def list_pieces(batches: Batches) -> Iterator[Sequence]:
         for portion in portions(batches):
             rows, *columns = anchor_runs(portion["text"], windows, windows.slacks[0])
             yield portion["doc_id"].take(rows), portion["text_hash"].take(rows), *columns
 
     schema = "doc_id long, text_hash long, anchor long, start int, count int, echo boolean"
-    places = store(map_batches(texts, survey, schema), "anchors")
+    places = store(map_batches(texts, list_pieces, schema), "anchors")
     recurs = "count(*) > 1 OR bool_or(echo)" if windows.within_documents else "min(doc_id) < max(doc_id)"
     recurring = places.groupBy("anchor").agg(F.expr(recurs).alias("recurs")).where("recurs").select("anchor")
     by_text = lookup(places, recurring, ["anchor"], "left_semi").groupBy("doc_id", "text_hash")
-    return store(by_text.agg(F.sort_array(F.collect_set(F.struct("start", "count", "anchor"))).alias("places")), "places")
+    in_order = F.sort_array(F.collect_set(F.struct("start", "count", "anchor")))
+    return store(by_text.agg(in_order.alias("places")), "places")
 
 
 def _cut_out(texts: DataFrame, windows: Windows) -> DataFrame:

@@ -8,11 +8,12 @@ indexed once, or not at all where their anchor has no piece without a copy to co
 """
 
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of, merge_ranges, part_of
@@ -35,9 +36,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
     they may be null or repeat, and repeated rows are copies of each other. ``max_group`` bounds the
     memory of a task and has no effect on the result.
     """
-    spark = docs.sparkSession
-    folder = scratch_folder(spark, "suffixes")
-    folder = Files(spark, folder).qualified(folder).replace("s3a://", "s3://", 1)
+    folder = _shared_folder_uri(docs.sparkSession)
     windows = Windows(length, of_words=False, within_documents=True, anchor_share=1 / 2)
     pieces = recurring_pieces(docs, windows, max_group)
     distinct = pieces.groupBy("anchor", "digest", "content").agg(F.count("*").alias("copies"))
@@ -55,6 +54,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
     return annotate(rows, _cut, schema, *inputs).drop(ranges)
 
 
+def _shared_folder_uri(spark: SparkSession) -> str:
+    """A new scratch folder, spelled as ``pyarrow.fs`` expects it."""
+    folder = scratch_folder(spark, "suffixes")
+    return quote(Files(spark, folder).qualified(folder), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def _repeats(collection: pa.RecordBatch, length: int, folder: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Piece, begin and end of the maximal spans that repeated strings cover."""
     anchors, copied = collection["anchor"].to_numpy(), collection["copies"].to_numpy() > 1
