@@ -45,9 +45,13 @@ def test_the_first_document_keeps_a_passage_and_the_rest_keeps_its_layout(spark)
 def test_a_line_in_every_document_crowds_no_group(spark):
     line = " ".join(f"common{number}" for number in range(24))
     rows = [(n, f"a{n} b{n} c{n} {line} x{n} y{n} z{n}") for n in range(300)]
-    pieces = recurring_pieces(table(spark, rows), Windows(20, of_words=True, within_documents=False), 8).collect()
+    copies = [(1000 + n, rows[0][1]) for n in range(100)]
+    windows = Windows(20, of_words=True, within_documents=False)
+    found = recurring_pieces(table(spark, rows + copies), windows, 8)
+    pieces = found.to_search.collect()
     assert max(Counter(anchor for anchor, _ in {(row.anchor, row.digest) for row in pieces}).values()) <= 8
-    assert {row.doc_id for row in pieces} == set(range(300))
+    assert {row.doc_id for row in pieces if row.doc_id < 1000} == set(range(300))
+    assert {row.doc_id for row in found.copies[0].collect()} >= dict(copies).keys()
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -5,14 +5,13 @@ shorter n-grams (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Equal windo
 and neighbours mostly share theirs, so a text falls into overlapping *pieces*: runs of windows with one
 anchor. Only hashes are shuffled at first, and only pieces whose anchor recurs are cut out.
 
-A line that a third of the corpus shares makes its anchor *crowded* with different pieces. These are cut
-again, by anchors that take in more of each window and in the end all of it. No window is lost, and
-equal windows always stay together.
+A line that a third of the corpus shares makes its anchor *crowded* with different pieces. The first
+document's copy of each is cut again, by anchors that take in more of each window and in the end all of
+it; further copies are repeats as they stand. No window is lost, and equal windows always stay together.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from vaultloom.llm.arrays import KarpRabin, part_of, run_starts
 from vaultloom.llm.frames import Batches, attach_to_some, map_batches, portions, sift, store
 from vaultloom.llm.texts import flat_bytes, words
-from vaultloom.operators.relational import lookup
+from vaultloom.operators.relational import lookup, stack
 
 LAST_ID = (1 << 63) - 1
 WINDOWS_AT_ONCE = 1 << 15
@@ -68,31 +67,43 @@ class Runs(NamedTuple):
     echo: np.ndarray | None = None
 
 
+class Pieces(NamedTuple):
+    """Between them, every occurrence of every repeated window.
+
+    A piece ``to_search`` has an ``anchor``, its text's ``doc_id`` and ``text_hash``, its ``start`` there, its
+    ``content`` (words are joined by one space) and a ``digest`` of that. ``copies`` are the ranges of
+    texts, from ``begin`` to ``end``, that repeat a whole crowded piece.
+    """
+
+    to_search: DataFrame
+    copies: list[DataFrame]
+
+
 def text_keys() -> dict[str, Column]:
     """What names a row's text: its id, with null as the greatest, and a hash for rows that share an id."""
     return {"doc_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)), "text_hash": F.xxhash64("text")}
 
 
-def recurring_pieces(docs: DataFrame, windows: Windows, max_group: int) -> DataFrame:
-    """Pieces that hold every occurrence of every repeated window.
-
-    Each has an ``anchor``, its text's ``doc_id`` and ``text_hash``, its ``start`` there, its ``content``
-    (words are joined by one space) and a ``digest`` of that. An anchor has at most ``max_group``
-    different contents, though any number of copies of them.
-    """
+def recurring_pieces(docs: DataFrame, windows: Windows, max_group: int) -> Pieces:
+    """An anchor has at most ``max_group`` different contents to search, though any number of copies of them."""
     texts = docs.select(*[value.alias(key) for key, value in text_keys().items()], F.col("text").cast("binary"))
     wanted = _recurring_places(texts, windows)
     concerned, _ = sift(texts, wanted, F.col("doc_id"))
     pieces = _stored(_cut_out(lookup(concerned, wanted, ["doc_id", "text_hash"], "inner"), windows))
-    settled = []
+    settled, copies = [], []
     for slack in windows.slacks[1:]:
         variety = pieces.groupBy("anchor").agg(F.count_distinct("digest").alias("contents"))
         crowded = store(variety.where(F.col("contents") > max_group).select("anchor"), "crowded")
         if crowded.isEmpty():
             break
         settled.append(pieces.join(crowded, "anchor", "left_anti"))
-        pieces = _stored(_cut_again(pieces.join(crowded, "anchor", "left_semi"), windows, slack))
-    return reduce(DataFrame.unionByName, settled, pieces)
+        crowd = pieces.join(crowded, "anchor", "left_semi")
+        firsts = crowd.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+        crowd = lookup(crowd, firsts, ["anchor", "digest"], "inner")
+        is_repeat = "copies > 1" if windows.within_documents else "doc_id > first_id"
+        copies.append(_whole_ranges(crowd.where(is_repeat), windows))
+        pieces = _stored(_cut_again(crowd.where("doc_id = first_id"), windows, slack))
+    return Pieces(stack(pieces, *settled), copies)
 
 
 def in_texts(pieces: DataFrame, matches: DataFrame) -> DataFrame:
@@ -101,9 +112,9 @@ def in_texts(pieces: DataFrame, matches: DataFrame) -> DataFrame:
     return placed.withColumns({edge: F.col(edge) + F.col("start") for edge in ("begin", "end")})
 
 
-def with_ranges(docs: DataFrame, matches: DataFrame) -> tuple[DataFrame, str]:
+def with_ranges(docs: DataFrame, *matches: DataFrame) -> tuple[DataFrame, str]:
     """Give each row of ``docs`` a struct, whose name is returned, with the ``begins`` and ``ends`` of its matches."""
-    ranges = matches.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
+    ranges = stack(*matches).groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "end")).alias("ranges"))
     edges = ranges.selectExpr("doc_id", "text_hash", "ranges.begin AS begins", "ranges.end AS ends")
     return attach_to_some(docs, store(edges, "ranges"), text_keys())
 
@@ -212,5 +223,10 @@ def _piece_columns(
     return runs.anchor, *ids.columns, runs.start + offsets, contents
 
 
+def _whole_ranges(pieces: DataFrame, windows: Windows) -> DataFrame:
+    length = "size(split(string(content), ' '))" if windows.of_words else "length(content)"
+    return pieces.selectExpr("doc_id", "text_hash", "start AS begin", f"start + {length} AS end")
+
+
 def _stored(pieces: DataFrame) -> DataFrame:
     return store(pieces.withColumn("digest", F.xxhash64("content")), "pieces")

@@ -38,7 +38,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
     """
     folder = _shared_folder_uri(docs.sparkSession)
     windows = Windows(length, of_words=False, within_documents=True, anchor_share=1 / 2)
-    pieces = recurring_pieces(docs, windows, max_group)
+    pieces, copies = recurring_pieces(docs, windows, max_group)
     distinct = pieces.groupBy("anchor", "digest", "content").agg(F.count("*").alias("copies"))
 
     def search(batches: Batches) -> Iterator[Sequence]:
@@ -48,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, max_group: int = 5
 
     collections = distinct.repartition("anchor").sortWithinPartitions("anchor")
     found = store(map_batches(collections, search, "anchor long, digest long, begin int, end int"), "repeats")
-    rows, ranges = with_ranges(docs, in_texts(pieces, found))
+    rows, ranges = with_ranges(docs, in_texts(pieces, found), *copies)
     schema = "kept binary, n_bytes long, n_removed long, removed array<struct<start: int, end: int>>"
     inputs = F.col("text").cast("binary"), F.col(ranges)["begins"], F.col(ranges)["ends"]
     return annotate(rows, _cut, schema, *inputs).drop(ranges)

@@ -47,13 +47,13 @@ def without_repeated_passages(docs: DataFrame, window: int = 50, max_group: int
 
 
 def _with_cuts(docs: DataFrame, window: int, max_group: int, n_words: str, n_removed: str, removed: str) -> DataFrame:
-    rows, ranges = with_ranges(docs, _later_occurrences(docs, window, max_group))
+    pieces, copies = recurring_pieces(docs, Windows(window, of_words=True, within_documents=False), max_group)
+    rows, ranges = with_ranges(docs, _later_occurrences(pieces, window), *copies)
     schema = f"text string, {n_words} long, {n_removed} long, {removed} array<struct<start: int, end: int>>"
     return annotate(rows, _cut, schema, "text", F.col(ranges)["begins"], F.col(ranges)["ends"]).drop(ranges)
 
 
-def _later_occurrences(docs: DataFrame, window: int, max_group: int) -> DataFrame:
-    pieces = recurring_pieces(docs, Windows(window, of_words=True, within_documents=False), max_group)
+def _later_occurrences(pieces: DataFrame, window: int) -> DataFrame:
     distinct = pieces.groupBy("anchor", "digest", "content").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     )
