@@ -23,6 +23,7 @@ LAYOUTS = {
     "replies inside": f"<div><div>{LINKS}</div>{ARTICLE}<div>{REPLIES}</div></div>",
     "two headlines": f"<div><h1>Site</h1><p>{RANT}</p></div><div>{LINKS}</div><div>{ARTICLE}</div>",
     "named header": f"<div><div class=post-header><h1>The title</h1><p>By someone</p></div>{BODY}</div>",
+    "misnested": f"<div>{LINKS}</div><b><div>{ARTICLE.replace('Short.', 'Short.</b>')}</div><div>{NOISE}</div>",
     "tables": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>{NOISE}{LINKS}<tr><td>{NOISE}</table>",
     "title apart": f"<div>{LINKS}</div><div><h1>The title</h1></div><div class=x>{BODY}</div><div>{REPLIES}</div>",
     "article header": f"<article><header><h1>The title</h1><p>By someone</p></header>{BODY}"

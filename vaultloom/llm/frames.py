@@ -113,7 +113,7 @@ def sift(docs: DataFrame, facts: DataFrame, doc_id: Column) -> tuple[DataFrame,
     The facts' ids are counted, and broadcast up to ``MAX_BROADCAST_IDS``. Beyond that the rest is empty.
     """
     if facts.count() > MAX_BROADCAST_IDS:
-        return docs, docs.limit(0)
+        return docs, docs.where(F.lit(False))
     name = private_name()
     ids = F.broadcast(facts.select(F.coalesce("doc_id", F.lit(0)).alias(name)))
     listed = F.coalesce(doc_id, F.lit(0)) == F.col(name)

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements by their part in a page, after the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -127,7 +128,8 @@ class _LineReader(HTMLParser):
         self._tags += 1
         if tag in BLOCKS and not self._open[-1].unseen:
             self.end_line()
-        self._close(tag)
+        if tag in BLOCKS or tag in UNSEEN or tag == "a" or self._is_open_in_block(tag):
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
@@ -150,6 +152,11 @@ class _LineReader(HTMLParser):
             self.lines.append(Line(" ".join("".join(text for text, _ in own).split()), linked, self._tags, home))
             self._tags = 0
 
+    def _is_open_in_block(self, tag: str) -> bool:
+        """A misplaced end of an inline element must not end the blocks that were opened since its start."""
+        inline = takewhile(lambda element: element.tag not in BLOCKS, reversed(self._open))
+        return self._open_tags[tag] > 0 and any(element.tag == tag for element in inline)
+
     def _close(self, tag: str) -> None:
         """End the innermost open element of that name, if any, and all that were left open inside it."""
         remaining = self._open_tags[tag] - 1
