@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.llm.arrays import bounds_of, run_starts, scramble
-from vaultloom.llm.frames import Batches, count_cells, map_batches, portions, store, whole_groups
+from vaultloom.llm.frames import Batches, count_cells, map_batches, portions, store
 from vaultloom.llm.texts import flat_bytes, words
 from vaultloom.operators.relational import lookup
 
@@ -59,15 +59,15 @@ def cross_entropy_difference(
         yield block.tokens + size
 
     counts = count_cells(blocks, cells_of, 2 * size, "tokens").reshape(2, size)
-    unigrams = docs.sparkSession.sparkContext.broadcast(counts)
+    unigrams, shards = docs.sparkSession.sparkContext.broadcast(counts), int(counts[1].sum()) // block_tokens + 1
 
     def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block.of(rows.combine_chunks().to_batches()[0], size)
-        target, background = _losses(block, answers, unigrams.value, prior_strength)
+        block = _Block.of(rows, size)
+        target, background = _losses(block, answers, shards, unigrams.value, prior_strength)
         losses = {"target_loss": target, "background_loss": background, "score": target - background}
         return pa.table({"doc_id": rows["doc_id"], "in_target": rows["in_target"], "n_tokens": block.lengths} | losses)
 
-    answers = _bigram_totals(blocks, size, shards=int(counts[1].sum()) // block_tokens + 1)
+    answers = _bigram_totals(blocks, size, shards)
     schema = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double, score double"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
@@ -81,8 +81,8 @@ class _Block(NamedTuple):
     in_target: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch, size: int) -> "_Block":
-        data, bounds = flat_bytes(rows["tokens"])
+    def of(cls, rows: pa.RecordBatch | pa.Table, size: int) -> "_Block":
+        data, bounds = flat_bytes(pa.table(rows)["tokens"].combine_chunks())
         tokens, lengths = data.view(_token_type(size)).astype(np.int64), np.diff(bounds) // _token_type(size).itemsize
         in_target = np.repeat(rows["in_target"].to_numpy(zero_copy_only=False), lengths)
         return cls(lengths, tokens, np.roll(tokens, 1) * size + tokens, in_target)
@@ -105,8 +105,8 @@ def _vocabulary(texts: DataFrame, most: int) -> np.ndarray:
         yield np.unique(np.concatenate(held), return_counts=True)
 
     counts = map_batches(texts.select("text"), count, "word long, uses long").groupBy("word")
-    frequent = counts.agg(F.sum("uses").alias("uses")).where("uses > 1").orderBy(F.desc("uses"), "word").limit(most)
-    return np.sort(frequent.toArrow()["word"].to_numpy())
+    repeated = store(counts.agg(F.sum("uses").alias("uses")).where("uses > 1"), "words")
+    return np.sort(repeated.orderBy(F.desc("uses"), "word").limit(most).toArrow()["word"].to_numpy())
 
 
 def _encoded(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
@@ -140,22 +140,27 @@ def _blocks(encoded: DataFrame, target_ids: DataFrame, size: int, block_tokens:
     return map_batches(lookup(encoded, targets, ["doc_id"]), number, schema)
 
 
+def _by_shard(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which a block sends off its distinct bigrams, and in that order their shards."""
+    homes = (scramble(bigrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(homes, kind="stable")
+    return order, homes[order].astype(np.int64)
+
+
 def _bigram_totals(blocks: DataFrame, size: int, shards: int) -> DataFrame:
-    """Rows that tell each block how often its ``bigrams`` occur in the ``target`` and the ``background``."""
-
-    def ask(batches: Batches) -> Iterator[Sequence]:
-        for rows in whole_groups(batches, "block", 1):
-            block = _Block.of(rows, size)
-            bigrams, background = np.unique(block.bigrams, return_counts=True)
-            wanted, counts = np.unique(block.bigrams[block.in_target], return_counts=True)
-            target = np.zeros(len(bigrams), np.int32)
-            target[np.searchsorted(bigrams, wanted)] = counts
-            homes = (scramble(bigrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-            order = np.argsort(homes, kind="stable")
-            starts = run_starts(homes[order])
-            columns = bigrams, target, background.astype(np.int32)
-            lists = [pa.ListArray.from_arrays(np.append(starts, len(order)), column[order]) for column in columns]
-            yield homes[order[starts]].astype(np.int64), np.full(len(starts), rows["block"][0].as_py()), *lists
+    """Per block and shard, how often the bigrams that it was sent occur in the ``target`` and the ``background``."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        block = _Block.of(rows, size)
+        bigrams, background = np.unique(block.bigrams, return_counts=True)
+        wanted, counts = np.unique(block.bigrams[block.in_target], return_counts=True)
+        target = np.zeros(len(bigrams), np.int32)
+        target[np.searchsorted(bigrams, wanted)] = counts
+        order, homes = _by_shard(bigrams, shards)
+        bounds = np.append(run_starts(homes), len(homes))
+        columns = {"bigrams": bigrams, "target": target, "background": background.astype(np.int32)}
+        lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in columns.items()}
+        return pa.table({"block": pa.repeat(rows["block"][0], len(bounds) - 1), "shard": homes[bounds[:-1]]} | lists)
 
     def answer(asked: pa.Table) -> pa.Table:
         _, kinds = np.unique(_values(asked, "bigrams"), return_inverse=True)
@@ -164,10 +169,10 @@ def _bigram_totals(blocks: DataFrame, size: int, shards: int) -> DataFrame:
             side: pa.ListArray.from_arrays(bounds, np.bincount(kinds, _values(asked, side)).astype(np.float32)[kinds])
             for side in ("target", "background")
         }
-        return pa.table({"block": asked["block"], "bigrams": asked["bigrams"]} | totals)
+        return pa.table({"block": asked["block"], "shard": asked["shard"]} | totals)
 
-    schema = "block long, bigrams array<long>, target array<{0}>, background array<{0}>"
-    asked = map_batches(blocks, ask, "shard long, " + schema.format("int"))
+    schema = "block long, shard long, target array<{0}>, background array<{0}>"
+    asked = blocks.groupBy("block").applyInArrow(ask, schema.format("int") + ", bigrams array<long>")
     return asked.groupBy("shard").applyInArrow(answer, schema.format("float"))
 
 
@@ -175,12 +180,16 @@ def _values(rows: pa.Table, column: str) -> np.ndarray:
     return rows[column].combine_chunks().flatten().to_numpy()
 
 
-def _losses(block: _Block, answers: pa.Table, unigrams: np.ndarray, prior_strength: float) -> Iterator[np.ndarray]:
+def _losses(
+    block: _Block, answers: pa.Table, shards: int, unigrams: np.ndarray, prior_strength: float
+) -> Iterator[np.ndarray]:
     """Each document's bits per token, under the target and then under the background model."""
     size, bounds = unigrams.shape[1], bounds_of(block.lengths)
-    # Block and answers name the same bigrams, so their sorted distinct values line up.
     distinct, kinds = np.unique(block.bigrams, return_inverse=True)
-    answered = np.unique(_values(answers, "bigrams"), return_index=True)[1][kinds]
+    # Totals come back in the order in which their bigrams were sent.
+    answers, places = answers.sort_by("shard"), np.empty(len(distinct), np.int64)
+    places[_by_shard(distinct, shards)[0]] = np.arange(len(distinct))
+    answered = places[kinds]
     documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
     own_bigrams = _multiplicity(documents * len(distinct) + kinds)
     own_unigrams = _multiplicity(documents * size + block.tokens)
