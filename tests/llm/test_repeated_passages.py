@@ -50,8 +50,9 @@ def test_a_line_in_every_document_crowds_no_group(spark):
     found = recurring_pieces(table(spark, rows + copies), windows, 8)
     pieces = found.to_search.collect()
     assert max(Counter(anchor for anchor, _ in {(row.anchor, row.digest) for row in pieces}).values()) <= 8
-    assert {row.doc_id for row in pieces if row.doc_id < 1000} == set(range(300))
-    assert {row.doc_id for row in found.copies[0].collect()} >= dict(copies).keys()
+    copied = {row.doc_id for ranges in found.copies for row in ranges.collect()}
+    assert {row.doc_id for row in pieces} | copied == dict(rows + copies).keys()
+    assert copied >= dict(copies).keys() and 0 not in copied
 
 
 def test_an_empty_table_stays_empty(spark):
