@@ -31,7 +31,7 @@ def model(spark):
 def test_gradients_equal_finite_differences():
     texts, labels = convnet.hash_words(pa.array(["a b c d", "e", "", "c a f"])), np.array([1, 0, 0, 1])
     draw = np.random.default_rng(0)
-    net = convnet.ConvNet(*[draw.standard_normal(shape) / 2 for shape in ((16, 2), (3, 4), 3, 3, 1)])
+    net = convnet.ConvNet(*[draw.standard_normal(shape) / 2 for shape in ((16, 2), (3, 4), 3, 3, 1, 1)])
     rows, row_gradients, others = convnet.gradients(net, texts, labels)
     of_table = np.zeros_like(net.table)
     np.add.at(of_table, rows, row_gradients)
@@ -40,7 +40,7 @@ def test_gradients_equal_finite_differences():
         logits = np.array([net.logit(text) for text in texts])
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for parameter, gradient in zip(net, (of_table, *others)):
+    for parameter, gradient in zip(net, (of_table, *others), strict=True):
         for cell in np.ndindex(parameter.shape):
             before = loss()
             parameter[cell] += 1e-6
@@ -55,6 +55,21 @@ def test_wider_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert [net.logit(text) > 0 for text in hashed[200:]] == list(labels[200:] == 1)
 
 
+def test_several_ambiguous_words_count_for_more_than_one():
+    # Made up for this test: harmless texts have one of these words, and toxic ones five.
+    ambiguous = [f"{letter}quib" for letter in "abcdefghijklmnopqrstuvwxyz"]
+
+    def text(seed: int) -> str:
+        draw, words = random.Random(seed), prose(seed, 40, 300)
+        for place, word in enumerate(draw.sample(ambiguous, 5 if seed % 2 else 1)):
+            words.insert(8 * place + draw.randrange(4), word)
+        return " ".join(words)
+
+    hashed, labels = convnet.hash_words(pa.array(map(text, range(1000)))), np.arange(1000) % 2
+    net = convnet.train(hashed[:800], labels[:800], SHAPE)
+    assert np.mean([net.logit(text) > 0 for text in hashed[800:]] == labels[800:]) >= 0.95
+
+
 def test_unseen_texts_are_judged_by_all_of_their_words(spark, model):
     long = " ".join(prose(1, 50_000, 300))
     rows = [(seed, document(seed)) for seed in range(1000, 1100)] + [(4, long + " BLORP, blorp!"), (5, long)]

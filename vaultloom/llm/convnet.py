@@ -6,8 +6,13 @@ vector is the sum of several rows of one hashed table, some chosen by the word a
 there is no vocabulary and one collision decides nothing.
 
 Pooling passes gradients to a few positions only, which in a long text rarely include a rare telling
-word. One dimension of the table therefore starts from each word's log-odds of the label (Wang and
-Manning, 2012), less their uncertainty.
+word. The table therefore starts from each word's log-odds of the label (Wang and Manning, 2012), less
+their uncertainty. Words are dealt over its dimensions, each with a filter of its own, so that different
+telling words add up instead of hiding behind the strongest.
+
+The greatest response grows with a text's length by chance alone, so the logistic layer sees the length
+too. Each training step sees a new excerpt of its texts, which keeps the network from relying on the one
+word by which it knows a text best. Scoring always reads the whole text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,13 +22,16 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import as_strided
 
-from vaultloom.llm.arrays import run_starts
+from vaultloom.llm.arrays import run_starts, top_bits
 from vaultloom.llm.texts import terms
 
 STEM_BYTES = 6
 WORDS_AT_ONCE = 1 << 14
 # Standard errors by which a word's log-odds are lowered before they count.
 CAUTION = 2.0
+# The words at which the input for a text's length is at half of its limit. Padding cannot push it further.
+HALF_LENGTH = 500
+LENGTH_LIMIT = 4
 
 
 class Shape(NamedTuple):
@@ -37,20 +45,30 @@ class Shape(NamedTuple):
     batch_size: int = 32
     learning_rate: float = 0.01
     table_rate: float = 0.2
+    least_excerpt_share: float = 0.1
+    least_excerpt_words: int = 48
 
 
 class ConvNet(NamedTuple):
-    """``filters`` has a row per filter over the widest window, with zeros beyond the filter's own width."""
+    """``filters`` has a row per filter over the widest window, with zeros beyond the filter's own width.
+
+    ``weights``, ``length_weight`` and ``bias`` are the logistic layer.
+    """
 
     table: np.ndarray
     filters: np.ndarray
     filter_biases: np.ndarray
     weights: np.ndarray
+    length_weight: np.ndarray
     bias: np.ndarray
 
     def logit(self, text: np.ndarray) -> float:
         """The log-odds of the label for one result of ``hash_words``."""
-        return float(self.pool(text)[0] @ self.weights + self.bias[0])
+        return self.weigh(self.pool(text)[0], len(text)).item()
+
+    def weigh(self, peaks: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """The log-odds for texts with these greatest responses and numbers of words."""
+        return peaks @ self.weights + _length_input(lengths) * self.length_weight + self.bias
 
     def pool(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's greatest response, or 0 if that is more, and the word at which it starts."""
@@ -98,10 +116,11 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(
     moments = [np.zeros((2, *parameter.shape)) for parameter in net[1:]]
     for step in range(1, shape.steps + 1):
         batch = random.integers(len(texts), size=shape.batch_size)
-        rows, row_gradients, others = gradients(net, [texts[at] for at in batch], labels[batch])
+        excerpts = [_excerpt(texts[at], shape, random) for at in batch]
+        rows, row_gradients, others = gradients(net, excerpts, labels[batch])
         pace = min(1, 2 - 2 * (step - 1) / shape.steps)
         np.subtract.at(net.table, rows, (pace * shape.table_rate * row_gradients).astype(np.float32))
-        for parameter, gradient, (mean, square) in zip(net[1:], others, moments):
+        for parameter, gradient, (mean, square) in zip(net[1:], others, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-4
@@ -110,19 +129,32 @@ def train(texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape = Shape(
     return net
 
 
+def _length_input(words: np.ndarray | int) -> np.ndarray | float:
+    return LENGTH_LIMIT * words / (words + HALF_LENGTH)
+
+
+def _excerpt(text: np.ndarray, shape: Shape, random: np.random.Generator) -> np.ndarray:
+    """A stretch of the text of random length and place, up to all of it."""
+    wanted = max(round(len(text) * random.uniform(shape.least_excerpt_share, 1)), shape.least_excerpt_words)
+    first = random.integers(max(len(text) - wanted, 0) + 1)
+    return text[first : first + wanted]
+
+
 def _initial(
     texts: Sequence[np.ndarray], labels: np.ndarray, shape: Shape, taps: np.ndarray, random: np.random.Generator
 ) -> ConvNet:
-    """Small random parameters, but for one filter per width that adds up the words' log-odds."""
+    """Small random parameters, but for the words' log-odds and one filter for each dimension that holds them."""
     table = random.standard_normal((1 << shape.table_bits, shape.dimensions), np.float32) * 0.01
     filters = random.standard_normal(taps.shape, np.float32) * 0.1
     weights = random.standard_normal(len(taps), np.float32) * 0.1
-    filters[:: shape.filters_per_width, :: shape.dimensions] = 1
-    weights[:: shape.filters_per_width] = 1 / len(shape.widths)
+    channels = min(shape.dimensions, shape.filters_per_width)
+    filters[:channels, :channels] = np.eye(channels)
+    weights[:channels] = 1
     prior = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1))
-    net = ConvNet(table, filters * taps, np.zeros(len(taps), np.float32), weights, np.array([prior], np.float32))
+    net = ConvNet(table, filters * taps, 0 * weights, weights, np.zeros(1, np.float32), np.array([prior], np.float32))
     for hashes, log_odds in _telling_words(texts, labels):
-        np.add.at(table[:, 0], net.rows(hashes[:, None]), log_odds[:, None].astype(np.float32) / 2)
+        cells = net.rows(hashes[:, None]), top_bits(hashes[:, None], 8) % channels
+        np.add.at(table, cells, log_odds[:, None].astype(np.float32) / 2)
     return net
 
 
@@ -154,8 +186,9 @@ def gradients(net: ConvNet, texts: Sequence[np.ndarray], labels: np.ndarray) ->
     windows = np.zeros((*words.shape, net.table.shape[1]), np.float32)
     windows[real] = net.table[rows].sum(axis=1)
 
-    errors = (sigmoid(peaks @ net.weights + net.bias) - labels) / len(texts)
+    errors = (sigmoid(net.weigh(peaks, lengths)) - labels) / len(texts)
     responses = errors[:, None] * net.weights * (peaks > 0)
     filters = np.einsum("tf,tfwd->fwd", responses, windows).reshape(net.filters.shape)
     vectors = responses[:, :, None, None] * net.filters.reshape(windows.shape[1:])
-    return rows, vectors[real][:, None], (filters, responses.sum(axis=0), errors @ peaks, errors.sum(keepdims=True))
+    last_layer = errors @ peaks, errors @ _length_input(lengths[:, None]), errors.sum(keepdims=True)
+    return rows, vectors[real][:, None], (filters, responses.sum(axis=0), *last_layer)
