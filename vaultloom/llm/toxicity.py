@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.llm.convnet import ConvNet, Shape, hash_words, sigmoid, train
 from vaultloom.llm.frames import annotate, attach, portions, store
-from vaultloom.operators.relational import lookup, stack
+from vaultloom.operators.relational import stack
 
 # One labelled text in so many is never fitted, so that some are always left for the thresholds.
 RESERVED_ONE_IN = 10
@@ -96,13 +96,14 @@ def _verdicts(labels: DataFrame) -> DataFrame:
 
 
 def _best_thresholds(histogram: DataFrame, min_examples: int) -> DataFrame:
-    totals = histogram.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum("rows").alias("all_rows"))
-    totals = totals.where(F.least("all_toxic", F.col("all_rows") - F.col("all_toxic")) >= max(min_examples, 1))
     every_step = f"explode(sequence(0L, {THRESHOLD_STEPS - 1})) AS step"
-    grid = totals.selectExpr("lang", every_step, "0L AS toxic", "0L AS rows")
-    from_here_up = Window.partitionBy("lang").orderBy(F.desc("step"))
+    grid = histogram.select("lang").distinct().selectExpr("lang", every_step, "0L AS toxic", "0L AS rows")
+    language = Window.partitionBy("lang")
+    totals = {"all_toxic": F.sum("toxic").over(language), "all_rows": F.sum("rows").over(language)}
+    enough = F.least("all_toxic", F.col("all_rows") - F.col("all_toxic")) >= max(min_examples, 1)
+    from_here_up = language.orderBy(F.desc("step"))
     f1 = 2 * F.sum("toxic").over(from_here_up) / (F.sum("rows").over(from_here_up) + F.col("all_toxic"))
     threshold = (F.col("step") / THRESHOLD_STEPS).alias("threshold")
-    rated = lookup(stack(histogram, grid), totals, ["lang"], "inner").select("lang", f1.alias("f1"), threshold)
+    rated = stack(histogram, grid).withColumns(totals).where(enough).select("lang", f1.alias("f1"), threshold)
     best = F.max(F.struct("f1", -F.abs(F.col("threshold") - 0.5), "threshold"))
     return rated.groupBy("lang").agg(best["threshold"].alias("threshold"))
