@@ -38,7 +38,7 @@ def test_losses_equal_those_of_models_that_never_saw_the_document(spark):
     rows = [(number, " ".join(prose(number, 40, 12))) for number in range(12)] + odd_rows()
     wanted = {0, 1, 2, 3, 9001, 9007, 9009}
     target = ids(spark, [*wanted, 0, None, 77])
-    found = cross_entropy_difference(table(spark, rows), target, 1 << 17, PRIOR, 3000).collect()
+    found = cross_entropy_difference(table(spark, rows), target, prior_strength=PRIOR, block_tokens=3000).collect()
 
     def rounded(entries):
         return Counter((doc_id, tokens, round(target, 7), round(other, 7)) for doc_id, tokens, target, other in entries)
@@ -49,14 +49,23 @@ def test_losses_equal_those_of_models_that_never_saw_the_document(spark):
     assert all(row.in_target == (row.doc_id in wanted) for row in found)
 
 
+def test_every_repeated_word_keeps_its_own_counts_however_many_there_are(spark):
+    many = [f"w{number}" for number in range(70_000)]
+    texts = [many[:40_000], [*many[40_000:], "once"], many[:20_000], [*many[:19_999:-1], "only"]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = cross_entropy_difference(table(spark, rows), ids(spark, [0, 1]), prior_strength=PRIOR, block_tokens=30_000)
+    summary = found.orderBy("doc_id").select("doc_id", "n_tokens", "target_loss", "background_loss").collect()
+    assert list(map(tuple, summary)) == [pytest.approx(row, abs=1e-9) for row in losses(rows, {0, 1})]
+
+
 def test_unlabelled_texts_in_the_word_order_of_the_target_score_lowest(spark):
     cycle = prose(1, 30)
     rows = [(number, " ".join((cycle * 3)[number % 7 :][:: 1 if number % 2 else -1])) for number in range(60)]
-    found = cross_entropy_difference(table(spark, rows), ids(spark, range(1, 20, 2)), vocabulary_size=25).collect()
+    found = cross_entropy_difference(table(spark, rows), ids(spark, range(1, 20, 2))).collect()
     assert max(row.score for row in found if row.doc_id % 2) < 0 < min(row.score for row in found if not row.doc_id % 2)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "a a b"), (2, None)]])
+@pytest.mark.parametrize("rows", [[], [(1, "alone")], [(1, "a a b"), (2, None)]])
 def test_without_a_target_every_score_is_zero(spark, rows):
     found = cross_entropy_difference(table(spark, rows), ids(spark, [])).collect()
     assert [row.score for row in found] == [0] * len(rows)

@@ -5,36 +5,41 @@ models over one vocabulary, with a Dirichlet prior that backs off to their unigr
 counts are scaled down to the target's size, so that both are smoothed equally hard. A document's own
 counts are left out when it is scored, so that neither model is rewarded for having seen it.
 
-Only the vocabulary, whose size is a parameter, is broadcast. Bigram counts grow with the corpus and stay
-sharded: each block of documents sends its distinct bigrams to their shards, which add them up and
-answer with the totals. A bigram thus travels once per block, however frequent it is.
+Words and bigrams are 64-bit hashes. Their counts grow with the corpus and stay sharded: each block of
+documents sends its distinct words, and then its distinct bigrams, to their shards, which add them up and
+answer with the totals. Each thus travels once per block, however frequent it is.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultloom.llm.arrays import bounds_of, run_starts, scramble
-from vaultloom.llm.frames import Batches, count_cells, map_batches, portions, store
+from vaultloom.llm.arrays import BASE, bounds_of, expand, run_starts, scramble, top_bits
+from vaultloom.llm.frames import Batches, map_batches, portions, store
 from vaultloom.llm.texts import flat_bytes, words
-from vaultloom.operators.relational import lookup
+from vaultloom.operators.relational import lookup, stack
 
-# Token numbers. The boundary ends each text and is the context of its first word.
-BOUNDARY, UNKNOWN, FIRST_WORD = range(3)
-WORDS_COUNTED_AT_ONCE = 1 << 21
+# Reserved hashes. The boundary ends each text and is the context of its first word.
+BOUNDARY, UNKNOWN = range(2)
+SIDES = ("target", "background")
+COUNTS_SCHEMA = "block long, shard long, target binary, background binary"
+ASKED_SCHEMA = f"{COUNTS_SCHEMA}, hashes binary"
+# The shards of the bigrams take turns, so that only a part of the largest shuffle is on disk at a time.
+BIGRAM_TURNS = 3
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
-    vocabulary_size: int = 1 << 16,
+    *,
     prior_strength: float = 1000.0,
     block_tokens: int = 1 << 19,
 ) -> DataFrame:
@@ -43,165 +48,215 @@ def cross_entropy_difference(
     The target is the documents whose ``doc_id`` is in ``target_ids``, and the background all documents.
     Losses are bits per token, and the score is their difference: the lower, the more like the target.
     Tokens are a text's words, with their case and punctuation, and its end, so an empty or null text has
-    one. The vocabulary has the most frequent words that occur at least twice, ties going by hash; all
-    others are one unknown token.
+    one. The vocabulary has every word that occurs at least twice. Words that occur once, which no model
+    has seen when their document is left out, are one unknown token.
     Repeated rows count each time, and a null id is never in the target. With an empty target every
     score is 0. ``block_tokens`` bounds the memory of a task and has no effect on the result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    vocabulary = _vocabulary(texts, vocabulary_size - FIRST_WORD)
-    size = len(vocabulary) + FIRST_WORD
-    blocks = store(_blocks(_encoded(texts, vocabulary), target_ids, size, block_tokens), "tokens")
+    blocks = store(_blocks(docs, target_ids, block_tokens), "tokens")
+    sent, *tokens = _sums(blocks, "n_words", "n_target_tokens", "n_tokens")
+    unigrams = _word_totals(blocks, sent // block_tokens + 1)
+    repeated, *unknown = _sums(unigrams, "repeated", "single_in_target", "single")
+    bigrams = _bigram_totals(blocks, unigrams, tokens[1] // block_tokens + 1)
+    corpus = _Corpus(repeated + len((BOUNDARY, UNKNOWN)), tokens, unknown)
+
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block.of(row)
+        target, background = _losses(block, answers, corpus, prior_strength)
+        columns = {name: row[name][0].values for name in ("doc_id", "in_target")} | {"n_tokens": block.lengths}
+        return pa.table(columns | {"target_loss": target, "background_loss": background, "score": target - background})
+
+    answers = stack(*[totals.withColumn("n", F.lit(n)) for n, totals in enumerate((unigrams, bigrams), 1)])
+    answers = answers.select("block", "shard", "n", *SIDES)
+    schema = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double, score double"
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
-    def cells_of(portion: pa.RecordBatch) -> Iterator[np.ndarray]:
-        block = _Block.of(portion, size)
-        yield block.tokens[block.in_target]
-        yield block.tokens + size
 
-    counts = count_cells(blocks, cells_of, 2 * size, "tokens").reshape(2, size)
-    unigrams, shards = docs.sparkSession.sparkContext.broadcast(counts), int(counts[1].sum()) // block_tokens + 1
+class _Corpus(NamedTuple):
+    """The size of the vocabulary, and for each side how many tokens it has and how many of them are unknown."""
 
-    def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block.of(rows, size)
-        target, background = _losses(block, answers, shards, unigrams.value, prior_strength)
-        losses = {"target_loss": target, "background_loss": background, "score": target - background}
-        return pa.table({"doc_id": rows["doc_id"], "in_target": rows["in_target"], "n_tokens": block.lengths} | losses)
-
-    answers = _bigram_totals(blocks, size, shards)
-    schema = "doc_id long, in_target boolean, n_tokens long, target_loss double, background_loss double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    size: int
+    tokens: list[int]
+    unknown: list[int]
 
 
 class _Block(NamedTuple):
-    """The tokens of some documents end to end, and for each its bigram and whether it is in the target."""
+    """The tokens of some documents end to end, as places in their sorted ``words``, and which are in the target."""
 
+    number: int
     lengths: np.ndarray
+    words: np.ndarray
     tokens: np.ndarray
-    bigrams: np.ndarray
     in_target: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.RecordBatch | pa.Table, size: int) -> "_Block":
-        data, bounds = flat_bytes(pa.table(rows)["tokens"].combine_chunks())
-        tokens, lengths = data.view(_token_type(size)).astype(np.int64), np.diff(bounds) // _token_type(size).itemsize
-        in_target = np.repeat(rows["in_target"].to_numpy(zero_copy_only=False), lengths)
-        return cls(lengths, tokens, np.roll(tokens, 1) * size + tokens, in_target)
+    def of(cls, row: pa.RecordBatch | pa.Table) -> "_Block":
+        lengths, in_target = (row[name][0].values.to_numpy(zero_copy_only=False) for name in ("lengths", "in_target"))
+        hashes = np.frombuffer(row["words"][0].as_py(), np.uint64)
+        tokens = _unpack(row["tokens"][0].as_py(), int(lengths.sum()))
+        return cls(row["block"][0].as_py(), lengths, hashes, tokens, np.repeat(in_target, lengths))
 
+    def unknown(self, unigrams: pa.Table) -> np.ndarray:
+        """Which of the words occur once in the whole corpus."""
+        return (_answered(unigrams, "background") == 1) & (self.words != BOUNDARY)
 
-def _token_type(size: int) -> np.dtype:
-    return np.min_scalar_type(size - 1)
+    def bigrams(self, unknown: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted distinct bigrams, and for each token the place of the one that it ends."""
+        hashes = np.where(unknown, np.uint64(UNKNOWN), self.words)[self.tokens]
+        return np.unique(scramble(np.roll(hashes, 1) * np.uint64(BASE) + hashes), return_inverse=True)
 
 
-def _vocabulary(texts: DataFrame, most: int) -> np.ndarray:
-    """The sorted hashes of the most frequent words."""
+def _pack(places: np.ndarray) -> bytes:
+    return pa.compress(places.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
-    def count(batches: Batches) -> Iterator[Sequence]:
-        held = [np.empty(0, np.int64)]
-        for portion in portions(batches):
-            held.append(words(portion["text"]).hashes().view(np.int64))
-            if sum(map(len, held)) >= WORDS_COUNTED_AT_ONCE:
-                yield np.unique(np.concatenate(held), return_counts=True)
-                del held[1:]
-        yield np.unique(np.concatenate(held), return_counts=True)
 
-    counts = map_batches(texts.select("text"), count, "word long, uses long").groupBy("word")
-    repeated = store(counts.agg(F.sum("uses").alias("uses")).where("uses > 1"), "words")
-    return np.sort(repeated.orderBy(F.desc("uses"), "word").limit(most).toArrow()["word"].to_numpy())
+def _unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * count, "zstd"), np.uint8)
+    return planes.reshape(4, -1).T.copy().view(np.uint32).ravel().astype(np.int64)
 
 
-def _encoded(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
-    token_type = _token_type(len(vocabulary) + FIRST_WORD)
+def _sums(rows: DataFrame, *columns: str) -> list[int]:
+    return [total or 0 for total in rows.agg(*map(F.sum, columns)).first()]
 
-    def encode(batches: Batches) -> Iterator[Sequence]:
-        known = pd.Index(shared.value)
+
+def _blocks(docs: DataFrame, target_ids: DataFrame, block_tokens: int) -> DataFrame:
+    """One row per block of a partition's documents. The result must be stored."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    targets = target_ids.select("doc_id", F.lit(True).alias("in_target")).dropna().distinct()
+
+    def numbered(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+        first, passed = TaskContext.get().partitionId() << 32, 0
         for portion in portions(batches):
             found = words(portion["text"])
-            places = known.get_indexer(found.hashes().view(np.int64))
-            tokens = np.where(places < 0, UNKNOWN, places + FIRST_WORD).astype(token_type)
-            ending = token_type.type(BOUNDARY).tobytes()
-            yield portion["doc_id"], [tokens[start:end].tobytes() + ending for start, end in pairwise(found.bounds)]
+            bounds = found.bounds + np.arange(len(found.bounds))
+            tokens = pa.LargeListArray.from_arrays(bounds, np.insert(found.hashes(), found.bounds[1:], BOUNDARY))
+            columns = {"doc_id": portion["doc_id"], "in_target": portion["in_target"].is_valid(), "tokens": tokens}
+            numbers = first + (passed + bounds[:-1]) // block_tokens
+            passed += bounds[-1]
+            for start, end in pairwise([*run_starts(numbers), len(numbers)]):
+                yield numbers[start], pa.record_batch(columns).slice(start, end - start)
 
-    return map_batches(texts, encode, "doc_id long, tokens binary")
+    def encode(batches: Batches) -> Iterator[Sequence]:
+        for number, parts in groupby(numbered(batches), itemgetter(0)):
+            ids, in_target, tokens = pa.concat_batches([part for _, part in parts]).columns
+            hashes, places = np.unique(tokens.flatten().to_numpy(), return_inverse=True)
+            lengths = tokens.value_lengths().to_numpy()
+            lists = [pa.ListArray.from_arrays([0, len(ids)], column) for column in (ids, in_target, lengths)]
+            sizes = [len(hashes)], [lengths[in_target.to_numpy(zero_copy_only=False)].sum()], [len(places)]
+            yield [number], *lists, [hashes.tobytes()], [_pack(places)], *sizes
+
+    schema = (
+        "block long, doc_id array<long>, in_target array<boolean>, lengths array<long>, words binary, tokens binary, "
+        "n_words long, n_target_tokens long, n_tokens long"
+    )
+    return map_batches(lookup(texts, targets, ["doc_id"]), encode, schema)
+
+
+def _word_totals(blocks: DataFrame, shards: int) -> DataFrame:
+    def ask(batches: Batches) -> Iterator[Sequence]:
+        for batch in batches:
+            for at in range(len(batch)):
+                block = _Block.of(batch.slice(at, 1))
+                yield _asked(block, block.words, block.tokens, shards).columns
 
+    return store(_totals(map_batches(blocks, ask, ASKED_SCHEMA)), "words")
 
-def _blocks(encoded: DataFrame, target_ids: DataFrame, size: int, block_tokens: int) -> DataFrame:
-    """Mark the target's rows, and number the rows of each partition into blocks. The result must be stored."""
-    targets = target_ids.select("doc_id", F.lit(True).alias("in_target")).dropna().distinct()
 
-    def number(batches: Batches) -> Iterator[Sequence]:
-        first, passed = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            bounds = passed + flat_bytes(batch["tokens"])[1] // _token_type(size).itemsize
-            passed = bounds[-1]
-            yield first + bounds[:-1] // block_tokens, batch["doc_id"], batch["in_target"].is_valid(), batch["tokens"]
+def _bigram_totals(blocks: DataFrame, unigrams: DataFrame, shards: int) -> DataFrame:
+    def ask(row: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block.of(row)
+        return pa.table(_asked(block, *block.bigrams(block.unknown(answers)), shards))
+
+    answers = unigrams.select("block", "shard", "background").groupBy("block")
+    asked = blocks.groupBy("block").cogroup(answers).applyInArrow(ask, ASKED_SCHEMA)
+    turns = min(BIGRAM_TURNS, shards)
+    return stack(*[store(_totals(asked.where(F.col("shard") % turns == turn)), "bigrams") for turn in range(turns)])
+
+
+def _asked(block: _Block, hashes: np.ndarray, places: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Per shard, its range of the sorted ``hashes``, and how often the block's tokens have their ``places``."""
+    homes = top_bits(hashes, 32) * shards >> 32
+    bounds = np.append(run_starts(homes), len(homes))
+    columns = {"block": np.full(len(bounds) - 1, block.number), "shard": homes[bounds[:-1]]}
+    for side, used in zip(SIDES, (places[block.in_target], places)):
+        columns[side] = _cut_counts(np.bincount(used, minlength=len(hashes)), bounds)
+    return pa.record_batch(columns | {"hashes": _cut(hashes, bounds)})
+
+
+def _totals(asked: DataFrame) -> DataFrame:
+    """Per block and shard, how often the hashes that it was sent occur in the ``target`` and the ``background``.
+
+    One row of each shard also tells how many of its hashes, the boundary aside, occur repeatedly and how many once.
+    """
+
+    def answer(rows: pa.Table) -> pa.Table:
+        hashes, bounds = _values(rows, "hashes", np.uint64)
+        distinct, kinds = np.unique(hashes, return_inverse=True)
+        totals = {side: np.bincount(kinds, _counts(rows, side)).astype(np.int64) for side in SIDES}
+        target, uses = (totals[side][distinct != BOUNDARY] for side in SIDES)
+        tallies = {"repeated": uses > 1, "single_in_target": target[uses == 1], "single": uses == 1}
+        return pa.table(
+            {"block": rows["block"], "shard": rows["shard"]}
+            | {side: _cut_counts(counts[kinds], bounds) for side, counts in totals.items()}
+            | {name: np.pad([counted.sum()], (0, len(rows) - 1)) for name, counted in tallies.items()}
+        )
+
+    schema = f"{COUNTS_SCHEMA}, repeated long, single_in_target long, single long"
+    return asked.groupBy("shard").applyInArrow(answer, schema)
 
-    schema = "block long, doc_id long, in_target boolean, tokens binary"
-    return map_batches(lookup(encoded, targets, ["doc_id"]), number, schema)
 
+def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between each two bounds."""
+    buffers = [None, pa.py_buffer(bounds * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
-def _by_shard(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which a block sends off its distinct bigrams, and in that order their shards."""
-    homes = (scramble(bigrams.view(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(homes, kind="stable")
-    return order, homes[order].astype(np.int64)
 
+def _values(rows: pa.Table, column: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``_cut``."""
+    data, bounds = flat_bytes(rows[column].combine_chunks())
+    return data.view(kind), bounds // np.dtype(kind).itemsize
 
-def _bigram_totals(blocks: DataFrame, size: int, shards: int) -> DataFrame:
-    """Per block and shard, how often the bigrams that it was sent occur in the ``target`` and the ``background``."""
 
-    def ask(rows: pa.Table) -> pa.Table:
-        block = _Block.of(rows, size)
-        bigrams, background = np.unique(block.bigrams, return_counts=True)
-        wanted, counts = np.unique(block.bigrams[block.in_target], return_counts=True)
-        target = np.zeros(len(bigrams), np.int32)
-        target[np.searchsorted(bigrams, wanted)] = counts
-        order, homes = _by_shard(bigrams, shards)
-        bounds = np.append(run_starts(homes), len(homes))
-        columns = {"bigrams": bigrams, "target": target, "background": background.astype(np.int32)}
-        lists = {name: pa.ListArray.from_arrays(bounds, column[order]) for name, column in columns.items()}
-        return pa.table({"block": pa.repeat(rows["block"][0], len(bounds) - 1), "shard": homes[bounds[:-1]]} | lists)
+def _cut_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """As ``_cut``, with each count in as few 7-bit digits as it needs. The eighth bit marks its last digit."""
+    widths = np.searchsorted(128 ** np.arange(1, 9), counts, side="right") + 1
+    starts = bounds_of(widths)
+    digits = (np.repeat(counts, widths) >> 7 * expand(0, widths) & 127).astype(np.uint8)
+    digits[starts[1:] - 1] |= 128
+    return _cut(digits, starts[bounds])
 
-    def answer(asked: pa.Table) -> pa.Table:
-        _, kinds = np.unique(_values(asked, "bigrams"), return_inverse=True)
-        bounds = bounds_of(asked["bigrams"].combine_chunks().value_lengths().to_numpy())
-        totals = {
-            side: pa.ListArray.from_arrays(bounds, np.bincount(kinds, _values(asked, side)).astype(np.float32)[kinds])
-            for side in ("target", "background")
-        }
-        return pa.table({"block": asked["block"], "shard": asked["shard"]} | totals)
 
-    schema = "block long, shard long, target array<{0}>, background array<{0}>"
-    asked = blocks.groupBy("block").applyInArrow(ask, schema.format("int") + ", bigrams array<long>")
-    return asked.groupBy("shard").applyInArrow(answer, schema.format("float"))
+def _counts(rows: pa.Table, column: str) -> np.ndarray:
+    """The reverse of ``_cut_counts``."""
+    digits, _ = _values(rows, column, np.uint8)
+    starts = np.append(0, np.flatnonzero(digits >= 128) + 1)
+    return np.add.reduceat((digits & 127).astype(np.int64) << 7 * expand(0, np.diff(starts)), starts[:-1])
 
 
-def _values(rows: pa.Table, column: str) -> np.ndarray:
-    return rows[column].combine_chunks().flatten().to_numpy()
+def _answered(answers: pa.Table, side: str) -> np.ndarray:
+    """A block's totals, in the order of its sorted hashes."""
+    return _counts(answers.select(["shard", side]).sort_by("shard"), side)
 
 
-def _losses(
-    block: _Block, answers: pa.Table, shards: int, unigrams: np.ndarray, prior_strength: float
-) -> Iterator[np.ndarray]:
+def _losses(block: _Block, answers: pa.Table, corpus: _Corpus, prior_strength: float) -> Iterator[np.ndarray]:
     """Each document's bits per token, under the target and then under the background model."""
-    size, bounds = unigrams.shape[1], bounds_of(block.lengths)
-    distinct, kinds = np.unique(block.bigrams, return_inverse=True)
-    # Totals come back in the order in which their bigrams were sent.
-    answers, places = answers.sort_by("shard"), np.empty(len(distinct), np.int64)
-    places[_by_shard(distinct, shards)[0]] = np.arange(len(distinct))
-    answered = places[kinds]
+    unigrams, bigrams = (answers.filter(pc.equal(answers["n"], n)) for n in (1, 2))
+    bounds, unknown = bounds_of(block.lengths), block.unknown(unigrams)
+    distinct, kinds = block.bigrams(unknown)
     documents = np.repeat(np.arange(len(block.lengths)), block.lengths)
+    # The unknown token takes the place after the block's words.
+    tokens = np.where(unknown[block.tokens], len(block.words), block.tokens)
     own_bigrams = _multiplicity(documents * len(distinct) + kinds)
-    own_unigrams = _multiplicity(documents * size + block.tokens)
+    own_unigrams = _multiplicity(documents * (len(block.words) + 1) + tokens)
     own_tokens = block.lengths[documents]
-    matched = unigrams[0].sum() - block.in_target * own_tokens
-    for side, counts, seen in zip(("target", "background"), unigrams, (block.in_target, True)):
-        scale = matched / np.maximum(counts.sum() - seen * own_tokens, 1)
-        uses = counts[block.tokens] - seen * own_unigrams
+    matched = corpus.tokens[0] - block.in_target * own_tokens
+    for side, total, singles, seen in zip(SIDES, corpus.tokens, corpus.unknown, (block.in_target, True)):
+        scale = matched / np.maximum(total - seen * own_tokens, 1)
+        uses = np.append(_answered(unigrams, side), singles)[tokens] - seen * own_unigrams
         contexts = np.roll(uses, 1)
         contexts[bounds[:-1]] = uses[bounds[1:] - 1]
-        pairs = _values(answers, side)[answered] - seen * own_bigrams
-        backoff = (scale * uses + 1) / (matched + size)
+        pairs = _answered(bigrams, side)[kinds] - seen * own_bigrams
+        backoff = (scale * uses + 1) / (matched + corpus.size)
         chances = (scale * pairs + prior_strength * backoff) / (scale * contexts + prior_strength)
         yield np.add.reduceat(-np.log2(chances), bounds[:-1]) / block.lengths
 
