@@ -23,13 +23,19 @@ from vaultloom.streaming.job import stream_table
 JOBS = {
     "stream_current_state": (records.current_state, CLIENT.staging, records.current_state_table()),
     "stream_client_changes": (records.change_events, CLIENT.staging, records.change_events_table()),
-    "stream_absent_clients": (records.absent_records, CLIENT.staging, records.absent_table()),
+    "stream_absent_clients": (records.absent_records, CLIENT.staging, records.read_absent),
     "stream_landing_monitor": (metrics.landing_monitor, CLIENT.staging, metrics.landing_metrics_table()),
     "stream_match_index": (metrics.match_index, CLIENT.satellite, metrics.match_index_table()),
 }
 
+COUNTS = keyed_table.KeyedTable(
+    Table("counts", "key string, n bigint"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+)
+
 
 def content(warehouse, table):
+    if callable(table):
+        return table(warehouse.view())
     return table.read(warehouse.view()) if isinstance(table, keyed_table.KeyedTable) else warehouse.read(table)
 
 
@@ -51,23 +57,33 @@ def test_a_batch_delivered_twice_counts_once(spark, messy, warehouse, tmp_path,
     assert_same(content(warehouse, result), connect(messy).sql(sql_of(name)).to_arrow_table())
 
 
-def test_small_updates_are_seen_at_once_and_merged_only_when_they_add_up(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_WAITING_BATCHES", 3)
-    counts = keyed_table.KeyedTable(
-        Table("counts", "key string, n bigint"), lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
-    )
-    expected, stored_parts, waiting = Counter(), [], []
+def test_batches_of_any_size_are_seen_at_once(spark, warehouse):
+    expected = Counter()
     for keys in (5000, 1, 2, 3, 4, 6000):
         rows = spark.range(keys).selectExpr("md5(string(id)) AS key", "1L AS n")
         with warehouse.transaction() as tx:
-            tx.create(*counts.tables)
-            counts.upsert(tx, rows)
+            COUNTS.append(tx, rows)
         expected.update(key for key, _ in rows_of(rows))
-        assert rows_of(content(warehouse, counts)) == Counter(expected.items())
-        stored_parts.append(tx.parts(counts.table))
-        waiting.append(len(tx.parts(counts.updates)))
-    assert [parts == stored_parts[0] for parts in stored_parts] == [True] * 5 + [False]
-    assert waiting == [0, 1, 2, 1, 2, 0]
+        assert rows_of(content(warehouse, COUNTS)) == Counter(expected.items())
+
+
+def test_rows_in_the_second_table_of_an_older_warehouse_still_count(warehouse):
+    store(warehouse, COUNTS.table, [("a", 1)])
+    store(warehouse, replace(COUNTS.table, name="counts_updates"), [("a", 2), ("b", 1)])
+    assert rows_of(content(warehouse, COUNTS)) == Counter([("a", 3), ("b", 1)])
+
+
+@pytest.mark.parametrize("name", ["stream_current_state", "stream_absent_clients", "stream_match_index"])
+def test_a_keyed_stream_only_appends_to_one_table(spark, messy, warehouse, tmp_path, name):
+    factory, source, _ = JOBS[name]
+    landing, earlier = str(tmp_path / "landing"), []
+    for _ in replay_rows_in_waves(read_table(spark, messy, source), F.xxhash64(*source.columns) >= 0, landing):
+        job = factory(warehouse, stream_table(spark, landing, source))
+        job.drain()
+        parts = warehouse.view().parts(job.tables[0])
+        assert parts[:-1] == earlier
+        earlier = parts
+    assert len(earlier) == 2 and len(warehouse.view().manifest.parts) == 1
 
 
 def test_change_events_in_order_keep_the_partitions_before_them(spark, warehouse, tmp_path):

@@ -87,7 +87,7 @@ def stream_client_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_absent_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The clients that have not been delivered for more than two run intervals."""
     warehouse = _replay(trial_warehouse(spark, folder), folder, CLIENT.staging, records.absent_records)
-    return records.absent_table().read(warehouse.view())
+    return records.read_absent(warehouse.view())
 
 
 def stream_match_index(spark: SparkSession, folder: str) -> DataFrame:

@@ -166,10 +166,6 @@ class Transaction(View):
     def truncate(self, table: Table) -> None:
         self.manifest.parts[table.name] = []
 
-    def size(self, table: Table) -> int:
-        """The bytes that the warehouse has written for the table and still uses."""
-        return sum(self._warehouse.files.size(part.path) for part in self.parts(table) if not part.attached)
-
     def append(self, table: Table, rows: DataFrame) -> None:
         self.replace(table, rows, partitions=())
 

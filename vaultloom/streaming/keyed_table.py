@@ -1,4 +1,4 @@
-"""Upserting micro-batches into a table that may be far larger than they are."""
+"""Keeping a result per key from micro-batches that may be far smaller than it is."""
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -9,48 +9,23 @@ from vaultloom.model import Table
 from vaultloom.operators.relational import stack
 from vaultloom.sources.warehouse import Transaction, View
 
-# Updates are merged into the table when they reach this share of its bytes. Until then, they are
-# merged among themselves whenever there are this many batches of them.
-MERGE_AT_SHARE = 0.25
-MAX_WAITING_BATCHES = 50
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. ``combine`` reduces any rows to that, in whatever order they come.
+    """A table that batches append to. ``combine`` reduces any rows to one per key, in whatever order they come.
 
-    Rewriting the table for every batch would make a small batch as costly as the largest. So updates
-    wait in a second table, where readers see them at once, until a rewrite is worth its cost.
-    ``visible`` turns the combined rows into those that readers get.
+    A batch neither reads nor rewrites stored rows, so it costs the same however large the table is.
     """
 
     table: Table
     combine: Callable[[DataFrame], DataFrame]
-    visible: Callable[[DataFrame], DataFrame] = lambda rows: rows
-
-    @property
-    def updates(self) -> Table:
-        return replace(self.table, name=f"{self.table.name}_updates")
-
-    @property
-    def tables(self) -> tuple[Table, Table]:
-        return self.table, self.updates
 
     def read(self, view: View) -> DataFrame:
-        """The table with every update applied."""
-        return self.visible(self.combine(self.entries(view)) if view.parts(self.updates) else view.read(self.table))
-
-    def entries(self, view: View) -> DataFrame:
-        """Stored rows and updates before they are combined, so that a few keys can be picked without a shuffle."""
-        return stack(*map(view.read, self.tables))
-
-    def upsert(self, tx: Transaction, rows: DataFrame) -> None:
-        if not tx.parts(self.table):
-            tx.replace(self.table, self.combine(rows))
-            return
-        tx.append(self.updates, self.combine(rows))
-        if tx.size(self.updates) >= MERGE_AT_SHARE * tx.size(self.table):
-            tx.replace(self.table, self.combine(self.entries(tx)))
-            tx.truncate(self.updates)
-        elif len(tx.parts(self.updates)) >= MAX_WAITING_BATCHES:
-            tx.replace(self.updates, self.combine(tx.read(self.updates)))
+        """One row per key."""
+        # Older warehouses hold some of the rows in a second table, which is no longer written.
+        older = replace(self.table, name=f"{self.table.name}_updates")
+        rows = view.read(self.table)
+        return self.combine(stack(rows, view.read(older)) if view.has(older) else rows)
+
+    def append(self, tx: Transaction, rows: DataFrame) -> None:
+        tx.append(self.table, self.combine(rows))

@@ -63,7 +63,7 @@ def match_index(warehouse: Warehouse, versions: DataFrame, entity: Entity = CLIE
     entries = versions.where(all_known(identity)).selectExpr(
         *identity, f"{entity.key} AS master_rk", f"{VALID_FROM} AS first_valid_from_dttm", "1L AS version_count"
     )
-    return StreamJob(index.table.name, warehouse, entries, index.tables, index.upsert)
+    return StreamJob(index.table.name, warehouse, entries, (index.table,), index.append)
 
 
 def daily_events(

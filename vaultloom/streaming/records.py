@@ -13,7 +13,7 @@ from vaultloom.operators.relational import among, greatest_row, stack
 from vaultloom.operators.staging import RECORD, identified, one_row_per_record
 from vaultloom.operators.windows import Timeline, per_history, previous
 from vaultloom.session import few_rows, in_parallel, materialize
-from vaultloom.sources.warehouse import Transaction, Warehouse
+from vaultloom.sources.warehouse import Transaction, View, Warehouse
 from vaultloom.streaming.job import StreamJob
 from vaultloom.streaming.keyed_table import KeyedTable
 
@@ -44,13 +44,13 @@ def last_seen_table(entity: Entity = CLIENT) -> KeyedTable:
     return KeyedTable(table, lambda rows: rows.groupBy(*RECORD).agg(F.max("last_seen").alias("last_seen")))
 
 
-def absent_table(entity: Entity = CLIENT) -> KeyedTable:
-    """A record that comes back is cancelled by a row with a later ``last_seen`` that is not ``absent``."""
-    return KeyedTable(
-        entity.table("absent", f"{last_seen_table(entity).table.schema}, absent boolean"),
-        combine=lambda rows: greatest_row(rows, RECORD, ["last_seen", "absent"]),
-        visible=lambda rows: rows.where("absent").drop("absent"),
-    )
+def read_absent(view: View, entity: Entity = CLIENT) -> DataFrame:
+    """The records that are absent as of the last batch of ``absent_records``, and when each was last seen."""
+    return last_seen_table(entity).read(view).where(F.col("last_seen") < instant(_silent_before(view, entity)))
+
+
+def _silent_before(view: View, entity: Entity) -> datetime:
+    return datetime.fromisoformat(view.marks.get(f"silent_before/{entity.name}", datetime.min.isoformat()))
 
 
 def hub_keys(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
@@ -68,7 +68,7 @@ def hub_keys(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -
 def current_state(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
     """Keep each record's newest row. A late, older row never replaces it, and nothing is deleted."""
     state = current_state_table(entity)
-    return StreamJob(state.table.name, warehouse, identified(staged), state.tables, state.upsert)
+    return StreamJob(state.table.name, warehouse, identified(staged), (state.table,), state.append)
 
 
 def change_events(warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT) -> StreamJob:
@@ -117,31 +117,18 @@ def _correct_events(tx: Transaction, events: Table, stored: DataFrame, derived:
 def absent_records(
     warehouse: Warehouse, staged: DataFrame, entity: Entity = CLIENT, max_silence: timedelta = MAX_SILENCE
 ) -> StreamJob:
-    """Keep the records last delivered more than ``max_silence`` before the stream's newest row.
+    """Track the records last delivered more than ``max_silence`` before the stream's newest row.
 
-    A batch touches only its own records, and those that its clock has just left behind.
+    A batch only notes when it saw its own records and moves the clock. ``read_absent`` compares the two.
     """
-    last_seen, absent = last_seen_table(entity), absent_table(entity)
-    mark, seen = f"silent_before/{entity.name}", F.col("last_seen")
+    last_seen = last_seen_table(entity)
 
     def apply(tx: Transaction, batch: DataFrame) -> None:
         # Rows without an id are no record, but they do move the stream's clock.
         newest: datetime | None = batch.agg(F.max("execution_date")).first()[0]
         if not newest:
             return
-        before = datetime.fromisoformat(tx.marks.get(mark, datetime.min.isoformat()))
-        limit = max(before, newest - max_silence)
-        tx.marks[mark] = limit.isoformat()
-        arrived = identified(batch).select(*RECORD, F.col("execution_date").alias("last_seen"))
-        passed = last_seen.entries(tx).where((seen >= instant(before)) & (seen < instant(limit)))
-        touched = materialize(last_seen.combine(stack(arrived, passed)), "records")
-        earlier = among(last_seen.entries(tx), touched, RECORD).withColumn("earlier", seen)
-        states = stack(touched, earlier).groupBy(*RECORD).agg(
-            F.max(seen).alias("last_seen"),
-            (F.max(seen) < instant(limit)).alias("absent"),
-            (F.max("earlier") < instant(before)).alias("was_absent"),
-        )
-        changes = states.where("absent OR was_absent").drop("was_absent")
-        in_parallel(tx.spark, partial(absent.upsert, tx, changes), partial(last_seen.upsert, tx, touched))
-
-    return StreamJob(absent.table.name, warehouse, staged, (*last_seen.tables, *absent.tables), apply)
+        tx.marks[f"silent_before/{entity.name}"] = max(_silent_before(tx, entity), newest - max_silence).isoformat()
+        last_seen.append(tx, identified(batch).select(*RECORD, F.col("execution_date").alias("last_seen")))
+
+    return StreamJob(f"{entity.name}_absent", warehouse, staged, (last_seen.table,), apply)
