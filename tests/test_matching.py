@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from tests.support import connect, rows_of
-from vaultloom.matching import similar
+from vaultloom.matching import buckets, similar
 from vaultloom.matching.near_names import near_names
 from vaultloom.queries.identities import approx_similar_identities
 from vaultloom.session import literal_table
@@ -89,3 +90,34 @@ def test_one_name_with_many_phones_gives_few_candidates_per_text(spark):
     rng = random.Random(7)
     texts = [(number, f"unregistered client {rng.randrange(10**12):012d}") for number in range(8000)]
     assert similar.candidate_pairs(literal_table(spark, texts, "id long, text string"), 0.7).count() < 8 * len(texts)
+
+
+def test_long_texts_from_one_vocabulary_are_candidates_only_if_they_are_similar(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefgh", k=500)) for _ in range(40)]
+    rows = literal_table(spark, enumerate([*texts, texts[0][:450]]), "id long, text string")
+    assert rows_of(similar.candidate_pairs(rows, 0.7)).keys() == {(0, 40)}
+
+
+def test_every_similar_pair_is_found_whatever_its_lengths(spark, monkeypatch):
+    monkeypatch.setattr(similar, "SHARD_TRIGRAMS", 10_000)
+    whole = "".join(random.Random(9).choices("abcdefghijklmnoя🏠", k=100))
+    texts = {whole[:length] for length in range(100)} | {"aaa", "aaaa"}
+    found = similar.similar_texts(literal_table(spark, zip(texts), "text string"), 0.7)
+    assert rows_of(found) == Counter(all_similar_pairs(texts))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.7, 0.9, 1.0])
+@pytest.mark.parametrize("member_cost", [0, 1, buckets.MEMBER_COST])
+def test_dividing_buckets_loses_no_pair(monkeypatch, threshold, member_cost):
+    monkeypatch.setattr(buckets, "MEMBER_COST", member_cost)
+    rng = random.Random(10)
+    sets = [set(rng.sample(range(18), rng.randint(1, 12))) for _ in range(400)]
+    members = [
+        {"id": number, "trigrams": sorted(codes), "words": 4, "skipped": skipped}
+        for number, codes in enumerate(sets)
+        for skipped in range(int(len(codes) * (1 - threshold) + 1e-9) + 1)
+    ]
+    found = pa.Table.from_batches(buckets.pair_members(pa.Table.from_pylist(members), threshold, crowd=2))
+    pairs = combinations(enumerate(sets), 2)
+    assert rows_of(found).keys() == {(i, j) for (i, a), (j, b) in pairs if len(a & b) / len(a | b) >= threshold}

@@ -1,36 +1,38 @@
-"""Texts with similar sets of trigrams, found by MinHash and locality-sensitive hashing.
+"""Texts with similar sets of trigrams, found through the rarest trigram that they share.
 
-Texts become candidates by falling into the same bucket in some band (Leskovec, Rajaraman and
-Ullman, "Mining of Massive Datasets", chapter 3), and every candidate's true similarity is computed.
-Bands get longer as the number of texts grows, which keeps chance meetings per text about constant.
+A text has few trigrams that a similar one lacks, so the rarest that they share comes early in both
+(Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning", 2006). Each
+text is shuffled to the buckets of those early trigrams, whose number depends on its length alone. Only
+pairs that are close to the threshold or above it leave their bucket, and their true similarity is computed.
 """
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultloom.functions.rows import is_live
 from vaultloom.functions.text import digits
+from vaultloom.matching.buckets import ROUNDING, pair_members
 from vaultloom.model import CLIENT
-from vaultloom.operators.relational import lookup, stack
-from vaultloom.session import materialize
+from vaultloom.operators.relational import lookup
+from vaultloom.session import few_rows, materialize
 
-# The chance of missing a pair that is exactly at the threshold; more similar pairs are safer.
-MISS_CHANCE = 0.005
+# Trigrams are hashed to this many codes. Two that get the same one can add candidates, but never lose any.
+CODES = 1 << 15
 
-# Texts in a larger bucket have met through something common, such as a placeholder name. They are paired
-# by combinations of up to this many rare trigrams instead.
+# Texts in a larger bucket may have met through something common, such as a placeholder name. It is divided
+# by further trigrams if that is cheaper than pairing them.
 CROWD = 16
-MAX_COMBINED = 3
 
-# Scoring a pair costs about as much as putting this many texts into buckets.
-PAIR_COST = 6
+# A signature has at least this many bits per trigram, so that those of long texts do not fill up.
+SIGNATURE_BITS = 4
 
-# Any bucket is paired in tiles of this size, so that many tasks share a large one.
-TILE = 200
+# Buckets are paired in shards whose texts have about this many trigrams in all.
+SHARD_TRIGRAMS = 1_000_000
+SHARDS_PER_TASK = 8
 
 
 def live_identities(satellite: DataFrame) -> DataFrame:
@@ -40,101 +42,54 @@ def live_identities(satellite: DataFrame) -> DataFrame:
     return satellite.where(is_live()).select(text).dropna().distinct()
 
 
-def band_layout(texts: int, threshold: float) -> tuple[int, int]:
-    """The number of bands, and of hashes in each."""
-    hashes = max(4, math.ceil(math.log10(texts + 1)) + 1)
-    return math.ceil(math.log(MISS_CHANCE) / math.log1p(-min(threshold**hashes, 0.999))), hashes
-
-
 def _trigrams(text: str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
 
 
-def _buckets(text: str, bands: int, hashes: int) -> Column:
-    """One bucket per band for each text of at least three characters."""
-    # Multiplying well-scrambled words by an odd factor puts them in a new random order.
-    factors = np.random.default_rng(0).integers(2**32, size=(bands, hashes), dtype=np.uint32) | 1
-
-    @F.pandas_udf("array<bigint>")
-    def buckets(texts: pd.Series) -> pd.Series:
-        def scramble(values: np.ndarray) -> np.ndarray:
-            for _ in range(2):
-                values = (values ^ (values >> 32)) * np.uint64(0x9E3779B97F4A7C15)
-            return values
-
-        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        ends = texts.str.len().to_numpy().cumsum()
-        packed = (points << 42) | (np.roll(points, -1) << 21) | np.roll(points, -2)
-        trigrams = (scramble(np.delete(packed, np.concatenate([ends - 2, ends - 1]))) >> 32).astype(np.uint32)
-        starts = np.concatenate([[0], ends[:-1] - 2 * np.arange(1, len(ends))])
-        keys = np.zeros((bands, len(texts)), np.uint64)
-        for (band, _), factor in np.ndenumerate(factors):
-            keys[band] = scramble(keys[band] ^ np.minimum.reduceat(trigrams * factor, starts))
-        return pd.Series(list(np.ascontiguousarray(keys.T).view(np.int64)))
-
-    return buckets(text)
+def _ranked_trigrams(coded: DataFrame) -> DataFrame:
+    """Per ``id``, its ``trigrams`` as the ranks of their codes, the rarest first."""
+    counts = np.zeros(CODES, np.int64)
+    for code, count in few_rows(coded.select(F.explode("trigrams")).groupBy("col").count(), "codes of trigrams"):
+        counts[code] = count
+    ranks = counts.argsort(kind="stable").argsort().astype(np.int16)
 
+    @F.arrow_udf("array<smallint>")
+    def ranked(codes: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(codes.offsets, ranks[codes.values.to_numpy()])
 
-def _shared_buckets(members: DataFrame, *aggregates: Column) -> DataFrame:
-    """The members of buckets that have more than one, with their bucket's ``size`` and further aggregates."""
-    members = materialize(members, "buckets")
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), *aggregates).where("size > 1")
-    return materialize(lookup(members, sizes, ["bucket"], "inner"), "buckets")
+    return coded.withColumn("trigrams", F.sort_array(ranked("trigrams")))
 
 
-def _ranked_trigrams(texts: DataFrame) -> DataFrame:
-    """Per ``id``, the hashes of its ``trigrams``, the rarest first."""
-    trigrams = texts.select("id", F.explode(_trigrams("text")).alias("trigram"))
-    counted = lookup(trigrams, trigrams.groupBy("trigram").count(), ["trigram"], "inner")
-    ranked = F.sort_array(F.collect_list(F.struct("count", F.xxhash64("trigram").alias("hash"))))
-    return materialize(counted.groupBy("id").agg(ranked["hash"].alias("trigrams")), "trigrams")
+def _size_class(trigrams: str) -> str:
+    """SQL for the power of four that gives the words in the signature of a text with so many trigrams."""
+    return f"int(greatest(1, ceil(log(4, least({trigrams} * {SIGNATURE_BITS}, {CODES}) / 64))))"
 
 
-def _pairs_by_rare_trigrams(texts: DataFrame, threshold: float) -> DataFrame:
-    """Candidates that include every similar pair of the texts.
+def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs worth scoring among rows with a unique ``id`` and a ``text`` of at least three characters.
 
-    A text has few trigrams that a similar one lacks, so the k-th rarest that they share comes early in
-    both (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012). A bucket stands for a pair's first
-    shared trigrams, and is divided by the next for as long as that is cheaper than pairing its texts.
+    They include every similar pair.
     """
-    ranked = _ranked_trigrams(texts)
-    crowds = ranked.selectExpr("id", "trigrams", "0L AS bucket", "0 AS skipped")
-    spare, settled = f"int(size(trigrams) * {1 - threshold}D + 1e-9) - skipped", []
-    for used in range(MAX_COMBINED):
-        choices = f"posexplode(slice(trigrams, {used} + skipped + 1, {spare} + 1)) AS (step, trigram)"
-        chosen = crowds.selectExpr("id", "bucket", "skipped", "size(trigrams) AS length", choices)
-        members = chosen.selectExpr("id", "length", "xxhash64(bucket, trigram) AS bucket", "skipped + step AS skipped")
-        # Texts so short that a pair may have no further trigram in common cannot be divided by one.
-        divisible = f"""{used + 1} < {MAX_COMBINED} AND min(length) * {threshold} > {used + 1}
-                        AND (count(*) - 1) / 2 * {PAIR_COST} > avg(length * {1 - threshold}D - skipped + 1)"""
-        members = _shared_buckets(members, F.expr(divisible).alias("divisible"))
-        settled.append(members.where("NOT divisible"))
-        crowds = members.where("divisible").join(ranked, "id")
-    shared_at_most = "least(one.length - one.skipped, other.length - other.skipped)"
-    fits = f"{shared_at_most} * {1 + threshold}D + 1e-9 >= (one.length + other.length) * {threshold}D"
-    return _bucket_pairs(stack(*settled), fits)
-
-
-def _bucket_pairs(members: DataFrame, condition: str) -> DataFrame:
-    """The pairs of members of a bucket, ``one`` and ``other``, that meet the condition."""
-    tiles = f"int(ceil(size / {TILE}))"
-    own, every = f"int(pmod(xxhash64(id), {tiles}))", f"explode(sequence(0, {tiles} - 1))"
-    left = members.selectExpr("bucket", "struct(*) AS one", f"{own} AS row", f"{every} AS col")
-    right = members.selectExpr("bucket", "struct(*) AS other", f"{every} AS row", f"{own} AS col")
-    met = left.join(right, ["bucket", "row", "col"]).where(f"one.id < other.id AND ({condition})")
-    return met.selectExpr("one.id AS left_id", "other.id AS right_id")
-
-
-def candidate_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs worth scoring among rows with a unique ``id`` and a ``text`` of at least three characters."""
-    buckets = _buckets("text", *band_layout(texts.count(), threshold))
-    members = _shared_buckets(texts.select("id", F.explode(buckets).alias("bucket")))
-    crowded = materialize(members.where(F.col("size") > CROWD).selectExpr("id", "true AS crowded").distinct(), "texts")
-    roomy = members.where(F.col("size") <= CROWD).join(crowded, "id", "left")
-    pairs = _bucket_pairs(roomy, "one.crowded IS NULL OR other.crowded IS NULL")
-    if not crowded.isEmpty():
-        pairs = stack(pairs, _pairs_by_rare_trigrams(texts.join(crowded, "id"), threshold))
-    return pairs.distinct()
+    codes = F.transform(_trigrams("text"), lambda trigram: F.pmod(F.xxhash64(trigram), CODES).cast("smallint"))
+    coded = materialize(texts.select(F.col("id").cast("bigint"), codes.alias("trigrams")), "trigrams")
+    spare = f"int(size(trigrams) * {1 - threshold}D + {ROUNDING})"
+    shards = (coded.selectExpr(f"sum(size(trigrams) * ({spare} + 1L))").first()[0] or 0) // SHARD_TRIGRAMS + 1
+    # A pair meets in the size class of its shorter text.
+    classes = f"sequence({_size_class(f'(size(trigrams) - {spare})')}, {_size_class('size(trigrams)')})"
+    members = (
+        _ranked_trigrams(coded)
+        .selectExpr("*", f"explode({classes}) AS size_class")
+        .selectExpr("id", "trigrams", "shiftleft(1, 2 * size_class) AS words")
+        .selectExpr("*", f"explode(sequence(0, {spare})) AS skipped")
+        .withColumn("shard", F.expr(f"trigrams[skipped] % {shards}"))
+    )
+
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pair_members(pa.Table.from_batches(batches), threshold, CROWD)
+
+    tasks = max(shards // SHARDS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+    dealt = members.repartition(tasks, "words", "shard").groupBy("words", "shard")
+    return dealt.applyInArrow(paired, "left_id bigint, right_id bigint").distinct()
 
 
 def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
