@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        # With the default of 1,000, Spark forgets stages before ``work_done`` has looked at them.
+        "spark.ui.retainedStages": "100000",
         # Thousands of tiny jobs never repay the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Far from UTC and with daylight saving, to show that no result depends on it.

@@ -92,7 +92,10 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the numbers of rows that Spark has read, shuffled and written during it."""
+    """Once the block has ended, the numbers of rows that Spark has read, shuffled and written during it.
+
+    Also the bytes shuffled and written, and the most shuffled rows that a stage has read per task.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextJobId()
     yield work
@@ -100,6 +103,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     jobs = map(spark.sparkContext.statusTracker().getJobInfo, range(first, context.dagScheduler().nextJobId()))
     for stage in map(context.statusStore().lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+        work.update(shuffled_bytes=stage.shuffleWriteBytes(), written_bytes=stage.outputBytes())
+        work["per_task"] = max(work["per_task"], stage.shuffleReadRecords() // max(1, stage.numTasks()))
 
 
 def vault_of(warehouse: Warehouse) -> dict[str, Counter]:

@@ -16,6 +16,9 @@ from vaultloom.sources.warehouse import Transaction, Warehouse
 
 LINK_KEY = "link_key"
 
+COPIES = "_copies"
+COPIES_AT_ONCE = 10_000
+
 
 @dataclass(frozen=True)
 class RelationshipLoader:
@@ -61,15 +64,32 @@ class RelationshipLoader:
         complete = all_known(rows.columns)
         constants = {**stamp(run), SOURCE: F.lit(self.source_key)}
         # Repeats go while rows are still ids, which are far shorter than their hashes.
-        distinct = materialize(rows.where(complete).distinct(), "relationships")
+        counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES)), "relationships")
+        distinct = counted.where(complete).drop(COPIES)
         keys = {entity.key: vault_hash(column, SOURCE) for entity, column in self._id_columns.items()}
 
-        def add_new(table: Table, candidates: DataFrame, key: str) -> None:
-            tx.append(table, candidates.join(tx.read(table), key, "left_anti"))
+        def as_links(ids: DataFrame) -> DataFrame:
+            return ids.withColumns(constants).withColumns(keys).withColumn(LINK_KEY, vault_hash(*keys))
+
+        def add_links() -> None:
+            new = distinct
+            if tx.parts(self.link):
+                # Only the ids and the link key's 16 bytes are shuffled; new rows are hashed again afterwards.
+                packed = F.unhex(LINK_KEY).alias(LINK_KEY)
+                known = tx.read(self.link).select(packed)
+                new = as_links(new).select(*new.columns, packed).join(known, LINK_KEY, "left_anti").drop(LINK_KEY)
+            tx.append(self.link, as_links(new))
+
+        def add_keys(entity: Entity, column: str) -> None:
+            known = tx.read(entity.hub).where(F.col(SOURCE) == self.source_key).select(F.col(entity.key).alias(column))
+            new = distinct.select(column).distinct().join(known, column, "left_anti").withColumns(constants)
+            tx.append(entity.hub, new.withColumn(HUB_KEY, keys[entity.key]).withColumnRenamed(column, entity.key))
+
+        set_aside = partial(tx.append, self.set_aside, _repeated(counted.where(~complete)).withColumns(constants))
+        in_parallel(tx.spark, add_links, set_aside, *[partial(add_keys, *ids) for ids in self._id_columns.items()])
+
 
-        links = distinct.withColumns(constants).withColumns(keys).withColumn(LINK_KEY, vault_hash(*keys))
-        writes = [partial(add_new, self.link, links, LINK_KEY)]
-        for entity, column in self._id_columns.items():
-            ids = distinct.select(column).distinct().withColumns(constants).withColumn(HUB_KEY, keys[entity.key])
-            writes.append(partial(add_new, entity.hub, ids.withColumnRenamed(column, entity.key), HUB_KEY))
-        in_parallel(tx.spark, *writes, partial(tx.append, self.set_aside, rows.where(~complete).withColumns(constants)))
+def _repeated(counted: DataFrame) -> DataFrame:
+    """Each row as often as it was counted, in blocks, so that no array grows with a row's copies."""
+    blocks = counted.withColumn(COPIES, F.expr(f"explode(sequence({COPIES}, 1, -{COPIES_AT_ONCE}))"))
+    return blocks.withColumn(COPIES, F.expr(f"explode(sequence(1, least({COPIES}, {COPIES_AT_ONCE})))")).drop(COPIES)

@@ -15,7 +15,10 @@ LOSSLESS_CSV = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS'+00:00'",
 }
 
-OPTIONS = {"parquet": {}, "csv": LOSSLESS_CSV}
+# Most bytes of a vault are hex digits of hashes. Snappy leaves those as they are; the fastest Zstandard halves them.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+OPTIONS = {"parquet": COMPACT_PARQUET, "csv": LOSSLESS_CSV}
 
 
 def read_files(spark: SparkSession, paths: list[str], schema: str, file_format: str) -> DataFrame:
