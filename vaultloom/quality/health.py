@@ -9,10 +9,14 @@ from vaultloom.model import CLIENT, Entity
 from vaultloom.operators.relational import one_row_per_label, stack
 from vaultloom.plans.ledger import with_stored_token
 from vaultloom.quality import audits, reconcile
+from vaultloom.session import estimated_bytes, few_rows, literal_table
 from vaultloom.sources.warehouse import View
 
 LINK_PROBLEMS = ("is_stale", "is_chained", "is_mutual", "master_deleted")
 
+# The shuffled bytes for one task. It holds several aggregates and sorts of them at once, each a few times as large.
+TASK_BYTES = 8 << 20
+
 
 def _hashdiffs(view: View, entity: Entity) -> DataFrame:
     wrong = audits.wrong_hashdiffs(view.read(entity.satellite), with_stored_token(view, entity))
@@ -48,7 +52,24 @@ AUDITS: dict[str, Callable[[View, Entity], DataFrame]] = {
 }
 
 
+def _in_small_tasks(view: View, entity: Entity) -> View:
+    """The same tables in a session of their own, where a larger vault makes for more tasks and not for larger ones."""
+    session = view.spark.newSession()
+    for name, value in view.spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    stored = sum(estimated_bytes(view.read(table)) for table in entity.vault)
+    partitions = max(int(session.conf.get("spark.sql.shuffle.partitions")), stored // TASK_BYTES)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", TASK_BYTES // 8)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", TASK_BYTES)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2 * TASK_BYTES)
+    return View(session, view.manifest)
+
+
 def count_problems(view: View, entity: Entity = CLIENT) -> DataFrame:
     """Per audit and kind of problem, the number of findings. A sound vault gives no rows."""
-    findings = [audit(view, entity).selectExpr(f"'{name}' AS audit", "problem") for name, audit in AUDITS.items()]
-    return stack(*findings).groupBy("audit", "problem").agg(F.count("*").alias("findings"))
+    audited = _in_small_tasks(view, entity)
+    findings = [audit(audited, entity).selectExpr(f"'{name}' AS audit", "problem") for name, audit in AUDITS.items()]
+    counts = few_rows(stack(*findings).groupBy("audit", "problem").count(), "kinds of problems")
+    return literal_table(view.spark, counts, "audit string, problem string, findings bigint")

@@ -93,6 +93,11 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans with ``rows``. For written tables it follows their files; nothing is read."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def few_rows(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a result that steers a job, such as a list of runs or sources, and must be short.
 
