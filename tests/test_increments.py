@@ -2,8 +2,9 @@
 
 import pytest
 
-from tests.support import OID, at, client, frame, key, load, rows_of, run_at, vault_of, work_done
+from tests.support import OID, at, client, frame, key, load, rows_of, run_at, settings, vault_of, work_done
 from vaultloom import CLIENT, Safeguards, VaultLoader
+from vaultloom.model import OPEN_END
 from vaultloom.plans import business_vault, ledger
 from vaultloom.sources.table_folder import trial_warehouse
 from vaultloom.streaming import records
@@ -26,6 +27,19 @@ def test_a_change_of_one_client_shuffles_no_other_and_no_change_costs_nothing(sp
     assert not any(work.values())
 
 
+def test_a_change_that_is_not_broadcast_shuffles_no_other_client_either(spark, warehouse):
+    loader, clients = VaultLoader(warehouse), [client(number, f"N{number}") for number in range(MANY)]
+    load(loader, 0, clients)
+    load(loader, 3, [client(0, "N1"), *clients[1:]], stop_after="raw_vault")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), work_done(spark) as work:
+        loader.run(run_at(3))
+    assert work["shuffled"] < MANY / 10
+    assert rows_of(warehouse.view().changes(CLIENT.same_as), "x_client_rk", "client_rk").keys() == {(key(0), key(1))}
+    ends = rows_of(warehouse.view().changes(CLIENT.dimension), "client_rk", "valid_to_dttm")
+    assert ends == {(key(0), at(3)): 1, (key(1), at(2)): 1, (key(1), OPEN_END): 1}
+    assert [warehouse.read(table).count() for table in CLIENT.vault[3:]] == [MANY, 2 * MANY + 1, MANY + 1]
+
+
 def test_a_member_that_once_changed_moves_when_another_key_takes_its_identity(warehouse):
     loader = VaultLoader(warehouse)
     for minute, clients in enumerate([[client(1)], [client(1, "Bob")], [client(1, "Bob"), client(2, "Bob")]]):

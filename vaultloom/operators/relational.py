@@ -5,6 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.session import is_broadcast
+
+# A sieve has up to this many words of 64 bits, however many keys it stands for. That of a million keys lets
+# about 6 % of the other rows through.
+SIEVE_WORDS = 1 << 18
+
 
 def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may have hot keys, to an ``index`` with few rows per key.
@@ -18,12 +24,30 @@ def lookup(rows: DataFrame, index: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(index.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> list[DataFrame]:
+    """Divide the rows so that only the first part can agree with the written table ``keys``, nulls included.
+
+    Only that part need be shuffled for a join with them. It is told from the rest, as the rows are read, by
+    a broadcast of one bit per key. If Spark broadcasts the keys themselves, all rows are in the first part.
+    """
+    if is_broadcast(keys) or rows.select(*on).dtypes != keys.select(*on).dtypes:
+        return [rows]
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, 64).cast("int"))
+    sieve = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    passes = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return [rows.join(sieve, passes, how) for how in ("left_semi", "left_anti")]
+
+
 def among(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows that agree with some row of ``keys``; nulls agree with nothing.
 
     If ``keys`` is a small written table, Spark filters the rows as it reads them and shuffles none.
+    If it is a large one, few rows are shuffled besides those that agree.
     """
-    return rows.join(keys.select(*on), list(on), "left_semi").select(*rows.columns)
+    keys = keys.select(*on)
+    return sift(rows, keys, on)[0].join(keys, list(on), "left_semi").select(*rows.columns)
 
 
 def greatest_row(

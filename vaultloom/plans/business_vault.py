@@ -2,7 +2,7 @@
 
 A layer looks at everything only when it cannot tell what changed: at its first load, and after a job
 other than the standard loads has touched it or its inputs. Otherwise it writes down the keys that may
-be affected. While those are few, all other rows are filtered out as they are read, and never shuffled.
+be affected. Other rows are filtered out as they are read, and hardly any of them is shuffled.
 A layer whose inputs have not changed reads and writes nothing.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from vaultloom.model import CLIENT, HUB_KEY, VALID_FROM, Entity, Run, Table
 from vaultloom.operators import dimension, intervals, pit, same_as
-from vaultloom.operators.relational import among, stack
+from vaultloom.operators.relational import among, sift, stack
 from vaultloom.plans import ledger
 from vaultloom.plans.steps import ACTUAL_ROWS, OPEN_ROWS
 from vaultloom.session import few_rows, in_parallel, materialize
@@ -83,7 +83,8 @@ def move_members(tx: Transaction, moves: DataFrame, run: Run, entity: Entity = C
     count, relinks = moves.selectExpr("count(*)", "count(old_master_rk)").first()
     added = same_as.new_links(moves, run, entity)
     if relinks:
-        tx.replace(entity.same_as, stack(same_as.relink(tx.read(entity.same_as), moves, entity), added))
+        stored, *untouched = sift(tx.read(entity.same_as), moves, [entity.member])
+        tx.replace(entity.same_as, stack(same_as.relink(stored, moves, entity), *untouched, added))
     elif count:
         tx.append(entity.same_as, added)
 
@@ -95,8 +96,8 @@ def change_intervals(
     affected = _closed_parts_with(tx, table, moves, entity) if closed_too else []
     closed = [tx.read_parts(table, affected)] if affected else []
     tx.discard(table, affected)
-    moved = intervals.move_ends(stack(tx.read(table, OPEN_ROWS), *closed), moves, run, entity)
-    tx.replace(table, stack(moved, *added), OPEN_ROWS)
+    stored, *untouched = sift(stack(tx.read(table, OPEN_ROWS), *closed), moves, [entity.key, VALID_FROM])
+    tx.replace(table, stack(intervals.move_ends(stored, moves, run, entity), *untouched, *added), OPEN_ROWS)
 
 
 def _closed_parts_with(view: View, table: Table, moves: DataFrame, entity: Entity) -> list[Part]:
@@ -114,7 +115,8 @@ def _all_unlinked_or_changed(tx: Transaction, entity: Entity, placeholders: Coll
 
     def versions() -> DataFrame:
         wanted = same_as.members_to_link(tx.read(entity.hub), satellite, tx.read(entity.same_as), entity)
-        return materialize(same_as.versions_of(materialize(wanted, "members"), satellite, entity), "versions")
+        members = materialize(wanted, "members")
+        return materialize(same_as.versions_of(members, sift(satellite, members, [entity.key])[0], entity), "versions")
 
     rank = partial(tx.replace, identity_holders(entity), same_as.two_earliest_holders(satellite, entity))
     return in_parallel(tx.spark, versions, rank)[0]
@@ -201,5 +203,6 @@ def _load_dimension(tx: Transaction, touched: DataFrame | None, run: Run, entity
     found = materialize(differences.where("problem IN ('end_differs', 'pending')"), "changes")
     count, closed_too = found.selectExpr("count(*)", "bool_or(was_closed)").first()
     if count:
-        added = dimension.new_rows(found, actual, run, entity)
+        named = found.withColumn(entity.key, F.col(entity.member))
+        added = dimension.new_rows(found, sift(actual, named, [entity.key])[0], run, entity)
         change_intervals(tx, entity.dimension, dimension.moves(found), run, entity, added, closed_too=closed_too)

@@ -2,7 +2,8 @@
 
 A load works out from keys, instants and hashes alone what is to change, and writes that down. Spark
 then knows the size of the change. While it is small, the rows that carry attributes are streamed past
-a broadcast of it and never shuffled; a large one is joined by shuffle, with hot keys split.
+a broadcast of it and never shuffled. A large one is joined by shuffle, with hot keys split, to just the
+rows that it may touch.
 """
 
 from collections.abc import Collection, Mapping
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from vaultloom.functions.instants import instant
 from vaultloom.model import CLIENT, CURRENT_RUN, FLOW_RUNS, SOURCE, SOURCE_TABLES, Entity, Run, Table
 from vaultloom.operators import guard, hub, run_log, satellite, staging
-from vaultloom.operators.relational import stack
+from vaultloom.operators.relational import sift, stack
 from vaultloom.plans import ledger
 from vaultloom.session import few_rows, in_parallel, literal_table, materialize
 from vaultloom.sources.warehouse import Transaction, View
@@ -149,4 +150,6 @@ def _merge_satellite(
     touched = materialize(satellite.verdicts(comparison, run, entity), "changes")
     with ledger.loading(tx, table, run):
         if not touched.isEmpty():
-            tx.replace(table, satellite.merge(tx.read(table, ACTUAL_ROWS), snapshot, touched, run, entity), ACTUAL_ROWS)
+            actual, *untouched = sift(tx.read(table, ACTUAL_ROWS), touched, [entity.key])
+            delivered = sift(snapshot, touched, [entity.key])[0]
+            tx.replace(table, stack(satellite.merge(actual, delivered, touched, run, entity), *untouched), ACTUAL_ROWS)

@@ -98,6 +98,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark takes ``rows`` for small enough to join them without a shuffle."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def few_rows(rows: DataFrame, what: str) -> list[Row]:
     """All rows of a result that steers a job, such as a list of runs or sources, and must be short.
 
