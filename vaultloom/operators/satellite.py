@@ -17,6 +17,7 @@ from vaultloom.functions.rows import is_actual, only_where, stamp
 from vaultloom.model import ACTUAL, CHANGE, CLIENT, DELETED, HASHDIFF, SOURCE, VALID_FROM, Entity, Run
 from vaultloom.operators.relational import lookup, stack
 from vaultloom.operators.staging import identified
+from vaultloom.operators.windows import Timeline, per_history
 
 
 def as_versions(snapshot: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
@@ -40,26 +41,27 @@ def compare(satellite: DataFrame, snapshot: DataFrame, entity: Entity = CLIENT)
     key = entity.key
     stored = satellite.where(is_actual()).select(key, HASHDIFF, VALID_FROM, DELETED)
     delivered = identified(snapshot).select(key, HASHDIFF, "oid")
-    per_hashdiff = (
-        stack(stored, delivered)
-        .groupBy(key, fingerprint(HASHDIFF))
-        .agg(
+
+    def differing(rows: DataFrame, _: Timeline) -> DataFrame:
+        per_hashdiff = rows.groupBy(key, HASHDIFF).agg(
             F.expr("count(oid) AS delivered"),
             F.expr(f"count_if({DELETED} = 0) AS live"),
             F.expr(f"count({VALID_FROM}) AS actual"),
             F.expr(f"min({VALID_FROM}) AS oldest"),
             F.expr("max(oid) AS oid"),
         )
-    )
-    per_key = per_hashdiff.groupBy(key).agg(
-        F.expr("bool_or(delivered > 0 AND live = 0) AS changed"),
-        F.expr("sum(delivered) = 0 AND sum(live) > 0 AS vanished"),
-        F.expr("sum(delivered) AS delivered_rows"),
-        F.expr("sum(actual) AS actual_rows"),
-        F.expr("min(oldest) AS oldest_actual"),
-        F.expr("max(oid) AS delivered_by"),
-    )
-    return per_key.where("changed OR vanished OR actual_rows > 1")
+        per_key = per_hashdiff.groupBy(key).agg(
+            F.expr("bool_or(delivered > 0 AND live = 0) AS changed"),
+            F.expr("sum(delivered) = 0 AND sum(live) > 0 AS vanished"),
+            F.expr("sum(delivered) AS delivered_rows"),
+            F.expr("sum(actual) AS actual_rows"),
+            F.expr("min(oldest) AS oldest_actual"),
+            F.expr("max(oid) AS delivered_by"),
+        )
+        return per_key.where("changed OR vanished OR actual_rows > 1")
+
+    both = stack(stored, delivered).withColumn(HASHDIFF, fingerprint(HASHDIFF))
+    return per_history(both, [key], VALID_FROM, differing)
 
 
 def verdicts(comparison: DataFrame, run: Run, entity: Entity = CLIENT) -> DataFrame:
