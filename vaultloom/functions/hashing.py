@@ -24,6 +24,12 @@ def record_key() -> Column:
     return vault_hash("id", "oid")
 
 
+def packed_key(column: str) -> Column:
+    """A hash key in 16 bytes. Any other text gets a longer form, so that different keys always stay different."""
+    key = F.col(column)
+    return F.when(key.rlike(r"^[0-9a-f]{32}\z"), F.unhex(key)).otherwise(F.concat(key, F.lit("#" * 17)).cast("binary"))
+
+
 def fingerprint(*columns: str) -> Column:
     """A 64-bit stand-in for the columns' values that, unlike a hashdiff, tells nulls apart.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultloom.functions.hashing import packed_key
 from vaultloom.functions.rows import is_actual, is_deletion
 from vaultloom.model import CHANGE, CLIENT, HUB_KEY, LOAD_RUNS, RUN_ID, RUN_TIME, SOURCE, VAULT_FLOW, Entity
 from vaultloom.operators.intervals import is_open
@@ -24,7 +25,7 @@ def table_census(view: View, run_id: str, entity: Entity = CLIENT) -> DataFrame:
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.col(RUN_ID) == run_id).alias("run_rows"),
-            F.count_distinct(HUB_KEY if table == entity.hub else entity.key).alias("key_count"),
+            F.count_distinct(packed_key(HUB_KEY if table == entity.hub else entity.key)).alias("key_count"),
             F.count_if(current.get(table, F.lit(True))).alias("current_rows"),
         )
         for table in entity.vault
